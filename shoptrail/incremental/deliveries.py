@@ -1,0 +1,12 @@
+"""Cutting a backlog of deliveries into runs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def run_limits(rows: DataFrame, delivery_column: str, runs: int) -> list[str | None]:
+    """The last delivery, as text, of each of `runs` about equally long runs. The final one has no limit."""
+    if runs < 2:
+        return [None]
+    limits = F.percentile_approx(delivery_column, [run / runs for run in range(1, runs)]).cast("array<string>")
+    return [*(rows.select(delivery_column).distinct().agg(limits).first()[0] or ()), None]
