@@ -1,9 +1,11 @@
-"""Expressions that work on a column of any type: whether it is missing, how it compares, how big it is.
+"""Expressions that work on a column of any type: whether it is missing, what identifies it, how big it is.
 
 They are generated per field of a schema, so each is assembled as SQL text and parsed once.
 """
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +14,8 @@ from shoptrail.functions.names import quoted
 BYTES_PER_MEGABYTE = 1_000_000
 BYTES_PER_MEBIBYTE = 1_048_576
 
+FINGERPRINT = ("_print_high", "_print_low")
+
 _FLOATING = (T.FloatType, T.DoubleType)
 
 # Logical width in bytes of the fixed-size types. Any other value counts as the bytes of its text.
@@ -45,9 +49,16 @@ def is_missing(*fields: T.StructField) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
-def comparable(field: T.StructField) -> Column:
-    """The column in a form to group by: NaN is null and maps are sorted entries, at any depth."""
-    return F.expr(_comparable(quoted(field.name), field.dataType))
+def with_fingerprint(rows: DataFrame, columns: Iterable[str], names: tuple[str, str] = FINGERPRINT) -> DataFrame:
+    """Add two 64-bit hashes, `names`, that together stand for the values of `columns`.
+
+    Rows can then be compared by shuffling 16 bytes of each. Among a trillion rows, the chance that
+    any two different ones agree in both hashes is about 1e-15. Nulls equal each other and NaN, at
+    any depth, but differ from empty text, an empty list or a struct of nulls.
+    """
+    parts = [part for name in columns for part in _identity(quoted(name), rows.schema[name].dataType)]
+    hashes = (f"xxhash64({lane}, _content) AS {name}" for lane, name in enumerate(names))
+    return rows.selectExpr("*", f"struct({', '.join(parts)}) AS _content").selectExpr("*", *hashes).drop("_content")
 
 
 def payload_bytes(schema: T.StructType) -> Column:
@@ -59,22 +70,22 @@ def _entries(data_type: T.MapType) -> T.ArrayType:
     return T.ArrayType(T.StructType().add("key", data_type.keyType).add("value", data_type.valueType))
 
 
-def _comparable(value: str, data_type: T.DataType) -> str:
-    """Returns `value` itself where nothing inside it needs rewriting."""
-    if isinstance(data_type, _FLOATING):
-        return f"IF(isnan({value}), NULL, {value})"
-    if isinstance(data_type, T.VariantType):
-        return f"to_json({value})"
+def _identity(value: str, data_type: T.DataType) -> list[str]:
+    """What to hash of a value. Spark's hash skips nulls and the ends of lists, so those are spelled out."""
+    if isinstance(data_type, T.StructType):
+        members = (_identity(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+        return [f"{value} IS NULL", *(part for member in members for part in member)]
     if isinstance(data_type, T.MapType):
-        return f"array_sort({_comparable(f'map_entries({value})', _entries(data_type))})"
+        size, entries = _identity(f"map_entries({value})", _entries(data_type))
+        return [size, f"array_sort({entries})"]
     if isinstance(data_type, T.ArrayType):
-        element = _comparable("element", data_type.elementType)
-        return value if element == "element" else f"transform({value}, element -> {element})"
-    if isinstance(data_type, T.StructType):
-        members = [f"{value}.{quoted(field.name)}" for field in data_type]
-        rewritten = [_comparable(member, field.dataType) for member, field in zip(members, data_type)]
-        return value if rewritten == members else f"IF({value} IS NULL, NULL, struct({', '.join(rewritten)}))"
-    return value
+        element = ", ".join(_identity("element", data_type.elementType))
+        return [f"coalesce(array_size({value}), -1)", f"transform({value}, element -> struct({element}))"]
+    if isinstance(data_type, _FLOATING):
+        value = f"IF(isnan({value}), NULL, {value})"
+    elif isinstance(data_type, T.VariantType):
+        value = f"to_json({value})"
+    return [f"{value} IS NULL", value]
 
 
 def _size(value: str, data_type: T.DataType) -> str:

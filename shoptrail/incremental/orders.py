@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.actions import is_purchase
 from shoptrail.functions.timestamps import try_parse_zoned, week_of
-from shoptrail.incremental.deliveries import run_limits
+from shoptrail.incremental.backlog import run_limits
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.plans.order_model import ORDER_KEY
-from shoptrail.session import materialize, run_together
+from shoptrail.session import materialize, materialized
 from shoptrail.sinks.merge import MergedTable
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.tables import read_feed
@@ -17,16 +17,32 @@ from shoptrail.sources.tables import read_feed
 ORDERS_TABLE = "orders_current"
 LOADS_TABLE = "orders_current_loads"
 
+_ORDERS_SCHEMA = """
+    order_date DATE, order_id BIGINT, user_id STRING, cart_rows BIGINT, revenue_sum BIGINT,
+    last_loaded_at TIMESTAMP_NTZ, order_week DATE
+"""
 
-def add_to_orders(warehouse: Warehouse, table: str, feed: DataFrame, batch: int) -> None:
+
+def open_orders(warehouse: Warehouse, table: str) -> MergedTable:
+    """A table of order totals, partitioned by week and created if it is absent."""
+    warehouse.create(table, StructType.fromDDL(_ORDERS_SCHEMA), "order_week")
+    return MergedTable(warehouse, table, "order_week")
+
+
+def add_to_orders(orders: MergedTable, feed: DataFrame, batch: int) -> None:
     """Add one batch of feed rows to the stored order totals, once however often it is called.
 
     Only the weeks that the batch has orders in are rewritten. Purchases with a malformed timestamp
-    go to `TABLE_quarantine`.
+    go to `TABLE_quarantine`; the feed is read a second time only if there are any.
     """
-    carts = feed.where(is_purchase()).withColumn("order_date", try_parse_zoned(F.col("event_timestamp_utc")).cast("date"))
-    malformed = F.expr("order_date IS NULL AND event_timestamp_utc IS NOT NULL")
-    contributions = carts.where(~malformed).selectExpr(
+    order_date = try_parse_zoned(F.col("event_timestamp_utc")).cast("date")
+    carts = (
+        feed.where(is_purchase())
+        .withColumn("order_date", order_date)
+        .selectExpr("*", "order_date IS NULL AND event_timestamp_utc IS NOT NULL AS malformed")
+    )
+    contributions = carts.selectExpr(
+        "malformed",
         "order_date",
         "visit_id AS order_id",
         "visitor_id AS user_id",
@@ -34,12 +50,11 @@ def add_to_orders(warehouse: Warehouse, table: str, feed: DataFrame, batch: int)
         "transaction_revenue_currency AS revenue_sum",
         "loaded_at AS last_loaded_at",
     )
-    changes, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(_totals(contributions)),
-        lambda: warehouse.append(f"{table}_quarantine", carts.where(malformed).drop("order_date"), label=str(batch)),
-    )
-    MergedTable(warehouse, table, "order_week").merge(batch, changes, lambda old, new: _totals(old.unionByName(new)))
+    with materialized(_totals(contributions, "malformed")) as totals:
+        set_aside = carts.limit(0) if totals.where("malformed").isEmpty() else carts.where("malformed")
+        orders.warehouse.append(f"{orders.name}_quarantine", set_aside.select(*feed.columns), label=str(batch))
+        changes = totals.where("NOT malformed").drop("malformed")
+        orders.merge(batch, changes, lambda stored, new: _totals(stored.unionByName(new)))
 
 
 def apply_new_loads(warehouse: Warehouse, feed: DataFrame, through: str | None = None) -> None:
@@ -48,19 +63,20 @@ def apply_new_loads(warehouse: Warehouse, feed: DataFrame, through: str | None =
     `orders_current_loads` lists the loads of each batch. The list is written first and counts only
     once its batch is merged, so the list of a run that stopped is simply written again.
     """
-    batch = MergedTable(warehouse, ORDERS_TABLE, "order_week").next_batch()
+    orders = open_orders(warehouse, ORDERS_TABLE)
+    batch = orders.next_batch()
     warehouse.create(LOADS_TABLE, StructType.fromDDL("loaded_at TIMESTAMP_NTZ, batch INT"))
     applied = warehouse.read(LOADS_TABLE).where(f"batch < {batch}")
     if through is not None:
         feed = feed.where(F.col("loaded_at") <= F.lit(through).cast("timestamp_ntz"))
     new_loads = materialize(feed.select("loaded_at").distinct().join(applied, "loaded_at", "anti"))
     earliest = new_loads.selectExpr("string(min(loaded_at))").first()[0]
-    if earliest is None and batch > 0:
+    if earliest is None:
         return
     warehouse.append(LOADS_TABLE, new_loads.withColumn("batch", F.lit(batch)), label=str(batch))
     # The lower bound is implied by the join, but unlike the join it lets the scan skip old loads.
     recent = feed.where(F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz"))
-    add_to_orders(warehouse, ORDERS_TABLE, skew_safe_join(recent, new_loads, ["loaded_at"], "semi"), batch)
+    add_to_orders(orders, skew_safe_join(recent, new_loads, ["loaded_at"], "semi"), batch)
 
 
 def refresh_orders_incrementally(
@@ -74,8 +90,8 @@ def refresh_orders_incrementally(
     return warehouse.read(ORDERS_TABLE).select(*ORDER_KEY, "revenue_sum", "last_loaded_at")
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*ORDER_KEY).agg(
+def _totals(rows: DataFrame, *more_keys: str) -> DataFrame:
+    totals = rows.groupBy(*ORDER_KEY, *more_keys).agg(
         F.expr("sum(cart_rows) AS cart_rows"),
         F.expr("sum(revenue_sum) AS revenue_sum"),
         F.expr("max(last_loaded_at) AS last_loaded_at"),

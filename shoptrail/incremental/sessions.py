@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import epoch_date, from_epoch_seconds, week_of
-from shoptrail.incremental.deliveries import run_limits
+from shoptrail.incremental.backlog import run_limits
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.session import run_together
 from shoptrail.sinks.merge import MergedTable

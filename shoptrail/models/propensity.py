@@ -23,6 +23,7 @@ EVALUATION_TABLE = "propensity_evaluation"
 
 # What is known of a visit besides its views, with the session field that tells it.
 _CONTEXT = {"medium": "trafficSource.medium", "device": "device.deviceCategory", "country": "geoNetwork.country"}
+_FEATURES = ["log_views", "single_view", *_CONTEXT]
 VISIT_FIELDS = ("fullVisitorId", "visitStartTime", *_CONTEXT.values(), *HIT_ACTION_FIELDS)
 
 
@@ -41,15 +42,19 @@ def browsing_visits(sessions: DataFrame) -> DataFrame:
             *(F.expr(f"min(IF(views > 0, lower(trim({field})), NULL)) AS {name}") for name, field in _CONTEXT.items()),
         )
     )
-    return visits.where("views > 0").selectExpr("*", "ln(views) AS log_views", "views = 1 AS single_view")
+    return visits.where("views > 0").selectExpr("*", "ln(views) AS log_views", "views = 1 AS single_view").drop("views")
 
 
 def train_propensity(visits: DataFrame) -> PipelineModel:
-    """Fit the model. Hashing the features keeps it the same size however many values the context takes."""
-    if visits.isEmpty():
-        raise ValueError("There are no visits to learn from")
-    features = FeatureHasher(inputCols=["log_views", "single_view", *_CONTEXT], outputCol="features", numFeatures=4096)
-    return Pipeline(stages=[features, LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)]).fit(visits)
+    """Fit the model. Hashing the features keeps it the same size however many values the context takes.
+
+    Equal visits are counted once up front, so the solver's passes do not grow with the traffic. Half
+    a featureless visit of each outcome serves as a prior, which keeps a fit on few visits finite.
+    """
+    prior = small_frame(visits.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label DOUBLE, count DOUBLE")
+    cases = materialize(visits.groupBy("label", *_FEATURES).count().unionByName(prior, allowMissingColumns=True))
+    features = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
+    return Pipeline(stages=[features, LogisticRegression(weightCol="count", regParam=0.01, tol=1e-5)]).fit(cases)
 
 
 def score_visits(model: PipelineModel, visits: DataFrame) -> DataFrame:
@@ -59,8 +64,8 @@ def score_visits(model: PipelineModel, visits: DataFrame) -> DataFrame:
 
 def area_under_roc(scored: DataFrame, score: str = "probability") -> float:
     """The chance that a visit with an order ranks above one without, by the column `score`."""
-    pairs = scored.selectExpr("label", f"double({score}) AS score")
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs)
+    cases = scored.groupBy("label", F.expr(f"double({score}) AS score")).count()
+    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(cases)
 
 
 def load_propensity(warehouse: Warehouse) -> PipelineModel:

@@ -30,7 +30,7 @@ ACTIVITY_INPUT = ("visitor_id", "item_sku", "item_category_l2", "event_action",
 
 # The weights are fitted on how well the weeks before explain the purchases of the last training weeks.
 TUNING_DAYS = 28
-FAVOURITE_DEPARTMENTS = 3
+FAVOURITE_DEPARTMENTS = 2
 
 _PAIR = ["user_id", "item_sku"]
 _REASONS = ("by_shop", "by_department", "by_views")
@@ -42,7 +42,7 @@ _WEIGHT_STEPS = 20
 class Recommender:
     """A trained model. A shelf is a department, or the whole shop where `department` is null."""
 
-    shelves: DataFrame  # department, item_sku, its share of the shelf's popularity and its place there
+    shelves: DataFrame  # department, item_sku, its place there and its shares of that shelf and of the shop
     tastes: DataFrame  # user_id, department, its share of their products and how many they purchased there
     history: DataFrame  # user_id, item_sku, its share of their views and whether they purchased it
     weights: DataFrame  # one row with the weight of each reason
@@ -58,14 +58,23 @@ class Recommender:
         return cls(*(warehouse.read(f"recommender_{field.name}") for field in fields(cls)))
 
     def recommend(self, limit: int = 10) -> DataFrame:
-        """Each visitor's `limit` best products among those that they have not purchased."""
-        favourites = top_per_group(
-            self.tastes, ["user_id"], [F.desc("taste"), "department"], FAVOURITE_DEPARTMENTS + 1
+        """Each visitor's `limit` best products among those that they have not purchased.
+
+        The short list is their own history and the tops of the shop and of their favourite departments.
+        """
+        favourites = top_per_group(self.tastes, ["user_id"], [F.desc("taste"), "department"], FAVOURITE_DEPARTMENTS + 1)
+        popular = _shelf_tops(favourites, self.shelves, limit).selectExpr(
+            *_PAIR, "by_shop", "IF(department IS NULL, 0, taste * share) AS by_department", "0D AS by_views"
         )
-        candidates = _shelf_tops(favourites, self.shelves, limit).union(self.history.select(*_PAIR)).distinct()
         score = " + ".join(f"{weight!r}D * {reason}" for reason, weight in self.weights.first().asDict().items())
-        scored = _reasons(candidates, self.shelves, self.tastes, self.history).where("purchased IS NOT TRUE")
-        best = top_per_group(scored.selectExpr(*_PAIR, f"{score} AS score"), ["user_id"], [F.desc("score"), "item_sku"], limit)
+        candidates = (
+            _with_reasons(self.history, self.shelves, self.tastes)
+            .unionByName(popular, allowMissingColumns=True)
+            .groupBy(*_PAIR)
+            .agg(F.expr(f"max({score}) AS score"), F.expr("any(purchased) AS purchased"))
+            .where("purchased IS NOT TRUE")
+        )
+        best = top_per_group(candidates, ["user_id"], [F.desc("score"), "item_sku"], limit)
         return best.select("user_id", "rank", "item_sku", "score")
 
 
@@ -102,9 +111,8 @@ def best_sellers(history: DataFrame, visitors: DataFrame, limit: int = 10) -> Da
     sales = history.groupBy("item_sku").agg(F.expr("string(NULL) AS department"), F.expr("count_if(purchased) AS share"))
     own = skew_safe_join(history, visitors, ["user_id"], "semi")
     shoppers = own.groupBy("user_id").agg(F.expr("string(NULL) AS department"), F.expr("count_if(purchased) AS purchases"))
-    shelf = _with_places(sales)
-    allowed = _shelf_tops(shoppers, shelf, limit, "place").join(own.where("purchased"), _PAIR, "anti")
-    return top_per_group(allowed, ["user_id"], ["place"], limit).drop("place")
+    allowed = _shelf_tops(shoppers, _with_places(sales), limit).join(own.where("purchased"), _PAIR, "anti")
+    return top_per_group(allowed, ["user_id"], ["place"], limit).select("user_id", "rank", "item_sku")
 
 
 def count_successes(lists: DataFrame, purchases: DataFrame) -> int:
@@ -145,13 +153,14 @@ def _profiles(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     pairs = materialize(skew_safe_join(pairs, departments, ["item_sku"]))
     shelved = pairs.withColumn("department", F.expr("explode(array(department, NULL))"))
 
-    popularity = F.expr("sum(1 + int(purchased))")
-    shelves = skew_safe_join(
-        shelved.groupBy("department", "item_sku").agg(popularity.alias("popularity")),
-        shelved.groupBy("department").agg(popularity.alias("total")),
-        ["department"],
-        nulls_match=True,
-    ).selectExpr("department", "item_sku", "popularity / total AS share")
+    products = materialize(
+        shelved.groupBy("department", "item_sku").agg(F.expr("sum(1 + int(purchased)) AS popularity"))
+    )
+    totals = products.groupBy("department").agg(F.expr("sum(popularity) AS total"))
+    shop_total = products.where("department IS NULL").selectExpr("coalesce(sum(popularity), 1)").first()[0]
+    shelves = skew_safe_join(products, totals, ["department"], nulls_match=True).selectExpr(
+        "department", "item_sku", "popularity / total AS share", f"popularity / {shop_total} AS by_shop"
+    )
     tastes = (
         shelved.groupBy("user_id", "department")
         .agg(F.expr("count(*) AS products"), F.expr("count_if(purchased) AS purchases"))
@@ -170,19 +179,21 @@ def _with_places(shelves: DataFrame) -> DataFrame:
     return placed.selectExpr(*shelves.columns, "items_before AS place")
 
 
-def _shelf_tops(shoppers: DataFrame, shelves: DataFrame, limit: int, *columns: str) -> DataFrame:
+def _shelf_tops(shoppers: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
     """Enough of the top of each shopper's shelf to leave `limit` products once their purchases are out."""
-    places = shoppers.selectExpr("user_id", "department", f"explode(sequence(0L, purchases + {limit - 1:d})) AS place")
-    return skew_safe_join(places, shelves, ["department", "place"], nulls_match=True).select(*_PAIR, *columns)
-
-
-def _reasons(pairs: DataFrame, shelves: DataFrame, tastes: DataFrame, history: DataFrame) -> DataFrame:
-    """For visitors and SKUs, the chance of that SKU under each of `_REASONS`."""
-    in_shop = shelves.where("department IS NULL").selectExpr("item_sku", "share AS by_shop")
-    products = shelves.where("department IS NOT NULL").select("item_sku", "department", "share").join(in_shop, "item_sku")
-    rows = skew_safe_join(pairs.join(history, _PAIR, "left"), products, ["item_sku"])
-    return skew_safe_join(rows, tastes.drop("purchases"), ["user_id", "department"], "left").selectExpr(
-        *_PAIR, "purchased", "by_shop", "coalesce(taste * share, 0) AS by_department", "coalesce(view_share, 0) AS by_views"
+    places = shoppers.selectExpr("*", f"explode(sequence(0L, purchases + {limit - 1:d})) AS place")
+    return skew_safe_join(places, shelves, ["department", "place"], nulls_match=True)
+
+
+def _with_reasons(history: DataFrame, shelves: DataFrame, tastes: DataFrame) -> DataFrame:
+    """For rows like those of the history, the chance of that SKU under each of `_REASONS`."""
+    shelved = skew_safe_join(history, shelves.where("department IS NOT NULL"), ["item_sku"])
+    return skew_safe_join(shelved, tastes, ["user_id", "department"], "left").selectExpr(
+        *_PAIR,
+        "purchased",
+        "by_shop",
+        "coalesce(taste * share, 0) AS by_department",
+        "coalesce(view_share, 0) AS by_views",
     )
 
 
@@ -194,7 +205,7 @@ def _likeliest_weights(activity: DataFrame) -> DataFrame:
     steps = range(1, _WEIGHT_STEPS)
     grid = [(a, b, _WEIGHT_STEPS - a - b) for a in steps for b in steps if a + b < _WEIGHT_STEPS]
     likelihoods = (
-        _reasons(returning, shelves, tastes, history)
+        _with_reasons(returning.join(history, _PAIR, "left"), shelves, tastes)
         .where("purchased IS NOT TRUE")
         .selectExpr(*_REASONS, f"inline(array({', '.join(f'struct{point}' for point in grid)})) AS (a, b, c)")
         .groupBy("a", "b", "c")

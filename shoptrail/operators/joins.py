@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.names import number_repeated_columns, quoted, repeated_names, require_columns
 from shoptrail.functions.text import key_text
-from shoptrail.functions.values import comparable
+from shoptrail.functions.values import FINGERPRINT, with_fingerprint
 
 logger = logging.getLogger(__name__)
 
@@ -79,32 +79,32 @@ def join_figures(left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_m
     times its distinct right rows are different. So they cost the same however far it fans out.
     """
     left, right = _with_text_keys(left, keys), _with_text_keys(right, keys)
-    key_columns = [f"key_{place}" for place in range(len(keys))]
+    key = ("key_high", "key_low")
+    can_match = "true" if nulls_match else " AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys)
 
-    def copies(rows: DataFrame, is_left: bool) -> DataFrame:
-        names = dict(zip(keys, key_columns))
-        values = [comparable(f).alias(names.get(f.name, f"value_{place}")) for place, f in enumerate(rows.schema)]
-        return rows.groupBy(*values).count().select(*key_columns, "count", F.lit(is_left).alias("is_left"))
+    def prints(rows: DataFrame, is_left: bool) -> DataFrame:
+        printed = with_fingerprint(with_fingerprint(rows, [n for n in rows.columns if n not in keys]), keys, key)
+        return printed.selectExpr(*key, *FINGERPRINT, f"{can_match} AS can_match", f"{is_left} AS is_left")
 
+    both = prints(left, True).union(prints(right, False))
     per_key = (
-        copies(left, True)
-        .union(copies(right, False))
-        .groupBy(*key_columns)
+        both.groupBy(*both.columns)
+        .count()
+        .groupBy(*key, "can_match")
         .agg(
             F.expr("sum(IF(is_left, count, 0)) AS left_rows"),
             F.expr("sum(IF(is_left, 0, count)) AS right_rows"),
             F.expr("count_if(is_left) * count_if(NOT is_left) AS different_rows"),
         )
     )
-    matches = "true" if nulls_match else " AND ".join(f"{key} IS NOT NULL" for key in key_columns)
     return per_key.selectExpr(
         "coalesce(sum(left_rows), 0) AS df1_rows",
         f"{len(left.columns)} AS df1_cols",
         "coalesce(sum(right_rows), 0) AS df2_rows",
         f"{len(right.columns)} AS df2_cols",
-        f"coalesce(sum(IF({matches}, left_rows * right_rows, 0)), 0) AS result_rows",
+        "coalesce(sum(IF(can_match, left_rows * right_rows, 0)), 0) AS result_rows",
         f"{len(left.columns) + len(right.columns) - len(keys)} AS result_cols",
-        f"coalesce(sum(IF({matches}, left_rows * right_rows - different_rows, 0)), 0) AS duplicated_rows",
+        "coalesce(sum(IF(can_match, left_rows * right_rows - different_rows, 0)), 0) AS duplicated_rows",
     )
 
 

@@ -17,8 +17,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     a link to itself, of weight 0 unless it is a real one. The walk follows a link with probability
     `damping` and otherwise, or where there is none, jumps to any node.
 
-    Scores solve x = jump + damping * P'x. If a step moves no score by more than e * jump, none is
-    further than the share e from the solution, and scaling to a total of 1 at most doubles that.
+    Up to a factor, the scores solve x = 1 + damping * P'x. If a step moves none by more than e, none
+    is further than the share e from the solution, and scaling to a total of 1 at most doubles that.
+    Every pass starts by rescaling the scores so that as much jumps away as the steps add, which
+    takes out the error that would otherwise fade slowest.
     """
     outgoing = links.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
     steps = materialize(
@@ -30,28 +32,32 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         )
     )
     scores = steps.where("node = target").selectExpr("node", "1D AS score", "jump_chance")
-    jump = scores.selectExpr("avg(jump_chance)").first()[0]
-    if jump is None:
+    jumping = scores.selectExpr("avg(jump_chance)").first()[0]
+    if jumping is None:
         return scores.drop("jump_chance")
     while True:
+        scores = scores.selectExpr("node", f"score / {jumping!r}D AS score")
         for _ in range(_STEPS_PER_PASS):
-            scores = _step(steps, scores, jump)
+            scores = _step(steps, scores)
         scores = materialize(scores)
-        moved, total, next_jump = scores.selectExpr(
+        moved, total, jumping = scores.selectExpr(
             "max(abs(score - previous))", "sum(score)", "avg(score * jump_chance)"
         ).first()
-        if moved / jump <= tolerance / (2 + tolerance):
+        if moved <= tolerance / (2 + tolerance):
             return scores.selectExpr("node", f"score / {total!r}D AS score")
-        jump = next_jump
 
 
-def _step(steps: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    """One step of the walk. A node's link to itself carries its earlier score and jump chance along."""
+def _step(steps: DataFrame, scores: DataFrame) -> DataFrame:
+    """One step of the walk. A node's link to itself carries its earlier score and jump chance along.
+
+    Scores are one row per node and so hash evenly. A hash join on them spares sorting the links,
+    whose shuffle all steps of a pass share.
+    """
     return (
-        skew_safe_join(steps, scores.select("node", "score"), ["node"])
+        skew_safe_join(steps, scores.select("node", "score").hint("shuffle_hash"), ["node"])
         .groupBy(F.expr("target AS node"))
         .agg(
-            F.expr(f"{jump!r}D + sum(score * chance) AS score"),
+            F.expr("1 + sum(score * chance) AS score"),
             F.expr("sum(IF(node = target, score, 0)) AS previous"),
             F.expr("sum(jump_chance) AS jump_chance"),
         )

@@ -3,30 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.audit.log import AuditLog, Source, event_source, order_source
-from shoptrail.plans.event_table import flatten_sessions
+from shoptrail.plans.event_table import EVENT_TABLE
 from shoptrail.plans.order_model import STORED_SQL, build_orders_items_all
-from shoptrail.session import run_together
 from shoptrail.sinks.warehouse import Warehouse
+from shoptrail.sources.events import read_events
 from shoptrail.sources.sql_files import load_sql
-from shoptrail.sources.tables import table_path
+from shoptrail.sources.tables import read_feed, read_sessions
 
 EVENT_EXTRACT = STORED_SQL / "event_extract.sql"
 ORDER_LINE_EXTRACT = STORED_SQL / "order_line_extract.sql"
 
 
-def build_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
-    """Build the tables that the two extracts read, `events_unnest` and `orders_items_all`, side by side."""
-    run_together(
-        spark,
-        lambda: flatten_sessions(spark, data_dir, warehouse),
-        lambda: build_orders_items_all(spark, data_dir, warehouse),
-    )
+def serve_events(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
+    """Unless the warehouse stores `events_unnest`, let that name mean the raw sessions, flattened as they are read."""
+    if not warehouse.exists(EVENT_TABLE):
+        warehouse.link(EVENT_TABLE, read_events(spark, data_dir))
 
 
 def extract_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the flat event table, run the stored event query on it and log the read."""
+    """Run the stored event query on the flat event table and log the read."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    flatten_sessions(spark, data_dir, warehouse)
+    serve_events(spark, data_dir, warehouse)
     return AuditLog(warehouse).read(event_source(warehouse), load_sql(EVENT_EXTRACT))
 
 
@@ -51,7 +48,7 @@ def warehouse_passthrough_query(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     if source is None:
-        warehouse.link("web_sessions", table_path(data_dir, "web_sessions"))
-        warehouse.link("transactions", table_path(data_dir, "transactions"))
+        warehouse.link("web_sessions", read_sessions(spark, data_dir))
+        warehouse.link("transactions", read_feed(spark, data_dir))
         source = event_source(warehouse)
     return AuditLog(warehouse).read(source, sql or load_sql(STORED_SQL / "daily_deliveries.sql"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.audit.log import AuditLog, event_source, order_source
 from shoptrail.functions.actions import purchase_flag
 from shoptrail.operators.joins import join_sources
-from shoptrail.plans.extracts import EVENT_EXTRACT, ORDER_LINE_EXTRACT, build_sources
+from shoptrail.plans.extracts import EVENT_EXTRACT, ORDER_LINE_EXTRACT, serve_events
 from shoptrail.plans.order_model import build_orders_items_all
 from shoptrail.session import materialize, run_together
 from shoptrail.sinks.csv_files import read_csv, write_csv
@@ -121,8 +121,10 @@ def audit_import_log(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def audit_join_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Audit the main job's join and return the shapes, keys and duplicates that the join log holds."""
     job = _job_on_raw_tables(spark, data_dir, warehouse)
-    job.join()
-    entries = AuditLog(job.logs).joins().drop("output_columns", "timestamp")
+    log = AuditLog(job.logs)
+    events, lines = job.events.query(load_sql(job.event_query)), job.orders.query(load_sql(job.order_query))
+    log.join(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False)
+    entries = log.joins().drop("output_columns", "timestamp")
     return entries.withColumn("join_columns", F.array_join("join_columns", ","))
 
 
@@ -140,5 +142,6 @@ def export_order_events_csv(
 
 def _job_on_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> OrderEventsJob:
     warehouse = warehouse or Warehouse.scratch(spark)
-    build_sources(spark, data_dir, warehouse)
+    serve_events(spark, data_dir, warehouse)
+    build_orders_items_all(spark, data_dir, warehouse)
     return OrderEventsJob.within(warehouse)

@@ -18,7 +18,7 @@ from shoptrail.quality.profiling import per_table, shape
 from shoptrail.session import run_together
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.sql_files import load_sql
-from shoptrail.sources.tables import read_feed, table_path
+from shoptrail.sources.tables import read_feed
 
 STORED_SQL = Path(__file__).parent / "stored"
 
@@ -148,6 +148,6 @@ def run_order_model_script(
 ) -> DataFrame:
     """Rebuild the four order tables with a stored SQL script, and report their shapes."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.link("transactions", table_path(data_dir, "transactions"))
+    warehouse.link("transactions", read_feed(spark, data_dir))
     run_script(warehouse, script)
     return per_table({table: shape(warehouse.read(table)) for table in ORDER_TABLES})

@@ -17,8 +17,12 @@ CREATE TABLE IF NOT EXISTS orders_items_all (
     item_category_l1 STRING, item_category_l2 STRING, item_category_l3 STRING, item_price BIGINT)
 USING parquet LOCATION 'orders_items_all/version=current';
 
--- The purchases with their UTC date. The map holds each zone's hours ahead of UTC.
-CREATE OR REPLACE VIEW cart_rows AS
+CREATE TABLE IF NOT EXISTS cart_totals (order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING, revenue BIGINT)
+USING parquet LOCATION 'cart_totals/version=current';
+
+-- Timestamps are read here and nowhere else, so a malformed one stops the script before any of the
+-- four tables is touched. The map holds each zone's hours ahead of UTC.
+INSERT OVERWRITE cart_totals
 WITH carts AS (
     SELECT *, event_timestamp_utc AS text, substring_index(event_timestamp_utc, ' ', -1) AS zone
     FROM transactions
@@ -35,23 +39,20 @@ WITH carts AS (
            ) AS utc
     FROM carts
 )
-SELECT CAST(utc AS DATE) AS order_date, visit_id AS order_id, visitor_id AS user_id, item_sku,
-       transaction_revenue_currency AS revenue, IF(utc IS NULL, text, NULL) AS malformed_text
-FROM timed;
-
--- An overwrite empties its table first, so bad input has to stop the script before any of them.
-SELECT assert_true(max(malformed_text) IS NULL, concat('Malformed timestamp: ', max(malformed_text)))
-FROM cart_rows;
+SELECT IF(utc IS NULL AND text IS NOT NULL, raise_error('Malformed timestamp: ' || text), CAST(utc AS DATE)),
+       visit_id, visitor_id, item_sku, sum(transaction_revenue_currency)
+FROM timed
+GROUP BY ALL;
 
 INSERT OVERWRITE orders
-SELECT order_date, order_id, user_id, sum(revenue) FROM cart_rows GROUP BY order_date, order_id, user_id;
+SELECT order_date, order_id, user_id, sum(revenue) FROM cart_totals GROUP BY ALL;
 
 INSERT OVERWRITE items
 SELECT DISTINCT item_sku, item_name, item_category_l1, item_category_l2, item_category_l3, item_price
 FROM transactions;
 
 INSERT OVERWRITE orders_items
-SELECT DISTINCT order_date, order_id, user_id, item_sku FROM cart_rows;
+SELECT order_date, order_id, user_id, item_sku FROM cart_totals;
 
 -- An inner join plus the unordered items: unlike an outer join, it can be split on a best-selling SKU.
 INSERT OVERWRITE orders_items_all

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase
 from shoptrail.functions.text import unless_placeholder
+from shoptrail.functions.timestamps import week_of
 from shoptrail.operators.components import component_roots
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import first_per_group
-from shoptrail.plans.order_model import IS_CATEGORISED, items
+from shoptrail.plans.order_model import IS_CATEGORISED, items, order_items
 from shoptrail.session import materialize
 from shoptrail.sources.events import read_events
 from shoptrail.sources.tables import read_feed
@@ -61,6 +62,24 @@ def price_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def priced_as_of(ordered: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add to each order item the `item_price` that `price_periods` gives for its date, or null.
+
+    Unlike a join to the item variants, this multiplies no row. Periods are spread over the weeks
+    that they cover, so an item meets at most seven of them however often its price has changed.
+    """
+    weeks = ordered.select("item_sku", week_of(F.col("order_date")).alias("week")).distinct()
+    weekly = (
+        skew_safe_join(weeks, periods, ["item_sku"])
+        .where("valid_from < week + 7 AND (valid_to <= week) IS NOT TRUE")
+        .groupBy("item_sku", "week")
+        .agg(F.expr("collect_list(struct(valid_from, item_price)) AS prices"))
+    )
+    dated = ordered.withColumn("week", week_of(F.col("order_date")))
+    price = "array_max(filter(prices, price -> price.valid_from <= order_date)).item_price AS item_price"
+    return skew_safe_join(dated, weekly, ["item_sku", "week"], "left").selectExpr(*ordered.columns, price)
+
+
 def variant_fanout(feed: DataFrame) -> DataFrame:
     """Per SKU with several variants: how they differ, and the surplus order lines that a join on SKU makes."""
     feed = feed.where("item_sku IS NOT NULL")
@@ -108,6 +127,11 @@ def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_periods(read_events(spark, data_dir, ["item_sku", "item_price", "event_timestamp_utc"]))
 
 
+def order_items_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every ordered item the one catalogue price that was valid on its order date."""
+    return priced_as_of(materialize(order_items(read_feed(spark, data_dir))), item_price_history(spark, data_dir))
+
+
 def join_fanout_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the SKUs whose variants multiply order lines, and by how much."""
     return variant_fanout(read_feed(spark, data_dir))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.names import quoted
 from shoptrail.functions.text import safe_integer
 from shoptrail.functions.timestamps import format_timestamp
-from shoptrail.functions.values import nan_to_null
+from shoptrail.functions.values import FINGERPRINT, nan_to_null, with_fingerprint
 from shoptrail.operators.joins import skew_safe_join
-from shoptrail.session import small_frame
+from shoptrail.session import materialize, small_frame
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.tables import read_feed, read_table
 
@@ -21,19 +21,19 @@ def value_counts(rows: DataFrame) -> dict[str, int]:
 def without_reloads(rows: DataFrame, load_column: str = "loaded_at") -> DataFrame:
     """Drop the rows that an earlier load already delivered. Equal rows within one load all stay.
 
-    Only content that spans loads, usually a sliver of the table, is looked up for each row. Nothing
-    is gathered per content, so a row may have any number of copies.
+    Only the fingerprints of content that spans loads, usually a sliver of the table, are looked up
+    for each row. Nothing is gathered per content, so a row may have any number of copies.
     """
-    content = [name for name in rows.columns if name != load_column]
+    printed = with_fingerprint(rows, [name for name in rows.columns if name != load_column])
     load = quoted(load_column)
-    reloaded = (
-        rows.groupBy(*map(quoted, content))
+    reloaded = materialize(
+        printed.groupBy(*FINGERPRINT)
         .agg(F.expr(f"min({load}) AS _first_load"), F.expr(f"max({load}) AS _last_load"))
         .where("_first_load < _last_load")
         .drop("_last_load")
     )
-    looked_up = skew_safe_join(rows, reloaded, content, "left", nulls_match=True)
-    return looked_up.where(f"({load} > _first_load) IS NOT TRUE").drop("_first_load")
+    looked_up = skew_safe_join(printed, reloaded, FINGERPRINT, "left")
+    return looked_up.where(f"({load} > _first_load) IS NOT TRUE").drop(*FINGERPRINT, "_first_load")
 
 
 def drop_all_null_columns(

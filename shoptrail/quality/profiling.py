@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shoptrail.functions.names import quoted
-from shoptrail.functions.values import BYTES_PER_MEBIBYTE, comparable, is_missing, payload_bytes
+from shoptrail.functions.values import BYTES_PER_MEBIBYTE, FINGERPRINT, is_missing, payload_bytes, with_fingerprint
 from shoptrail.sources.tables import RAW_TABLES, read_feed, read_table
 
 
@@ -36,8 +36,8 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def duplicates(rows: DataFrame) -> DataFrame:
     """One row with the number of rows and of those that repeat another. Nulls and NaN are all equal."""
-    copies = rows.groupBy(*map(comparable, rows.schema)).agg(F.expr("count(*) AS _copies"))
-    return copies.selectExpr("coalesce(sum(_copies), 0) AS row_count", "coalesce(sum(_copies - 1), 0) AS duplicated_rows")
+    copies = with_fingerprint(rows, rows.columns).groupBy(*FINGERPRINT).count()
+    return copies.selectExpr("coalesce(sum(count), 0) AS row_count", "coalesce(sum(count - 1), 0) AS duplicated_rows")
 
 
 def gaps_by(rows: DataFrame, group: str) -> DataFrame:

@@ -59,12 +59,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
     size. The folder is made here under a random name and goes away when the application ends.
     """
+    stored, file_system, folder = _write_intermediate(rows)
+    file_system.deleteOnExit(folder)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, as suits each batch of an endless stream."""
+    stored, file_system, folder = _write_intermediate(rows)
+    try:
+        yield stored
+    finally:
+        file_system.delete(folder, True)
+
+
+def _write_intermediate(rows: DataFrame) -> tuple[DataFrame, Any, Any]:
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/intermediate/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(folder), *hadoop_path(spark, folder)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

@@ -6,17 +6,32 @@ from shoptrail.session import hadoop_path
 
 
 class Marks:
-    """A set of names, kept as empty files in one folder. A mark is either there or not, never half."""
+    """A set of names, each with an optional note, kept as small files in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._file_system, self._folder = hadoop_path(spark, folder)
 
-    def add(self, name: str) -> None:
-        self._file_system.create(self._folder.suffix(f"/{name}"), True).close()
+    def add(self, name: str, note: str = "") -> None:
+        """Set a mark unless it is set. It appears by a rename, so it is never there in part."""
+        if name in self:
+            return
+        draft = self._folder.suffix(f"/_{name}")
+        file = self._file_system.create(draft, True)
+        try:
+            file.write(note.encode())
+        finally:
+            file.close()
+        if not self._file_system.rename(draft, self._folder.suffix(f"/{name}")):
+            raise OSError(f"Could not set the mark {name} in {self._folder}")
 
     def __contains__(self, name: str) -> bool:
         return self._file_system.exists(self._folder.suffix(f"/{name}"))
 
+    def note(self, name: str) -> str:
+        """The note that a mark was set with."""
+        return "".join(row.value for row in self._spark.read.text(f"{self._folder}/{name}", wholetext=True).collect())
+
     def count(self, prefix: str) -> int:
         """How many marks begin with `prefix`."""
         return len(self._file_system.globStatus(self._folder.suffix(f"/{prefix}*")) or ())

@@ -1,5 +1,6 @@
 """Merging batches into a partitioned Parquet table, each exactly once."""
 
+import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ class MergedTable:
 
     A merge reads and rewrites only the partitions that the batch touches. Their new content is
     staged in full before any is replaced, so a stop at any point loses nothing: the batch either
-    has not happened, or it is finished from the staged rows. The first batch of a new table has
-    nothing to protect and is written directly.
+    has not happened, or it is finished from the staged rows. A table without rows has nothing
+    to protect, so its first batch is written directly.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition_by: str):
@@ -28,10 +29,7 @@ class MergedTable:
     def next_batch(self) -> int:
         """The number for a new batch, after finishing one that a stopped run had staged."""
         batch = self._marks.count("applied-")
-        if f"staged-{batch}" not in self._marks:
-            return batch
-        self._publish(batch, self.warehouse.spark.read.parquet(self._staging), ())
-        return batch + 1
+        return batch + 1 if self._finish(batch) else batch
 
     def merge(
         self,
@@ -43,23 +41,30 @@ class MergedTable:
         """Replace the touched partitions by `combine(stored rows, changes)`, unless `batch` is applied.
 
         `partitions` names the touched ones where they are more than those that `changes` fall into.
+        An absent table is created with the columns of `changes`.
         """
-        if f"applied-{batch}" in self._marks:
+        if self._finish(batch):
             return
-        if not self.warehouse.exists(self.name):
+        self.warehouse.create(self.name, changes.schema, self.partition_by)
+        if not self.warehouse.partitions(self.name):
             self._marks.add(f"first-{batch}")
         if f"first-{batch}" in self._marks:
-            self.warehouse.replace(self.name, combine(changes.limit(0), changes), self.partition_by)
-            self._marks.add(f"applied-{batch}")
+            self._publish(batch, combine(self._stored(()), changes), self.warehouse.partitions(self.name))
             return
         if partitions is None:
             partitions = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
         merged = combine(self._stored(partitions), changes)
-        if f"staged-{batch}" not in self._marks:
-            merged.write.parquet(self._staging, mode="overwrite")
-            self._marks.add(f"staged-{batch}")
+        merged.write.parquet(self._staging, mode="overwrite")
+        self._marks.add(f"staged-{batch}", json.dumps(list(partitions), default=str))
         self._publish(batch, self.warehouse.spark.read.schema(merged.schema).parquet(self._staging), partitions)
 
+    def _finish(self, batch: int) -> bool:
+        """Publish the batch if a stopped run left it staged, and say whether it is applied now."""
+        if f"applied-{batch}" not in self._marks and f"staged-{batch}" in self._marks:
+            partitions = json.loads(self._marks.note(f"staged-{batch}"))
+            self._publish(batch, self.warehouse.spark.read.parquet(self._staging), partitions)
+        return f"applied-{batch}" in self._marks
+
     def _stored(self, partitions: Collection) -> DataFrame:
         column = F.col(self.partition_by)
         touched = column.isin([value for value in partitions if value is not None])

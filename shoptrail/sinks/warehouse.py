@@ -6,6 +6,7 @@ import json
 import threading
 import uuid
 from collections.abc import Collection
+from contextlib import ExitStack
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
@@ -39,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.location = file_system.makeQualified(path).toString()
+        self._linked: dict[str, DataFrame] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION :folder", {"folder": self.location})
 
     @classmethod
@@ -81,13 +83,13 @@ class Warehouse:
         """Run Spark SQL in which bare table names mean this namespace and "double quotes" mean columns."""
         self._attach_all()
         catalog = self.spark.catalog
-        with _NAMESPACE_LOCK, session_settings(self.spark, _STANDARD_SQL):
-            earlier = catalog.currentDatabase()
+        with _NAMESPACE_LOCK, session_settings(self.spark, _STANDARD_SQL), ExitStack() as afterwards:
+            afterwards.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
             catalog.setCurrentDatabase(self.namespace)
-            try:
-                return self.spark.sql(sql)
-            finally:
-                catalog.setCurrentDatabase(earlier)
+            for name, rows in self._linked.items():
+                rows.createTempView(name)
+                afterwards.callback(catalog.dropTempView, name)
+            return self.spark.sql(sql)
 
     def fetch(self, sql: str) -> DataFrame:
         """The same as `query`: the rows already lie where the executors can scan them."""
@@ -98,11 +100,9 @@ class Warehouse:
         if not self.exists(table):
             self._register(table, schema, partition_by)
 
-    def link(self, view: str, path: str) -> None:
-        """Let SQL in this namespace read Parquet data that lies elsewhere, without copying it."""
-        file_system, location = hadoop_path(self.spark, path)
-        files = quoted(file_system.makeQualified(location).toString())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS SELECT * FROM parquet.{files}")
+    def link(self, name: str, rows: DataFrame) -> None:
+        """Let `query` find rows under a table name without storing them."""
+        self._linked[name] = rows
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> None:
         """Add rows by column name, creating the table if it is absent.
@@ -165,7 +165,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def partitions(self, table: str) -> list[str | None]:
-        """The values, as text, of a table partitioned by one date or number. None if it is absent."""
+        """The values, as text, of a table partitioned by one date or number. An absent table has none."""
         if not self.exists(table):
             return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()

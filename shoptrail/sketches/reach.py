@@ -28,12 +28,16 @@ def daily_reach_sketches(sessions: DataFrame) -> DataFrame:
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
-    """Visitors per medium and day, week and month, from the `daily_reach_sketches` alone."""
+    """Visitors per medium and day, week and month, from the `daily_reach_sketches` alone.
+
+    A sketch that was never merged estimates from the order in which it saw its visitors. Merging it
+    with itself makes the estimate depend on the set of visitors only.
+    """
     periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (period, period_start)"
     return (
         sketches.selectExpr(periods, "traffic_medium", "sketch")
         .groupBy("period", "period_start", "traffic_medium")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS visitors"))
+        .agg(F.expr("hll_sketch_estimate(hll_union(hll_union_agg(sketch), hll_union_agg(sketch))) AS visitors"))
     )
 
 
@@ -41,11 +45,13 @@ def audience_overlaps(sessions: DataFrame) -> DataFrame:
     """For each pair of mediums, the visitors in either and in both, from one theta sketch per medium.
 
     Visitors are never paired or shuffled. Only the sketches meet, once for each row of the result.
+    Each is first merged with itself, which trims it to the same sample whatever the order of rows.
     """
     sketches = materialize(
         sessions.where("fullVisitorId IS NOT NULL AND trafficSource.medium IS NOT NULL")
         .groupBy("trafficSource.medium")
         .agg(F.expr(f"theta_sketch_agg({_VISITOR}, {_LOG_SLOTS}) AS sketch"))
+        .withColumn("sketch", F.expr(f"theta_union(sketch, sketch, {_LOG_SLOTS})"))
     )
     numbered = running_totals(sketches.withColumn("mediums", F.lit(1)), [], ["medium"], ["mediums"])
     earlier = numbered.selectExpr("mediums_before AS place", "medium AS medium_a", "sketch AS sketch_a")

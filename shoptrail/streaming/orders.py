@@ -1,11 +1,13 @@
 """Orders from the streamed event feed, which repeats rows and delivers some days late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.actions import is_purchase
-from shoptrail.incremental.orders import add_to_orders
+from shoptrail.incremental.orders import add_to_orders, open_orders
 from shoptrail.plans.order_model import ORDER_KEY
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.streams import stream_feed
@@ -17,10 +19,7 @@ ORDER_ITEMS_TABLE = "order_items_live"
 
 def order_totals_writer(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch to `orders_live`. The table is the only state, so no order is too old to correct."""
-
-    def add(rows: DataFrame, batch: int) -> None:
-        add_to_orders(warehouse, ORDERS_TABLE, rows, batch)
-
+    add = partial(add_to_orders, open_orders(warehouse, ORDERS_TABLE))
     return batch_writer(feed.where(is_purchase()), warehouse, ORDERS_TABLE, add)
 
 

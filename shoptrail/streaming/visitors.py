@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.customers.audiences import INTEREST_INPUT, RETARGETING_VIEWS, never_purchased, product_interest
 from shoptrail.functions.actions import session_has_purchase
 from shoptrail.functions.timestamps import SECONDS_PER_DAY, from_epoch_seconds, week_of
-from shoptrail.session import materialize
+from shoptrail.session import materialized
 from shoptrail.sinks.merge import MergedTable
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.streams import stream_events, stream_sessions
@@ -30,17 +30,19 @@ def audience_writer(
     partitions by visitor, of which a batch rewrites those where a member can have changed.
     """
     table = MergedTable(warehouse, AUDIENCE_TABLE, "bucket")
-    changed = product_interest(events).where(f"views >= {min_views:d}")
+    bucket = F.expr(f"int(pmod(xxhash64(user_id), {buckets:d}))")
+    changed = product_interest(events).where(f"views >= {min_views:d}").withColumn("bucket", bucket)
+    warehouse.create(AUDIENCE_TABLE, never_purchased(changed).schema, "bucket")
 
     def updated(members: DataFrame, changes: DataFrame) -> DataFrame:
-        joining = never_purchased(changes)
-        return members.join(changes, ["user_id", "item_sku"], "anti").select(*joining.columns).union(joining)
+        unchanged = members.join(changes, ["user_id", "item_sku"], "anti")
+        return unchanged.unionByName(never_purchased(changes))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        table.merge(batch, materialize(rows), updated)
+        with materialized(rows) as changes:
+            table.merge(batch, changes, updated)
 
-    bucketed = changed.selectExpr("*", f"int(pmod(xxhash64(user_id), {buckets:d})) AS bucket")
-    return batch_writer(bucketed, warehouse, AUDIENCE_TABLE, apply)
+    return batch_writer(changed, warehouse, AUDIENCE_TABLE, apply)
 
 
 def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -86,16 +88,17 @@ def episode_writer(sessions: DataFrame, warehouse: Warehouse, gap_seconds: int =
     early for the batch to reach are left alone.
     """
     table = MergedTable(warehouse, EPISODES_TABLE, "last_week")
+    warehouse.create(EPISODES_TABLE, session_spans(sessions, gap_seconds).schema.add("last_week", "date"), "last_week")
 
     def fused(episodes: DataFrame, spans: DataFrame) -> DataFrame:
         merged = merge_spans(episodes.drop("last_week").unionByName(spans), gap_seconds)
         return merged.withColumn("last_week", week_of(F.col("last_visit_at")))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        spans = materialize(session_spans(rows, gap_seconds))
-        reach = spans.select(week_of(F.expr(f"min(started_at) - INTERVAL {gap_seconds:d} SECONDS"))).first()[0]
-        weeks = [date.fromisoformat(week) for week in warehouse.partitions(EPISODES_TABLE)]
-        table.merge(batch, spans, fused, [week for week in weeks if reach is not None and week >= reach])
+        with materialized(session_spans(rows, gap_seconds)) as spans:
+            reach = spans.select(week_of(F.expr(f"min(started_at) - INTERVAL {gap_seconds:d} SECONDS"))).first()[0]
+            weeks = [date.fromisoformat(week) for week in warehouse.partitions(EPISODES_TABLE)]
+            table.merge(batch, spans, fused, [week for week in weeks if reach is not None and week >= reach])
 
     return batch_writer(sessions, warehouse, EPISODES_TABLE, apply)
 
