@@ -42,7 +42,7 @@ def learn_vectors(contexts: DataFrame, dimensions: int = 24, seed: int = 0) -> D
     numbered = skew_safe_join(contexts, numbers.toDF("source", "user"), ["source"])
     ratings = skew_safe_join(numbered, numbers.toDF("target", "item"), ["target"]).withColumn("rating", F.log1p("count"))
     blocks = 4 + sku_count // _PRODUCTS_PER_BLOCK
-    learner = ALS(rank=dimensions, maxIter=6, regParam=0.5, alpha=20.0, implicitPrefs=True, seed=seed)
+    learner = ALS(rank=dimensions, maxIter=6, regParam=1.0, alpha=3.0, implicitPrefs=True, seed=seed)
     factors = learner.setNumBlocks(blocks).fit(ratings).userFactors
     return factors.join(numbers, "id").selectExpr("item_sku", "features AS vector")
 
@@ -50,7 +50,10 @@ def learn_vectors(contexts: DataFrame, dimensions: int = 24, seed: int = 0) -> D
 def similar_products_learned(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, limit: int = 10
 ) -> DataFrame:
-    """Learn and store a vector for every SKU viewed next to another, and list each one's nearest SKUs."""
+    """Learn and store a vector for every SKU viewed next to another, and list each one's nearest SKUs.
+
+    The neighbours of a SKU that only a few sessions viewed are little more than a guess.
+    """
     contexts = view_contexts(read_sessions(spark, data_dir, VIEWED_SKU_FIELDS))
     vectors = (warehouse or Warehouse.scratch(spark)).replace(VECTORS_TABLE, learn_vectors(contexts))
     nearest = nearest_neighbours(vectors.withColumnRenamed("item_sku", "item"), limit)

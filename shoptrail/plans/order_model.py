@@ -4,6 +4,7 @@ An order is a visit with a purchase. Visitors can share a visit id, so an order
 by `order_id` and `user_id` together.
 """
 
+import re
 from os import PathLike
 from pathlib import Path
 
@@ -27,6 +28,8 @@ ITEM_COLUMNS = ("item_sku", "item_name", "item_category_l1", "item_category_l2",
 ORDER_TABLES = ("orders", "items", "orders_items", "orders_items_all")
 IS_CATEGORISED = "item_category_l1 != ''"
 
+_CLOSED_BEFORE_COMMENTS = re.compile(r"^(?:(?!--).)*;(?:\s|--.*+|(?>/\*[\s\S]*?\*/))*+\Z", re.MULTILINE)
+
 
 def cart_rows(feed: DataFrame) -> DataFrame:
     """The purchases of the feed with their `ORDER_KEY`. A malformed timestamp on one fails the job."""
@@ -112,7 +115,10 @@ def run_script(warehouse: Warehouse, path: str | PathLike) -> DataFrame:
 
     The first one to fail raises its error. The result is that of the script's last query.
     """
-    return warehouse.query(f"BEGIN\n{load_sql(path)}\n;\nEND")
+    script = load_sql(path)
+    # A statement must end in exactly one semicolon, which may already stand before closing comments.
+    ending = "" if _CLOSED_BEFORE_COMMENTS.search(script) else ";"
+    return warehouse.query(f"BEGIN\n{script}\n{ending}\nEND")
 
 
 def build_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.names import quoted
 from shoptrail.session import hadoop_path, session_settings, shared_folder
+from shoptrail.sinks.marks import Marks
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STANDARD_SQL = {
@@ -30,7 +31,7 @@ _NAMESPACE_LOCK = threading.Lock()
 class Warehouse:
     """The tables of one namespace, stored under one folder.
 
-    Tables are external and live in `LOCATION/TABLE/version=current`. That last level lets Spark's
+    Tables are external and live in `LOCATION/TABLE/table-data=current`. That last level lets Spark's
     dynamic overwrite swap in a rebuilt table only once all of it is written. A session whose
     catalog does not know a stored table yet picks it up from its folder.
     """
@@ -55,7 +56,7 @@ class Warehouse:
 
     def table_folder(self, table: str) -> str:
         """Where the table's files lie."""
-        return f"{self.location}/{table}/version=current"
+        return f"{self.location}/{table}/table-data=current"
 
     def work_folder(self, *parts: str) -> str:
         """A place beside the tables for exports, models, stream checkpoints and progress marks."""
@@ -131,9 +132,9 @@ class Warehouse:
         written = Observation()
         (
             rows.observe(written, F.expr("count(*) AS row_count"))
-            .select("*", F.lit("current").alias("version"))
+            .select("*", F.lit("current").alias("table-data"))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self.location}/{table}", mode="overwrite", partitionBy="version")
+            .parquet(f"{self.location}/{table}", mode="overwrite", partitionBy="table-data")
         )
         if not written.get.get("row_count"):
             # A dynamic overwrite without rows swaps nothing in.
@@ -176,32 +177,35 @@ class Warehouse:
         return f"{self.table_folder(table)}/append-{uuid.uuid5(uuid.NAMESPACE_OID, label).hex}"
 
     def _register(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        layout = (
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})"
-            if partition_by
-            else "OPTIONS (recursiveFileLookup 'true')"
-        )
+        schema, layout = schema.toNullable(), "OPTIONS (recursiveFileLookup 'true')"
+        if partition_by:
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})"
+            # Folder names do not tell a later session the type of the partition column.
+            self._definition(table).add("partitioned", json.dumps([schema.jsonValue(), partition_by]))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toDDL()}) "
             f"USING parquet {layout} LOCATION :folder",
             {"folder": self.table_folder(table)},
         )
 
+    def _definition(self, table: str) -> Marks:
+        return Marks(self.spark, f"{self.location}/{table}/definition")
+
     def _attach(self, table: str) -> bool:
         file_system, folder = hadoop_path(self.spark, self.table_folder(table))
         if not file_system.exists(folder):
             return False
-        partitions = file_system.globStatus(folder.suffix("/*=*"))
-        partition_by = partitions[0].getPath().getName().partition("=")[0] if partitions else None
+        if "partitioned" in (definition := self._definition(table)):
+            schema, partition_by = json.loads(definition.note("partitioned"))
+            self._register(table, StructType.fromJson(schema), partition_by)
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+            return True
         try:
-            stored = self.spark.read.parquet(self.table_folder(table), recursiveFileLookup=not partition_by)
+            self._register(table, self.spark.read.parquet(self.table_folder(table), recursiveFileLookup=True).schema)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False  # The first write stopped before it stored anything.
             raise
-        self._register(table, stored.schema, partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
         return True
 
     def _attach_all(self) -> None:
