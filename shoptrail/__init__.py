@@ -1,3 +1 @@
 """Link a web shop's clickstream to its orders, on Spark."""
-
-__version__ = "0.1.0"

@@ -6,6 +6,7 @@ WITH judged AS (
     WINDOW history AS (PARTITION BY source, query ORDER BY timestamp
                        RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 )
-SELECT *, CASE WHEN row_count < usual_rows / 2 THEN 'too_few' WHEN row_count > usual_rows * 2 THEN 'too_many' END AS finding
+SELECT *, CASE WHEN row_count < usual_rows / 2 THEN 'too_few' WHEN row_count > usual_rows * 2 THEN 'too_many' END
+       AS finding
 FROM judged
 WHERE history_runs >= 3 AND finding IS NOT NULL

@@ -75,7 +75,9 @@ def unusual_reads(imports: DataFrame, history_days: int = 14, min_runs: int = 3,
     history = (
         running_totals(changes, ["source", "digest"], ["timestamp"], ["runs", "fetched"])
         .where(f"runs_before >= {max(min_runs, 1):d}")
-        .selectExpr(*moment, "runs_before AS history_runs", "try_divide(double(fetched_before), runs_before) AS usual_rows")
+        .selectExpr(
+            *moment, "runs_before AS history_runs", "try_divide(double(fetched_before), runs_before) AS usual_rows"
+        )
     )
     finding = F.when(F.col("row_count") < F.col("usual_rows") / factor, "too_few").when(
         F.col("row_count") > F.col("usual_rows") * factor, "too_many"

@@ -54,7 +54,10 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
             raise ValueError(f"{job.__name__} has no option {name!r}; it has: {', '.join(parameters) or 'none'}")
         kind = parameters[name].annotation
         takes_text = kind is str or (kind != Sequence[str] and str in get_args(kind))
-        options[name] = value if takes_text else json.loads(value)
+        try:
+            options[name] = value if takes_text else json.loads(value)
+        except json.JSONDecodeError:
+            raise ValueError(f"option {name} takes a number or a JSON list, not {value!r}") from None
     return options
 
 

@@ -9,5 +9,6 @@ WITH activity AS (
 SELECT user_id, item_sku, make_timestamp(t * 1000000) AS carted_at, max(price) AS item_price
 FROM activity AS c
 WHERE carted AND NOT EXISTS (
-    FROM activity AS p WHERE p.paid AND p.user_id = c.user_id AND p.item_sku = c.item_sku AND p.t - c.t BETWEEN 0 AND 604800)
+    FROM activity AS p WHERE p.paid AND p.user_id = c.user_id AND p.item_sku = c.item_sku AND p.t - c.t BETWEEN 0
+        AND 604800)
 GROUP BY ALL

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase, is_purchase_hit, is_view
 from shoptrail.functions.timestamps import SECONDS_PER_DAY, from_epoch_seconds
+from shoptrail.functions.values import not_null
 from shoptrail.operators.ranking import top_overall, top_per_group
 from shoptrail.sources.events import read_events
 from shoptrail.sources.tables import HIT_ACTION_FIELDS, read_sessions
@@ -17,7 +18,7 @@ def product_interest(events: DataFrame) -> DataFrame:
     """Per visitor and SKU of batch or streaming events: `views`, `last_view_at` and whether it was `purchased`."""
     return (
         events.where(is_view() | is_purchase())
-        .where("visitor_id IS NOT NULL AND item_sku IS NOT NULL")
+        .where(not_null("visitor_id", "item_sku"))
         .groupBy(F.expr("visitor_id AS user_id"), "item_sku")
         .agg(
             F.count_if(is_view()).alias("views"),
@@ -54,7 +55,7 @@ def unpaid_cart_entries(sessions: DataFrame, grace_days: int = 7) -> DataFrame:
     grace = grace_days * SECONDS_PER_DAY
     hit = F.col("hit")
     moments = (
-        sessions.where("fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL")
+        sessions.where(not_null("fullVisitorId", "visitStartTime"))
         .selectExpr("fullVisitorId AS user_id", "visitStartTime AS second", "explode(hits) AS hit")
         .withColumns({"carted": is_purchase_hit(hit), "paid": hit["transaction"]["transactionId"].isNotNull()})
         .where("carted OR paid")

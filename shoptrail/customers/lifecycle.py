@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase, session_has_purchase
 from shoptrail.functions.timestamps import epoch_date, week_of
+from shoptrail.functions.values import not_null
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.session import materialize
 from shoptrail.sources.events import read_events
@@ -38,7 +39,7 @@ def journey_summaries(events: DataFrame) -> DataFrame:
 def weekly_cohorts(sessions: DataFrame) -> DataFrame:
     """Per week of first visit and weeks since: how many of the cohort came, and how many purchased."""
     active_weeks = (
-        sessions.where("fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL")
+        sessions.where(not_null("fullVisitorId", "visitStartTime"))
         .groupBy("fullVisitorId", week_of(epoch_date(F.col("visitStartTime"))).alias("week"))
         .agg(F.max(session_has_purchase()).alias("purchased"))
     )
@@ -48,7 +49,12 @@ def weekly_cohorts(sessions: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS active_users"), F.expr("count_if(purchased) AS buyers"))
         .selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_size")
         .selectExpr(
-            "cohort_week", "week_offset", "cohort_size", "active_users", "buyers", "active_users / cohort_size AS retention"
+            "cohort_week",
+            "week_offset",
+            "cohort_size",
+            "active_users",
+            "buyers",
+            "active_users / cohort_size AS retention",
         )
     )
 
@@ -61,7 +67,7 @@ def value_scores(events: DataFrame, grades: int = 5) -> DataFrame:
     """
     buyers = materialize(
         events.where(is_purchase())
-        .dropna(subset=["visitor_id", "visit_id", "event_timestamp_utc"])
+        .where(not_null("visitor_id", "visit_id", "event_timestamp_utc"))
         .groupBy(F.expr("visitor_id AS user_id"))
         .agg(
             F.expr("CAST(max(event_timestamp_utc) AS DATE) AS last_order_date"),

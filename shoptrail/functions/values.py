@@ -49,6 +49,11 @@ def is_missing(*fields: T.StructField) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
+def not_null(*names: str) -> Column:
+    """Whether all the columns have a value. Unlike `dropna`, a filter on this is pushed down to the scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def with_fingerprint(rows: DataFrame, columns: Iterable[str], names: tuple[str, str] = FINGERPRINT) -> DataFrame:
     """Add two 64-bit hashes, `names`, that together stand for the values of `columns`.
 
@@ -57,8 +62,12 @@ def with_fingerprint(rows: DataFrame, columns: Iterable[str], names: tuple[str,
     any depth, but differ from empty text, an empty list or a struct of nulls.
     """
     parts = [part for name in columns for part in _identity(quoted(name), rows.schema[name].dataType)]
-    hashes = (f"xxhash64({lane}, _content) AS {name}" for lane, name in enumerate(names))
-    return rows.selectExpr("*", f"struct({', '.join(parts)}) AS _content").selectExpr("*", *hashes).drop("_content")
+    # Walking a list is slow enough to do it once for both hashes.
+    walks = {f"_walk_{place}": part for place, part in enumerate(parts) if "transform(" in part}
+    inputs = [*(part for part in parts if part not in walks.values()), *walks]
+    hashes = (f"xxhash64({', '.join([str(lane), *inputs])}) AS {name}" for lane, name in enumerate(names))
+    walked = rows.withColumns({name: F.expr(part) for name, part in walks.items()})
+    return walked.selectExpr("*", *hashes).drop(*walks)
 
 
 def payload_bytes(schema: T.StructType) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import epoch_date, from_epoch_seconds, week_of
+from shoptrail.functions.values import not_null
 from shoptrail.incremental.backlog import run_limits
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.session import run_together
@@ -29,9 +30,10 @@ def merge_shards(warehouse: Warehouse, shards: DataFrame) -> None:
     """
 
     def latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return first_per_group(stored.unionByName(arrived), SESSION_KEY, [F.desc("shard_date"), F.expr(_HIT_COUNT).desc()])
+        order = [F.desc("shard_date"), F.expr(_HIT_COUNT).desc()]
+        return first_per_group(stored.unionByName(arrived), SESSION_KEY, order)
 
-    identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SESSION_KEY))
+    identified = not_null(*SESSION_KEY)
     sessions = shards.where(identified).withColumn("visit_week", week_of(epoch_date(F.col("visitStartTime"))))
     set_aside = shards.where(~identified).hint("rebalance", "shard_date")
     table = MergedTable(warehouse, SESSIONS_TABLE, "visit_week")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import EVENT_HIT, is_purchase, is_purchase_hit, is_view_hit
+from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.plans.order_model import visit_revenue
 from shoptrail.sources.events import read_events
@@ -25,7 +26,7 @@ def channel_results(sessions: DataFrame, feed: DataFrame) -> DataFrame:
             "trafficSource.source AS traffic_source",
             "trafficSource.medium AS traffic_medium",
         )
-        .where("visit_id IS NOT NULL AND visitor_id IS NOT NULL")
+        .where(not_null("visit_id", "visitor_id"))
         .distinct()
     )
     return (
@@ -102,8 +103,8 @@ def funnel_stages(sessions: DataFrame) -> DataFrame:
 
     def advance(stage: Column, hit: Column) -> Column:
         paid = hit["transaction"]["transactionId"].isNotNull()
-        reaches_next = F.when(stage == 0, is_view_hit(hit)).when(stage == 1, is_purchase_hit(hit)).when(stage == 2, paid)
-        return F.when(reaches_next, stage + 1).otherwise(stage)
+        moves_on = F.when(stage == 0, is_view_hit(hit)).when(stage == 1, is_purchase_hit(hit)).when(stage == 2, paid)
+        return F.when(moves_on, stage + 1).otherwise(stage)
 
     return (
         sessions.withColumn("stage", F.aggregate("hits", F.lit(0), advance))

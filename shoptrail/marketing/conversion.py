@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase, is_view
 from shoptrail.functions.timestamps import epoch_seconds
+from shoptrail.functions.values import not_null
 from shoptrail.operators.ranking import place_values, quantile
 from shoptrail.operators.timelines import earlier_days, with_day, within_day
 from shoptrail.sources.events import read_events
@@ -91,7 +92,8 @@ def last_view_attribution(events: DataFrame) -> DataFrame:
     return (
         days.withColumn("channel", F.coalesce("channel", earlier_view["channel"]))
         .where("purchases > 0")
-        .groupBy("item_sku", F.expr("channel IS NOT NULL AS attributed"), "channel.traffic_source", "channel.traffic_medium")
+        .select("*", "channel.*")
+        .groupBy("item_sku", F.expr("channel IS NOT NULL AS attributed"), "traffic_source", "traffic_medium")
         .agg(F.expr("sum(purchases) AS purchases"), F.expr("sum(revenue) AS revenue"))
     )
 
@@ -147,7 +149,8 @@ def ad_and_social_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to the channel through which the visitor last viewed the product."""
-    return last_view_attribution(read_events(spark, data_dir, [*_INPUT, "traffic_source", "traffic_medium", "item_price"]))
+    columns = [*_INPUT, "traffic_source", "traffic_medium", "item_price"]
+    return last_view_attribution(read_events(spark, data_dir, columns))
 
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +160,7 @@ def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _views_and_purchases(events: DataFrame) -> DataFrame:
     """Those with a visitor, SKU and time. The time is in `second`, and again in `view_at` or `purchase_at`."""
-    timed = events.where(is_view() | is_purchase()).dropna(subset=[*_PAIR, "event_timestamp_utc"])
+    timed = events.where(is_view() | is_purchase()).where(not_null(*_PAIR, "event_timestamp_utc"))
     second = F.col("second")
     return timed.withColumn("second", epoch_seconds(F.col("event_timestamp_utc"))).withColumns(
         {"view_at": F.when(is_view(), second), "purchase_at": F.when(is_purchase(), second)}

@@ -1,7 +1,8 @@
 -- DuckDB: the hundred channel paths with the most conversions.
 WITH touches AS (
     SELECT fullVisitorId AS user_id, visitStartTime AS t, coalesce(min(trafficSource.medium), '(unknown)') AS channel,
-           bool_or(coalesce(len([hit FOR hit IN hits IF hit.type = 'EVENT' AND hit.eventInfo.eventAction = 'Add to Cart']), 0) > 0)
+           bool_or(coalesce(len([hit FOR hit IN hits IF hit.type = 'EVENT'
+                                 AND hit.eventInfo.eventAction = 'Add to Cart']), 0) > 0)
                AS converts
     FROM web_sessions
     WHERE user_id IS NOT NULL AND t IS NOT NULL
@@ -9,7 +10,8 @@ WITH touches AS (
 ), steps AS (
     SELECT *, sum(converts::INT) OVER (PARTITION BY user_id ORDER BY t) - converts::INT AS journey FROM touches
 ), paths AS (
-    SELECT string_agg(channel, ' > ' ORDER BY t) FILTER (channel IS DISTINCT FROM previous) AS path, bool_or(converts) AS won
+    SELECT string_agg(channel, ' > ' ORDER BY t) FILTER (channel IS DISTINCT FROM previous) AS path,
+           bool_or(converts) AS won
     FROM (SELECT *, lag(channel) OVER (PARTITION BY user_id, journey ORDER BY t) AS previous FROM steps)
     GROUP BY user_id, journey
 )

@@ -7,7 +7,8 @@ WITH activity AS (
     WHERE hit.type = 'EVENT' AND user_id IS NOT NULL AND item_sku IS NOT NULL AND visitStartTime IS NOT NULL
 ), outcomes AS (
     SELECT item_sku,
-           EXISTS (FROM activity AS a WHERE is_purchase AND a.user_id = v.user_id AND a.item_sku = v.item_sku AND t >= since)
+           EXISTS (FROM activity AS a WHERE is_purchase AND a.user_id = v.user_id AND a.item_sku = v.item_sku
+                   AND t >= since)
                AS bought
     FROM (SELECT user_id, item_sku, min(t) AS since FROM activity WHERE is_view GROUP BY ALL) AS v
 )

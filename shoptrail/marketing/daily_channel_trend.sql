@@ -1,6 +1,7 @@
 -- DuckDB: daily revenue per medium against the last seven days.
 WITH purchases AS (
-    SELECT trafficSource.medium AS medium, make_timestamp(visitStartTime * 1000000)::DATE AS day, fullVisitorId AS user_id,
+    SELECT trafficSource.medium AS medium, make_timestamp(visitStartTime * 1000000)::DATE AS day,
+           fullVisitorId AS user_id,
            coalesce(product.productPrice, 0) AS price
     FROM web_sessions, unnest(hits) AS h(hit), unnest(hit.product) AS p(product)
     WHERE hit.type = 'EVENT' AND hit.eventInfo.eventAction = 'Add to Cart'

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import session_has_purchase
 from shoptrail.functions.timestamps import SECONDS_PER_DAY
+from shoptrail.functions.values import not_null
 from shoptrail.operators.markov import removal_effects
 from shoptrail.operators.ranking import top_overall
 from shoptrail.operators.timelines import later_days, with_day, with_next, within_day
@@ -26,7 +27,7 @@ _PIECE = ("user_id", "day", "converted_at", "is_whole")
 def channel_touches(sessions: DataFrame) -> DataFrame:
     """One row per touch: `user_id`, `second`, `channel` and whether it `converts`."""
     return (
-        sessions.where("fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL")
+        sessions.where(not_null("fullVisitorId", "visitStartTime"))
         .withColumn("converts", session_has_purchase())
         .groupBy(F.expr("fullVisitorId AS user_id"), F.expr("visitStartTime AS second"))
         .agg(
@@ -115,7 +116,9 @@ def markov_attribution(touches: DataFrame) -> DataFrame:
     effects = removal_effects(moves)
     orders, total_effect = moves.selectExpr("sum(wins)").first()[0], effects.selectExpr("sum(effect)").first()[0]
     credit = F.col("effect") * (orders / total_effect if orders else 0.0)
-    return effects.select(F.expr("state AS channel"), F.expr("effect AS removal_effect"), credit.alias("credited_orders"))
+    return effects.select(
+        F.expr("state AS channel"), F.expr("effect AS removal_effect"), credit.alias("credited_orders")
+    )
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- DuckDB: credit per channel under four attribution models.
 WITH touches AS (
     SELECT fullVisitorId AS user_id, visitStartTime AS t, coalesce(min(trafficSource.medium), '(unknown)') AS channel,
-           bool_or(coalesce(len([hit FOR hit IN hits IF hit.type = 'EVENT' AND hit.eventInfo.eventAction = 'Add to Cart']), 0) > 0)
+           bool_or(coalesce(len([hit FOR hit IN hits IF hit.type = 'EVENT'
+                                 AND hit.eventInfo.eventAction = 'Add to Cart']), 0) > 0)
                AS converts
     FROM web_sessions
     WHERE user_id IS NOT NULL AND t IS NOT NULL

@@ -10,7 +10,8 @@ WITH activity AS (
     SELECT p.item_sku, p.price, v.t IS NOT NULL AS attributed, v.source AS traffic_source, v.medium AS traffic_medium
     FROM (SELECT *, row_number() OVER () AS id FROM activity WHERE is_purchase) AS p
     LEFT JOIN (FROM activity WHERE is_view) AS v ON v.user_id = p.user_id AND v.item_sku = p.item_sku AND v.t <= p.t
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY v.t DESC, v.source DESC NULLS LAST, v.medium DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY v.t DESC, v.source DESC NULLS LAST,
+                               v.medium DESC NULLS LAST) = 1
 )
 SELECT item_sku, attributed, traffic_source, traffic_medium, count(*) AS purchases,
        coalesce(sum(price), 0)::BIGINT AS revenue

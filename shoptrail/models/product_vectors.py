@@ -23,7 +23,9 @@ def view_contexts(sessions: DataFrame, window: int = 3) -> DataFrame:
     """How often each SKU, `source`, is viewed within `window` views of another, `target`, either way round."""
     trails = materialize(sessions.select(viewed("productSKU").alias("trail")).where("size(trail) > 1"))
     near = reduce(DataFrame.union, (steps(trails, distance) for distance in range(1, window + 1)))
-    both_ways = near.where("source != target").selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    both_ways = near.where("source != target").selectExpr(
+        "stack(2, source, target, target, source) AS (source, target)"
+    )
     return both_ways.groupBy("source", "target").count()
 
 
@@ -35,12 +37,15 @@ def learn_vectors(contexts: DataFrame, dimensions: int = 24, seed: int = 0) -> D
     """
     contexts = materialize(contexts)
     skus = contexts.selectExpr("source AS item_sku", "1 AS skus").distinct()
-    numbers = materialize(running_totals(skus, [], ["item_sku"], ["skus"]).selectExpr("item_sku", "int(skus_before) AS id"))
+    numbers = materialize(
+        running_totals(skus, [], ["item_sku"], ["skus"]).selectExpr("item_sku", "int(skus_before) AS id")
+    )
     sku_count = numbers.count()
     if sku_count == 0:
         return numbers.selectExpr("item_sku", "CAST(NULL AS ARRAY<FLOAT>) AS vector")
-    numbered = skew_safe_join(contexts, numbers.toDF("source", "user"), ["source"])
-    ratings = skew_safe_join(numbered, numbers.toDF("target", "item"), ["target"]).withColumn("rating", F.log1p("count"))
+    ratings = contexts.withColumn("rating", F.log1p("count"))
+    for side, role in (("source", "user"), ("target", "item")):
+        ratings = skew_safe_join(ratings, numbers.toDF(side, role), [side])
     blocks = 4 + sku_count // _PRODUCTS_PER_BLOCK
     learner = ALS(rank=dimensions, maxIter=6, regParam=1.0, alpha=3.0, implicitPrefs=True, seed=seed)
     factors = learner.setNumBlocks(blocks).fit(ratings).userFactors

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_view_hit, session_has_purchase
 from shoptrail.functions.timestamps import from_epoch_seconds
+from shoptrail.functions.values import not_null
 from shoptrail.models import HOLDOUT_START
 from shoptrail.session import materialize, small_frame
 from shoptrail.sinks.warehouse import Warehouse
@@ -33,7 +34,7 @@ def browsing_visits(sessions: DataFrame) -> DataFrame:
     Features come from views and from rows that have one, so nothing about the outcome leaks in.
     """
     visits = (
-        sessions.where("fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL")
+        sessions.where(not_null("fullVisitorId", "visitStartTime"))
         .withColumns({"views": F.array_size(F.filter("hits", is_view_hit)), "purchased": session_has_purchase()})
         .groupBy(F.expr("fullVisitorId AS user_id"), from_epoch_seconds(F.col("visitStartTime")).alias("visit_start"))
         .agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase, is_view
+from shoptrail.functions.values import not_null
 from shoptrail.models import HOLDOUT_START
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import running_totals, top_per_group
@@ -36,6 +37,7 @@ _PAIR = ["user_id", "item_sku"]
 _REASONS = ("by_shop", "by_department", "by_views")
 _DEFAULT_WEIGHTS = (0.4, 0.5, 0.1)
 _WEIGHT_STEPS = 20
+_STRETCH = 64
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def visitor_activity(events: DataFrame, holdout_start: str) -> DataFrame:
     period = F.when(time >= start, "holdout").when(time >= start - F.expr(f"INTERVAL {TUNING_DAYS} DAYS"), "tuning")
     return (
         events.where(is_view() | is_purchase())
-        .dropna(subset=["visitor_id", "item_sku", "event_timestamp_utc"])
+        .where(not_null("visitor_id", "item_sku", "event_timestamp_utc"))
         .groupBy(
             F.expr("visitor_id AS user_id"),
             "item_sku",
@@ -108,9 +110,10 @@ def train_recommender(activity: DataFrame) -> Recommender:
 
 def best_sellers(history: DataFrame, visitors: DataFrame, limit: int = 10) -> DataFrame:
     """The baseline: for each of `visitors`, the SKUs with the most buyers that they have not purchased."""
-    sales = history.groupBy("item_sku").agg(F.expr("string(NULL) AS department"), F.expr("count_if(purchased) AS share"))
+    whole_shop = F.expr("string(NULL) AS department")
+    sales = history.groupBy("item_sku").agg(whole_shop, F.expr("count_if(purchased) AS share"))
     own = skew_safe_join(history, visitors, ["user_id"], "semi")
-    shoppers = own.groupBy("user_id").agg(F.expr("string(NULL) AS department"), F.expr("count_if(purchased) AS purchases"))
+    shoppers = own.groupBy("user_id").agg(whole_shop, F.expr("count_if(purchased) AS purchases"))
     allowed = _shelf_tops(shoppers, _with_places(sales), limit).join(own.where("purchased"), _PAIR, "anti")
     return top_per_group(allowed, ["user_id"], ["place"], limit).select("user_id", "rank", "item_sku")
 
@@ -137,7 +140,9 @@ def recommend_products(
         lambda: count_successes(best_sellers(model.history, later.select("user_id").distinct()), later),
     )
     logger.info("Visitors who purchased a listed product: %d by the model, %d by the best sellers", *successes)
-    warehouse.replace(EVALUATION_TABLE, small_frame(spark, [successes], "model_successes LONG, baseline_successes LONG"))
+    warehouse.replace(
+        EVALUATION_TABLE, small_frame(spark, [successes], "model_successes LONG, baseline_successes LONG")
+    )
     return warehouse.read("recommendations")
 
 
@@ -164,7 +169,9 @@ def _profiles(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     tastes = (
         shelved.groupBy("user_id", "department")
         .agg(F.expr("count(*) AS products"), F.expr("count_if(purchased) AS purchases"))
-        .selectExpr("user_id", "department", "products / max(products) OVER (PARTITION BY user_id) AS taste", "purchases")
+        .selectExpr(
+            "user_id", "department", "products / max(products) OVER (PARTITION BY user_id) AS taste", "purchases"
+        )
     )
     all_views = pairs.groupBy("user_id").agg(F.expr("sum(views) AS all_views"))
     history = skew_safe_join(pairs, all_views, ["user_id"]).selectExpr(
@@ -180,8 +187,16 @@ def _with_places(shelves: DataFrame) -> DataFrame:
 
 
 def _shelf_tops(shoppers: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
-    """Enough of the top of each shopper's shelf to leave `limit` products once their purchases are out."""
-    places = shoppers.selectExpr("*", f"explode(sequence(0L, purchases + {limit - 1:d})) AS place")
+    """Enough of the top of each shopper's shelf to leave `limit` products once their purchases are out.
+
+    A shared terminal may have purchased most of a shelf, so the places are dealt out in stretches.
+    """
+    last = f"purchases + {limit - 1:d}"
+    places = (
+        shoppers.selectExpr("*", f"explode(sequence(0L, {last}, {_STRETCH})) AS first")
+        .repartition("user_id", "first")
+        .selectExpr(*shoppers.columns, f"explode(sequence(first, least(first + {_STRETCH - 1}, {last}))) AS place")
+    )
     return skew_safe_join(places, shelves, ["department", "place"], nulls_match=True)
 
 

@@ -31,11 +31,12 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int, small_grou
     singles = members.selectExpr("group_id", "slice(array(item), 1, 0) AS prefix", "item")
     levels = [materialize(_support(singles).where(f"support >= {min_groups:d}"))]
     proposing, passive = _set_largest_aside(_only(singles, levels[0]), min_groups - 1, small_group)
+    passive_groups = 0 if passive is None else passive.select("group_id").distinct().count()
     while len(levels) < max_size:
         proposing = _combine(materialize(proposing))
         counts = _support(proposing)
         if passive is not None:
-            counts = materialize(counts)
+            counts = materialize(counts.where(f"support + {passive_groups} >= {min_groups:d}"))
             passive = materialize(_confirm(counts.select(*_SET), passive))
             counts = counts.union(_support(passive)).groupBy(*_SET).agg(F.expr("sum(support) AS support"))
         levels.append(materialize(counts.where(f"support >= {min_groups:d}")))
@@ -72,11 +73,14 @@ def _set_largest_aside(occurrences: DataFrame, at_most: int, small_group: int) -
     large = large_groups(occurrences, small_group)
     if large.isEmpty():
         return occurrences.withColumn("tiles", F.expr("1L")), None
-    placed = running_totals(large.selectExpr("*", "-size AS order", "1 AS groups"), [], ["order", "group_id"], ["groups"])
+    by_size = large.selectExpr("*", "-size AS order", "1 AS groups")
+    placed = running_totals(by_size, [], ["order", "group_id"], ["groups"])
     roles = placed.selectExpr(
         "group_id", f"groups_before < {at_most:d} AS passive", f"ceil(size / {small_group:d}) AS tiles"
     )
-    marked = materialize(skew_safe_join(occurrences, roles, ["group_id"], "left").fillna({"passive": False, "tiles": 1}))
+    marked = materialize(
+        skew_safe_join(occurrences, roles, ["group_id"], "left").fillna({"passive": False, "tiles": 1})
+    )
     return marked.where("NOT passive").drop("passive"), marked.where("passive").select("group_id", *_SET)
 
 

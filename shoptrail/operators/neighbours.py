@@ -42,7 +42,8 @@ def nearest_neighbours(
         nearest = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
         return pd.DataFrame({"item": items[rows], "neighbour": items[nearest], "similarity": cosines[rows, nearest]})
 
-    signed = materialize(vectors.where("exists(vector, value -> value != 0)").withColumn("signatures", signatures("vector")))
+    usable = vectors.where("exists(vector, value -> value != 0)")
+    signed = materialize(usable.withColumn("signatures", signatures("vector")))
     spread = signed.selectExpr("item", "vector", "1 AS items", "posexplode(signatures) AS (ordering, signature)")
     found = (
         running_totals(spread, ["ordering"], ["signature", "item"], ["items"])

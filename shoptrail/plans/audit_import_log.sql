@@ -2,7 +2,8 @@
 WITH carts AS (
     SELECT *, visit_id AS order_id, visitor_id AS user_id,
            (CAST(regexp_replace(event_timestamp_utc, ' [A-Z]+$', '') AS TIMESTAMP)
-               - to_hours(MAP {'UTC': 0, 'PDT': -7, 'CEST': 2}[split_part(event_timestamp_utc, ' ', 3)]))::DATE AS order_date
+               - to_hours(MAP {'UTC': 0, 'PDT': -7, 'CEST': 2}[split_part(event_timestamp_utc, ' ', 3)]))::DATE
+                   AS order_date
     FROM transactions
     WHERE event_action = 'Add to Cart'
 ), order_lines AS (
@@ -11,7 +12,8 @@ WITH carts AS (
           FROM transactions WHERE item_category_l1 <> '') AS items
     LEFT JOIN (SELECT DISTINCT order_date, order_id, user_id, item_sku FROM carts) AS ordered USING (item_sku)
 )
-SELECT 'event_warehouse' AS source, coalesce(sum(greatest(len(hit.product), 1)), 0)::BIGINT AS row_count, 10 AS col_count
+SELECT 'event_warehouse' AS source, coalesce(sum(greatest(len(hit.product), 1)), 0)::BIGINT AS row_count,
+       10 AS col_count
 FROM web_sessions, unnest(hits) AS h(hit)
 WHERE hit.type = 'EVENT'
 UNION ALL

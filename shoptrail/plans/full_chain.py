@@ -37,7 +37,9 @@ def run_chain(sessions: DataFrame, warehouse: Warehouse, run_id: str) -> DataFra
 
     def model_orders() -> None:
         feed = warehouse.read(HANDOVER_TABLE)
-        run_together(spark, lambda: warehouse.replace("orders", orders(feed)), lambda: store_order_lines(warehouse, feed))
+        run_together(
+            spark, lambda: warehouse.replace("orders", orders(feed)), lambda: store_order_lines(warehouse, feed)
+        )
 
     def join_and_append() -> None:
         result = OrderEventsJob.within(warehouse).join(run_id)

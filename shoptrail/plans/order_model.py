@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase
 from shoptrail.functions.timestamps import parse_zoned
+from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import first_per_group, weighted_draw
 from shoptrail.quality.profiling import per_table, shape
@@ -49,7 +50,7 @@ def orders(feed: DataFrame) -> DataFrame:
 
 def visit_revenue(feed: DataFrame) -> DataFrame:
     """`order_revenue` of each identified visit with a purchase, over all its dates; never null."""
-    purchases = feed.where(is_purchase()).dropna(subset=["visit_id", "visitor_id"])
+    purchases = feed.where(is_purchase()).where(not_null("visit_id", "visitor_id"))
     revenue = F.expr("sum(coalesce(transaction_revenue_currency, 0)) AS order_revenue")
     return purchases.groupBy("visit_id", "visitor_id").agg(revenue)
 

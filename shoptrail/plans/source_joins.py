@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.audit.log import AuditLog
 from shoptrail.functions.actions import is_purchase
+from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import join_sources, skew_safe_join
 from shoptrail.plans.order_events import JOIN_KEYS
 from shoptrail.plans.order_model import visit_revenue
@@ -45,7 +46,7 @@ def compare_orders(events: DataFrame, feed: DataFrame) -> DataFrame:
     return (
         purchases(events, True)
         .union(purchases(feed, False))
-        .dropna(subset=_VISIT)
+        .where(not_null(*_VISIT))
         .groupBy(*_VISIT)
         .agg(
             F.expr("count_if(from_events) AS event_rows"),
@@ -64,7 +65,8 @@ def join_on_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "Order_ID AS order_id", "Customer_ID AS user_id", "Product_ID AS item_sku", "Line_ID AS line_id"
     )
     feed = read_feed(spark, data_dir).withColumnsRenamed(_AS_ORDER)
-    return join_sources(lines, feed, JOIN_KEYS, [*JOIN_KEYS, "line_id", "event_action", "item_price"], nulls_match=False)
+    output_columns = [*JOIN_KEYS, "line_id", "event_action", "item_price"]
+    return join_sources(lines, feed, JOIN_KEYS, output_columns, nulls_match=False)
 
 
 def join_matching_null_keys(

@@ -17,7 +17,8 @@ CREATE TABLE IF NOT EXISTS orders_items_all (
     item_category_l1 STRING, item_category_l2 STRING, item_category_l3 STRING, item_price BIGINT)
 USING parquet LOCATION 'orders_items_all/table-data=current';
 
-CREATE TABLE IF NOT EXISTS cart_totals (order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING, revenue BIGINT)
+CREATE TABLE IF NOT EXISTS cart_totals (order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING,
+                                        revenue BIGINT)
 USING parquet LOCATION 'cart_totals/table-data=current';
 
 -- Timestamps are read here and nowhere else, so a malformed one stops the script before any of the

@@ -6,12 +6,14 @@ WITH RECURSIVE members AS (
 ), subsets(basket, skus) AS (
     SELECT basket, [sku] FROM members
     UNION ALL
-    SELECT basket, list_append(skus, sku) FROM subsets JOIN members USING (basket) WHERE sku > skus[-1] AND len(skus) < 4
+    SELECT basket, list_append(skus, sku) FROM subsets JOIN members USING (basket)
+    WHERE sku > skus[-1] AND len(skus) < 4
 ), frequent AS (
     SELECT skus, count(*) AS n, (SELECT count(DISTINCT basket) FROM members) AS total
     FROM subsets GROUP BY skus HAVING n >= greatest(3, (SELECT ceil(count(DISTINCT basket) / 10000) FROM members))
 ), rules AS (
-    SELECT *, [sku FOR sku IN skus IF sku <> consequent] AS others FROM (SELECT *, unnest(skus) AS consequent FROM frequent)
+    SELECT *, [sku FOR sku IN skus IF sku <> consequent] AS others
+    FROM (SELECT *, unnest(skus) AS consequent FROM frequent)
 )
 SELECT array_to_string(r.others, ',') AS antecedent, consequent, r.n AS baskets, r.n / a.n AS confidence,
        confidence / (c.n / c.total) AS lift

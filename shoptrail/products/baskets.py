@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase, is_view
+from shoptrail.functions.values import not_null
 from shoptrail.operators.cooccurrence import top_partners
 from shoptrail.operators.itemsets import association_rules, frequent_sets
 from shoptrail.operators.joins import skew_safe_join
@@ -100,7 +101,7 @@ def checkout_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_visit(feed: DataFrame) -> DataFrame:
     """The rows with a visit, a visitor and a SKU, as `item` of the group `group_id`."""
-    identified = feed.where("visit_id IS NOT NULL AND visitor_id IS NOT NULL AND item_sku IS NOT NULL")
+    identified = feed.where(not_null("visit_id", "visitor_id", "item_sku"))
     return identified.selectExpr("concat(visit_id, ':', visitor_id) AS group_id", "item_sku AS item", "event_action")
 
 

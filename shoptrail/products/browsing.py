@@ -19,7 +19,8 @@ def viewed(field: str) -> Column:
 
 def steps(trails: DataFrame, distance: int = 1) -> DataFrame:
     """Each element of the arrays in `trail` as `source`, with the one `distance` later, or null, as `target`."""
-    return trails.selectExpr(f"inline(arrays_zip(trail, slice(trail, {distance + 1:d}, size(trail)))) AS (source, target)")
+    later = f"slice(trail, {distance + 1:d}, size(trail))"
+    return trails.selectExpr(f"inline(arrays_zip(trail, {later})) AS (source, target)")
 
 
 def category_moves(sessions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_purchase
 from shoptrail.functions.text import unless_placeholder
 from shoptrail.functions.timestamps import week_of
+from shoptrail.functions.values import not_null
 from shoptrail.operators.components import component_roots
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import first_per_group
@@ -23,7 +24,7 @@ def latest_attributes(events: DataFrame) -> DataFrame:
         "item_price": F.col("item_price"),
     }
     variants = (
-        events.dropna(subset=["item_sku", "event_timestamp_utc"])
+        events.where(not_null("item_sku", "event_timestamp_utc"))
         .groupBy("item_sku", *(value.alias(name) for name, value in usable.items()))
         .agg(F.expr("min(event_timestamp_utc) AS first_seen"), F.expr("max(event_timestamp_utc) AS last_seen"))
     )
@@ -40,7 +41,7 @@ def price_periods(events: DataFrame) -> DataFrame:
     A day's price is its most frequent one, the lowest on a tie. The windows see one row per day.
     """
     daily_prices = first_per_group(
-        events.dropna(subset=["item_sku", "item_price", "event_timestamp_utc"])
+        events.where(not_null("item_sku", "item_price", "event_timestamp_utc"))
         .groupBy("item_sku", F.expr("CAST(event_timestamp_utc AS DATE) AS day"), "item_price")
         .count(),
         ["item_sku", "day"],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_purchase, is_view
 from shoptrail.functions.text import category_level
 from shoptrail.functions.timestamps import try_parse_zoned
+from shoptrail.functions.values import not_null
 from shoptrail.plans.order_model import IS_CATEGORISED
 from shoptrail.sources.events import read_events
 from shoptrail.sources.tables import read_feed
@@ -38,7 +39,7 @@ def first_category_shares(feed: DataFrame) -> DataFrame:
     """
     visit = ["visit_id", "visitor_id"]
     moments = (
-        feed.where("visit_id IS NOT NULL AND visitor_id IS NOT NULL")
+        feed.where(not_null("visit_id", "visitor_id"))
         .withColumn("time", F.when(F.expr(IS_CATEGORISED), try_parse_zoned(F.col("event_timestamp_utc"))))
         .groupBy(*visit, "item_category_l2", "time")
         .agg(

@@ -6,9 +6,11 @@ WITH numbered AS (
     SELECT string_split(hit.product[1].v2ProductCategory, '/')[2] AS from_category,
            lead(from_category) OVER (PARTITION BY session ORDER BY place) AS to_category
     FROM numbered
-    WHERE hit.type = 'EVENT' AND hit.eventInfo.eventAction IN ('Quickview Click', 'Product Click') AND from_category <> ''
+    WHERE hit.type = 'EVENT' AND hit.eventInfo.eventAction IN ('Quickview Click', 'Product Click')
+        AND from_category <> ''
 )
-SELECT from_category, to_category, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS share
+SELECT from_category, to_category, count(*) AS moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS share
 FROM neighbours
 WHERE to_category IS NOT NULL
 GROUP BY 1, 2

@@ -5,11 +5,13 @@ WITH tables(table_name, row_count, distinct_rows) AS (
     SELECT 'transactions', count(*), count(DISTINCT t) FROM transactions AS t
     UNION ALL
     SELECT 'order_details', count(*), count(DISTINCT t)
-    FROM (SELECT * REPLACE (if(isnan(Order_ID), NULL, Order_ID) AS Order_ID, if(isnan(Total_Amount), NULL, Total_Amount) AS Total_Amount,
+    FROM (SELECT * REPLACE (if(isnan(Order_ID), NULL, Order_ID) AS Order_ID,
+                            if(isnan(Total_Amount), NULL, Total_Amount) AS Total_Amount,
                             if(isnan(Tax_Rate), NULL, Tax_Rate) AS Tax_Rate) FROM order_details) AS t
     UNION ALL
     SELECT 'import_logs', count(*), count(DISTINCT t)
-    FROM (SELECT * REPLACE (if(isnan(data_mb), NULL, data_mb) AS data_mb, if(isnan(time_sec), NULL, time_sec) AS time_sec) FROM import_logs) AS t
+    FROM (SELECT * REPLACE (if(isnan(data_mb), NULL, data_mb) AS data_mb,
+                            if(isnan(time_sec), NULL, time_sec) AS time_sec) FROM import_logs) AS t
     UNION ALL
     SELECT 'join_logs', count(*), count(DISTINCT t) FROM join_logs AS t
 )

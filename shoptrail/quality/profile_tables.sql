@@ -8,7 +8,8 @@ WITH tables(table_name, row_count, col_count, size) AS (
                                   hit.eventInfo.eventLabel, hit.transaction.transactionId, hit.page.pagePath))), 0)
                      + 8 * count(hit.transaction.transactionRevenue)
               FROM web_sessions, unnest(hits) AS h(hit))
-           + (SELECT coalesce(sum(strlen(concat(product.productSKU, product.v2ProductName, product.v2ProductCategory))), 0)
+           + (SELECT coalesce(sum(strlen(concat(product.productSKU, product.v2ProductName, product.v2ProductCategory))),
+                              0)
                      + 8 * (count(product.productPrice) + count(product.productQuantity))
               FROM web_sessions, unnest(hits) AS h(hit), unnest(hit.product) AS p(product))
     FROM web_sessions
@@ -33,5 +34,6 @@ WITH tables(table_name, row_count, col_count, size) AS (
            sum(strlen(concat(array_to_string(join_columns || output_columns, '')))) + 52 * count(*)
     FROM join_logs
 )
-SELECT table_name, row_count, col_count, coalesce(size, 0)::BIGINT AS payload_bytes, payload_bytes / 1048576 AS payload_mb
+SELECT table_name, row_count, col_count, coalesce(size, 0)::BIGINT AS payload_bytes,
+       payload_bytes / 1048576 AS payload_mb
 FROM tables

@@ -1,6 +1,7 @@
 -- DuckDB: whether each table has its required columns and no missing value.
 WITH tables(table_name, missing_columns, rows_with_missing) AS (
-    SELECT 'transactions', '', count(*) - (SELECT count(*) FROM transactions WHERE COLUMNS(*) IS NOT NULL) FROM transactions
+    SELECT 'transactions', '', count(*) - (SELECT count(*) FROM transactions WHERE COLUMNS(*) IS NOT NULL)
+    FROM transactions
     UNION ALL
     SELECT 'order_details', '',
            count(*) - (SELECT count(*) FROM order_details

@@ -42,8 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shoptrail-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

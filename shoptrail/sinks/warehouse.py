@@ -26,6 +26,8 @@ _STANDARD_SQL = {
 }
 # The current namespace belongs to the session, so only one thread may switch it at a time.
 _NAMESPACE_LOCK = threading.Lock()
+# CREATE TABLE IF NOT EXISTS checks and creates in two steps, so it can fail against another thread's.
+_CREATE_LOCK = threading.Lock()
 
 
 class Warehouse:
@@ -182,11 +184,14 @@ class Warehouse:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})"
             # Folder names do not tell a later session the type of the partition column.
             self._definition(table).add("partitioned", json.dumps([schema.jsonValue(), partition_by]))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION :folder",
-            {"folder": self.table_folder(table)},
-        )
+        file_system, folder = hadoop_path(self.spark, self.table_folder(table))
+        file_system.mkdirs(folder)
+        with _CREATE_LOCK:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toDDL()}) "
+                f"USING parquet {layout} LOCATION :folder",
+                {"folder": self.table_folder(table)},
+            )
 
     def _definition(self, table: str) -> Marks:
         return Marks(self.spark, f"{self.location}/{table}/definition")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_purchase
 from shoptrail.functions.names import quoted
+from shoptrail.functions.values import not_null
+from shoptrail.sketches.merging import with_lane
 from shoptrail.sources.tables import read_feed
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -17,7 +19,7 @@ def order_value_percentiles(feed: DataFrame, percentiles: Sequence[int] = PERCEN
     """Per country and percentile, a real order value whose rank is off by at most a thousandth of the orders."""
     orders = (
         feed.where(is_purchase())
-        .where("visit_id IS NOT NULL AND visitor_id IS NOT NULL AND transaction_revenue_currency IS NOT NULL")
+        .where(not_null("visit_id", "visitor_id", "transaction_revenue_currency"))
         .groupBy("user_country", "visit_id", "visitor_id")
         .agg(F.expr("sum(transaction_revenue_currency) AS value"))
     )
@@ -37,16 +39,17 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     that a count is off by under a tenth of `share`, and the cut lies midway in the margin.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    tops = [
-        F.struct(
-            F.lit(name).alias("key_column"),
-            F.expr(f"approx_top_k(string({quoted(name)}), {listed}, {tracked}) AS top"),
-        )
-        for name in columns
-    ]
+    sketches = (
+        F.struct(F.lit(name), F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked})")) for name in columns
+    )
     return (
-        rows.agg(F.expr("count(*) AS total"), F.array(*tops).alias("tops"))
-        .selectExpr("total", "inline(tops)")
+        with_lane(rows.select(*map(quoted, columns)))
+        .groupBy("lane")
+        .agg(F.expr("count(*) AS row_count"), F.array(*sketches).alias("sketches"))
+        .selectExpr("row_count", "inline(sketches) AS (key_column, sketch)")
+        .groupBy("key_column")
+        .agg(F.expr("sum(row_count) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("total", "key_column", f"approx_top_k_estimate(sketch, {listed}) AS top")
         .selectExpr("total", "key_column", "inline(top) AS (key_value, approx_rows)")
         .where(f"key_value IS NOT NULL AND approx_rows >= total * {0.75 * share!r}D")
         .drop("total")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import epoch_date
+from shoptrail.functions.values import not_null
 from shoptrail.operators.ranking import running_totals
 from shoptrail.session import materialize
 from shoptrail.sinks.warehouse import Warehouse
+from shoptrail.sketches.merging import with_lane
 from shoptrail.sources.tables import read_sessions
 
 REACH_TABLE = "daily_reach_sketches"
@@ -21,9 +23,12 @@ _VISITOR = "xxhash64(fullVisitorId)"
 def daily_reach_sketches(sessions: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of visitors per day and medium."""
     return (
-        sessions.where("fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL")
-        .groupBy(epoch_date(F.col("visitStartTime")).alias("day"), F.expr("trafficSource.medium AS traffic_medium"))
+        with_lane(sessions.where(not_null("fullVisitorId", "visitStartTime")))
+        .withColumns({"day": epoch_date(F.col("visitStartTime")), "traffic_medium": F.col("trafficSource.medium")})
+        .groupBy("day", "traffic_medium", "lane")
         .agg(F.expr(f"hll_sketch_agg({_VISITOR}, {_LOG_SLOTS}) AS sketch"))
+        .groupBy("day", "traffic_medium")
+        .agg(F.expr("hll_union_agg(sketch) AS sketch"))
     )
 
 
@@ -45,13 +50,13 @@ def audience_overlaps(sessions: DataFrame) -> DataFrame:
     """For each pair of mediums, the visitors in either and in both, from one theta sketch per medium.
 
     Visitors are never paired or shuffled. Only the sketches meet, once for each row of the result.
-    Each is first merged with itself, which trims it to the same sample whatever the order of rows.
     """
     sketches = materialize(
-        sessions.where("fullVisitorId IS NOT NULL AND trafficSource.medium IS NOT NULL")
-        .groupBy("trafficSource.medium")
+        with_lane(sessions.where(not_null("fullVisitorId", "trafficSource.medium")))
+        .groupBy("trafficSource.medium", "lane")
         .agg(F.expr(f"theta_sketch_agg({_VISITOR}, {_LOG_SLOTS}) AS sketch"))
-        .withColumn("sketch", F.expr(f"theta_union(sketch, sketch, {_LOG_SLOTS})"))
+        .groupBy("medium")
+        .agg(F.expr(f"theta_union_agg(sketch, {_LOG_SLOTS}) AS sketch"))
     )
     numbered = running_totals(sketches.withColumn("mediums", F.lit(1)), [], ["medium"], ["mediums"])
     earlier = numbered.selectExpr("mediums_before AS place", "medium AS medium_a", "sketch AS sketch_a")

@@ -28,9 +28,9 @@ def read_shards(spark: SparkSession, folder: str, pattern: str, fields: Iterable
     listed nor opened. `shard_suffix` tells the yyyyMMdd of the shard that a row came from.
     """
     schema = session_schema(fields)
-    matching = f"{folder}/{{shard=,}}{pattern}"
-    file_system, glob = hadoop_path(spark, matching)
-    if not file_system.globStatus(glob):
+    file_system, glob = hadoop_path(spark, f"{folder}/{{shard=,}}{pattern}")
+    shards = [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+    if not shards:
         return small_frame(spark, [], schema.add("shard_suffix", "string").toDDL())
-    sessions = spark.read.schema(schema).parquet(matching, recursiveFileLookup=True)
+    sessions = spark.read.schema(schema).parquet(*shards, recursiveFileLookup=True)
     return sessions.withColumn("shard_suffix", F.expr("right(split_part(_metadata.file_path, '/', -2), 8)"))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoptrail.session import hadoop_path
 from shoptrail.sources.events import EVENT_COLUMNS, flatten, session_fields
 from shoptrail.sources.tables import FEED_SCHEMA, session_schema, table_path
 
@@ -30,6 +31,9 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
-    # A file stream takes a folder or a pattern. As a pattern, the name also serves a table that is one file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    path = table_path(data_dir, table)
+    file_system, location = hadoop_path(spark, path)
+    if file_system.isFile(location):
+        # A file stream takes only a folder or a pattern, so a single file is given as a pattern.
+        path = table_path(data_dir, f"{{{table}}}")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)

@@ -1,6 +1,6 @@
 """Session events as they arrive: flattened, joined to orders, and counted by the hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,7 +9,8 @@ from shoptrail.functions.timestamps import epoch_seconds, from_epoch_seconds
 from shoptrail.plans.order_events import EVENT_INPUT, flagged_order_events
 from shoptrail.plans.order_model import build_orders_items_all
 from shoptrail.sinks.warehouse import Warehouse
-from shoptrail.sources.streams import stream_events
+from shoptrail.sources.events import flatten, session_fields
+from shoptrail.sources.streams import stream_events, stream_sessions
 from shoptrail.streaming.runner import appending_writer, batch_writer, drain
 
 EVENTS_TABLE = "events_live"
@@ -42,6 +43,25 @@ def hourly_activity_writer(events: DataFrame, warehouse: Warehouse) -> DataStrea
     return batch_writer(figures, warehouse, HOURLY_TABLE, store).outputMode("complete")
 
 
+def order_events_writer(sessions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Join each batch of sessions to the stored `orders_items_all` and append to `order_events_live`.
+
+    A plain stream-static join would shuffle all order lines for every batch. Visit ids grow with
+    time, so only the lines within the batch's range of ids take part here.
+    """
+
+    def joined(arrived: DataFrame, relevant: Column) -> DataFrame:
+        return flagged_order_events(flatten(arrived, EVENT_INPUT), warehouse.read("orders_items_all").where(relevant))
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        lowest, highest = arrived.selectExpr("min(visitId)", "max(visitId)").first()
+        rows = joined(arrived, F.col("order_id").between(lowest, highest))
+        warehouse.append(ORDER_EVENTS_TABLE, rows, label=str(batch))
+
+    warehouse.create(ORDER_EVENTS_TABLE, joined(sessions, F.lit(True)).schema)
+    return batch_writer(sessions, warehouse, ORDER_EVENTS_TABLE, append)
+
+
 def stream_flatten_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the events of newly arrived session files to the flat event table, exactly once."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -52,9 +72,8 @@ def stream_flatten_sessions(spark: SparkSession, data_dir: str, warehouse: Wareh
 def stream_order_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the order lines, then join newly arrived session events to them and append the flagged rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = build_orders_items_all(spark, data_dir, warehouse)
-    joined = flagged_order_events(stream_events(spark, data_dir, EVENT_INPUT), lines)
-    drain(spark, appending_writer(joined, warehouse, ORDER_EVENTS_TABLE))
+    build_orders_items_all(spark, data_dir, warehouse)
+    drain(spark, order_events_writer(stream_sessions(spark, data_dir, session_fields(EVENT_INPUT)), warehouse))
     return warehouse.read(ORDER_EVENTS_TABLE)
 
 

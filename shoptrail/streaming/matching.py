@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.actions import is_purchase, is_view
+from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.plans.order_events import JOIN_KEYS
 from shoptrail.sinks.warehouse import Warehouse
@@ -28,7 +29,7 @@ def view_match_writer(events: DataFrame, feed: DataFrame, warehouse: Warehouse,
         *keys, "CAST(shard_date AS TIMESTAMP_NTZ) AS delivered_at", "event_action AS view_action", "traffic_source"
     )
     purchases = feed.where(is_purchase()).selectExpr(*keys, "loaded_at AS delivered_at", "item_price")
-    arrivals = views.unionByName(purchases, allowMissingColumns=True).dropna(subset=list(JOIN_KEYS))
+    arrivals = views.unionByName(purchases, allowMissingColumns=True).where(not_null(*JOIN_KEYS))
     reach = f"INTERVAL {max_days:d} DAYS"
     warehouse.create(MATCHES_TABLE, _matches(arrivals, arrivals, reach).schema)
 
@@ -53,7 +54,9 @@ def stream_views_to_purchases(spark: SparkSession, data_dir: str, warehouse: War
 
 def _matches(view_side: DataFrame, purchase_side: DataFrame, reach: str) -> DataFrame:
     views = view_side.where("view_action IS NOT NULL").drop("item_price")
-    purchases = purchase_side.where("view_action IS NULL").selectExpr(*JOIN_KEYS, "item_price", "delivered_at AS loaded_at")
+    purchases = purchase_side.where("view_action IS NULL").selectExpr(
+        *JOIN_KEYS, "item_price", "delivered_at AS loaded_at"
+    )
     return (
         skew_safe_join(views, purchases, JOIN_KEYS)
         .where(f"loaded_at BETWEEN delivered_at - {reach} AND delivered_at + {reach}")

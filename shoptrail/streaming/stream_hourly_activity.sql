@@ -6,7 +6,8 @@ WITH activity AS (
     FROM web_sessions, unnest(hits) AS h(hit), unnest(hit.product) AS p(product)
     WHERE hit.type = 'EVENT' AND t IS NOT NULL
 )
-SELECT date_trunc('hour', make_timestamp(t * 1000000)) AS hour_start, traffic_medium, count(*) FILTER (is_view) AS views,
+SELECT date_trunc('hour', make_timestamp(t * 1000000)) AS hour_start, traffic_medium,
+       count(*) FILTER (is_view) AS views,
        count(*) FILTER (is_purchase) AS purchases, coalesce(sum(price) FILTER (is_purchase), 0)::BIGINT AS revenue
 FROM activity
 WHERE is_view OR is_purchase

@@ -1,7 +1,8 @@
 -- DuckDB: each visitor's sessions grouped at gaps of more than a day.
 WITH visits AS (
     SELECT fullVisitorId AS user_id, visitStartTime AS t, t - lag(t) OVER (PARTITION BY user_id ORDER BY t) AS gap,
-           coalesce(len([hit FOR hit IN hits IF hit.type = 'EVENT' AND hit.eventInfo.eventAction = 'Add to Cart']), 0) > 0 AS bought
+           coalesce(len([hit FOR hit IN hits IF hit.type = 'EVENT' AND hit.eventInfo.eventAction = 'Add to Cart']),
+                    0) > 0 AS bought
     FROM web_sessions
     WHERE user_id IS NOT NULL AND t IS NOT NULL
 )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.customers.audiences import INTEREST_INPUT, RETARGETING_VIEWS, never_purchased, product_interest
 from shoptrail.functions.actions import session_has_purchase
 from shoptrail.functions.timestamps import SECONDS_PER_DAY, from_epoch_seconds, week_of
+from shoptrail.functions.values import not_null
 from shoptrail.session import materialized
 from shoptrail.sinks.merge import MergedTable
 from shoptrail.sinks.warehouse import Warehouse
@@ -68,7 +69,7 @@ def session_spans(sessions: DataFrame, gap_seconds: int) -> DataFrame:
     That bounds what `merge_spans` sees of even the busiest visitor by the calendar.
     """
     return (
-        sessions.where("fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL")
+        sessions.where(not_null("fullVisitorId", "visitStartTime"))
         .groupBy(F.expr("fullVisitorId AS user_id"), F.expr(f"floor(visitStartTime / {gap_seconds:d}) AS slot"))
         .agg(
             from_epoch_seconds(F.min("visitStartTime")).alias("started_at"),

@@ -148,7 +148,8 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
         return None if rng.random() < 0.07 else value
 
     def second() -> int:
-        return pick([-2, -1, 0, 0, 1, 2, 6, 7, 8, 14, 30, 31, 40, 55, 56, 60]) * DAY + pick([0, 0, 1, 3600, 7200, DAY - 1])
+        day = pick([-2, -1, 0, 0, 1, 2, 6, 7, 8, 14, 30, 31, 40, 55, 56, 60])
+        return day * DAY + pick([0, 0, 1, 3600, 7200, DAY - 1])
 
     def any_product():
         return maybe(product(pick(_SKUS), pick(_PRICES), pick(_PATHS), pick(_NAMES), pick([None, 1, 3])))
@@ -207,7 +208,9 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
             "Product_ID": pick(_SKUS),
             "Quantity": pick(_QUANTITIES),
             "Total_Amount": pick([None, NAN, -1.5, 0.1 + 0.2, 1e-9, 1e22, float("inf")]),
-            "Updated_At": pick([None, datetime(2023, 3, 12, 2, 30), at(31 * DAY), datetime(2023, 7, 1, 1, 2, 3, 999_999)]),
+            "Updated_At": pick(
+                [None, datetime(2023, 3, 12, 2, 30), at(31 * DAY), datetime(2023, 7, 1, 1, 2, 3, 999_999)]
+            ),
             "Paid_At": pick(_PAID),
             "Note": pick(NOTES),
             "Tax_Rate": pick([None, NAN]),

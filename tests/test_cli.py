@@ -29,15 +29,17 @@ def test_options_are_text_only_where_the_job_wants_text():
     assert cli.job_options(jobs["scan_wildcard_shards"], ['patterns=["a=*"]']) == {"patterns": ["a=*"]}
 
 
-@pytest.mark.parametrize("arguments", [["absent"], ["build_orders", "--option", "colour=red"]])
-def test_an_unknown_job_or_option_is_a_usage_error(arguments):
+@pytest.mark.parametrize("arguments", ["absent", "build_orders --option colour=red", "personal_offers --option limit"])
+def test_an_unknown_job_or_a_bad_option_is_a_usage_error(arguments):
     with pytest.raises(SystemExit) as stop:
-        cli.main(["run", *arguments, "--data", "unused"])
+        cli.main(["run", *arguments.split(), "--data", "unused"])
     assert stop.value.code == 2
 
 
 def test_the_main_job_runs_from_a_settings_file(spark, warehouse, database_url, tmp_path, monkeypatch):
-    data_dir = write_shop(tmp_path, web_sessions=[session("a", 1, hit(CART, "A"))], transactions=[feed_row("a", 1, "A")])
+    data_dir = write_shop(
+        tmp_path, web_sessions=[session("a", 1, hit(CART, "A"))], transactions=[feed_row("a", 1, "A")]
+    )
     for job in ("flatten_sessions", "build_orders_items_all"):
         cli.main(["run", job, "--data", data_dir, "--namespace", warehouse.namespace, "--location", warehouse.location])
     local = f'{{ namespace = "{warehouse.namespace}", location = "{warehouse.location}" }}'

@@ -38,7 +38,8 @@ def test_a_stopped_refresh_counts_no_load_twice_though_more_arrive(spark, wareho
     expected = [(date(2023, 4, 3), 1, "old", 10, at(DAY)), (date(2023, 5, 1), 1, "a", 20, at(3 * DAY))]
     for _ in range(2):
         assert_same_rows(
-            refresh_orders_incrementally(spark, data_dir, again, runs=1), [*expected, (None, None, None, 20, at(2 * DAY))]
+            refresh_orders_incrementally(spark, data_dir, again, runs=1),
+            [*expected, (None, None, None, 20, at(2 * DAY))],
         )
     assert_same_rows(again.read(LOADS_TABLE).select("loaded_at"), [(at(load * DAY),) for load in (1, 2, 3)])
     assert rows_of(again.read(f"{ORDERS_TABLE}_quarantine").select("event_timestamp_utc")) == [("junk",)]
@@ -57,7 +58,9 @@ def test_shards_may_be_merged_newest_first_twice_and_after_a_stop(spark, warehou
     with stopping_before(Marks, "add", lambda name: name == "applied-1"):
         merge_restated_sessions(spark, odd_dir, warehouse)
     again = restarted()
-    assert_matches_sql(merge_restated_sessions(spark, odd_dir, again, runs=1), plain_sql(merge_restated_sessions), odd_dir)
+    assert_matches_sql(
+        merge_restated_sessions(spark, odd_dir, again, runs=1), plain_sql(merge_restated_sessions), odd_dir
+    )
     raw = read_table(spark, odd_dir, "web_sessions")
     assert again.read(QUARANTINE_TABLE).count() == raw.count() - raw.dropna(subset=list(SESSION_KEY)).count()
     assert again.read(SESSIONS_TABLE).drop("visit_week").dtypes == raw.dtypes

@@ -10,7 +10,7 @@ from shoptrail.models.segments import MODEL_TABLE, assign_segments, customer_seg
 from shoptrail.sources.tables import read_sessions, table_path
 from tests.brute_force import area_under_roc, grouped
 from tests.compare import assert_same_rows, duckdb_over, rows_of
-from tests.shop import CART, CLICK, DAY, MAY_FIRST, VIEW, hit, session, write_shop
+from tests.shop import CLICK, DAY, MAY_FIRST, VIEW, hit, session, write_shop
 
 HOLDOUT = MAY_FIRST + 56 * DAY
 EVENTS = """(
@@ -27,14 +27,17 @@ def query(data_dir, sql):
 
 
 @pytest.mark.parametrize("tables, beats_baseline", [("odd_dir", False), ("medium_dir", True)])
-def test_recommendations_are_complete_allowed_and_reported(spark, warehouse, restarted, request, tables, beats_baseline):
+def test_recommendations_are_complete_allowed_and_reported(
+    spark, warehouse, restarted, request, tables, beats_baseline
+):
     data_dir = request.getfixturevalue(tables)
 
     def skus_by_visitor(condition):
         sql = f"SELECT DISTINCT visitor, sku FROM {EVENTS} WHERE visitor NOT NULL AND sku NOT NULL AND {condition}"
         return grouped(query(data_dir, sql))
 
-    known, bought = skus_by_visitor(f"t < {HOLDOUT} AND (viewed OR bought)"), skus_by_visitor(f"t < {HOLDOUT} AND bought")
+    known = skus_by_visitor(f"t < {HOLDOUT} AND (viewed OR bought)")
+    bought = skus_by_visitor(f"t < {HOLDOUT} AND bought")
     later = skus_by_visitor(f"t >= {HOLDOUT} AND bought")
     buyers = grouped((sku, visitor) for visitor, skus in bought.items() for sku in skus)
     catalogue = sorted({sku for skus in known.values() for sku in skus}, key=lambda sku: (-len(buyers[sku]), sku))
@@ -72,7 +75,9 @@ def test_propensity_is_calibrated_and_beats_counting_views(spark, warehouse, med
     chances, views, labels = zip(*((scores[visit[:2]], *visit[2:]) for visit in visits))
     assert abs(np.mean(chances) - np.mean(labels)) < 0.06
     assert area_under_roc(chances, labels) > area_under_roc(views, labels)
-    assert warehouse.read(propensity.EVALUATION_TABLE).first().area_under_roc == pytest.approx(area_under_roc(chances, labels))
+    assert warehouse.read(propensity.EVALUATION_TABLE).first().area_under_roc == pytest.approx(
+        area_under_roc(chances, labels)
+    )
     every_visit = propensity.browsing_visits(read_sessions(spark, medium_dir))
     rescored = propensity.score_visits(propensity.load_propensity(warehouse), every_visit)
     assert set(result) <= set(rows_of(rescored.select("user_id", "visit_start", "probability")))

@@ -44,14 +44,18 @@ def test_quantiles_are_the_values_at_their_places(spark, many_partitions):
     rng = random.Random(2)
     groups = {size: sorted(rng.randrange(size) for _ in range(size)) for size in (1, 2, 10, 21, 400)}
     shares = {"median": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
-    rows = small_frame(spark, [(key, value) for key, values in groups.items() for value in values], "key INT, value INT")
+    rows = small_frame(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key INT, value INT"
+    )
     expected = [(n, *(values[math.ceil(share * n) - 1] for share in shares.values())) for n, values in groups.items()]
     assert_same_rows(exact_quantiles(rows, ["key"], "value", shares), expected)
 
 
 def test_the_next_row_is_found_across_days(spark):
     seconds = sorted(random.Random(3).sample(range(-9 * DAY, 30 * DAY, 3600), 80))
-    rows = small_frame(spark, [(key, second, second) for key in "ab" for second in seconds], "key STRING, second LONG, v LONG")
+    rows = small_frame(
+        spark, [(key, second, second) for key in "ab" for second in seconds], "key STRING, second LONG, v LONG"
+    )
     expected = [(key, now, now, later) for key in "ab" for now, later in zip(seconds, [*seconds[1:], None])]
     assert_same_rows(with_next(rows, ["key"], "v"), expected)
 
@@ -80,7 +84,9 @@ def test_top_partners_are_exact_around_large_groups(spark, seed, two_sided, min_
     )
     expected = []
     for item in range(90):
-        ranked = sorted((-n, partner) for (seeker, partner), n in together.items() if seeker == item and n >= min_groups)
+        ranked = sorted(
+            (-n, partner) for (seeker, partner), n in together.items() if seeker == item and n >= min_groups
+        )
         expected += [(item, rank, partner, -n) for rank, (n, partner) in enumerate(ranked[:3], 1)]
     frame = small_frame(spark, members, "group_id STRING, item INT, seeks BOOLEAN, offered BOOLEAN")
     assert_same_rows(top_partners(materialize(frame), 3, min_groups, small_group=6), expected)
@@ -88,7 +94,9 @@ def test_top_partners_are_exact_around_large_groups(spark, seed, two_sided, min_
 
 def test_three_copies_of_a_huge_group_are_not_paired_out(spark):
     """Pairing them out would take 7.5 billion rows."""
-    members = spark.range(150_000).selectExpr("id % 3 AS group_id", "id DIV 3 AS item", "true AS seeks", "true AS offered")
+    members = spark.range(150_000).selectExpr(
+        "id % 3 AS group_id", "id DIV 3 AS item", "true AS seeks", "true AS offered"
+    )
     best = top_partners(materialize(members), 2, 2).groupBy("rank", "partner", "together").count()
     assert_same_rows(best, [(1, 0, 3, 49_999), (1, 1, 3, 1), (2, 1, 3, 49_998), (2, 2, 3, 2)])
 
@@ -96,15 +104,21 @@ def test_three_copies_of_a_huge_group_are_not_paired_out(spark):
 @pytest.mark.parametrize("min_groups, small_group", [(3, 100), (3, 4), (6, 4)])
 def test_frequent_sets_are_exact_around_large_groups(spark, min_groups, small_group):
     groups = random_groups(4, 14, [14, 9, 8])
-    support = Counter(subset for items in groups for size in range(1, 5) for subset in combinations(sorted(items), size))
-    members = small_frame(spark, [(g, item) for g, items in enumerate(groups) for item in items], "group_id INT, item INT")
+    support = Counter(
+        subset for items in groups for size in range(1, 5) for subset in combinations(sorted(items), size)
+    )
+    members = small_frame(
+        spark, [(g, item) for g, items in enumerate(groups) for item in items], "group_id INT, item INT"
+    )
     expected = [(list(subset), n) for subset, n in support.items() if n >= min_groups]
     assert_same_rows(frequent_sets(materialize(members), min_groups, 4, small_group), expected)
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_cycle(spark):
     chain = random.Random(5).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((599, leaf) for leaf in range(500, 599)), (700, 701), (701, 702), (702, 700), (9, 9)]
+    edges = [
+        *zip(chain, chain[1:]), *((599, leaf) for leaf in range(500, 599)), (700, 701), (701, 702), (702, 700), (9, 9)
+    ]
     expected = [(node, root) for root, end in ((0, 200), (500, 600), (700, 703)) for node in range(root + 1, end)]
     assert_same_rows(component_roots(small_frame(spark, edges, "a INT, b INT")), expected)
 
@@ -112,8 +126,12 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_cycle(spark):
 @pytest.mark.parametrize("dense_states", [100, 0])
 def test_removal_effects_equal_solving_the_chain_without_each_state(spark, dense_states):
     rng = random.Random(6)
-    walks = [(rng.choices("aabcd", k=rng.randint(1, 4)), rng.random() < 0.4) for _ in range(80)] + [(["dead end"], False)]
-    steps = [(state, after, won and after is None) for walk, won in walks for state, after in zip(walk, [*walk[1:], None])]
+    walks = [(rng.choices("aabcd", k=rng.randint(1, 4)), rng.random() < 0.4) for _ in range(80)] + [
+        (["dead end"], False)
+    ]
+    steps = [
+        (state, after, won and after is None) for walk, won in walks for state, after in zip(walk, [*walk[1:], None])
+    ]
     moves = [(*move, n, steps.count((*move, True))) for move, n in Counter(step[:2] for step in steps).items()]
     frame = small_frame(spark, moves, "state STRING, next_state STRING, moves LONG, wins LONG")
     assert dict(rows_of(removal_effects(frame, dense_states))) == pytest.approx(chain_removal_effects(walks), abs=1e-7)

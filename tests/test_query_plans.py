@@ -53,8 +53,12 @@ def test_a_hot_null_key_is_split(skewed):
 
 
 def test_the_order_lines_of_a_best_seller_are_split(skewed):
-    ordered = skewed.selectExpr("current_date() AS order_date", "value AS order_id", "'u' AS user_id", "key AS item_sku")
-    variants = ordered.select("item_sku").distinct().selectExpr("item_sku", *(f"'x' AS {name}" for name in ITEM_COLUMNS[1:]))
+    ordered = skewed.selectExpr(
+        "current_date() AS order_date", "value AS order_id", "'u' AS user_id", "key AS item_sku"
+    )
+    variants = ordered.select("item_sku").distinct().selectExpr(
+        "item_sku", *(f"'x' AS {name}" for name in ITEM_COLUMNS[1:])
+    )
     assert "skew=true" in plan_of(order_lines(variants, ordered).groupBy().max("order_id"), run=True)
 
 

@@ -107,7 +107,9 @@ def test_a_partition_lost_in_the_middle_of_a_swap_comes_back_from_staging(wareho
 
 
 def test_a_new_table_is_all_text_and_a_rerun_appends(spark, warehouse):
-    rows = small_frame(spark, [(datetime(2024, 1, 1, 23, 30, 0, 900_000), NAN, [1])], "TS TIMESTAMP_NTZ, V DOUBLE, L ARRAY<INT>")
+    rows = small_frame(
+        spark, [(datetime(2024, 1, 1, 23, 30, 0, 900_000), NAN, [1])], "TS TIMESTAMP_NTZ, V DOUBLE, L ARRAY<INT>"
+    )
     append_rows(warehouse, "t", rows)
     append_rows(warehouse, "t", rows.select("L", "V", "TS"))
     assert warehouse.read("t").dtypes == [("ts", "string"), ("v", "string"), ("l", "string")]

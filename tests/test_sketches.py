@@ -81,7 +81,8 @@ def test_percentiles_are_real_order_values_near_their_place(spark, request, tabl
 
 
 def test_hot_keys_of_the_feed(spark, medium_dir):
-    feed = duckdb_over(medium_dir).execute("SELECT visitor_id, visit_id::VARCHAR AS visit_id, item_sku FROM transactions").df()
+    keys = "SELECT visitor_id, visit_id::VARCHAR AS visit_id, item_sku FROM transactions"
+    feed = duckdb_over(medium_dir).execute(keys).df()
     counts = {(name, value): n for name in feed for value, n in feed[name].value_counts().items()}
     reported = {row[:2]: row[2] for row in rows_of(approx_hot_join_keys(spark, medium_dir))}
     assert {key for key, n in counts.items() if n >= 0.01 * len(feed)} <= set(reported)

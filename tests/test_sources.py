@@ -18,7 +18,8 @@ ITEMS = [("A ", 5), ("a", 5), ("", -3), (None, None), ("Crème \U0001f600", 10**
 
 def test_a_narrow_schema_keeps_only_the_fields_asked_for(spark):
     narrow = session_schema(["hits.product.productSKU", "device"]).simpleString()
-    assert narrow == "struct<device:struct<deviceCategory:string>,hits:array<struct<product:array<struct<productSKU:string>>>>>"
+    hits = "array<struct<product:array<struct<productSKU:string>>>>"
+    assert narrow == f"struct<device:struct<deviceCategory:string>,hits:{hits}>"
     with pytest.raises(ValueError, match="colour"):
         session_schema(["hits.colour"])
 
@@ -75,5 +76,7 @@ def test_sql_reaches_a_connector_in_its_own_dialect(spark, warehouse, database_u
     connector = RemoteWarehouse(spark, "jdbc", {"url": database_url})
     connector.append("items", small_frame(spark, ITEMS, "sku STRING, price LONG"))
     sql = 'SELECT "price" FROM items ORDER BY "price" FETCH FIRST 2 ROWS ONLY'
-    assert_same_rows(warehouse_passthrough_query(spark, empty_dir, warehouse, sql, event_source(connector)), [(-3,), (5,)])
+    assert_same_rows(
+        warehouse_passthrough_query(spark, empty_dir, warehouse, sql, event_source(connector)), [(-3,), (5,)]
+    )
     assert rows_of(AuditLog(warehouse).imports().select("row_count", "data_mb")) == [(2, 16 / 1e6)]

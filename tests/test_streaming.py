@@ -26,7 +26,9 @@ def forget_last_commit(warehouse):
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_of_arrival_and_a_replayed_batch_do_not_matter(spark, restarted, tmp_path, name):
     shop = odd_shop(seed=2)
-    sessions, feed = (random.Random(1).sample(shop[table], len(shop[table])) for table in ("web_sessions", "transactions"))
+    sessions, feed = (
+        random.Random(1).sample(shop[table], len(shop[table])) for table in ("web_sessions", "transactions")
+    )
     # The main join takes its order lines as fixed, so there the whole feed comes first.
     feeds = [feed, [], []] if name == "stream_order_events" else [feed[part::3] for part in range(3)]
     for part in range(3):
@@ -45,6 +47,11 @@ def test_a_stream_may_start_before_the_first_file(spark, tmp_path, name):
     assert STREAMS[name](spark, str(tmp_path)).collect() == []
 
 
+def test_a_stream_on_a_missing_folder_raises(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream_order_totals(spark, str(tmp_path / "absent"))
+
+
 def test_a_pair_joins_the_audience_on_its_second_view_and_leaves_for_good(spark, warehouse, tmp_path):
     def audience_after(action, second):
         data_dir = write_shop(tmp_path, web_sessions=[session("a", second, hit(action, "A"))])

@@ -36,7 +36,9 @@ def test_removal_effects_and_credits(spark, request, tables):
     per_effect = sum(won for _, won in walks) / sum(effects.values())
     result = channel_removal_effect(spark, data_dir).collect()
     assert {row.channel: row.removal_effect for row in result} == pytest.approx(effects)
-    assert [row.credited_orders for row in result] == pytest.approx([effects[row.channel] * per_effect for row in result])
+    assert [row.credited_orders for row in result] == pytest.approx(
+        [effects[row.channel] * per_effect for row in result]
+    )
 
 
 def test_nothing_is_credited_if_nothing_converts(spark, tmp_path):
