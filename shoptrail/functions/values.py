@@ -17,6 +17,8 @@ BYTES_PER_MEBIBYTE = 1_048_576
 FINGERPRINT = ("_print_high", "_print_low")
 
 _FLOATING = (T.FloatType, T.DoubleType)
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Logical width in bytes of the fixed-size types. Any other value counts as the bytes of its text.
 _WIDTHS = {
@@ -61,13 +63,18 @@ def with_fingerprint(rows: DataFrame, columns: Iterable[str], names: tuple[str,
     any two different ones agree in both hashes is about 1e-15. Nulls equal each other and NaN, at
     any depth, but differ from empty text, an empty list or a struct of nulls.
     """
-    parts = [part for name in columns for part in _identity(quoted(name), rows.schema[name].dataType)]
-    # Walking a list is slow enough to do it once for both hashes.
-    walks = {f"_walk_{place}": part for place, part in enumerate(parts) if "transform(" in part}
-    inputs = [*(part for part in parts if part not in walks.values()), *walks]
-    hashes = (f"xxhash64({', '.join([str(lane), *inputs])}) AS {name}" for lane, name in enumerate(names))
-    walked = rows.withColumns({name: F.expr(part) for name, part in walks.items()})
-    return walked.selectExpr("*", *hashes).drop(*walks)
+    values, as_json = [], {}
+    for place, name in enumerate(columns):
+        data_type = rows.schema[name].dataType
+        value = _canonical(quoted(name), data_type)
+        if isinstance(data_type, _NESTED):
+            as_json[f"_json_{place}"] = F.to_json(F.expr(value), _EXACT_JSON)
+            value = f"_json_{place}"
+        values.append(value)
+    # Spark's hash skips nulls and the ends of lists. The flags and the JSON spell those out.
+    inputs = "".join(f", {value} IS NULL, {value}" for value in values)
+    hashes = (f"xxhash64({lane}{inputs}) AS {name}" for lane, name in enumerate(names))
+    return rows.withColumns(as_json).selectExpr("*", *hashes).drop(*as_json)
 
 
 def payload_bytes(schema: T.StructType) -> Column:
@@ -79,22 +86,21 @@ def _entries(data_type: T.MapType) -> T.ArrayType:
     return T.ArrayType(T.StructType().add("key", data_type.keyType).add("value", data_type.valueType))
 
 
-def _identity(value: str, data_type: T.DataType) -> list[str]:
-    """What to hash of a value. Spark's hash skips nulls and the ends of lists, so those are spelled out."""
-    if isinstance(data_type, T.StructType):
-        members = (_identity(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
-        return [f"{value} IS NULL", *(part for member in members for part in member)]
+def _canonical(value: str, data_type: T.DataType) -> str:
+    """One spelling for values that count as equal. Returns `value` itself where there is only one anyway."""
+    if isinstance(data_type, _FLOATING):
+        return f"IF(isnan({value}), NULL, {value} + 0)"  # Adding zero turns -0.0 into 0.0.
     if isinstance(data_type, T.MapType):
-        size, entries = _identity(f"map_entries({value})", _entries(data_type))
-        return [size, f"array_sort({entries})"]
+        return f"array_sort({_canonical(f'map_entries({value})', _entries(data_type))})"
     if isinstance(data_type, T.ArrayType):
-        element = ", ".join(_identity("element", data_type.elementType))
-        return [f"coalesce(array_size({value}), -1)", f"transform({value}, element -> struct({element}))"]
-    if isinstance(data_type, _FLOATING):
-        value = f"IF(isnan({value}), NULL, {value})"
-    elif isinstance(data_type, T.VariantType):
-        value = f"to_json({value})"
-    return [f"{value} IS NULL", value]
+        element = _canonical("element", data_type.elementType)
+        return value if element == "element" else f"transform({value}, element -> {element})"
+    if isinstance(data_type, T.StructType):
+        members = [f"{value}.{quoted(field.name)}" for field in data_type]
+        rewritten = [_canonical(member, field.dataType) for member, field in zip(members, data_type)]
+        fields = ", ".join(f"{member} AS _{place}" for place, member in enumerate(rewritten))
+        return value if rewritten == members else f"IF({value} IS NULL, NULL, struct({fields}))"
+    return value
 
 
 def _size(value: str, data_type: T.DataType) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_purchase, is_view
 from shoptrail.functions.timestamps import epoch_seconds
 from shoptrail.functions.values import not_null
+from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import place_values, quantile
 from shoptrail.operators.timelines import earlier_days, with_day, within_day
 from shoptrail.sources.events import read_events
@@ -101,24 +102,21 @@ def last_view_attribution(events: DataFrame) -> DataFrame:
 def purchase_delays(events: DataFrame) -> DataFrame:
     """Per visitor and SKU purchased at or after its first view: that view's medium and the `delay` in seconds.
 
-    Of one day's purchases only two can matter, the first and the first after that day's first view,
-    so only those are carried across days.
+    Of several views at that first time, the least medium that is not null counts.
     """
-    days = (
-        with_day(_views_and_purchases(events))
-        .groupBy(*_PAIR, "day")
-        .agg(
-            F.expr("min(IF(view_at IS NULL, NULL, struct(view_at, traffic_medium IS NULL, traffic_medium))) AS view"),
-            F.expr("collect_set(purchase_at) AS purchases"),
-        )
+    first_views = (
+        _views_and_purchases(events.where(is_view()))
+        .groupBy(*_PAIR)
+        .agg(F.expr("min(struct(view_at, traffic_medium IS NULL, traffic_medium)) AS view"))
+        .select(*_PAIR, "view.view_at", "view.traffic_medium")
     )
-    first_after_view = "array_min(filter(purchases, purchase -> purchase >= view.view_at))"
-    pairs = days.groupBy(*_PAIR).agg(
-        F.expr("min(view) AS view"),
-        F.expr(f"flatten(collect_list(array(array_min(purchases), {first_after_view}))) AS purchases"),
+    purchases = _views_and_purchases(events.where(is_purchase())).select(*_PAIR, "purchase_at").distinct()
+    return (
+        skew_safe_join(purchases, first_views, _PAIR)
+        .where("purchase_at >= view_at")
+        .groupBy(*_PAIR, "traffic_medium")
+        .agg(F.expr("min(purchase_at - view_at) AS delay"))
     )
-    delays = pairs.selectExpr(*_PAIR, "view.traffic_medium", f"{first_after_view} - view.view_at AS delay")
-    return delays.where("delay IS NOT NULL")
 
 
 def delay_by_medium(events: DataFrame) -> DataFrame:

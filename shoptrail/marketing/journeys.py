@@ -79,7 +79,11 @@ def attribution_models(touches: DataFrame, half_life_days: int = 7) -> DataFrame
 
 
 def journey_paths(touches: DataFrame) -> DataFrame:
-    """One row per journey with its `path`, in which neighbouring equal channels are merged."""
+    """One row per journey with its `path`, in which neighbouring equal channels are merged.
+
+    A path is one value, so its steps do meet in one task. They are merged day by day first, and can
+    never outnumber the seconds that the journey lasted, however many rows its visitor has.
+    """
 
     def without_repeats(channels: str) -> str:
         return f"filter({channels}, (channel, place) -> channel IS DISTINCT FROM get({channels}, place - 1))"

@@ -15,9 +15,8 @@ ORDER_LINE_EXTRACT = STORED_SQL / "order_line_extract.sql"
 
 
 def serve_events(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
-    """Unless the warehouse stores `events_unnest`, let that name mean the raw sessions, flattened as they are read."""
-    if not warehouse.exists(EVENT_TABLE):
-        warehouse.link(EVENT_TABLE, read_events(spark, data_dir))
+    """Let `events_unnest` mean the sessions of `data_dir`, flattened as they are read and so never stale."""
+    warehouse.link(EVENT_TABLE, read_events(spark, data_dir))
 
 
 def extract_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

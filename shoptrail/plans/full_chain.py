@@ -41,15 +41,16 @@ def run_chain(sessions: DataFrame, warehouse: Warehouse, run_id: str) -> DataFra
             spark, lambda: warehouse.replace("orders", orders(feed)), lambda: store_order_lines(warehouse, feed)
         )
 
-    def join_and_append() -> None:
-        result = OrderEventsJob.within(warehouse).join(run_id)
-        warehouse.append(RESULT_TABLE, fit_to_table(result, warehouse.schema_of(RESULT_TABLE)), label=run_id)
+    def append(result: DataFrame) -> DataFrame:
+        as_text = fit_to_table(result, warehouse.schema_of(RESULT_TABLE))
+        warehouse.append(RESULT_TABLE, as_text, label=run_id)
+        return as_text
 
     stages: dict[str, Callable[[], object]] = {
         "flatten": lambda: warehouse.replace(EVENT_TABLE, flatten(sessions)),
         "hand_over": hand_over,
         "model_orders": model_orders,
-        "join_and_append": join_and_append,
+        "join_and_append": lambda: OrderEventsJob.within(warehouse).join(run_id, append),
     }
     finished = Marks(spark, warehouse.work_folder("runs", run_id))
     for name, stage in stages.items():

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.audit.log import AuditLog, event_source, order_source
+from shoptrail.audit.log import IMPORT_LOG, JOIN_LOG, AuditLog, event_source, order_source
 from shoptrail.functions.actions import purchase_flag
 from shoptrail.operators.joins import join_sources
 from shoptrail.plans.extracts import EVENT_EXTRACT, ORDER_LINE_EXTRACT, serve_events
@@ -72,24 +74,33 @@ class OrderEventsJob:
         """The job with both sources, the target and the logs in one warehouse."""
         return cls(warehouse, warehouse, warehouse, warehouse)
 
-    def extract(self, run_id: str | None = None) -> list[DataFrame]:
-        """Run and log both stored queries. With a `run_id`, repeating this logs nothing twice."""
+    def extract(self, run_id: str) -> list[DataFrame]:
+        """Run and log both stored queries. Repeating a `run_id` logs nothing twice."""
         log, event_sql, order_sql = AuditLog(self.logs), load_sql(self.event_query), load_sql(self.order_query)
         return run_together(
             self.logs.spark,
-            lambda: log.read(event_source(self.events), event_sql, run_id and f"{run_id}-events"),
-            lambda: log.read(order_source(self.orders), order_sql, run_id and f"{run_id}-orders"),
+            lambda: log.read(event_source(self.events), event_sql, f"{run_id}-events"),
+            lambda: log.read(order_source(self.orders), order_sql, f"{run_id}-orders"),
         )
 
-    def join(self, run_id: str | None = None) -> DataFrame:
-        """Extract, log the join, and return its flagged rows without storing them."""
+    def join(self, run_id: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Extract and join, and return what `store` makes of the flagged rows. The audit runs beside it."""
         events, lines = self.extract(run_id)
-        joined = AuditLog(self.logs).join(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False, label=run_id)
-        return joined.withColumn("is_purchase", purchase_flag())
+        stored, _ = run_together(
+            self.logs.spark, lambda: store(_flagged_join(events, lines)), lambda: self.audit(run_id, events, lines)
+        )
+        return stored
+
+    def audit(self, run_id: str, events: DataFrame, lines: DataFrame) -> None:
+        """Log the join of the two extracts."""
+        AuditLog(self.logs).record_join(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False, label=run_id)
 
     def run(self) -> DataFrame:
-        """Do the whole job, show its first rows and return them all. Every run appends again."""
-        result = materialize(self.join())
+        """Do the whole job, show its first rows and return them all. Every run appends again.
+
+        The join is finished before the target sees a row, as a remote one cannot take rows back.
+        """
+        result = self.join(uuid.uuid4().hex, materialize)
         result.show(PREVIEW_ROWS, truncate=False)
         append_rows(self.target, self.table, result)
         return result
@@ -102,30 +113,28 @@ def flagged_order_events(events: DataFrame, lines: DataFrame) -> DataFrame:
     orders table and not from these rows.
     """
     events = events.select(*EVENT_INPUT).withColumnsRenamed({"visit_id": "order_id", "visitor_id": "user_id"})
-    joined = join_sources(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False)
-    return joined.withColumn("is_purchase", purchase_flag())
+    return _flagged_join(events, lines)
 
 
 def orders_items_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build both sources from the raw tables and run the main job on them."""
+    """Join the site events to the order lines, flag the purchases, append the result and log each step."""
     return _job_on_raw_tables(spark, data_dir, warehouse).run()
 
 
 def audit_import_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the main job's two reads and return the shapes that the import log holds."""
-    job = _job_on_raw_tables(spark, data_dir, warehouse)
-    job.extract()
-    return AuditLog(job.logs).imports().select("source", "row_count", "col_count")
+    """Run the main job's two reads and return the shapes that they left in the import log."""
+    job, run_id = _job_on_raw_tables(spark, data_dir, warehouse), uuid.uuid4().hex
+    job.extract(run_id)
+    events, orders = (job.logs.read_labelled(IMPORT_LOG, f"{run_id}-{side}") for side in ("events", "orders"))
+    return events.union(orders).select("source", "row_count", "col_count")
 
 
 def audit_join_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Audit the main job's join and return the shapes, keys and duplicates that the join log holds."""
-    job = _job_on_raw_tables(spark, data_dir, warehouse)
-    log = AuditLog(job.logs)
-    events, lines = job.events.query(load_sql(job.event_query)), job.orders.query(load_sql(job.order_query))
-    log.join(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False)
-    entries = log.joins().drop("output_columns", "timestamp")
-    return entries.withColumn("join_columns", F.array_join("join_columns", ","))
+    """Audit the main job's join and return the shapes, keys and duplicates that it left in the join log."""
+    job, run_id = _job_on_raw_tables(spark, data_dir, warehouse), uuid.uuid4().hex
+    job.audit(run_id, job.events.query(load_sql(job.event_query)), job.orders.query(load_sql(job.order_query)))
+    entry = job.logs.read_labelled(JOIN_LOG, run_id).drop("output_columns", "timestamp")
+    return entry.withColumn("join_columns", F.array_join("join_columns", ","))
 
 
 def export_order_events_csv(
@@ -140,6 +149,11 @@ def export_order_events_csv(
     return read_csv(spark, folder, result.schema)
 
 
+def _flagged_join(events: DataFrame, lines: DataFrame) -> DataFrame:
+    joined = join_sources(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False)
+    return joined.withColumn("is_purchase", purchase_flag())
+
+
 def _job_on_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> OrderEventsJob:
     warehouse = warehouse or Warehouse.scratch(spark)
     serve_events(spark, data_dir, warehouse)

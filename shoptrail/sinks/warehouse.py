@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Collection
@@ -53,7 +54,9 @@ class Warehouse:
         return cls(spark, namespace, f"{shared_folder(spark)}/warehouses/{namespace}")
 
     def qualified(self, table: str) -> str:
-        """The table's name in SQL."""
+        """The table's name in SQL. It also names a folder, so only letters, digits and underscores will do."""
+        if not re.fullmatch(r"\w+", table, re.ASCII):
+            raise ValueError(f"{table!r} cannot be the name of a table")
         return f"{quoted(self.namespace)}.{quoted(table)}"
 
     def table_folder(self, table: str) -> str:
@@ -104,7 +107,7 @@ class Warehouse:
             self._register(table, schema, partition_by)
 
     def link(self, name: str, rows: DataFrame) -> None:
-        """Let `query` find rows under a table name without storing them."""
+        """Let `query` find rows under a table name without storing them, until that table is replaced."""
         self._linked[name] = rows
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> None:
@@ -114,7 +117,7 @@ class Warehouse:
         is repeated after a stop adds nothing twice.
         """
         self.create(table, rows.schema)
-        columns = self.read(table).columns
+        columns = self._columns(table)
         if sorted(rows.columns) != sorted(columns):
             raise ValueError(f"Table {table} has the columns {columns}, not {rows.columns}")
         writer = rows.select(*map(quoted, columns)).write
@@ -145,6 +148,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != rows.dtypes:
             self.spark.sql(f"DROP TABLE {name}")  # It is external, so only its definition goes.
         self._register(table, rows.schema)
+        self._linked.pop(table, None)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
@@ -154,15 +158,14 @@ class Warehouse:
         No other partition is read or written.
         """
         self.create(table, rows.schema, partition_by)
-        self._require_own(table)
-        if self._details(table).get("partition_columns") != [partition_by]:
-            raise ValueError(f"Table {table} is not partitioned by {partition_by}")
-        outdated = {None if value is None else str(value) for value in values} & set(self.partitions(table))
+        self._require_own(table, partition_by)
+        named = {None if value is None else str(value) for value in values}
+        outdated = {value or _NULL_PARTITION for value in self.partitions(table) if value in named}
         written = Observation()
-        rows = rows.select(*map(quoted, self.read(table).columns))
+        rows = rows.select(*map(quoted, self._columns(table)))
         seen = F.collect_set(F.coalesce(F.col(partition_by).cast("string"), F.lit(_NULL_PARTITION)))
         rows.observe(written, seen.alias("partitions")).write.insertInto(self.qualified(table), overwrite=True)
-        for value in {value or _NULL_PARTITION for value in outdated} - set(written.get.get("partitions", ())):
+        for value in outdated - set(written.get.get("partitions", ())):
             folder = f"{self.table_folder(table)}/{partition_by}={value}"
             rows.drop(partition_by).limit(0).write.parquet(folder, mode="overwrite")
         self.spark.catalog.refreshTable(self.qualified(table))
@@ -221,10 +224,17 @@ class Warehouse:
     def _details(self, table: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()[0])
 
-    def _require_own(self, table: str) -> None:
-        """Refuse to overwrite a table that someone else keeps in this namespace under the same name."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            location = self._details(table).get("location")
-            own = hadoop_path(self.spark, self.table_folder(table))[1]
-            if not location or not own.equals(hadoop_path(self.spark, location)[1]):
-                raise ValueError(f"Table {self.qualified(table)} is not stored in {self.location}")
+    def _columns(self, table: str) -> list[str]:
+        """From the catalog alone, without listing the table's files."""
+        return [column["name"] for column in self._details(table)["columns"]]
+
+    def _require_own(self, table: str, partition_by: str | None = None) -> None:
+        """Refuse to overwrite a table of this name that lies elsewhere or is partitioned differently."""
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            return
+        details = self._details(table)
+        own = hadoop_path(self.spark, self.table_folder(table))[1]
+        if "location" not in details or not own.equals(hadoop_path(self.spark, details["location"])[1]):
+            raise ValueError(f"Table {self.qualified(table)} is not stored in {self.location}")
+        if (partitioning := details.get("partition_columns", [None])) != [partition_by]:
+            raise ValueError(f"Table {self.qualified(table)} is partitioned by {partitioning}, not by {partition_by}")

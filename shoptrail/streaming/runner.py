@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.session import session_settings
+from shoptrail.session import is_local, session_settings
 from shoptrail.sinks.warehouse import Warehouse
 
 # State that is never evicted has to live on disk, not on the executors' heap.
@@ -15,6 +15,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def appending_writer(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
@@ -34,7 +35,12 @@ def batch_writer(
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with its state in RocksDB, resuming from its checkpoint if it has one."""
-    with session_settings(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition of state is a database of its own; one machine gains nothing from more than its cores.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    with session_settings(spark, settings):
         return writer.start()
 
 

@@ -93,6 +93,10 @@ def test_whole_number_keys_are_plain_digits(spark, kind, values, expected):
         ("slice(array(1), 1, 0), 1", "NULL, 1", False),
         ("named_struct('a', int(NULL)), 1", "NULL, 1", False),
         ("map(1, 'a', 2, 'b'), 1", "map(1, 'b', 2, 'a'), 1", False),
+        ("array(timestamp_micros(1)), 1", "array(timestamp_micros(2)), 1", False),
+        ("struct(1D, double(NULL)), 1", "struct(double(NULL), 1D), 1", False),
+        ("array('null', NULL), 1", "array(NULL, 'null'), 1", False),
+        ("array(0D), 1", "array(double('-0.0')), 1", True),
         ("map(1, 'a', 2, NULL), 1", "map(2, NULL, 1, 'a'), 1", True),
         ("double('NaN'), array(double('NaN'))", "NULL, array(double(NULL))", True),
         ("0D, parse_json('[1]')", "double('-0.0'), parse_json('[ 1 ]')", True),

@@ -72,6 +72,15 @@ def test_someone_elses_table_is_not_overwritten(spark, warehouse):
     assert warehouse.read("theirs").count() == 3
 
 
+def test_a_table_is_not_overwritten_in_another_layout_or_outside_its_folder(spark, warehouse):
+    rows = spark.sql("SELECT 1 AS v, 2 AS p")
+    warehouse.replace("t", rows, "p")
+    with pytest.raises(ValueError, match="is partitioned by"):
+        warehouse.replace("t", rows)
+    with pytest.raises(ValueError, match="cannot be the name"):
+        warehouse.replace("../t", rows)
+
+
 def test_reading_an_absent_table_raises(warehouse):
     with pytest.raises(AnalysisException):
         warehouse.read("absent")
