@@ -46,7 +46,8 @@ def train_segments(visitors: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         return small_frame(spark, [], MODEL_SCHEMA)
     points = visitors.select(_point(means, scales).alias("point"))
     features = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(features)
+    # The default block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(features)
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
     # Sampling can miss rare behaviours, which leaves a segment unused; it goes to the worst-served visitor.
     while len(centres) < segments:

@@ -107,9 +107,9 @@ def test_segments_are_tight_and_the_stored_model_assigns_alike(spark, warehouse,
     assert_same_rows(assign_segments(result.drop("segment"), restarted().read(MODEL_TABLE)), result)
 
 
-@pytest.mark.parametrize("behaviours", [1, 3, 5])
-def test_rare_behaviours_get_the_segments_that_would_stay_unused(spark, tmp_path, behaviours):
-    views = [1] * 500 + list(range(1, behaviours + 1))
+@pytest.mark.parametrize("behaviours, crowd", [(1, 500), (3, 500), (5, 500), (2, 0), (5, 0)])
+def test_rare_behaviours_get_the_segments_that_would_stay_unused(spark, tmp_path, behaviours, crowd):
+    views = [1] * crowd + list(range(1, behaviours + 1))
     sessions = [session(str(visitor), 0, *[hit(VIEW, "A")] * n) for visitor, n in enumerate(views)]
     result = customer_segments(spark, write_shop(tmp_path, web_sessions=sessions))
     assert_same_rows(result.select("views", "segment").distinct(), [(n + 1, n) for n in range(behaviours)])

@@ -7,7 +7,9 @@ from urllib.parse import urlparse
 import pytest
 
 from shoptrail.jobs import all_jobs, plain_sql
+from shoptrail.sources.streams import stream_feed
 from shoptrail.streaming.orders import ORDER_ITEMS_TABLE, ORDERS_TABLE, stream_distinct_order_items, stream_order_totals
+from shoptrail.streaming.runner import batch_writer, start
 from shoptrail.streaming.visitors import stream_retargeting_audience, stream_shopping_episodes
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.shop import CART, DAY, VIEW, at, feed_row, hit, odd_shop, session, write_shop
@@ -52,6 +54,24 @@ def test_a_stream_on_a_missing_folder_raises(spark, tmp_path):
         stream_order_totals(spark, str(tmp_path / "absent"))
 
 
+def test_a_running_stream_picks_up_files_and_its_batches_can_split_hot_keys(spark, warehouse, tmp_path):
+    data_dir, seen = write_shop(tmp_path, transactions=[feed_row("a", 1, "A")]), []
+
+    def note(rows, batch):
+        seen.append((batch, rows.count(), rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    query = start(spark, batch_writer(stream_feed(spark, data_dir), warehouse, "notes", note))
+    try:
+        query.processAllAvailable()
+        # Written elsewhere and moved in, so that the stream never sees half a file.
+        (file,) = Path(write_shop(tmp_path / "next", transactions=[feed_row("a", 1, "A")] * 2)).glob("*/*")
+        file.rename(tmp_path / "transactions.parquet" / file.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert seen == [(0, 1, "true"), (1, 2, "true")]
+
+
 def test_a_pair_joins_the_audience_on_its_second_view_and_leaves_for_good(spark, warehouse, tmp_path):
     def audience_after(action, second):
         data_dir = write_shop(tmp_path, web_sessions=[session("a", second, hit(action, "A"))])
@@ -61,6 +81,7 @@ def test_a_pair_joins_the_audience_on_its_second_view_and_leaves_for_good(spark,
     assert audience_after(VIEW, 5) == [("a", "A", 2, at(9))]
     assert audience_after(CART, 1) == []
     assert audience_after(VIEW, 20) == []
+    assert list(Path(urlparse(warehouse.work_folder("streams")).path).rglob("*.changelog")), "state is not in RocksDB"
 
 
 def test_a_late_session_fuses_episodes_of_different_weeks(spark, warehouse, tmp_path):
