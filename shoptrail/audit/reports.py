@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import week_of
-from shoptrail.functions.values import nan_to_null
+from shoptrail.functions.values import FINGERPRINT, nan_to_null, with_fingerprint
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import place_values, quantile, running_totals
 from shoptrail.sources.tables import read_table
@@ -58,31 +58,26 @@ def unusual_reads(imports: DataFrame, history_days: int = 14, min_runs: int = 3,
 
     One nightly query can be most of the log, so there is no sliding window per query. A read enters
     the history just after its time and leaves it `history_days` later; the history at any moment is
-    the running total of those changes. Long statements take part by their digest.
+    the running total of those changes. Queries, which can be long, take part by their fingerprint.
     """
-    reads = imports.selectExpr("source", "query", "sha2(query, 256) AS digest", "timestamp", "row_count")
-    moment = ["source", "digest", "timestamp"]
+    reads = with_fingerprint(imports.select("source", "query", "timestamp", "row_count"), ["source", "query"])
+    moment = [*FINGERPRINT, "timestamp"]
+    enters_and_leaves = f"stack(2, timestamp, 1, timestamp + INTERVAL {history_days:d} DAYS, -1) AS (timestamp, sign)"
     changes = (
-        reads.selectExpr(
-            "source",
-            "digest",
-            "CAST(row_count AS DECIMAL(20)) AS row_count",
-            f"stack(2, timestamp, 1, timestamp + INTERVAL {history_days:d} DAYS, -1) AS (timestamp, sign)",
-        )
+        reads.selectExpr(*FINGERPRINT, "CAST(row_count AS DECIMAL(20)) AS row_count", enters_and_leaves)
         .groupBy(*moment)
         .agg(F.expr("sum(sign) AS runs"), F.expr("sum(sign * row_count) AS fetched"))
     )
+    usual_rows = "try_divide(double(fetched_before), runs_before) AS usual_rows"
     history = (
-        running_totals(changes, ["source", "digest"], ["timestamp"], ["runs", "fetched"])
-        .where(f"runs_before >= {max(min_runs, 1):d}")
-        .selectExpr(
-            *moment, "runs_before AS history_runs", "try_divide(double(fetched_before), runs_before) AS usual_rows"
-        )
+        running_totals(changes, FINGERPRINT, ["timestamp"], ["runs", "fetched"])
+        .where(f"runs_before >= {min_runs:d}")
+        .selectExpr(*moment, "runs_before AS history_runs", usual_rows)
     )
     finding = F.when(F.col("row_count") < F.col("usual_rows") / factor, "too_few").when(
         F.col("row_count") > F.col("usual_rows") * factor, "too_many"
     )
-    judged = skew_safe_join(reads, history, moment).drop("digest").withColumn("finding", finding)
+    judged = skew_safe_join(reads, history, moment).drop(*FINGERPRINT).withColumn("finding", finding)
     return judged.where("finding IS NOT NULL")
 
 

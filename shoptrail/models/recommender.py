@@ -31,13 +31,14 @@ ACTIVITY_INPUT = ("visitor_id", "item_sku", "item_category_l2", "event_action",
 
 # The weights are fitted on how well the weeks before explain the purchases of the last training weeks.
 TUNING_DAYS = 28
+
 FAVOURITE_DEPARTMENTS = 2
 
 _PAIR = ["user_id", "item_sku"]
 _REASONS = ("by_shop", "by_department", "by_views")
-_DEFAULT_WEIGHTS = (0.4, 0.5, 0.1)
-_WEIGHT_STEPS = 20
-_STRETCH = 64
+_DEFAULT_WEIGHTS = (0.4, 0.5, 0.1)  # For a shop in which no visitor has come back to purchase yet.
+_WEIGHT_STEPS = 20  # Weights are tried in twentieths.
+_STRETCH = 64  # Places on a shelf that one row asks for.
 
 
 @dataclass(frozen=True)

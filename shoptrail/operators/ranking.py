@@ -6,7 +6,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import skew_safe_join
 from shoptrail.session import materialize
 
 
@@ -43,33 +42,30 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
     """Add `AMOUNT_before`, the sum over a group's earlier rows, and `AMOUNT_total`, the sum over all.
 
     Rows must be distinct in `keys` and `order`, so aggregate ties first. A plain window would sort
-    each group in one task. Here the rows are cut into ranges of even size, each range is summed up
-    on its own, and only one subtotal per range meets the rest of its group.
+    each group in one task. Here the rows are cut into ranges of even size, and only one subtotal per
+    range meets the rest of its group. What came before a range is then brought forward into it as
+    an opening row, as on the pages of a ledger.
     """
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    openings = (
         ranged.groupBy("_range", *keys)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .select(
             "_range",
             *keys,
-            *(F.sum(amount).over(earlier_ranges).alias(f"_{amount}_offset") for amount in amounts),
             *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
+            *(F.coalesce(F.sum(amount).over(earlier_ranges), F.lit(0)).alias(amount) for amount in amounts),
+            F.lit(True).alias("_opens"),
         )
     )
-    inside = ranged.withColumns({f"{amount}_before": F.sum(amount).over(earlier_rows) for amount in amounts})
-    before = {
-        f"{amount}_before": F.expr(f"coalesce({amount}_before, 0) + coalesce(_{amount}_offset, 0)")
-        for amount in amounts
-    }
-    return (
-        skew_safe_join(inside, offsets, ["_range", *keys], nulls_match=True)
-        .withColumns(before)
-        .drop("_range", *(f"_{amount}_offset" for amount in amounts))
-    )
+    in_range = Window.partitionBy("_range", *keys).orderBy(F.desc("_opens"), *order)
+    earlier_rows = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"{amount}_total": F.first(f"{amount}_total").over(earlier_rows) for amount in amounts}
+    before = {f"{amount}_before": F.sum(amount).over(earlier_rows) for amount in amounts}
+    ledger = ranged.unionByName(openings, allowMissingColumns=True)
+    return ledger.withColumns(totals | before).where("_opens IS NULL").drop("_range", "_opens")
 
 
 def place_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
