@@ -1,4 +1,4 @@
-"""The command line: `python -m shoptrail list | run JOB | order-events SETTINGS`."""
+"""The command line: `python -m shoptrail list | run JOB | order-events SETTINGS | query SETTINGS SOURCE FILE`."""
 
 import argparse
 import inspect
@@ -11,13 +11,15 @@ from pathlib import Path
 from string import Template
 from typing import Any, get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.audit.log import AuditLog, event_source, order_source
 from shoptrail.jobs import Job, all_jobs
 from shoptrail.plans.order_events import OrderEventsJob
 from shoptrail.session import build_session
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.remote import JdbcWarehouse, RemoteWarehouse
+from shoptrail.sources.sql_files import load_sql
 
 
 def connect(spark: SparkSession, settings: dict[str, Any]) -> Warehouse | RemoteWarehouse:
@@ -73,6 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "order-events":
         order_events_job(build_session(), args.settings).run()
+    elif args.command == "query":
+        _deliver(_query(args), args.output)
     else:
         if args.job not in jobs:
             parser.error(f"there is no job {args.job!r}; see the command `list`")
@@ -80,16 +84,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options = job_options(jobs[args.job], args.option)
         except ValueError as error:
             parser.error(str(error))
-        _run(jobs[args.job], options, args)
+        _deliver(_run(jobs[args.job], options, args), args.output)
 
 
-def _run(job: Job, options: dict[str, Any], args: argparse.Namespace) -> None:
+def _run(job: Job, options: dict[str, Any], args: argparse.Namespace) -> DataFrame:
     spark = build_session()
     if args.location and "warehouse" in inspect.signature(job).parameters:
         options["warehouse"] = Warehouse(spark, args.namespace, args.location)
-    result = job(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    return job(spark, args.data, **options)
+
+
+def _query(args: argparse.Namespace) -> DataFrame:
+    sql, job = load_sql(args.sql_file), order_events_job(build_session(), args.settings)
+    source = event_source(job.events) if args.source == "events" else order_source(job.orders)
+    return AuditLog(job.logs).read(source, sql)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -104,7 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--location", help="folder for the tables that the job stores; a scratch folder if left out")
     run.add_argument("--namespace", default="shoptrail", help="catalog namespace of those tables")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     main_job = commands.add_parser("order-events", help="run the main job on the warehouses of a settings file")
     main_job.add_argument("settings")
+    query = commands.add_parser("query", help="run a SQL file on one warehouse of a settings file and log the read")
+    query.add_argument("settings")
+    query.add_argument("source", choices=["events", "orders"])
+    query.add_argument("sql_file")
+    for command in (run, query):
+        command.add_argument("--output", help="new folder for the result as Parquet; else the first rows are shown")
     return parser

@@ -20,7 +20,7 @@ _PRODUCTS_PER_BLOCK = 20_000
 
 
 def view_contexts(sessions: DataFrame, window: int = 3) -> DataFrame:
-    """How often each SKU, `source`, is viewed within `window` views of another, `target`, either way round."""
+    """How often each SKU, `source`, is viewed within `window` views of another, `target`, in either order."""
     trails = materialize(sessions.select(viewed("productSKU").alias("trail")).where("size(trail) > 1"))
     near = reduce(DataFrame.union, (steps(trails, distance) for distance in range(1, window + 1)))
     both_ways = near.where("source != target").selectExpr(

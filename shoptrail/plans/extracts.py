@@ -1,5 +1,7 @@
 """Logged reads: the two stored extracts, and any SQL that a caller sends to a source."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.audit.log import AuditLog, Source, event_source, order_source
@@ -19,18 +21,38 @@ def serve_events(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> No
     warehouse.link(EVENT_TABLE, read_events(spark, data_dir))
 
 
-def extract_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the stored event query on the flat event table and log the read."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    serve_events(spark, data_dir, warehouse)
-    return AuditLog(warehouse).read(event_source(warehouse), load_sql(EVENT_EXTRACT))
+def extract_events(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    query: str | PathLike = EVENT_EXTRACT,
+    source: Source | None = None,
+) -> DataFrame:
+    """Run the stored event query on the flat event table and log the read.
 
+    The table is that of `source`, or else the raw sessions.
+    """
+    sql, warehouse = load_sql(query), warehouse or Warehouse.scratch(spark)
+    if source is None:
+        serve_events(spark, data_dir, warehouse)
+    return AuditLog(warehouse).read(source or event_source(warehouse), sql)
 
-def extract_order_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the order-line table, run the stored order query on it and log the read."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    build_orders_items_all(spark, data_dir, warehouse)
-    return AuditLog(warehouse).read(order_source(warehouse), load_sql(ORDER_LINE_EXTRACT))
+
+def extract_order_lines(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    query: str | PathLike = ORDER_LINE_EXTRACT,
+    source: Source | None = None,
+) -> DataFrame:
+    """Run the stored order query on the order-line table and log the read.
+
+    The table is that of `source`, or else it is built from the raw feed first.
+    """
+    sql, warehouse = load_sql(query), warehouse or Warehouse.scratch(spark)
+    if source is None:
+        build_orders_items_all(spark, data_dir, warehouse)
+    return AuditLog(warehouse).read(source or order_source(warehouse), sql)
 
 
 def warehouse_passthrough_query(

@@ -36,7 +36,7 @@ def test_an_unknown_job_or_a_bad_option_is_a_usage_error(arguments):
     assert stop.value.code == 2
 
 
-def test_the_main_job_runs_from_a_settings_file(spark, warehouse, database_url, tmp_path, monkeypatch):
+def test_the_main_job_and_a_query_run_from_a_settings_file(spark, warehouse, database_url, tmp_path, monkeypatch):
     data_dir = write_shop(
         tmp_path, web_sessions=[session("a", 1, hit(CART, "A"))], transactions=[feed_row("a", 1, "A")]
     )
@@ -53,3 +53,8 @@ def test_the_main_job_runs_from_a_settings_file(spark, warehouse, database_url,
     monkeypatch.setenv("TARGET_URL", database_url)
     cli.main(["order-events", str(settings)])
     assert JdbcWarehouse(spark, {"url": database_url}).query(f"SELECT * FROM {RESULT_TABLE}").count() == 1
+
+    (tmp_path / "skus.sql").write_text("SELECT item_sku FROM items;")
+    cli.main(["query", str(settings), "orders", f"{tmp_path}/skus.sql", "--output", f"{tmp_path}/skus"])
+    assert spark.read.parquet(f"{tmp_path}/skus").first().item_sku == "A"
+    assert warehouse.read("import_logs").count() == 3
