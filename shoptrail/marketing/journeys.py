@@ -78,35 +78,48 @@ def attribution_models(touches: DataFrame, half_life_days: int = 7) -> DataFrame
     )
 
 
-def journey_paths(touches: DataFrame) -> DataFrame:
+def journey_paths(touches: DataFrame, max_length: int | None = None) -> DataFrame:
     """One row per journey with its `path`, in which neighbouring equal channels are merged.
 
-    A path is one value, so its steps do meet in one task. They are merged day by day first, and can
-    never outnumber the seconds that the journey lasted, however many rows its visitor has.
+    A path of more than `max_length` characters is null, and its long pieces are not brought together.
     """
 
     def without_repeats(channels: str) -> str:
         return f"filter({channels}, (channel, place) -> channel IS DISTINCT FROM get({channels}, place - 1))"
 
+    path = "array_join(channels, ' > ')"
+    fits = "true" if max_length is None else f"length({path}) <= {max_length:d}"
     pieces = (
         _in_pieces(touches)
         .groupBy(*_PIECE)
         .agg(F.expr("sort_array(collect_list(struct(second, channel))).channel AS channels"))
         .withColumn("channels", F.expr(without_repeats("channels")))
+        .withColumn("channels", F.expr(f"IF({fits}, channels, NULL)"))
     )
     return (
         _in_journeys(pieces)
         .groupBy(*_JOURNEY)
         .agg(F.expr("flatten(sort_array(collect_list(struct(day, channels))).channels) AS channels"))
-        .selectExpr(*_JOURNEY, f"array_join({without_repeats('channels')}, ' > ') AS path")
+        .withColumn("channels", F.expr(without_repeats("channels")))
+        .selectExpr(*_JOURNEY, f"IF({fits}, {path}, NULL) AS path")
     )
 
 
-def top_paths(touches: DataFrame, limit: int = 100) -> DataFrame:
-    """The paths with the most conversions, with their journeys and conversion rate."""
-    paths = journey_paths(touches).groupBy("path")
-    counts = paths.agg(F.expr("count(*) AS journeys"), F.expr("count(converted_at) AS conversions"))
-    ranked = top_overall(counts, [F.desc("conversions"), F.desc("journeys"), "path"], limit)
+def top_paths(touches: DataFrame, limit: int = 100, long_path: int = 2000) -> DataFrame:
+    """The paths with the most conversions, with their journeys and conversion rate.
+
+    A shared terminal's journey can have millions of steps. So paths of over `long_path` characters
+    first compete as one, and are spelled out only if together they would make the list.
+    """
+
+    def ranking(max_length: int | None) -> DataFrame:
+        paths = journey_paths(touches, max_length).groupBy("path")
+        counts = paths.agg(F.expr("count(*) AS journeys"), F.expr("count(converted_at) AS conversions"))
+        return top_overall(counts, [F.desc("conversions"), F.desc("journeys"), "path"], limit)
+
+    ranked = materialize(ranking(long_path))
+    if not ranked.where("path IS NULL").isEmpty():
+        ranked = ranking(None)
     return ranked.selectExpr("path", "rank", "journeys", "conversions", "conversions / journeys AS conversion_rate")
 
 

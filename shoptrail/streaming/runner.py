@@ -1,5 +1,6 @@
 """Running streams so that they can be stopped and restarted at any time."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A stream copies the session's settings as it starts, so only one thread may change them for that at a time.
+_START_LOCK = threading.Lock()
+
 
 def appending_writer(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Append a stream to a table. Spark's file sink commits each batch exactly once."""
@@ -40,7 +44,7 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         # Each partition of state is a database of its own; one machine gains nothing from more than its cores.
         partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
         settings[_PARTITIONS] = str(partitions)
-    with session_settings(spark, settings):
+    with _START_LOCK, session_settings(spark, settings):
         return writer.start()
 
 

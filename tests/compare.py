@@ -39,7 +39,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = duckdb_over(data_dir).execute(sql)
     assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    try:
+        assert_same_rows(result, expected.fetchall())
+    except AssertionError as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def _order(row: tuple) -> tuple:

@@ -3,17 +3,21 @@
 import pytest
 
 from shoptrail.jobs import all_jobs, plain_sql
+from shoptrail.session import run_together
 from tests.compare import assert_matches_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_returns_what_its_plain_sql_states(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+def test_job_returns_what_its_plain_sql_states(spark, small_dir, odd_dir, empty_dir, name):
+    """The three runs share the session at the same time, so they also show that runs do not get in each other's way."""
+
+    def check(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+
+    run_together(spark, lambda: check(small_dir), lambda: check(odd_dir), lambda: check(empty_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
