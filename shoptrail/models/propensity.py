@@ -46,8 +46,8 @@ def browsing_visits(sessions: DataFrame) -> DataFrame:
     return visits.where("views > 0").selectExpr("*", "ln(views) AS log_views", "views = 1 AS single_view").drop("views")
 
 
-def train_propensity(visits: DataFrame) -> PipelineModel:
-    """Fit the model. Hashing the features keeps it the same size however many values the context takes.
+def train_propensity(visits: DataFrame, warehouse: Warehouse) -> PipelineModel:
+    """Fit and store the model. Hashed features keep it the same size however many values the context takes.
 
     Equal visits are counted once up front, so the solver's passes do not grow with the traffic. Half
     a featureless visit of each outcome serves as a prior, which keeps a fit on few visits finite.
@@ -55,7 +55,10 @@ def train_propensity(visits: DataFrame) -> PipelineModel:
     prior = small_frame(visits.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label DOUBLE, count DOUBLE")
     cases = materialize(visits.groupBy("label", *_FEATURES).count().unionByName(prior, allowMissingColumns=True))
     features = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
-    return Pipeline(stages=[features, LogisticRegression(weightCol="count", regParam=0.01, tol=1e-5)]).fit(cases)
+    model = Pipeline(stages=[features, LogisticRegression(weightCol="count", regParam=0.01, tol=1e-5)]).fit(cases)
+    model.write().overwrite().save(warehouse.work_folder("models", "propensity"))
+    # The fitted copy holds on to the session through its training summary, which Spark may fail to send to tasks.
+    return load_propensity(warehouse)
 
 
 def score_visits(model: PipelineModel, visits: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def area_under_roc(scored: DataFrame, score: str = "probability") -> float:
 
 
 def load_propensity(warehouse: Warehouse) -> PipelineModel:
-    """The model that `purchase_propensity` stored."""
+    """The stored model, ready for `score_visits`."""
     return PipelineModel.load(warehouse.work_folder("models", "propensity"))
 
 
@@ -84,11 +87,9 @@ def purchase_propensity(
     warehouse = warehouse or Warehouse.scratch(spark)
     visits = materialize(browsing_visits(read_sessions(spark, data_dir, VISIT_FIELDS)))
     is_training = F.col("visit_start") < F.lit(holdout_start).cast("timestamp_ntz")
-    train_propensity(visits.where(is_training)).write().overwrite().save(warehouse.work_folder("models", "propensity"))
-    scored = score_visits(load_propensity(warehouse), visits.where(~is_training))
+    scored = score_visits(train_propensity(visits.where(is_training), warehouse), visits.where(~is_training))
     area = area_under_roc(scored)
     logger.info("Area under the ROC curve from %s on: %.3f", holdout_start, area)
-    warehouse.replace(
-        EVALUATION_TABLE, small_frame(spark, [(holdout_start, area)], "holdout_start STRING, area_under_roc DOUBLE")
-    )
+    report = small_frame(spark, [(holdout_start, area)], "holdout_start STRING, area_under_roc DOUBLE")
+    warehouse.replace(EVALUATION_TABLE, report)
     return scored.select("user_id", "visit_start", "probability")

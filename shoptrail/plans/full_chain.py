@@ -1,6 +1,5 @@
 """From nested sessions alone to stored order events, in stages that resume after a stop."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,5 +63,14 @@ def run_chain(sessions: DataFrame, warehouse: Warehouse, run_id: str) -> DataFra
 def sessions_to_order_events(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Flatten the sessions, model orders from them, join and store. Give a `run_id` again to resume it."""
-    return run_chain(read_sessions(spark, data_dir), warehouse or Warehouse.scratch(spark), run_id or uuid.uuid4().hex)
+    """Flatten the sessions, model orders from them, join and store, resuming a run that stopped.
+
+    Unless `run_id` names one, runs are numbered, and a new one begins only once the last is complete.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    complete = Marks(spark, warehouse.work_folder("complete-runs"))
+    numbered = f"run-{complete.count('run-')}"
+    result = run_chain(read_sessions(spark, data_dir), warehouse, run_id or numbered)
+    if run_id is None:
+        complete.add(numbered)
+    return result

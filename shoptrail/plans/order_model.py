@@ -111,15 +111,13 @@ def store_order_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.replace("orders_items_all", order_lines(variants, ordered))
 
 
-def run_script(warehouse: Warehouse, path: str | PathLike) -> DataFrame:
-    """Run the statements of a Spark SQL file in order, in the warehouse's namespace.
-
-    The first one to fail raises its error. The result is that of the script's last query.
-    """
+def run_script(warehouse: Warehouse, path: str | PathLike) -> None:
+    """Run the statements of a Spark SQL file in order, in the warehouse's namespace, up to the first error."""
     script = load_sql(path)
     # A statement must end in exactly one semicolon, which may already stand before closing comments.
     ending = "" if _CLOSED_BEFORE_COMMENTS.search(script) else ";"
-    return warehouse.query(f"BEGIN\n{script}\n{ending}\nEND")
+    # Spark collects the result of a block's last query, so that is made a tiny one.
+    warehouse.query(f"BEGIN\n{script}\n{ending}\nSELECT 1;\nEND")
 
 
 def build_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

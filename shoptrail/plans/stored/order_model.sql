@@ -1,25 +1,26 @@
 -- Rebuilds the four order tables of the current namespace from its table `transactions`.
 -- Every statement can be repeated, so after a stop the script is simply run again.
+-- The tables are laid out as the library lays out its own, so either can rebuild them.
 
 CREATE TABLE IF NOT EXISTS orders (order_date DATE, order_id BIGINT, user_id STRING, revenue_sum BIGINT)
-USING parquet LOCATION 'orders/table-data=current';
+USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION 'orders/table-data=current';
 
 CREATE TABLE IF NOT EXISTS items (
     item_sku STRING, item_name STRING,
     item_category_l1 STRING, item_category_l2 STRING, item_category_l3 STRING, item_price BIGINT)
-USING parquet LOCATION 'items/table-data=current';
+USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION 'items/table-data=current';
 
 CREATE TABLE IF NOT EXISTS orders_items (order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING)
-USING parquet LOCATION 'orders_items/table-data=current';
+USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION 'orders_items/table-data=current';
 
 CREATE TABLE IF NOT EXISTS orders_items_all (
     order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING, item_name STRING,
     item_category_l1 STRING, item_category_l2 STRING, item_category_l3 STRING, item_price BIGINT)
-USING parquet LOCATION 'orders_items_all/table-data=current';
+USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION 'orders_items_all/table-data=current';
 
-CREATE TABLE IF NOT EXISTS cart_totals (order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING,
-                                        revenue BIGINT)
-USING parquet LOCATION 'cart_totals/table-data=current';
+CREATE TABLE IF NOT EXISTS cart_totals (
+    order_date DATE, order_id BIGINT, user_id STRING, item_sku STRING, revenue BIGINT)
+USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION 'cart_totals/table-data=current';
 
 -- Timestamps are read here and nowhere else, so a malformed one stops the script before any of the
 -- four tables is touched. The map holds each zone's hours ahead of UTC.

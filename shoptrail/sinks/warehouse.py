@@ -114,18 +114,19 @@ class Warehouse:
         """Add rows by column name, creating the table if it is absent.
 
         Rows appended under a `label` take the place of any appended under it before, so a step that
-        is repeated after a stop adds nothing twice.
+        is repeated after a stop adds nothing twice. Each append has a folder of its own, which keeps
+        it apart from appends that run at the same time and from the remains of any that crashed.
         """
         self.create(table, rows.schema)
         columns = self._columns(table)
         if sorted(rows.columns) != sorted(columns):
             raise ValueError(f"Table {table} has the columns {columns}, not {rows.columns}")
         writer = rows.select(*map(quoted, columns)).write
-        if label is None:
+        if label is None and self._mismatch(table):
             writer.insertInto(self.qualified(table))
         else:
             self._require_own(table)
-            writer.parquet(self._label_folder(table, label), mode="overwrite")
+            writer.parquet(self._label_folder(table, label or uuid.uuid4().hex), mode="overwrite")
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -228,13 +229,19 @@ class Warehouse:
         """From the catalog alone, without listing the table's files."""
         return [column["name"] for column in self._details(table)["columns"]]
 
-    def _require_own(self, table: str, partition_by: str | None = None) -> None:
-        """Refuse to overwrite a table of this name that lies elsewhere or is partitioned differently."""
+    def _mismatch(self, table: str, partition_by: str | None = None) -> str | None:
+        """How an existing table differs from one that is stored here with that partitioning, if it does."""
         if not self.spark.catalog.tableExists(self.qualified(table)):
-            return
+            return None
         details = self._details(table)
         own = hadoop_path(self.spark, self.table_folder(table))[1]
         if "location" not in details or not own.equals(hadoop_path(self.spark, details["location"])[1]):
-            raise ValueError(f"Table {self.qualified(table)} is not stored in {self.location}")
+            return f"is not stored in {self.location}"
         if (partitioning := details.get("partition_columns", [None])) != [partition_by]:
-            raise ValueError(f"Table {self.qualified(table)} is partitioned by {partitioning}, not by {partition_by}")
+            return f"is partitioned by {partitioning}, not by {partition_by}"
+        return None
+
+    def _require_own(self, table: str, partition_by: str | None = None) -> None:
+        """Refuse to overwrite a table of this name that lies elsewhere or is laid out differently."""
+        if mismatch := self._mismatch(table, partition_by):
+            raise ValueError(f"Table {self.qualified(table)} {mismatch}")

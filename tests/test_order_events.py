@@ -62,17 +62,25 @@ def test_the_chain_builds_every_table_as_worked_out(spark, warehouse, data_dir):
     assert rows_of(entry) == [(10, 10, 4, 9, 7, 16, 2)]
 
 
-@pytest.mark.parametrize("stage", ["hand_over", "join_and_append"])
-def test_a_restarted_chain_skips_finished_stages_and_appends_once(spark, warehouse, restarted, data_dir, stage):
+@pytest.mark.parametrize(
+    "stage, run_id", [("hand_over", "monday"), ("join_and_append", "monday"), ("join_and_append", None)]
+)
+def test_a_restarted_chain_skips_finished_stages_and_appends_once(spark, warehouse, restarted, data_dir, stage, run_id):
     with stopping_before(Marks, "add", lambda name: name == stage):
-        sessions_to_order_events(spark, data_dir, warehouse, "monday")
+        sessions_to_order_events(spark, data_dir, warehouse, run_id)
     flattened = warehouse.read("events_unnest").inputFiles()
     again = restarted()
-    assert sessions_to_order_events(spark, data_dir, again, "monday").count() == 7
+    assert sessions_to_order_events(spark, data_dir, again, run_id).count() == 7
     assert again.read("events_unnest").inputFiles() == flattened
     assert [again.read(table).count() for table in (RESULT_TABLE, "import_logs", "join_logs")] == [7, 2, 1]
 
 
+def test_a_chain_that_completed_is_followed_by_a_new_run(spark, warehouse, data_dir):
+    for _ in range(2):
+        assert sessions_to_order_events(spark, data_dir, warehouse).count() == 7
+    assert warehouse.read(RESULT_TABLE).count() == 14
+
+
 def test_every_run_of_the_main_job_previews_appends_text_and_logs(spark, warehouse, data_dir, capsys):
     for _ in range(2):
         assert orders_items_events(spark, data_dir, warehouse).count() == 6
