@@ -19,10 +19,10 @@ def large_groups(members: DataFrame, small_group: int) -> DataFrame:
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on `keys`, salting each key into as many parts as the column `tiles` says on both sides."""
+    """A shuffle join on `keys` that salts each key into as many parts as the column `tiles` says on both sides."""
     left = left.withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
     right = right.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))")).drop("tiles")
-    return left.join(right, [*keys, "tile"]).drop("tile")
+    return left.join(right.hint("merge"), [*keys, "tile"]).drop("tile")
 
 
 def top_partners(members: DataFrame, limit: int, min_groups: int = 1, small_group: int = SMALL_GROUP) -> DataFrame:

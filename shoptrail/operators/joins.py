@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.names import number_repeated_columns, quoted, repeated_names, require_columns
 from shoptrail.functions.text import key_text
-from shoptrail.functions.values import FINGERPRINT, with_fingerprint
+from shoptrail.functions.values import FINGERPRINT, not_null, with_fingerprint
+from shoptrail.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +41,28 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(dict(zip(keys, aliases))), F.expr(condition), how).drop(*aliases)
 
 
+def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str], per_tile: int = 64) -> DataFrame:
+    """An inner join that stays spread out where a key has very many `matches`, which are read twice or more.
+
+    Spark sizes tasks by their input, so a key with thousands of matches would make a few tasks write
+    thousands of times more than the others. Such a key's matches are salted into tiles of about
+    `per_tile`, and its rows are dealt out once per tile, which keeps output in proportion to input.
+    """
+    counts = matches.where(not_null(*keys)).groupBy(*keys).count()
+    crowded = counts.selectExpr(*keys, f"ceil(count / {per_tile:d}) AS _tiles").where("_tiles > 1")
+    if crowded.isEmpty():
+        return skew_safe_join(rows, matches, keys)
+    crowded = materialize(crowded)
+    tiles = F.expr("coalesce(_tiles, 1)")
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64(*matches.columns), tiles)
+    dealt, salted = (
+        skew_safe_join(side, crowded, keys, "left").withColumn("_tile", tile).drop("_tiles")
+        for side, tile in ((rows, every_tile), (matches, own_tile))
+    )
+    # Salt only works through a shuffle, which Spark would skip for inputs that are small or in one partition.
+    return skew_safe_join(dealt, salted.hint("rebalance").hint("merge"), [*keys, "_tile"]).drop("_tile")
+
+
 def join_sources(
     left: DataFrame,
     right: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_purchase
 from shoptrail.functions.timestamps import parse_zoned
 from shoptrail.functions.values import not_null
-from shoptrail.operators.joins import skew_safe_join
+from shoptrail.operators.joins import fan_out_join, skew_safe_join
 from shoptrail.operators.ranking import first_per_group, weighted_draw
 from shoptrail.quality.profiling import per_table, shape
 from shoptrail.session import run_together
@@ -72,7 +72,7 @@ def order_lines(variants: DataFrame, ordered: DataFrame) -> DataFrame:
     best-selling SKU piles up. An inner join plus the unordered variants can be split.
     """
     categorised = variants.where(IS_CATEGORISED)
-    sold = skew_safe_join(ordered, categorised, ["item_sku"])
+    sold = fan_out_join(ordered, categorised, ["item_sku"])
     unsold = skew_safe_join(categorised, ordered.select("item_sku").distinct(), ["item_sku"], "anti")
     return sold.unionByName(unsold, allowMissingColumns=True).select(*ORDER_KEY, *ITEM_COLUMNS)
 

@@ -1,11 +1,12 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.audit.log import IMPORT_LOG, JOIN_LOG, AuditLog, event_source
-from shoptrail.operators.joins import join_figures, join_sources, skew_safe_join
+from shoptrail.operators.joins import fan_out_join, join_figures, join_sources, skew_safe_join
 from shoptrail.quality.profiling import duplicates
-from shoptrail.session import small_frame
+from shoptrail.session import session_settings, small_frame
 from shoptrail.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -40,6 +41,19 @@ def test_keys_that_would_hash_differently_are_refused(spark):
         skew_safe_join(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"])
 
 
+def test_salting_a_key_with_many_matches_changes_no_row(spark):
+    rows = spark.range(40).selectExpr("nullif(id % 5, 4) AS key", "id % 20 AS row")
+    matches = spark.range(90).selectExpr("nullif(IF(id < 80, 0, id % 4), 3) AS key", "id % 70 AS match")
+    assert_same_rows(fan_out_join(rows, matches, ["key"], per_tile=8), rows.join(matches, "key"))
+
+
+def test_the_output_of_one_key_with_many_matches_is_spread_over_tasks(spark):
+    rows, matches = (spark.range(0, 2000, 1, 1).selectExpr("id DIV 9999 AS key", f"id AS {name}") for name in "ab")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        per_task = rows_of(fan_out_join(rows, matches, ["key"]).groupBy(F.spark_partition_id()).count())
+    assert sum(n for _, n in per_task) == 2000**2 and max(n for _, n in per_task) <= 2000**2 / 2
+
+
 @pytest.mark.parametrize("nulls_match", [True, False])
 def test_figures_equal_those_of_the_join_itself(spark, odd_dir, nulls_match):
     details = read_table(spark, odd_dir, "order_details")
