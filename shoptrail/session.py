@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -33,6 +37,9 @@ LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "16",
 }
 
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -75,26 +82,75 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
     size. The folder is made here under a random name and goes away when the application ends.
     """
-    stored, file_system, folder = _write_intermediate(rows)
-    file_system.deleteOnExit(folder)
-    return stored
+    return Intermediate(rows).rows
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block, as suits each batch of an endless stream."""
-    stored, file_system, folder = _write_intermediate(rows)
+    stored = Intermediate(rows)
     try:
-        yield stored
+        yield stored.rows
     finally:
-        file_system.delete(folder, True)
+        stored.release()
+
 
+class Intermediate:
+    """`rows` as stored by `materialize`, for loops that give back the space of each finished pass.
 
-def _write_intermediate(rows: DataFrame) -> tuple[DataFrame, Any, Any]:
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/intermediate/{uuid.uuid4().hex}"
-    rows.write.parquet(folder, mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(folder), *hadoop_path(spark, folder)
+    With `bucket_by`, a number of buckets and a column, joins on that column leave the rows in place.
+    """
+
+    def __init__(self, rows: DataFrame, bucket_by: tuple[int, str] | None = None):
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        self._file_system, self._folder = hadoop_path(spark, folder)
+        writer = rows.write.format("parquet").option("compression", "zstd")
+        if bucket_by is None:
+            writer.save(folder)
+            self.rows = spark.read.schema(rows.schema).parquet(folder)
+        else:
+            # Only a catalog table can declare buckets. Its files and the resolved plan outlive the entry.
+            table = f"intermediate_{uuid.uuid4().hex}"
+            writer.bucketBy(*bucket_by).saveAsTable(table, path=folder)
+            self.rows = spark.table(table)
+            spark.sql(f"DROP TABLE {table}")
+
+    def followed_by(self, rows: DataFrame) -> Intermediate:
+        """Store the next pass, which may read this one, and then release this one."""
+        following = Intermediate(rows)
+        self.release()
+        return following
+
+    def release(self) -> None:
+        """Delete the files. Nothing may read `rows` afterwards."""
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The full URI of a new folder in the shared space, which goes away when the application ends."""
+    file_system, folder = hadoop_path(spark, f"{shared_folder(spark)}/intermediate/{uuid.uuid4().hex}")
+    folder = file_system.makeQualified(folder)
+    file_system.deleteOnExit(folder)
+    return folder.toString()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        file_system, path = hadoop_path(spark, f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip")
+        with closing(file_system.create(path)) as stream:
+            stream.write(archive.getvalue())
+        context.addPyFile(path.toUri().toString())
+        _shipped_to.add(context.applicationId)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
