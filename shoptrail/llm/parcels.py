@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from shoptrail.llm.batches import binary_values, flat_bytes, run_bounds
+from shoptrail.llm.batches import binary_values, even_cuts, flat_bytes, run_bounds
 from shoptrail.llm.words import scramble, spread
 
 Records = dict[str, np.ndarray]
@@ -14,6 +14,8 @@ Records = dict[str, np.ndarray]
 # A sender makes at most so many parcels of its records, so that parcels stay large on any corpus.
 FAN_OUT = 4096
 
+_RECORDS_AT_A_TIME = 1 << 19
+
 
 def take(records: Records, chosen: np.ndarray) -> Records:
     """The records picked by a mask or by their places."""
@@ -73,6 +75,12 @@ class Parcels:
                     plane[filled] = flat_bytes(column)[0]
         return records
 
+    def unpack_each(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+        """The records of any number of parcels, a bounded number at a time."""
+        for batch in batches:
+            for start, stop in even_cuts(batch["records"].to_numpy(), _RECORDS_AT_A_TIME):
+                yield self.unpack(batch.slice(start, stop - start))
+
     def _pack(self, addresses: np.ndarray, records: Records) -> pa.RecordBatch:
         order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
         bounds = run_bounds(addresses[order])
@@ -86,8 +94,7 @@ class Parcels:
         return pa.record_batch(columns)
 
     def _forward(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = self.unpack(batch)
+        for records in self.unpack_each(batches):
             yield self._pack(records.pop("onward"), records)
 
 
