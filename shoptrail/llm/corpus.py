@@ -25,6 +25,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text")
 
 
+def join_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Each row of `docs` as the struct `document`, joined to the few small rows of `decisions` for its `doc_id`.
+
+    A hash join spares sorting the texts. It also keeps Spark from broadcasting decisions, which grow
+    with the corpus and whose size it underestimates.
+    """
+    wrapped = docs.select("doc_id", F.struct("*").alias("document"))
+    return wrapped.join(decisions.hint("shuffle_hash"), "doc_id", how)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, by which operators choose their number of buckets."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

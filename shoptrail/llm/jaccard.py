@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import binary_values, by_text_size, even_cuts, flat_bytes, ranges, run_bounds, whole_groups
-from shoptrail.llm.corpus import id_and_text, one_row_per_id, store_pass
+from shoptrail.llm.corpus import id_and_text, join_decisions, one_row_per_id, store_pass
 from shoptrail.llm.minhash import VALUE_TYPE, JaccardSettings, exact_jaccard, prune, signatures
 from shoptrail.llm.words import CACHED_BYTES, Words, pair_hash
 from shoptrail.operators.components import component_roots
@@ -79,8 +79,7 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The document with the smallest id of each of the `near_duplicate_classes`, with its columns unchanged."""
     firsts = near_duplicate_classes(docs, settings).where("doc_id = class_id").select("doc_id")
-    wrapped = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
-    return wrapped.join(firsts, "doc_id", "semi").select("document.*")
+    return join_decisions(one_row_per_id(docs), firsts, "semi").select("document.*")
 
 
 @contextmanager

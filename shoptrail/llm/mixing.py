@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import one_row_per_id
+from shoptrail.llm.corpus import join_decisions, one_row_per_id
 from shoptrail.llm.words import word_count
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import running_totals
@@ -53,8 +53,7 @@ class Mix:
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged, once for each pass in which the mix takes their middle word."""
         passes = self.spans.where("start <= size DIV 2 AND size DIV 2 < start + length").select("doc_id")
-        wrapped = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
-        return wrapped.join(passes, "doc_id").select("document.*")
+        return join_decisions(one_row_per_id(docs), passes).select("document.*")
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
