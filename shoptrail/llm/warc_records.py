@@ -3,8 +3,8 @@
 import io
 import struct
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any, BinaryIO
 
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -76,11 +76,12 @@ class Block:
             self.read(min(self.left, _READ_BYTES))
 
 
-def scan_records(file: BinaryIO, name: str) -> Iterator[tuple[int, dict[str, str], Block]]:
-    """Each record's file offset, headers and block. What is not read of a block is passed over.
+def scan_records(file: BinaryIO, name: str, visit: Callable[[int, dict[str, str], Block], Any]) -> Iterator[Any]:
+    """What `visit` makes of each record's file offset, headers and block. What it leaves unread is passed over.
 
     That costs a seek in a plain file or past a gzip member that states its size. Other members have to
-    be inflated to find their end. A damaged record raises an error with its offset and the `name`.
+    be inflated to find their end. A damaged record, or a fully read one that fails its checksum, raises
+    an error with its offset and the `name`.
     """
     source = io.BufferedReader(file, _READ_BYTES)
     size, offset = source.seek(0, io.SEEK_END), source.seek(0)
@@ -98,8 +99,8 @@ def scan_records(file: BinaryIO, name: str) -> Iterator[tuple[int, dict[str, str
                 if not first_line.startswith(b"WARC/") or not headers.get("content-length", "").isdigit():
                     raise ValueError("Not a WARC record")
                 block = Block(stream, int(headers["content-length"]))
-                yield offset, headers, block
-                if sized:
+                yield visit(offset, headers, block)
+                if sized and block.left:
                     if not offset < source.seek(offset + _SIZES.unpack_from(head, len(_SIZED_HEADER))[0]) <= size:
                         raise ValueError("The archive ends inside a record")
                     break

@@ -151,14 +151,18 @@ class WarcReader(source.DataSourceReader):
         http_tests = [(name, test) for name, test in tests if name in HTTP_COLUMNS]
         wants_payload = "payload" in self._schema.names
         wants_http = wants_payload or http_tests or HTTP_COLUMNS.keys() & set(self._schema.names)
+
+        def visit(offset: int, headers: dict[str, str], block: Block) -> dict[str, Any] | None:
+            row = _header_values(headers) | {"headers": headers, "file": path, "offset": offset}
+            if not all(test(row[name]) for name, test in header_tests):
+                return None
+            row |= _http_values(row, block) if wants_http else {}
+            if not all(test(row[name]) for name, test in http_tests):
+                return None
+            return row | {"payload": block.read(block.left)} if wants_payload else row
+
         with fs.FileSystem.from_uri(self._uri)[0].open_input_file(path) as file:
-            for offset, headers, block in scan_records(file, path):
-                row = _header_values(headers) | {"headers": headers, "file": path, "offset": offset}
-                if not all(test(row[name]) for name, test in header_tests):
-                    continue
-                row |= _http_values(row, block) if wants_http else {}
-                if all(test(row[name]) for name, test in http_tests):
-                    yield row | {"payload": block.read(block.left)} if wants_payload else row
+            yield from filter(None, scan_records(file, path, visit))
 
 
 @dataclass
