@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import binary_values, bounds_of, by_text_size, run_bounds
-from shoptrail.llm.corpus import id_and_text, one_row_per_id, store_pass, text_bytes
+from shoptrail.llm.corpus import id_and_text, join_decisions, one_row_per_id, store_pass, text_bytes
 from shoptrail.llm.parcels import Parcels, Records, take
 from shoptrail.llm.words import CACHED_BYTES, WORD_PATTERN, Words, pair_hash, scramble
 from shoptrail.session import Intermediate, ship_library, small_frame
@@ -93,8 +93,7 @@ def _with_cut(docs: DataFrame, window: int, first_window: int, bucket_bytes: int
     per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     # Left deterministic, the function would run again for a filter on its result.
     cut = F.arrow_udf(_cut_spans, "text STRING, n_words LONG, n_removed LONG").asNondeterministic()
-    wrapped = docs.select("doc_id", F.struct("*").alias("document"))
-    return wrapped.join(per_document, "doc_id", "left").select("document", cut("document.text", "spans").alias("cut"))
+    return join_decisions(docs, per_document, "left").select("document", cut("document.text", "spans").alias("cut"))
 
 
 def _levels(docs: DataFrame, length: int, bucket_bytes: int) -> Iterator[tuple[int, Parcels, DataFrame]]:
