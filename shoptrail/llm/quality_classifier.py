@@ -38,14 +38,14 @@ class NeighbourModel:
     examples: np.ndarray
     good: np.ndarray
 
-    def vote(self, terms: np.ndarray, neighbours: int) -> np.ndarray:
-        """Per document, the share of its nearest examples' cosines that belongs to good ones."""
+    def vote(self, terms: np.ndarray, neighbours: int, sharpness: float = 1) -> np.ndarray:
+        """Per document, the good share of its nearest examples, each weighing its cosine to the power `sharpness`."""
         if not len(self.good):
             return np.zeros(len(terms))
         cosines = _unit(terms @ self.projection) @ self.examples.T
         last = min(neighbours, len(self.good))
         document, example = np.nonzero((cosines >= np.partition(cosines, -last)[:, [-last]]) & (cosines > 0))
-        weights = cosines[document, example]
+        weights = cosines[document, example].astype(float) ** sharpness
         total = np.bincount(document, weights, len(terms))
         return np.bincount(document, weights * self.good[example], len(terms)) / np.where(total > 0, total, 1)
 
@@ -80,13 +80,14 @@ def fit_neighbour_model(
     return NeighbourModel(projection, _unit(terms @ projection), rows["good"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15) -> DataFrame:
+def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15, sharpness: float = 4) -> DataFrame:
     """For every row, `doc_id` and a `score` from 0 to 1 that depends on its whole text and nothing else.
 
     Every document is compared with every example. The nearest `neighbours` vote, along with any that
-    tie with the last of them, each weighted by its cosine. A text like no example scores 0, which
-    holds for null and empty texts and for a model without examples. Rows are scored alone and without
-    a shuffle, so repeated rows and null ids come back as they are. Other columns are ignored, and an
+    tie with the last of them, each weighted by its cosine to the power `sharpness`, so that a few close
+    examples of a rare kind outvote many distant ones. A text like no example scores 0, which holds
+    for null and empty texts and for a model without examples. Rows are scored alone and without a
+    shuffle, so repeated rows and null ids come back as they are. Other columns are ignored, and an
     empty table gives an empty one.
     """
     ship_library(docs.sparkSession)
@@ -94,7 +95,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            scores = shared.value.vote(term_weights(block["text"]), neighbours)
+            scores = shared.value.vote(term_weights(block["text"]), neighbours, sharpness)
             yield pa.record_batch({"doc_id": block["doc_id"], "score": scores})
 
     return id_and_text(docs).mapInArrow(score, "doc_id LONG, score DOUBLE")
