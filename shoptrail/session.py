@@ -176,6 +176,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the catalog and SQL settings of `spark`, but with temporary views and a namespace of its own."""
+    private = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - private.conf.getAll.items())
+    for key, value in {**changed, **settings}.items():
+        private.conf.set(key, value)
+    return private
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, with their names already resolved, as a DataFrame of another session."""
+    view = f"passed_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once. Waits for all of them, then raises the first error."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -7,7 +7,6 @@ import re
 import threading
 import uuid
 from collections.abc import Collection
-from contextlib import ExitStack
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.names import quoted
-from shoptrail.session import hadoop_path, session_settings, shared_folder
+from shoptrail.session import hadoop_path, in_session, private_session, shared_folder
 from shoptrail.sinks.marks import Marks
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,8 +24,6 @@ _STANDARD_SQL = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.sql.scripting.enabled": "true",
 }
-# The current namespace belongs to the session, so only one thread may switch it at a time.
-_NAMESPACE_LOCK = threading.Lock()
 # CREATE TABLE IF NOT EXISTS checks and creates in two steps, so it can fail against another thread's.
 _CREATE_LOCK = threading.Lock()
 
@@ -86,20 +83,24 @@ class Warehouse:
         return self.read(table).schema if self.exists(table) else None
 
     def query(self, sql: str) -> DataFrame:
-        """Run Spark SQL in which bare table names mean this namespace and "double quotes" mean columns."""
+        """Run Spark SQL in which bare table names mean this namespace and "double quotes" mean columns.
+
+        It runs in a session of its own, since Spark would prefer the caller's temporary views to tables.
+        """
         self._attach_all()
-        catalog = self.spark.catalog
-        with _NAMESPACE_LOCK, session_settings(self.spark, _STANDARD_SQL), ExitStack() as afterwards:
-            afterwards.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
-            catalog.setCurrentDatabase(self.namespace)
-            for name, rows in self._linked.items():
-                rows.createTempView(name)
-                afterwards.callback(catalog.dropTempView, name)
-            return self.spark.sql(sql)
-
-    def fetch(self, sql: str) -> DataFrame:
-        """The same as `query`: the rows already lie where the executors can scan them."""
-        return self.query(sql)
+        private = private_session(self.spark, _STANDARD_SQL)
+        private.catalog.setCurrentDatabase(self.namespace)
+        for name, rows in list(self._linked.items()):
+            in_session(rows, private).createTempView(name)
+        return in_session(private.sql(sql), self.spark)
+
+    def execute(self, sql: str) -> None:
+        """Like `query`, for statements that change tables. The caller's session sees the changes."""
+        try:
+            self.query(sql)
+        finally:
+            for table in self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").where("NOT isTemporary").collect():
+                self.spark.catalog.refreshTable(self.qualified(table.tableName))
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table unless it exists."""
@@ -156,14 +157,15 @@ class Warehouse:
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Collection = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty those of `values` that they leave out.
 
-        No other partition is read or written.
+        No other partition is read or written. Rows are rebalanced first, so that a small partition gets
+        one file rather than one from every task, and a large one is still written by several.
         """
         self.create(table, rows.schema, partition_by)
         self._require_own(table, partition_by)
         named = {None if value is None else str(value) for value in values}
         outdated = {value or _NULL_PARTITION for value in self.partitions(table) if value in named}
         written = Observation()
-        rows = rows.select(*map(quoted, self._columns(table)))
+        rows = rows.select(*map(quoted, self._columns(table))).hint("rebalance", partition_by)
         seen = F.collect_set(F.coalesce(F.col(partition_by).cast("string"), F.lit(_NULL_PARTITION)))
         rows.observe(written, seen.alias("partitions")).write.insertInto(self.qualified(table), overwrite=True)
         for value in outdated - set(written.get.get("partitions", ())):

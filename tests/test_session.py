@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shoptrail.session import materialize, materialized, run_together, session_settings, shared_folder
+from shoptrail.session import Intermediate, materialize, materialized, run_together, session_settings, shared_folder
 
 
 def test_intermediate_rows_lie_in_the_shared_folder(spark):
@@ -20,6 +20,19 @@ def test_rows_materialized_for_a_block_are_gone_after_it(spark):
     assert not file.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    first = Intermediate(spark.range(3))
+    file = Path(urlparse(first.rows.inputFiles()[0]).path)
+    assert first.followed_by(first.rows.where("id > 0")).rows.count() == 2 and not file.parent.exists()
+
+
+def test_bucketed_rows_are_grouped_in_place_and_leave_no_table_behind(spark):
+    tables = spark.catalog.listTables()
+    grouped = Intermediate(spark.range(9), bucket_by=(4, "id")).rows.groupBy("id").count()
+    assert grouped.count() == 9 and "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
