@@ -1,20 +1,33 @@
 """Logged reads: the two stored extracts, and any SQL that a caller sends to a source."""
 
+import uuid
+from collections.abc import Mapping
+from functools import reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.audit.log import AuditLog, Source, event_source, order_source
+from shoptrail.audit.log import IMPORT_LOG, AuditLog, Source, event_source, order_source
 from shoptrail.plans.event_table import EVENT_TABLE
 from shoptrail.plans.order_model import STORED_SQL, build_orders_items_all
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.events import read_events
 from shoptrail.sources.sql_files import load_sql
-from shoptrail.sources.tables import read_feed, read_sessions
+from shoptrail.sources.tables import read_feed, read_table
 
 EVENT_EXTRACT = STORED_SQL / "event_extract.sql"
 ORDER_LINE_EXTRACT = STORED_SQL / "order_line_extract.sql"
 
+# Reads that show what a narrow scan, an aggregate over it and a full scan cost on the event warehouse,
+# and one on the order warehouse, which reports no size.
+SAMPLE_EVENT_READS = {
+    "two_columns": "SELECT fullVisitorId, visitId FROM web_sessions",
+    "aggregate": "SELECT count(*) AS visits FROM (SELECT DISTINCT fullVisitorId, visitId FROM web_sessions)",
+    "all_columns": "SELECT * FROM web_sessions",
+}
+SAMPLE_ORDER_READS = {"unsized": "SELECT visitor_id, visit_id FROM transactions"}
+
 
 def serve_events(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     """Let `events_unnest` mean the sessions of `data_dir`, flattened as they are read and so never stale."""
@@ -62,14 +75,36 @@ def warehouse_passthrough_query(
     sql: str | None = None,
     source: Source | None = None,
 ) -> DataFrame:
-    """Send any SQL to a source, return its rows and log their number, size and time.
+    """Send any SQL to a source, return its rows and log their number, the bytes scanned and the time.
 
     Without a remote `source`, the query runs on the raw tables `web_sessions` and `transactions`.
     Without `sql`, it compares how many rows each of the two delivered per day.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     if source is None:
-        warehouse.link("web_sessions", read_sessions(spark, data_dir))
-        warehouse.link("transactions", read_feed(spark, data_dir))
+        _serve_raw_tables(spark, data_dir, warehouse)
         source = event_source(warehouse)
     return AuditLog(warehouse).read(source, sql or load_sql(STORED_SQL / "daily_deliveries.sql"))
+
+
+def audit_bytes_read(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    event_reads: Mapping[str, str] = SAMPLE_EVENT_READS,
+    order_reads: Mapping[str, str] = SAMPLE_ORDER_READS,
+) -> DataFrame:
+    """Run named SQL reads on the raw tables in turn, and return the shape and megabytes that each one logged."""
+    warehouse, entries = warehouse or Warehouse.scratch(spark), []
+    _serve_raw_tables(spark, data_dir, warehouse)
+    for source, reads in ((event_source(warehouse), event_reads), (order_source(warehouse), order_reads)):
+        for name, sql in reads.items():
+            label = uuid.uuid4().hex
+            AuditLog(warehouse).read(source, sql, label)
+            entries.append(warehouse.read_labelled(IMPORT_LOG, label).withColumn("read_name", F.lit(name)))
+    return reduce(DataFrame.union, entries).select("read_name", "source", "row_count", "col_count", "data_mb")
+
+
+def _serve_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
+    warehouse.link("web_sessions", read_table(spark, data_dir, "web_sessions"))
+    warehouse.link("transactions", read_feed(spark, data_dir))

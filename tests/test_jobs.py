@@ -22,4 +22,8 @@ def test_job_returns_what_its_plain_sql_states(spark, small_dir, odd_dir, empty_
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
 def test_job_without_sql_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    result = JOBS[name](spark, empty_dir)
+    if name == "audit_bytes_read":
+        # It lists its reads whatever they find, and an aggregate has its one row even then.
+        result = result.where("row_count > 0 AND read_name != 'aggregate'")
+    assert result.collect() == []

@@ -1,12 +1,14 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from shoptrail.audit.log import IMPORT_LOG, AuditLog, event_source, order_source
-from shoptrail.plans.extracts import warehouse_passthrough_query
+from shoptrail.plans.extracts import audit_bytes_read, warehouse_passthrough_query
 from shoptrail.session import small_frame
 from shoptrail.sinks.table_writer import append_rows
 from shoptrail.sources.remote import JdbcWarehouse, RemoteWarehouse
+from shoptrail.sources.scans import scanned_bytes
 from shoptrail.sources.shards import read_shards, write_shards
 from shoptrail.sources.sql_files import load_sql
 from shoptrail.sources.tables import read_table, session_schema
@@ -79,4 +81,31 @@ def test_sql_reaches_a_connector_in_its_own_dialect(spark, warehouse, database_u
     assert_same_rows(
         warehouse_passthrough_query(spark, empty_dir, warehouse, sql, event_source(connector)), [(-3,), (5,)]
     )
-    assert rows_of(AuditLog(warehouse).imports().select("row_count", "data_mb")) == [(2, 16 / 1e6)]
+    assert rows_of(AuditLog(warehouse).imports().select("row_count", "data_mb")) == [(2, None)]
+
+
+def test_given_bounds_lose_no_row_outside_them(spark, database_url):
+    database = JdbcWarehouse(spark, {"url": database_url}, '"price"', 3, bounds=(0, 9))
+    database.append("items", small_frame(spark, ITEMS, "sku STRING, price LONG"))
+    assert_same_rows(database.query("SELECT * FROM items"), ITEMS)
+
+
+def test_a_failed_connection_is_not_taken_for_an_absent_table(spark, database_url):
+    with pytest.raises(Exception, match="Database .* not found|FAILED_JDBC"):
+        JdbcWarehouse(spark, {"url": database_url.removesuffix(";create=true")}).schema_of("items")
+    assert JdbcWarehouse(spark, {"url": database_url}).schema_of("items") is None
+
+
+def test_an_aggregate_is_logged_at_the_size_of_the_scan_behind_it(spark, small_dir):
+    sessions, feed = (read_table(spark, small_dir, table).count() for table in ("web_sessions", "transactions"))
+    size = Path(small_dir, "web_sessions.parquet").stat().st_size / 1e6
+    expected = [("two_columns", sessions, 2, size), ("aggregate", 1, 1, size), ("all_columns", sessions, 8, size)]
+    assert_same_rows(audit_bytes_read(spark, small_dir).drop("source"), [*expected, ("unsized", feed, 2, None)])
+
+
+def test_scanned_bytes_follow_pruning_and_subqueries_and_are_unknown_without_files(spark, warehouse):
+    warehouse.replace("t", spark.range(1000).selectExpr("id", "id % 2 AS p"), "p")
+    reads = (warehouse.query(f"SELECT id FROM t {only}") for only in ("WHERE p = 0", "WHERE p = 1", ""))
+    even, odd, whole = map(scanned_bytes, reads)
+    assert 0 < even < even + odd == whole == scanned_bytes(warehouse.query("SELECT (SELECT max(id) FROM t)"))
+    assert scanned_bytes(spark.createDataFrame([(1,)])) is None
