@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 # Appended to a non-key name that both inputs of a join have: left, then right.
 OVERLAP_SUFFIXES = ("_x", "_y")
 
+_JOINED_ROWS_PER_TASK = 20_000_000
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -41,26 +43,53 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(dict(zip(keys, aliases))), F.expr(condition), how).drop(*aliases)
 
 
-def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str], per_tile: int = 64) -> DataFrame:
-    """An inner join that stays spread out where a key has very many `matches`, which are read twice or more.
+def fan_out_join(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], per_tile: int = 64, nulls_match: bool = False
+) -> DataFrame:
+    """An inner join that stays spread out where a key has many rows on both sides.
 
-    Spark sizes tasks by their input, so a key with thousands of matches would make a few tasks write
-    thousands of times more than the others. Such a key's matches are salted into tiles of about
-    `per_tile`, and its rows are dealt out once per tile, which keeps output in proportion to input.
+    Spark sizes tasks by their input, so such a key would make one task write the product of the two.
+    A key with over `per_tile` rows on each side is therefore cut into square tiles of that many rows,
+    which are dealt over as many tasks as their output needs. To find these keys, those of `matches`
+    are read once more, and those of `rows` too if there are any candidates.
     """
-    counts = matches.where(not_null(*keys)).groupBy(*keys).count()
-    crowded = counts.selectExpr(*keys, f"ceil(count / {per_tile:d}) AS _tiles").where("_tiles > 1")
+
+    def marked(side: DataFrame) -> DataFrame:
+        matchable = side if nulls_match else side.where(not_null(*map(quoted, keys)))
+        return matchable.withColumn("_key", F.xxhash64(*map(quoted, keys)))
+
+    def stripes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("_key").agg(F.expr(f"ceil(count(*) / {per_tile:d}) AS {name}")).where(f"{name} > 1")
+
+    crowded = stripes(marked(matches), "_columns")
     if crowded.isEmpty():
-        return skew_safe_join(rows, matches, keys)
+        return skew_safe_join(rows, matches, keys, nulls_match=nulls_match)
     crowded = materialize(crowded)
-    tiles = F.expr("coalesce(_tiles, 1)")
-    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64(*matches.columns), tiles)
-    dealt, salted = (
-        skew_safe_join(side, crowded, keys, "left").withColumn("_tile", tile).drop("_tiles")
-        for side, tile in ((rows, every_tile), (matches, own_tile))
+    candidates = skew_safe_join(marked(rows), crowded, ["_key"], "semi")
+    crowded = materialize(crowded.join(stripes(candidates, "_rows"), "_key"))
+    tiles = crowded.selectExpr("sum(_rows * _columns)").first()[0]
+    if not tiles:
+        return skew_safe_join(rows, matches, keys, nulls_match=nulls_match)
+    parallelism = min(tiles, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(parallelism, tiles * per_tile**2 // _JOINED_ROWS_PER_TASK)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Even equal rows must fall into different stripes, so stripes go by place and are stored once drawn.
+        stripe = F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {own}s)")
+        striped = materialize(skew_safe_join(marked(side), crowded, ["_key"]).withColumn(own, stripe))
+        across = F.expr(f"explode(sequence(0, {other}s - 1))")
+        dealt = striped.repartition(tasks, "_key", own).withColumn(other, across)
+        tile = F.xxhash64("_key", "_row", "_column").alias("_tile")
+        return dealt.select(tile, F.struct(*map(quoted, side.columns)).alias(own)).repartition(tasks, "_tile")
+
+    # Only the tile is the join key, so that the join keeps the partitions above. The arrays compare the true keys.
+    left_key, right_key = (F.struct(*(F.col(side)[key].alias(key) for key in keys)) for side in ("_row", "_column"))
+    paired = tiled(rows, "_row", "_column").join(tiled(matches, "_column", "_row").hint("merge"), "_tile")
+    hot = paired.where(F.array_contains(F.array(left_key), right_key)).select(
+        "_row.*", *(F.col("_column")[name] for name in matches.columns if name not in keys)
     )
-    # Salt only works through a shuffle, which Spark would skip for inputs that are small or in one partition.
-    return skew_safe_join(dealt, salted.hint("rebalance").hint("merge"), [*keys, "_tile"]).drop("_tile")
+    quiet = (skew_safe_join(marked(side), crowded, ["_key"], "anti").drop("_key") for side in (rows, matches))
+    return skew_safe_join(*quiet, keys, nulls_match=nulls_match).union(hot)
 
 
 def join_sources(
@@ -74,7 +103,7 @@ def join_sources(
 
     Missing keys match each other unless `nulls_match` is off. Other names that both sides have get
     `OVERLAP_SUFFIXES`. A name repeated within one side is warned of and numbered. An unknown key or
-    output column raises an error.
+    output column raises an error. Keys with many rows on both sides are split: see `fan_out_join`.
     """
     for side, rows in (("left", left), ("right", right)):
         if repeated := repeated_names(rows.columns):
@@ -85,7 +114,7 @@ def join_sources(
         rows.withColumnsRenamed({name: name + suffix for name in rows.columns if name.lower() in shared})
         for rows, suffix in zip(sides, OVERLAP_SUFFIXES)
     )
-    joined = skew_safe_join(left, right, keys, nulls_match=nulls_match)
+    joined = fan_out_join(left, right, keys, nulls_match=nulls_match)
     if collisions := repeated_names(joined.columns):
         raise ValueError(f"Suffixed column names collide with existing ones: {collisions}")
     if output_columns is None:

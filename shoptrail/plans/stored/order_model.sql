@@ -57,10 +57,20 @@ INSERT OVERWRITE orders_items
 SELECT order_date, order_id, user_id, item_sku FROM cart_totals;
 
 -- An inner join plus the unordered items: unlike an outer join, it can be split on a best-selling SKU.
+-- A SKU's variants are salted into tiles of about 64 and its orders dealt to each, so that no task writes
+-- many times more than it reads.
 INSERT OVERWRITE orders_items_all
-WITH categorised AS (SELECT * FROM items WHERE item_category_l1 <> '')
-SELECT o.order_date, o.order_id, o.user_id, c.*
-FROM categorised c JOIN orders_items o ON o.item_sku = c.item_sku
+WITH categorised AS (SELECT * FROM items WHERE item_category_l1 <> ''),
+crowded AS (SELECT item_sku, ceil(count(*) / 64) AS tiles FROM categorised GROUP BY item_sku HAVING tiles > 1),
+variants AS (
+    SELECT /*+ REBALANCE */ c.*, pmod(xxhash64(c.*), coalesce(tiles, 1)) AS tile
+    FROM categorised c LEFT JOIN crowded ON crowded.item_sku = c.item_sku
+), dealt AS (
+    SELECT o.*, explode(sequence(0, coalesce(tiles, 1) - 1)) AS tile
+    FROM orders_items o LEFT JOIN crowded ON crowded.item_sku = o.item_sku
+)
+SELECT /*+ MERGE(v) */ o.order_date, o.order_id, o.user_id, v.* EXCEPT (tile)
+FROM variants v JOIN dealt o ON o.item_sku = v.item_sku AND o.tile = v.tile
 UNION ALL
 SELECT NULL, NULL, NULL, c.*
 FROM categorised c ANTI JOIN (SELECT DISTINCT item_sku FROM orders_items) o ON o.item_sku = c.item_sku;
