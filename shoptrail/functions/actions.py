@@ -1,37 +1,66 @@
-"""What counts as a view and as a purchase in the shop."""
+"""What counts as an event, a view and a purchase in the shop."""
 
-from pyspark.sql import Column
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The tracker's names for the hit type and the actions that the shop reports on. They match exactly.
-EVENT_HIT = "EVENT"
-VIEW_ACTIONS = ("Quickview Click", "Product Click")
-CART_ACTION = "Add to Cart"
+# The Spark settings, each a comma-separated list, by which another shop gives all jobs its own names.
+TRACKING_SETTINGS = {
+    "hit_types": "spark.shoptrail.hitTypes",
+    "view_actions": "spark.shoptrail.viewActions",
+    "purchase_actions": "spark.shoptrail.purchaseActions",
+}
+
+
+@dataclass(frozen=True)
+class Tracking:
+    """The tracker's names for the hit types and the actions that the shop reports on. They match exactly."""
 
+    hit_types: Sequence[str] = ("EVENT",)
+    view_actions: Sequence[str] = ("Quickview Click", "Product Click")
+    purchase_actions: Sequence[str] = ("Add to Cart",)
 
-def is_view() -> Column:
+    @classmethod
+    def current(cls, **given: Sequence[str] | None) -> Tracking:
+        """The names `given`, else those of the session's `TRACKING_SETTINGS`, else the defaults."""
+        settings = SparkSession.active().conf
+        configured = {name: settings.get(key, "") for name, key in TRACKING_SETTINGS.items()}
+        names = {name: text.split(",") for name, text in configured.items() if text}
+        return cls(**names | {name: listed for name, listed in given.items() if listed is not None})
+
+
+def is_view(tracking: Tracking | None = None) -> Column:
     """Whether a flat event is a product view."""
-    return F.col("event_action").isin(*VIEW_ACTIONS)
+    return F.col("event_action").isin(*(tracking or Tracking.current()).view_actions)
 
 
-def is_purchase() -> Column:
-    """Whether a flat event is a purchase, which in this shop means putting a product into the cart."""
-    return F.col("event_action") == CART_ACTION
+def is_purchase(tracking: Tracking | None = None) -> Column:
+    """Whether a flat event is a purchase, which by default means putting a product into the cart."""
+    return F.col("event_action").isin(*(tracking or Tracking.current()).purchase_actions)
 
 
-def purchase_flag() -> Column:
+def purchase_flag(tracking: Tracking | None = None) -> Column:
     """1 for a purchase and 0 for every other event, including one without an action."""
-    return F.when(is_purchase(), 1).otherwise(0)
+    return F.when(is_purchase(tracking), 1).otherwise(0)
+
+
+def is_event_hit(hit: Column) -> Column:
+    """Whether a hit of a nested session is of a type that the shop reports on."""
+    return hit["type"].isin(*Tracking.current().hit_types)
 
 
 def is_view_hit(hit: Column) -> Column:
     """Whether a hit of a nested session is a product view."""
-    return (hit["type"] == EVENT_HIT) & hit["eventInfo"]["eventAction"].isin(*VIEW_ACTIONS)
+    return is_event_hit(hit) & hit["eventInfo"]["eventAction"].isin(*Tracking.current().view_actions)
 
 
 def is_purchase_hit(hit: Column) -> Column:
     """Whether a hit of a nested session is a purchase."""
-    return (hit["type"] == EVENT_HIT) & (hit["eventInfo"]["eventAction"] == CART_ACTION)
+    return is_event_hit(hit) & hit["eventInfo"]["eventAction"].isin(*Tracking.current().purchase_actions)
 
 
 def session_has_purchase() -> Column:

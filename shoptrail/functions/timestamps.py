@@ -1,6 +1,6 @@
 """Time conversions. Results are zoneless timestamps that mean UTC, whatever the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -78,6 +78,14 @@ def parse_zoned(text: Column) -> Column:
     return F.coalesce(try_parse_zoned(text), F.when(text.isNotNull(), complaint))
 
 
+def utc_time(rows: DataFrame, name: str) -> Column:
+    """A column of `rows` in UTC, whether it holds zoned text, instants or zoneless timestamps."""
+    kind = dict(rows.dtypes)[name]
+    if kind == "timestamp":
+        return F.timestamp_add("MICROSECOND", F.unix_micros(name), F.expr(_EPOCH))
+    return F.col(name) if kind == "timestamp_ntz" else parse_zoned(F.col(name))
+
+
 def whole_seconds_text(timestamp: Column) -> Column:
     """A timestamp as `yyyy-MM-dd HH:mm:ss`, with the fraction cut off."""
     return F.substring_index(timestamp.cast("string"), ".", 1)

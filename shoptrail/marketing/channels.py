@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import EVENT_HIT, is_purchase, is_purchase_hit, is_view_hit
+from shoptrail.functions.actions import is_event_hit, is_purchase, is_purchase_hit, is_view_hit
 from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.plans.order_model import visit_revenue
@@ -19,7 +19,7 @@ def channel_results(sessions: DataFrame, feed: DataFrame) -> DataFrame:
     A visit seen under two channels counts in both.
     """
     visits = (
-        sessions.where(F.array_contains("hits.type", EVENT_HIT))
+        sessions.where(F.exists("hits", is_event_hit))
         .selectExpr(
             "visitId AS visit_id",
             "fullVisitorId AS visitor_id",

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import Tracking
 from shoptrail.functions.timestamps import epoch_date
 from shoptrail.sinks.warehouse import Warehouse
-from shoptrail.sources.events import read_events
-from shoptrail.sources.shards import read_shards, write_shards
+from shoptrail.sources.events import flatten
+from shoptrail.sources.shards import read_shards, sessions_in, write_shards
 from shoptrail.sources.tables import read_table
 
 EVENT_TABLE = "events_unnest"
@@ -25,10 +26,21 @@ def shard_inventory(spark: SparkSession, folder: str, pattern: str) -> DataFrame
     )
 
 
-def flatten_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the table `events_unnest` with the flat events of all sessions."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace(EVENT_TABLE, read_events(spark, data_dir))
+def flatten_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    pattern: str | None = None,
+    hit_types: Sequence[str] | None = None,
+    purchase_actions: Sequence[str] | None = None,
+) -> DataFrame:
+    """Replace the table `events_unnest` with the flat events of all sessions.
+
+    With a `pattern` such as `sessions_2023*`, `data_dir` is a folder of shards and the matching ones are read.
+    """
+    tracking = Tracking.current(hit_types=hit_types, purchase_actions=purchase_actions)
+    events = flatten(sessions_in(spark, data_dir, pattern), tracking=tracking)
+    return (warehouse or Warehouse.scratch(spark)).replace(EVENT_TABLE, events)
 
 
 def scan_wildcard_shards(

@@ -1,20 +1,21 @@
-"""From nested sessions alone to stored order events, in stages that resume after a stop."""
+"""From nested sessions alone to the order model and on to stored order events, in stages that resume after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import Tracking
 from shoptrail.functions.timestamps import zoned_text
-from shoptrail.plans.event_table import EVENT_TABLE
+from shoptrail.operators.joins import skew_safe_join
+from shoptrail.plans.event_table import EVENT_TABLE, flatten_sessions
 from shoptrail.plans.order_events import RESULT_TABLE, OrderEventsJob
-from shoptrail.plans.order_model import orders, store_order_lines
-from shoptrail.session import run_together
+from shoptrail.plans.order_model import ORDER_KEY, store_order_model
 from shoptrail.sinks.marks import Marks
 from shoptrail.sinks.table_writer import fit_to_table
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.events import flatten
-from shoptrail.sources.tables import read_sessions
+from shoptrail.sources.shards import ALL_SHARDS, sessions_in
 
 HANDOVER_TABLE = "events_handover"
 
@@ -22,36 +23,50 @@ HANDOVER_TABLE = "events_handover"
 _RESULT_TYPES = {"event_timestamp_utc": "timestamp_ntz", "item_price": "bigint", "is_purchase": "int"}
 
 
-def run_chain(sessions: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
+def model_orders_from_shards(
+    warehouse: Warehouse,
+    folder: str,
+    pattern: str = ALL_SHARDS,
+    hit_types: Sequence[str] | None = None,
+    purchase_actions: Sequence[str] | None = None,
+) -> DataFrame:
+    """Replace `events_unnest` from the matching shards, and the four order tables straight from that.
+
+    Returns each stored order with its number of different SKUs and of flat events.
+    """
+    events = flatten_sessions(warehouse.spark, folder, warehouse, pattern, hit_types, purchase_actions)
+    store_order_model(warehouse, events, Tracking.current(purchase_actions=purchase_actions))
+    visits = events.selectExpr("CAST(event_timestamp_utc AS DATE)", "visit_id", "visitor_id").toDF(*ORDER_KEY)
+    summary = warehouse.read("orders")
+    for name, rows in (("order_items", warehouse.read("orders_items")), ("event_rows", visits)):
+        counts = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias(name))
+        summary = skew_safe_join(summary, counts, ORDER_KEY, nulls_match=True)
+    return summary
+
+
+def run_chain(sessions: DataFrame, warehouse: Warehouse, run_id: str, tracking: Tracking | None = None) -> DataFrame:
     """Run the stages that `run_id` has not finished, and return the rows that this run appended.
 
     Every stage replaces its tables or appends under the run's label, so one that was interrupted
     can simply be done again.
     """
-    spark = warehouse.spark
 
     def hand_over() -> None:
         as_text = zoned_text(F.col("event_timestamp_utc"))
         warehouse.replace(HANDOVER_TABLE, warehouse.read(EVENT_TABLE).withColumn("event_timestamp_utc", as_text))
 
-    def model_orders() -> None:
-        feed = warehouse.read(HANDOVER_TABLE)
-        run_together(
-            spark, lambda: warehouse.replace("orders", orders(feed)), lambda: store_order_lines(warehouse, feed)
-        )
-
     def append(result: DataFrame) -> DataFrame:
         as_text = fit_to_table(result, warehouse.schema_of(RESULT_TABLE))
         warehouse.append(RESULT_TABLE, as_text, label=run_id)
         return as_text
 
     stages: dict[str, Callable[[], object]] = {
-        "flatten": lambda: warehouse.replace(EVENT_TABLE, flatten(sessions)),
+        "flatten": lambda: warehouse.replace(EVENT_TABLE, flatten(sessions, tracking=tracking)),
         "hand_over": hand_over,
-        "model_orders": model_orders,
-        "join_and_append": lambda: OrderEventsJob.within(warehouse).join(run_id, append),
+        "model_orders": lambda: store_order_model(warehouse, warehouse.read(HANDOVER_TABLE), tracking),
+        "join_and_append": lambda: OrderEventsJob.within(warehouse, tracking).join(run_id, append),
     }
-    finished = Marks(spark, warehouse.work_folder("runs", run_id))
+    finished = Marks(warehouse.spark, warehouse.work_folder("runs", run_id))
     for name, stage in stages.items():
         if name not in finished:
             stage()
@@ -61,16 +76,24 @@ def run_chain(sessions: DataFrame, warehouse: Warehouse, run_id: str) -> DataFra
 
 
 def sessions_to_order_events(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_id: str | None = None,
+    pattern: str | None = None,
+    hit_types: Sequence[str] | None = None,
+    purchase_actions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Flatten the sessions, model orders from them, join and store, resuming a run that stopped.
 
     Unless `run_id` names one, runs are numbered, and a new one begins only once the last is complete.
+    The other options are those of `flatten_sessions`.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     complete = Marks(spark, warehouse.work_folder("complete-runs"))
     numbered = f"run-{complete.count('run-')}"
-    result = run_chain(read_sessions(spark, data_dir), warehouse, run_id or numbered)
+    tracking = Tracking.current(hit_types=hit_types, purchase_actions=purchase_actions)
+    result = run_chain(sessions_in(spark, data_dir, pattern), warehouse, run_id or numbered, tracking)
     if run_id is None:
         complete.add(numbered)
     return result

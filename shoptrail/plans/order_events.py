@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.audit.log import IMPORT_LOG, JOIN_LOG, AuditLog, event_source, order_source
-from shoptrail.functions.actions import purchase_flag
+from shoptrail.functions.actions import Tracking, purchase_flag
 from shoptrail.operators.joins import join_sources
 from shoptrail.plans.extracts import EVENT_EXTRACT, ORDER_LINE_EXTRACT, serve_events
 from shoptrail.plans.order_model import build_orders_items_all
@@ -68,26 +68,32 @@ class OrderEventsJob:
     event_query: str | PathLike = EVENT_EXTRACT
     order_query: str | PathLike = ORDER_LINE_EXTRACT
     table: str = RESULT_TABLE
+    tracking: Tracking | None = None
 
     @classmethod
-    def within(cls, warehouse: Warehouse) -> OrderEventsJob:
+    def within(cls, warehouse: Warehouse, tracking: Tracking | None = None) -> OrderEventsJob:
         """The job with both sources, the target and the logs in one warehouse."""
-        return cls(warehouse, warehouse, warehouse, warehouse)
+        return cls(warehouse, warehouse, warehouse, warehouse, tracking=tracking)
 
     def extract(self, run_id: str) -> list[DataFrame]:
-        """Run and log both stored queries. Repeating a `run_id` logs nothing twice."""
+        """Run both stored queries once, log them and keep their rows. Repeating a `run_id` logs nothing twice.
+
+        So each source is scanned once per run, and both logs describe exactly the rows that are joined.
+        """
         log, event_sql, order_sql = AuditLog(self.logs), load_sql(self.event_query), load_sql(self.order_query)
         return run_together(
             self.logs.spark,
-            lambda: log.read(event_source(self.events), event_sql, f"{run_id}-events"),
-            lambda: log.read(order_source(self.orders), order_sql, f"{run_id}-orders"),
+            lambda: log.read(event_source(self.events), event_sql, f"{run_id}-events", keep=True),
+            lambda: log.read(order_source(self.orders), order_sql, f"{run_id}-orders", keep=True),
         )
 
     def join(self, run_id: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Extract and join, and return what `store` makes of the flagged rows. The audit runs beside it."""
         events, lines = self.extract(run_id)
         stored, _ = run_together(
-            self.logs.spark, lambda: store(_flagged_join(events, lines)), lambda: self.audit(run_id, events, lines)
+            self.logs.spark,
+            lambda: store(_flagged_join(events, lines, self.tracking)),
+            lambda: self.audit(run_id, events, lines),
         )
         return stored
 
@@ -107,7 +113,7 @@ class OrderEventsJob:
 
 
 def flagged_order_events(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """The main join by itself, for batch or streaming flat events, with no extracts and no logs.
+    """The main join by itself, for flat events, with no extracts and no logs.
 
     An event comes once for each variant of its SKU, with that variant's price. Sum revenue from the
     orders table and not from these rows.
@@ -149,9 +155,9 @@ def export_order_events_csv(
     return read_csv(spark, folder, result.schema)
 
 
-def _flagged_join(events: DataFrame, lines: DataFrame) -> DataFrame:
+def _flagged_join(events: DataFrame, lines: DataFrame, tracking: Tracking | None = None) -> DataFrame:
     joined = join_sources(events, lines, JOIN_KEYS, OUTPUT_COLUMNS, nulls_match=False)
-    return joined.withColumn("is_purchase", purchase_flag())
+    return joined.withColumn("is_purchase", purchase_flag(tracking))
 
 
 def _job_on_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> OrderEventsJob:

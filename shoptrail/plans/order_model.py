@@ -1,4 +1,4 @@
-"""Orders and items, modelled from the order warehouse's event feed.
+"""Orders and items, modelled from the order warehouse's event feed or from the flat event table.
 
 An order is a visit with a purchase. Visitors can share a visit id, so an order is always identified
 by `order_id` and `user_id` together.
@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import is_purchase
-from shoptrail.functions.timestamps import parse_zoned
+from shoptrail.functions.actions import Tracking, is_purchase
+from shoptrail.functions.timestamps import utc_time
 from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import fan_out_join, skew_safe_join
 from shoptrail.operators.ranking import first_per_group, weighted_draw
@@ -32,20 +32,20 @@ IS_CATEGORISED = "item_category_l1 != ''"
 _CLOSED_BEFORE_COMMENTS = re.compile(r"^(?:(?!--).)*;(?:\s|--.*+|(?>/\*[\s\S]*?\*/))*+\Z", re.MULTILINE)
 
 
-def cart_rows(feed: DataFrame) -> DataFrame:
+def cart_rows(feed: DataFrame, tracking: Tracking | None = None) -> DataFrame:
     """The purchases of the feed with their `ORDER_KEY`. A malformed timestamp on one fails the job."""
-    return feed.where(is_purchase()).withColumns(
+    return feed.where(is_purchase(tracking)).withColumns(
         {
-            "order_date": parse_zoned(F.col("event_timestamp_utc")).cast("date"),
+            "order_date": utc_time(feed, "event_timestamp_utc").cast("date"),
             "order_id": F.col("visit_id"),
             "user_id": F.col("visitor_id"),
         }
     )
 
 
-def orders(feed: DataFrame) -> DataFrame:
+def orders(feed: DataFrame, tracking: Tracking | None = None) -> DataFrame:
     """Cart revenue per date, visit and visitor. A repeated row counts every time."""
-    return cart_rows(feed).groupBy(*ORDER_KEY).agg(F.expr("sum(transaction_revenue_currency) AS revenue_sum"))
+    return cart_rows(feed, tracking).groupBy(*ORDER_KEY).agg(F.expr("sum(transaction_revenue_currency) AS revenue_sum"))
 
 
 def visit_revenue(feed: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def items(feed: DataFrame) -> DataFrame:
     return feed.select(*ITEM_COLUMNS).distinct()
 
 
-def order_items(feed: DataFrame) -> DataFrame:
+def order_items(feed: DataFrame, tracking: Tracking | None = None) -> DataFrame:
     """Which SKUs each order put into its cart."""
-    return cart_rows(feed).select(*ORDER_KEY, "item_sku").distinct()
+    return cart_rows(feed, tracking).select(*ORDER_KEY, "item_sku").distinct()
 
 
 def order_lines(variants: DataFrame, ordered: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def first_categories(feed: DataFrame, seed: int = 0) -> DataFrame:
         .groupBy("visit_id", "visitor_id", "event_timestamp_utc", "item_category_l2")
         .count()
         .select(
-            parse_zoned(F.col("event_timestamp_utc")).alias("timestamp"),
+            utc_time(feed, "event_timestamp_utc").alias("timestamp"),
             F.expr("visit_id AS order_id"),
             F.expr("visitor_id AS user_id"),
             "item_category_l2",
@@ -101,23 +101,32 @@ def first_categories(feed: DataFrame, seed: int = 0) -> DataFrame:
     return first_per_group(candidates, ["order_id", "user_id"], order).drop("draw")
 
 
-def store_order_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+def store_order_lines(warehouse: Warehouse, feed: DataFrame, tracking: Tracking | None = None) -> DataFrame:
     """Replace the tables `items`, `orders_items` and, from those two, `orders_items_all`."""
     variants, ordered = run_together(
         warehouse.spark,
         lambda: warehouse.replace("items", items(feed)),
-        lambda: warehouse.replace("orders_items", order_items(feed)),
+        lambda: warehouse.replace("orders_items", order_items(feed, tracking)),
     )
     return warehouse.replace("orders_items_all", order_lines(variants, ordered))
 
 
+def store_order_model(warehouse: Warehouse, feed: DataFrame, tracking: Tracking | None = None) -> None:
+    """Replace all four `ORDER_TABLES`."""
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace("orders", orders(feed, tracking)),
+        lambda: store_order_lines(warehouse, feed, tracking),
+    )
+
+
 def run_script(warehouse: Warehouse, path: str | PathLike) -> None:
     """Run the statements of a Spark SQL file in order, in the warehouse's namespace, up to the first error."""
     script = load_sql(path)
     # A statement must end in exactly one semicolon, which may already stand before closing comments.
     ending = "" if _CLOSED_BEFORE_COMMENTS.search(script) else ";"
     # Spark collects the result of a block's last query, so that is made a tiny one.
-    warehouse.query(f"BEGIN\n{script}\n{ending}\nSELECT 1;\nEND")
+    warehouse.execute(f"BEGIN\n{script}\n{ending}\nSELECT 1;\nEND")
 
 
 def build_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CART_ACTION, EVENT_HIT
+from shoptrail.functions.actions import Tracking
 from shoptrail.functions.text import category_level
 from shoptrail.functions.timestamps import from_epoch_seconds
 from shoptrail.sources.tables import read_sessions
@@ -39,35 +39,35 @@ EVENT_FIELDS = {
 }
 EVENT_COLUMNS = tuple(EVENT_FIELDS)
 
-
-def _revenue(action: Column, unit_price: Column, hit_revenue: Column) -> Column:
-    return F.when(action == CART_ACTION, unit_price).otherwise(hit_revenue)
-
-
-# The columns that are computed from their fields. The others are plain copies.
+# The columns that are computed from one field. But for revenue, the others are plain copies.
 _COMPUTED = {
     "event_timestamp_utc": from_epoch_seconds,
     "item_category_l1": lambda path: category_level(path, 1),
     "item_category_l2": lambda path: category_level(path, 2),
     "item_category_l3": lambda path: category_level(path, 3),
-    "transaction_revenue_currency": _revenue,
 }
 
 
-def flatten(sessions: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, products_only: bool = False) -> DataFrame:
+def flatten(
+    sessions: DataFrame,
+    columns: Sequence[str] = EVENT_COLUMNS,
+    products_only: bool = False,
+    tracking: Tracking | None = None,
+) -> DataFrame:
     """Unnest batch or streaming sessions into flat events, without a shuffle.
 
     Every event is timed at the start of its visit. A hit without products keeps one row with null
     item columns, unless `products_only` is set. Revenue is the unit price on a purchase, whatever
     the quantity, and otherwise the hit's whole revenue on each of its rows. `columns` may also name
-    columns of the session itself, such as `shard_date`.
+    columns of the session itself, such as `shard_date`. `tracking` names the hit types and purchases.
     """
+    tracking = tracking or Tracking.current()
     explode_products = F.explode if products_only else F.explode_outer
     return (
         sessions.withColumn("hit", F.explode("hits"))
-        .where(F.col("hit.type") == EVENT_HIT)
+        .where(F.col("hit.type").isin(*tracking.hit_types))
         .withColumn("product", explode_products("hit.product"))
-        .select(*(_event_column(name) for name in columns))
+        .select(*(_event_column(name, tracking) for name in columns))
     )
 
 
@@ -87,8 +87,11 @@ def _fields_of(name: str) -> tuple[str, ...]:
     return EVENT_FIELDS.get(name, (name,))
 
 
-def _event_column(name: str) -> Column:
+def _event_column(name: str, tracking: Tracking) -> Column:
     fields = [field.replace("hits.product.", "product.").replace("hits.", "hit.") for field in _fields_of(name)]
+    if name == "transaction_revenue_currency":
+        action, unit_price, hit_revenue = map(F.expr, fields)
+        return F.when(action.isin(*tracking.purchase_actions), unit_price).otherwise(hit_revenue).alias(name)
     if name in _COMPUTED:
         return _COMPUTED[name](*map(F.expr, fields)).alias(name)
     return F.expr(f"{fields[0]} AS {name}")

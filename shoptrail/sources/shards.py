@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.session import hadoop_path, small_frame
-from shoptrail.sources.tables import session_schema
+from shoptrail.sources.tables import read_sessions, session_schema
 
 SHARD_PREFIX = "sessions_"
+ALL_SHARDS = f"{SHARD_PREFIX}*"
 
 
 def write_shards(sessions: DataFrame, folder: str) -> None:
@@ -34,3 +35,16 @@ def read_shards(spark: SparkSession, folder: str, pattern: str, fields: Iterable
         return small_frame(spark, [], schema.add("shard_suffix", "string").toDDL())
     sessions = spark.read.schema(schema).parquet(*shards, recursiveFileLookup=True)
     return sessions.withColumn("shard_suffix", F.expr("right(split_part(_metadata.file_path, '/', -2), 8)"))
+
+
+def sessions_in(spark: SparkSession, folder: str, pattern: str | None) -> DataFrame:
+    """The shards of `folder` that match `pattern`, or without one its table `web_sessions`.
+
+    A folder that does not exist raises an error, so that a mistyped one cannot empty any table.
+    """
+    if pattern is None:
+        return read_sessions(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        raise FileNotFoundError(f"There is no shard folder {folder}")
+    return read_shards(spark, folder, pattern)

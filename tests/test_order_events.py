@@ -3,14 +3,17 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.audit.log import AuditLog
+from shoptrail.functions.actions import TRACKING_SETTINGS
 from shoptrail.functions.timestamps import ZONE_OFFSET_HOURS
+from shoptrail.jobs import all_jobs, plain_sql
 from shoptrail.plans.event_table import flatten_sessions
-from shoptrail.plans.full_chain import HANDOVER_TABLE, sessions_to_order_events
+from shoptrail.plans.full_chain import HANDOVER_TABLE, model_orders_from_shards, sessions_to_order_events
 from shoptrail.plans.order_events import RESULT_TABLE, OrderEventsJob, export_order_events_csv, orders_items_events
 from shoptrail.plans.order_model import (
     ORDER_TABLES,
@@ -18,14 +21,18 @@ from shoptrail.plans.order_model import (
     build_orders_items_all,
     first_categories,
     first_category_per_order,
+    orders,
     run_order_model_script,
     run_script,
 )
+from shoptrail.session import run_together, session_settings
 from shoptrail.sinks.marks import Marks
 from shoptrail.sinks.warehouse import Warehouse
+from shoptrail.sources.events import flatten, read_events
 from shoptrail.sources.remote import JdbcWarehouse
-from shoptrail.sources.tables import read_feed
-from tests.compare import assert_same_rows, rows_of
+from shoptrail.sources.shards import write_shards
+from shoptrail.sources.tables import read_feed, read_sessions
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_before
 from tests.shop import CART, CLICK, DAY, VIEW, at, feed_row, hit, product, session, write_shop
 
@@ -103,6 +110,61 @@ def test_the_main_job_runs_across_the_catalog_and_a_database(spark, warehouse, d
     assert AuditLog(warehouse).imports().count() == 2
 
 
+def test_the_callers_views_neither_stand_in_for_tables_nor_get_overwritten(spark, data_dir, tmp_path, request):
+    views = [*ORDER_TABLES, "events_unnest", "transactions", "web_sessions"]
+    theirs = spark.sql("SELECT DATE '2020-01-01' AS order_date, 1L AS order_id, 'theirs' AS user_id, 1L AS revenue_sum")
+    theirs.write.parquet(f"{tmp_path}/theirs")
+    files = {file: file.read_bytes() for file in (tmp_path / "theirs").iterdir()}
+    for view in views:
+        spark.read.parquet(f"{tmp_path}/theirs").createTempView(view)
+        request.addfinalizer(partial(spark.catalog.dropTempView, view))
+
+    def check(job):
+        assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
+
+    names = """run_order_model_script extract_events extract_order_lines orders_items_events warehouse_passthrough_query
+        audit_import_log audit_join_log sessions_to_order_events"""
+    run_together(spark, *(partial(check, all_jobs()[name]) for name in names.split()))
+    assert {file: file.read_bytes() for file in (tmp_path / "theirs").iterdir()} == files
+    assert all(rows_of(spark.table(view)) == rows_of(theirs) for view in views)
+
+
+def test_the_main_job_reads_each_session_once_and_logs_the_rows_that_it_joined(spark, warehouse, data_dir):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda _: reads.add(1) is None, "boolean").asNondeterministic()
+    warehouse.link("events_unnest", flatten(read_sessions(spark, data_dir).where(counting("visitId"))))
+    build_orders_items_all(spark, data_dir, warehouse)
+    result, log = OrderEventsJob.within(warehouse).run(), AuditLog(warehouse)
+    assert (result.count(), reads.value) == (log.joins().first().result_rows, len(SESSIONS))
+    assert {row.row_count for row in log.imports().collect()} == set(log.joins().select("df1_rows", "df2_rows").first())
+
+
+def test_shards_feed_the_order_model_and_the_chain_under_the_callers_names(spark, warehouse, data_dir, tmp_path):
+    folder, names = f"{tmp_path}/shards", {"hit_types": ["EVENT", "PAGE"], "purchase_actions": [VIEW, CLICK]}
+    write_shards(read_sessions(spark, data_dir), folder)
+    summary = model_orders_from_shards(warehouse, folder, "sessions_*0501", **names)
+    assert_same_rows(summary.drop("order_date", "order_id"), [("007", 30, 2, 5), (HUGE_ID, 8, 1, 3)])
+    joined = sessions_to_order_events(spark, folder, pattern="sessions_*0502", **names)
+    assert rows_of(joined.select("item_sku", "event_action", "is_purchase")) == [("B", VIEW, 1)]
+    with pytest.raises(FileNotFoundError):
+        flatten_sessions(spark, f"{tmp_path}/mistyped", warehouse, "sessions_*")
+
+
+def test_session_settings_give_an_analysis_another_shops_names(spark, tmp_path):
+    hits = [hit(action, sku, type="TAP") for action, sku in [("look", "A"), ("peek", "A"), ("look", "B"), ("buy", "B")]]
+    data_dir = write_shop(tmp_path, web_sessions=[session("a", 0, *hits)])
+    with session_settings(spark, dict(zip(TRACKING_SETTINGS.values(), ["TAP", "look,peek", "buy"]))):
+        assert rows_of(all_jobs()["retargeting_audience"](spark, data_dir)) == [("a", "A", 2, at(0))]
+
+
+def test_the_order_model_takes_times_as_timestamps_with_or_without_a_zone(spark, data_dir):
+    events = read_events(spark, data_dir)
+    instants = events.withColumn("event_timestamp_utc", F.expr("timestamp(string(event_timestamp_utc) || ' UTC')"))
+    for flat in (events, instants):
+        assert sorted(row.order_date.day for row in orders(flat).collect()) == [1, 1, 2, 2]
+        assert {row.timestamp for row in first_categories(flat).collect()} == {at(0), at(DAY - 1), at(DAY)}
+
+
 def test_exporting_twice_changes_nothing(spark, warehouse, data_dir):
     first = rows_of(export_order_events_csv(spark, data_dir, warehouse))
     assert_same_rows(export_order_events_csv(spark, data_dir, warehouse), first)
