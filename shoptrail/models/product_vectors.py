@@ -6,12 +6,14 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import is_view
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.neighbours import nearest_neighbours
 from shoptrail.operators.ranking import running_totals
 from shoptrail.products.browsing import VIEWED_SKU_FIELDS, steps, viewed
 from shoptrail.session import materialize
 from shoptrail.sinks.warehouse import Warehouse
+from shoptrail.sources.events import flatten
 from shoptrail.sources.tables import read_sessions
 
 VECTORS_TABLE = "product_vectors"
@@ -53,13 +55,16 @@ def learn_vectors(contexts: DataFrame, dimensions: int = 24, seed: int = 0) -> D
 
 
 def similar_products_learned(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, limit: int = 10
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, limit: int = 10, recall: float = 0.98
 ) -> DataFrame:
     """Learn and store a vector for every SKU viewed next to another, and list each one's nearest SKUs.
 
-    The neighbours of a SKU that only a few sessions viewed are little more than a guess.
+    The neighbours of a SKU that only a few sessions viewed are little more than a guess. A SKU that
+    was never viewed next to another has one row whose rank, neighbour and similarity are null.
     """
-    contexts = view_contexts(read_sessions(spark, data_dir, VIEWED_SKU_FIELDS))
-    vectors = (warehouse or Warehouse.scratch(spark)).replace(VECTORS_TABLE, learn_vectors(contexts))
-    nearest = nearest_neighbours(vectors.withColumnRenamed("item_sku", "item"), limit)
-    return nearest.toDF("item_sku", "rank", "similar_sku", "similarity")
+    sessions = read_sessions(spark, data_dir, VIEWED_SKU_FIELDS)
+    vectors = (warehouse or Warehouse.scratch(spark)).replace(VECTORS_TABLE, learn_vectors(view_contexts(sessions)))
+    nearest = nearest_neighbours(vectors.withColumnRenamed("item_sku", "item"), limit, recall)
+    views = flatten(sessions, ["item_sku", "event_action"]).where(is_view())
+    every_sku = views.select("item_sku").where("item_sku IS NOT NULL").distinct()
+    return every_sku.join(nearest.toDF("item_sku", "rank", "similar_sku", "similarity"), "item_sku", "left")

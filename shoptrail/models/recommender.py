@@ -32,8 +32,6 @@ ACTIVITY_INPUT = ("visitor_id", "item_sku", "item_category_l2", "event_action",
 # The weights are fitted on how well the weeks before explain the purchases of the last training weeks.
 TUNING_DAYS = 28
 
-FAVOURITE_DEPARTMENTS = 2
-
 _PAIR = ["user_id", "item_sku"]
 _REASONS = ("by_shop", "by_department", "by_views")
 _DEFAULT_WEIGHTS = (0.4, 0.5, 0.1)  # For a shop in which no visitor has come back to purchase yet.
@@ -63,10 +61,11 @@ class Recommender:
     def recommend(self, limit: int = 10) -> DataFrame:
         """Each visitor's `limit` best products among those that they have not purchased.
 
-        The short list is their own history and the tops of the shop and of their favourite departments.
+        Within a department, products that a visitor has not viewed score in the order of their
+        popularity. So the best of all products are always among their own history, the top of each
+        department that they have touched, and the top of the shop.
         """
-        favourites = top_per_group(self.tastes, ["user_id"], [F.desc("taste"), "department"], FAVOURITE_DEPARTMENTS + 1)
-        popular = _shelf_tops(favourites, self.shelves, limit).selectExpr(
+        popular = _shelf_tops(self.tastes, self.shelves, limit).selectExpr(
             *_PAIR, "by_shop", "IF(department IS NULL, 0, taste * share) AS by_department", "0D AS by_views"
         )
         score = " + ".join(f"{weight!r}D * {reason}" for reason, weight in self.weights.first().asDict().items())

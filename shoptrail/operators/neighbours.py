@@ -1,4 +1,7 @@
-"""Approximate nearest neighbours by cosine, in blocks of bounded size (Charikar, 2002)."""
+"""Nearest neighbours of all items by cosine, searched in blocks of bounded size until a measured recall is met."""
+
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -6,52 +9,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import running_totals, top_per_group
-from shoptrail.session import materialize
+from shoptrail.session import Intermediate, materialize, materialized, ship_library
 
 _SIGNATURE_BITS = 48
+_ORDERINGS_PER_PASS = 8
+_DIGITS = 6
 
 
 def nearest_neighbours(
-    vectors: DataFrame, limit: int, orderings: int = 8, block_size: int = 1024, seed: int = 0
+    vectors: DataFrame, limit: int, recall: float = 0.98, probes: int = 512, block_size: int = 1024, seed: int = 0
 ) -> DataFrame:
     """For each `item` with a non-zero `vector`, its `limit` nearest: `rank`, `neighbour` and `similarity`.
 
-    Items are sorted by the sides of random hyperplanes that they lie on, which brings similar ones
-    together, and each run of `block_size` is searched exactly with one matrix product. Several
-    independent `orderings` make up for neighbours that one of them separates. Blocks are cut by
-    position and not by signature, so any number of equal vectors is as cheap as different ones.
-    With no more items than one block holds, the result is exact.
+    Items are sorted by the sides of random hyperplanes that they lie on (Charikar, 2002), which brings
+    similar ones together, and each run of `block_size` is searched exactly with one matrix product.
+    Blocks are cut by position, so any number of equal vectors is as cheap as different ones.
+
+    There is no budget of candidates. The true neighbours of `probes` random items are found first, in
+    one scan, and passes with new hyperplanes follow until the share `recall` of those has been found.
     """
-    item_type = dict(vectors.dtypes)["item"]
+    ship_library(vectors.sparkSession)
+    usable = materialize(vectors.select("item", "vector").where("exists(vector, value -> value != 0)"))
+    bars = materialize(_true_bars(usable, usable.orderBy(F.xxhash64(F.lit(seed), "item")).limit(probes), limit))
+    wanted = bars.agg(F.sum("neighbours")).first()[0] or 0
+    best, searched = None, usable.withColumn("floor", F.lit(-2.0))
+    for number in count():
+        with materialized(_signed(searched, (seed, number))) as signed:
+            found = _search_blocks(signed, limit, block_size)
+            if best is None:
+                best = Intermediate(_best(found, limit))
+            else:
+                best = best.followed_by(_best(found.unionByName(best.rows.drop("rank")), limit))
+        if best.rows.join(bars, "item").where(f"similarity >= bar - 1.5e-{_DIGITS}").count() >= recall * wanted:
+            return best.rows.select("item", "rank", "neighbour", "similarity")
+        floors = best.rows.where(F.col("rank") == limit).selectExpr("item", "similarity AS floor")
+        searched = usable.join(floors, "item", "left").fillna({"floor": -2.0})
+
+
+def _true_bars(vectors: DataFrame, probes: DataFrame, limit: int) -> DataFrame:
+    """Per probe, how many true `neighbours` it has and `bar`, the similarity of the last of them."""
+    asking = probes.toArrow().to_pandas().assign(floor=-2.0)
 
+    def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_closest(asking, batch, limit) for batch in batches)
+
+    exact = _best(vectors.mapInPandas(search, _found_schema(vectors)), limit)
+    return exact.groupBy("item").agg(F.expr("count(*) AS neighbours"), F.expr("min(similarity) AS bar"))
+
+
+def _signed(vectors: DataFrame, seed: tuple[int, int]) -> DataFrame:
     @F.pandas_udf("array<long>")
     def signatures(batch: pd.Series) -> pd.Series:
         matrix = np.stack(batch)
-        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], orderings * _SIGNATURE_BITS))
-        sides = (matrix @ planes > 0).reshape(len(matrix), orderings, _SIGNATURE_BITS)
+        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], _ORDERINGS_PER_PASS * _SIGNATURE_BITS))
+        sides = (matrix @ planes > 0).reshape(len(matrix), _ORDERINGS_PER_PASS, _SIGNATURE_BITS)
         return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
 
+    return vectors.withColumn("signatures", signatures("vector"))
+
+
+def _search_blocks(signed: DataFrame, limit: int, block_size: int) -> DataFrame:
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("item")
-        items, matrix = block["item"].to_numpy(), np.stack(block["vector"]).astype(float)
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(limit, len(items) - 1)
-        rows = np.repeat(np.arange(len(items)), kept)
-        nearest = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-        return pd.DataFrame({"item": items[rows], "neighbour": items[nearest], "similarity": cosines[rows, nearest]})
-
-    usable = vectors.where("exists(vector, value -> value != 0)")
-    signed = materialize(usable.withColumn("signatures", signatures("vector")))
-    spread = signed.selectExpr("item", "vector", "1 AS items", "posexplode(signatures) AS (ordering, signature)")
-    found = (
+        return _closest(block, block, limit)
+
+    spread = signed.selectExpr("*", "1 AS items", "posexplode(signatures) AS (ordering, signature)").drop("signatures")
+    return (
         running_totals(spread, ["ordering"], ["signature", "item"], ["items"])
-        .selectExpr("item", "vector", "ordering", f"items_before DIV {block_size:d} AS block")
+        .selectExpr("item", "vector", "floor", "ordering", f"items_before DIV {block_size:d} AS block")
         .groupBy("ordering", "block")
-        .applyInPandas(search, f"item {item_type}, neighbour {item_type}, similarity double")
-        .groupBy("item", "neighbour")
-        .agg(F.expr("round(max(similarity), 6) AS similarity"))
+        .applyInPandas(search, _found_schema(signed))
     )
-    nearest = top_per_group(found, ["item"], [F.desc("similarity"), "neighbour"], limit)
-    return nearest.select("item", "rank", "neighbour", "similarity")
+
+
+def _closest(asking: pd.DataFrame, held: pd.DataFrame, limit: int) -> pd.DataFrame:
+    """For each row of `asking`, those of its `limit` nearest other rows of `held` that beat its `floor`."""
+    items, others = asking["item"].to_numpy(), held["item"].to_numpy()
+    cosines = _units(asking) @ _units(held).T
+    itself = pd.Index(others).get_indexer(items)
+    cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+    kept = min(limit, len(others))
+    rows, nearest = np.repeat(np.arange(len(items)), kept), np.argpartition(cosines, -kept)[:, -kept:].ravel()
+    similarity = cosines[rows, nearest].round(_DIGITS)
+    found = pd.DataFrame({"item": items[rows], "neighbour": others[nearest], "similarity": similarity})
+    return found[similarity > asking["floor"].to_numpy()[rows]]
+
+
+def _units(rows: pd.DataFrame) -> np.ndarray:
+    matrix = np.stack(rows["vector"]).astype(float)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _best(found: DataFrame, limit: int) -> DataFrame:
+    pairs = found.groupBy("item", "neighbour").agg(F.expr("max(similarity) AS similarity"))
+    return top_per_group(pairs, ["item"], [F.desc("similarity"), "neighbour"], limit)
+
+
+def _found_schema(vectors: DataFrame) -> str:
+    item_type = dict(vectors.dtypes)["item"]
+    return f"item {item_type}, neighbour {item_type}, similarity double"

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.models import propensity, recommender
-from shoptrail.models.product_vectors import similar_products_learned
+from shoptrail.models.product_vectors import similar_products_learned, view_contexts
 from shoptrail.models.segments import MODEL_TABLE, assign_segments, customer_segments
 from shoptrail.sources.tables import read_sessions, table_path
 from tests.brute_force import area_under_roc, grouped
@@ -59,6 +59,23 @@ def test_recommendations_are_complete_allowed_and_reported(
     assert_same_rows(recommender.Recommender.load(restarted()).recommend(), result)
 
 
+def test_recommendations_are_the_best_of_all_allowed_products_under_the_models_score(spark, warehouse, small_dir):
+    result = rows_of(recommender.recommend_products(spark, small_dir, warehouse))
+    listed = grouped((visitor, score) for visitor, _, _, score in sorted(result))
+    model = recommender.Recommender.load(warehouse)
+    weights, products = model.weights.first(), model.shelves.where("department IS NOT NULL").collect()
+    tastes = {(row.user_id, row.department): row.taste for row in model.tastes.collect() if row.department is not None}
+    history = {(row.user_id, row.item_sku): (row.view_share, row.purchased) for row in model.history.collect()}
+    assert sum(len(departments) >= 4 for departments in grouped(tastes).values()) >= 5
+    for visitor, scores in listed.items():
+        allowed = []
+        for item in products:
+            view_share, purchased = history.get((visitor, item.item_sku), (0, False))
+            reasons = item.by_shop, tastes.get((visitor, item.department), 0) * item.share, view_share
+            allowed += [] if purchased else [np.dot(weights, reasons)]
+        assert scores == pytest.approx(sorted(allowed, reverse=True)[:10], rel=1e-12)
+
+
 def test_propensity_is_calibrated_and_beats_counting_views(spark, warehouse, medium_dir):
     visits = query(
         medium_dir,
@@ -128,8 +145,10 @@ def department_agreement(data_dir, similar, min_visits):
     return np.mean([departments[a] == departments[b] for a, b in pairs])
 
 
-def test_every_product_gets_ten_others(similar):
-    assert {tuple(sorted(ranks)) for ranks in grouped(row[:2] for row in similar).values()} == {tuple(range(1, 11))}
+def test_every_viewed_product_gets_ten_others_or_is_reported_without(medium_dir, similar):
+    ranks = grouped(row[:2] for row in similar)
+    assert {tuple(sorted(listed)) for listed in ranks.values()} == {tuple(range(1, 11)), (None,)}
+    assert set(ranks) == {sku for (sku,) in query(medium_dir, f"SELECT sku FROM {EVENTS} WHERE viewed AND sku NOT NULL")}
     assert all(a != b for a, _, b, _ in similar)
 
 
@@ -137,9 +156,15 @@ def test_neighbours_of_often_viewed_products_share_their_department(medium_dir,
     assert department_agreement(medium_dir, similar, min_visits=10) > 0.6
 
 
-@pytest.mark.xfail(reason="Not reached yet: most products are viewed too rarely to place, which gives about 0.55")
-def test_neighbours_of_all_products_share_their_department(medium_dir, similar):
-    assert department_agreement(medium_dir, similar, min_visits=1) > 0.6
+def test_neighbours_foretell_which_products_are_first_viewed_together_later(spark, medium_dir, tmp_path):
+    sessions, earlier = read_sessions(spark, medium_dir), f"visitStartTime < {HOLDOUT}"
+    sessions.where(earlier).write.parquet(table_path(tmp_path, "web_sessions"))
+    listed = set(rows_of(similar_products_learned(spark, str(tmp_path)).dropna().select("item_sku", "similar_sku")))
+    known = {sku for sku, _ in listed}
+    seen, later = (set(rows_of(view_contexts(sessions.where(f"{how} {earlier}")).drop("count"))) for how in ("", "NOT"))
+    unseen = {(a, b) for a in known for b in known if a != b} - seen
+    by_chance = len(later & unseen) / len(unseen)
+    assert len(later & unseen & listed) / len(unseen & listed) > 2 * by_chance
 
 
 def test_products_that_never_meet_are_similar_if_their_surroundings_are(spark, tmp_path):
