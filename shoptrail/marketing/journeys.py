@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import session_has_purchase
 from shoptrail.functions.timestamps import SECONDS_PER_DAY
 from shoptrail.functions.values import not_null
+from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.markov import removal_effects
 from shoptrail.operators.ranking import top_overall
 from shoptrail.operators.timelines import later_days, with_day, with_next, within_day
@@ -22,6 +23,7 @@ TOUCH_FIELDS = ("fullVisitorId", "visitStartTime", "trafficSource.medium", *HIT_
 # A journey is known by its visitor and the time it converted; a piece is its part on one day.
 _JOURNEY = ("user_id", "converted_at")
 _PIECE = ("user_id", "day", "converted_at", "is_whole")
+_PRINT = ("print_high", "print_low")
 
 
 def channel_touches(sessions: DataFrame) -> DataFrame:
@@ -78,48 +80,33 @@ def attribution_models(touches: DataFrame, half_life_days: int = 7) -> DataFrame
     )
 
 
-def journey_paths(touches: DataFrame, max_length: int | None = None) -> DataFrame:
-    """One row per journey with its `path`, in which neighbouring equal channels are merged.
+def top_paths(touches: DataFrame, limit: int = 100) -> DataFrame:
+    """The paths with the most conversions, with their journeys and conversion rate.
 
-    A path of more than `max_length` characters is null, and its long pieces are not brought together.
+    A path is a journey's channels, with equal neighbours merged. A shared terminal's can have millions
+    of steps, so paths are counted by a fingerprint that adds up over a journey's pieces. Only one
+    journey of each path whose counts reach the list is put together and spelled out.
     """
-
-    def without_repeats(channels: str) -> str:
-        return f"filter({channels}, (channel, place) -> channel IS DISTINCT FROM get({channels}, place - 1))"
-
-    path = "array_join(channels, ' > ')"
-    fits = "true" if max_length is None else f"length({path}) <= {max_length:d}"
-    pieces = (
-        _in_pieces(touches)
-        .groupBy(*_PIECE)
-        .agg(F.expr("sort_array(collect_list(struct(second, channel))).channel AS channels"))
-        .withColumn("channels", F.expr(without_repeats("channels")))
-        .withColumn("channels", F.expr(f"IF({fits}, channels, NULL)"))
+    pieces = materialize(_path_pieces(touches))
+    counts = materialize(
+        pieces.groupBy(*_JOURNEY)
+        .agg(*(F.bit_xor(half).alias(half) for half in _PRINT))
+        .groupBy(*_PRINT)
+        .agg(
+            F.expr("count(converted_at) AS conversions"),
+            F.expr("count(*) AS journeys"),
+            F.min(F.struct(*_JOURNEY)).alias("example"),
+        )
     )
-    return (
-        _in_journeys(pieces)
-        .groupBy(*_JOURNEY)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(day, channels))).channels) AS channels"))
-        .withColumn("channels", F.expr(without_repeats("channels")))
-        .selectExpr(*_JOURNEY, f"IF({fits}, {path}, NULL) AS path")
+    most = [F.desc("conversions"), F.desc("journeys")]
+    cut = counts.orderBy(*most).limit(limit).selectExpr("min(array(conversions, journeys))").first()[0] or [0, 0]
+    contenders = counts.where(F.array("conversions", "journeys") >= F.lit(cut).cast("array<long>"))
+    spelled = (
+        skew_safe_join(pieces, contenders.select("example.*", "journeys", "conversions"), _JOURNEY, nulls_match=True)
+        .groupBy(*_JOURNEY, "journeys", "conversions")
+        .agg(F.expr("array_join(flatten(sort_array(collect_list(struct(start, channels))).channels), ' > ') AS path"))
     )
-
-
-def top_paths(touches: DataFrame, limit: int = 100, long_path: int = 2000) -> DataFrame:
-    """The paths with the most conversions, with their journeys and conversion rate.
-
-    A shared terminal's journey can have millions of steps. So paths of over `long_path` characters
-    first compete as one, and are spelled out only if together they would make the list.
-    """
-
-    def ranking(max_length: int | None) -> DataFrame:
-        paths = journey_paths(touches, max_length).groupBy("path")
-        counts = paths.agg(F.expr("count(*) AS journeys"), F.expr("count(converted_at) AS conversions"))
-        return top_overall(counts, [F.desc("conversions"), F.desc("journeys"), "path"], limit)
-
-    ranked = materialize(ranking(long_path))
-    if not ranked.where("path IS NULL").isEmpty():
-        ranked = ranking(None)
+    ranked = top_overall(spelled, [*most, "path"], limit)
     return ranked.selectExpr("path", "rank", "journeys", "conversions", "conversions / journeys AS conversion_rate")
 
 
@@ -153,6 +140,40 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov_attribution(channel_touches(read_sessions(spark, data_dir, TOUCH_FIELDS)))
 
 
+def _path_pieces(touches: DataFrame) -> DataFrame:
+    """Per piece of a journey: its `start`, the `channels` that it adds to the path, and their part of `_PRINT`.
+
+    The fingerprint hashes each space-separated word of the path's text with its place in that text,
+    so it depends neither on how a journey falls into days nor on where a channel's name ends.
+    """
+    pieces = materialize(
+        _in_pieces(touches)
+        .groupBy(*_PIECE)
+        .agg(F.expr("min(second) AS start"), F.expr("sort_array(collect_list(struct(second, channel))).channel AS run"))
+        .selectExpr(*_PIECE, "start", "filter(run, (name, at) -> name IS DISTINCT FROM get(run, at - 1)) AS channels")
+    )
+    words = "split(concat(array_join(channels, ' > '), ' >'), ' ')"
+    summaries = pieces.selectExpr(
+        *_PIECE, "start", "channels[0] AS head", "element_at(channels, -1) AS tail", f"size({words}) AS words"
+    )
+    in_order = f"OVER (PARTITION BY {', '.join(_JOURNEY)} ORDER BY start)"
+    places = (
+        _in_journeys(summaries)
+        .selectExpr("*", f"head <=> lag(tail) {in_order} AS continues")
+        .withColumn("words", F.expr("words - IF(continues, size(split(head, ' ')) + 1, 0)"))
+        .selectExpr(*_JOURNEY, "start", "continues", f"sum(words) {in_order} - words AS words_before")
+    )
+    hashes = (f"transform({words}, (word, at) -> xxhash64({lane}, words_before + at, word))" for lane in (0, 1))
+    halves = (f"aggregate({hashed}, 0L, (a, b) -> a ^ b) AS {half}" for hashed, half in zip(hashes, _PRINT))
+    return (
+        pieces.select("user_id", "start", "channels")
+        .join(places, ["user_id", "start"])
+        .withColumn("channels", F.expr("slice(channels, IF(continues, 2, 1), size(channels))"))
+        .where("size(channels) > 0")
+        .selectExpr(*_JOURNEY, "start", "channels", *halves)
+    )
+
+
 def _in_pieces(touches: DataFrame) -> DataFrame:
     """Add `_PIECE`. So far `converted_at` is known only where the conversion comes on the same day.
 

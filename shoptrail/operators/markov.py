@@ -1,17 +1,16 @@
 """What an absorbing Markov chain loses when one of its states is taken out."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skew_safe_join
-from shoptrail.session import materialize, small_frame
+from shoptrail.session import Intermediate
 
-# A chain of up to this many states is solved as one matrix of at most 8 MB; a larger one by joins.
-DENSE_STATES = 1000
+# The chance of still walking, added up over all starting states, at which further steps are ignored.
+_NEGLIGIBLE = 1e-9
 
 
-def removal_effects(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_effects(moves: DataFrame) -> DataFrame:
     """Each `state` with `effect`, the share of wins that are lost if entering it means losing.
 
     `moves` counts the observed steps of whole walks: `state`, `next_state` (null where the walk
@@ -20,53 +19,37 @@ def removal_effects(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataF
     With N the expected visits between states, a walk reaches c with chance visits(c) / N[c, c] and
     then wins with chance (N w)[c], where w is the chance to win in one step. So one N answers for
     all states. The expected visits from the start equal the observed ones, because the chain was
-    counted from whole walks.
+    counted from whole walks. N has a row for each pair of connected states, however many walks there are.
     """
     states = moves.groupBy("state").agg(F.expr("sum(moves) AS visits"), F.expr("sum(wins) AS wins"))
-    state_count, wins = states.selectExpr("count(*)", "sum(wins)").first()
+    wins = moves.selectExpr("sum(wins)").first()[0]
     if not wins:
         return states.selectExpr("state", "0D AS effect")
-    if state_count <= dense_states:
-        return _dense_effects(moves)
     chances = skew_safe_join(moves.where("next_state IS NOT NULL"), states.drop("wins"), ["state"])
-    expected = _expected_visits(chances.selectExpr("state", "next_state", "moves / visits AS value"), states)
+    later = _later_visits(chances.selectExpr("state", "next_state", "moves / visits AS value"))
+    expected = later.union(states.selectExpr("state", "state", "1D"))
     win_chances = states.selectExpr("state AS next_state", "wins / visits AS win_chance", "visits")
-    reach = "sum(IF(state = next_state, visits / value, 0))"
+    reach = "max(IF(state = next_state, visits, 0)) / sum(IF(state = next_state, value, 0))"
     return (
         skew_safe_join(expected, win_chances, ["next_state"])
         .groupBy("state")
-        .agg(F.expr(f"{reach} * sum(value * win_chance) / {wins:d} AS effect"))
+        .agg(F.expr(f"least({reach} * sum(value * win_chance) / {wins:d}, 1) AS effect"))
     )
 
 
-def _dense_effects(moves: DataFrame) -> DataFrame:
-    rows = moves.collect()
-    places = {state: place for place, state in enumerate(sorted({row.state for row in rows}))}
-    counts, visits, wins = np.zeros((len(places), len(places))), np.zeros(len(places)), np.zeros(len(places))
-    for row in rows:
-        visits[places[row.state]] += row.moves
-        wins[places[row.state]] += row.wins
-        if row.next_state is not None:
-            counts[places[row.state], places[row.next_state]] += row.moves
-    expected = np.linalg.inv(np.eye(len(places)) - counts / visits[:, None])
-    effects = np.clip(visits / expected.diagonal() * (expected @ (wins / visits)) / wins.sum(), 0, 1)
-    return small_frame(moves.sparkSession, list(zip(places, effects.tolist())), "state STRING, effect DOUBLE")
-
-
-def _expected_visits(chances: DataFrame, states: DataFrame) -> DataFrame:
-    """N = I + Q + Q^2 + ... as sparse rows, doubling the number of terms with every pass."""
-    total = states.selectExpr("state", "state AS next_state", "1D AS value")
-    power = materialize(chances)
-    while not power.groupBy("state").agg(F.expr("sum(value) AS walking")).where("walking > 1e-9").isEmpty():
-        total = materialize(_add_up(total.union(_products(total, power))))
-        power = materialize(_add_up(_products(power, power)))
-    return total
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = skew_safe_join(left.toDF("state", "via", "first"), right.toDF("via", "next_state", "second"), ["via"])
-    return joined.selectExpr("state", "next_state", "first * second AS value")
-
-
-def _add_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("state", "next_state").agg(F.expr("sum(value) AS value"))
+def _later_visits(chances: DataFrame) -> DataFrame:
+    """Q + Q^2 + ... as sparse rows. Each pass doubles the terms in `value`, of which `last` is the last."""
+    series, walking = Intermediate(chances.selectExpr("*", "value AS last")), 1.0
+    while walking > _NEGLIGIBLE:
+        there = series.rows.where("last > 0").selectExpr("state", "next_state AS via", "last AS chance")
+        onward = skew_safe_join(there, series.rows.withColumnRenamed("state", "via"), ["via"])
+        doubled = (
+            series.rows.withColumn("last", F.lit(0.0))
+            .union(onward.selectExpr("state", "next_state", "chance * value", "chance * last"))
+            .groupBy("state", "next_state")
+            .agg(F.expr("sum(value) AS value"), F.expr("sum(last) AS last"))
+        )
+        left = Observation()
+        series = series.followed_by(doubled.observe(left, F.expr("sum(last) AS walking")))
+        walking = left.get.get("walking") or 0
+    return series.rows.drop("last")

@@ -23,7 +23,14 @@ def test_a_touch_one_half_life_earlier_gets_half_the_credit(spark, tmp_path):
     assert_same_rows(credits, [("x", 1, 0, 0.5, 1 / 3), ("y", 0, 1, 0.5, 2 / 3)])
 
 
-@pytest.mark.parametrize("limit, long_path", [(5, 40), (100, 40), (5, 3)])
-def test_setting_long_paths_aside_never_changes_the_ranking(spark, small_dir, limit, long_path):
+@pytest.mark.parametrize("limit", [5, 60])
+def test_spelling_out_only_the_contenders_never_changes_the_ranking(spark, small_dir, limit):
     touches = channel_touches(read_sessions(spark, small_dir))
-    assert_same_rows(top_paths(touches, limit, long_path), top_paths(touches, limit, long_path=10**9))
+    assert_same_rows(top_paths(touches, limit), top_paths(touches, 10**6).where(f"rank <= {limit}"))
+
+
+def test_paths_with_the_same_text_count_as_one_however_they_fall_into_days_and_channels(spark, tmp_path):
+    visits = [(0, "x"), (1, "y"), (2, "Z"), (DAY, "x > y"), (2 * DAY, "x > y"), (3 * DAY, "z"), (4 * DAY, "Z")]
+    long = [(5 * DAY + 1000 * step, "ab"[step % 2]) for step in range(3000)]
+    expected = [("x > y > z", 1, 2, 2, 1.0), (" > ".join("ab" * 1500), 2, 1, 0, 0.0)]
+    assert_same_rows(top_paths(touches_of(spark, tmp_path, visits + long)), expected)

@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoptrail.operators.components import component_roots
@@ -123,8 +124,7 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_cycle(spark):
     assert_same_rows(component_roots(small_frame(spark, edges, "a INT, b INT")), expected)
 
 
-@pytest.mark.parametrize("dense_states", [100, 0])
-def test_removal_effects_equal_solving_the_chain_without_each_state(spark, dense_states):
+def test_removal_effects_equal_solving_the_chain_without_each_state(spark):
     rng = random.Random(6)
     walks = [(rng.choices("aabcd", k=rng.randint(1, 4)), rng.random() < 0.4) for _ in range(80)] + [
         (["dead end"], False)
@@ -134,7 +134,7 @@ def test_removal_effects_equal_solving_the_chain_without_each_state(spark, dense
     ]
     moves = [(*move, n, steps.count((*move, True))) for move, n in Counter(step[:2] for step in steps).items()]
     frame = small_frame(spark, moves, "state STRING, next_state STRING, moves LONG, wins LONG")
-    assert dict(rows_of(removal_effects(frame, dense_states))) == pytest.approx(chain_removal_effects(walks), abs=1e-7)
+    assert dict(rows_of(removal_effects(frame))) == pytest.approx(chain_removal_effects(walks), abs=1e-7)
 
 
 @pytest.mark.parametrize("block_size, least_recall", [(2000, 1.0), (150, 0.9)])
@@ -147,3 +147,13 @@ def test_nearest_neighbours_against_all_distances(spark, block_size, least_recal
     found = rows_of(nearest_neighbours(frame, 5, block_size=block_size).select("item", "neighbour"))
     assert len(found) == len(exact)
     assert len(exact.intersection(found)) >= least_recall * len(exact)
+
+
+def test_recall_holds_on_a_hundred_thousand_vectors(spark):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(4000, 16)).repeat(25, axis=0) + 0.2 * rng.normal(size=(100_000, 16))).astype("float32")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = {(item, int(other)) for item in range(0, 100_000, 499) for other in np.argsort(-unit @ unit[item])[1:11]}
+    frame = spark.createDataFrame(pa.table({"item": np.arange(100_000), "vector": list(vectors)}))
+    found = rows_of(nearest_neighbours(frame, 10).where("item % 499 = 0").select("item", "neighbour"))
+    assert len(exact.intersection(found)) >= 0.95 * len(exact)
