@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skew_safe_join
-from shoptrail.session import materialize
+from shoptrail.session import Intermediate
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     links = edges.where(f"{a} != {b}").selectExpr(f"greatest({a}, {b}) AS node", f"least({a}, {b}) AS root")
-    links = materialize(links.distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    stored = Intermediate(links.distinct())
+    while not _only_stars(stored.rows):
+        stored = stored.followed_by(_small_star(_large_star(stored.rows)))
+    return stored.rows
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

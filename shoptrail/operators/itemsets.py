@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.cooccurrence import SMALL_GROUP, large_groups, tiled_join
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import running_totals
-from shoptrail.session import materialize
+from shoptrail.session import Intermediate, materialize
 
 # A set is held as its greatest `item` and the sorted array of the others, its `prefix`.
 _SET = ["prefix", "item"]
@@ -32,8 +32,10 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int, small_grou
     levels = [materialize(_support(singles).where(f"support >= {min_groups:d}"))]
     proposing, passive = _set_largest_aside(_only(singles, levels[0]), min_groups - 1, small_group)
     passive_groups = 0 if passive is None else passive.select("group_id").distinct().count()
+    stored = None
     while len(levels) < max_size:
-        proposing = _combine(materialize(proposing))
+        stored = stored.followed_by(proposing) if stored else Intermediate(proposing)
+        proposing = _combine(stored.rows)
         counts = _support(proposing)
         if passive is not None:
             counts = materialize(counts.where(f"support + {passive_groups} >= {min_groups:d}"))
@@ -42,6 +44,8 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int, small_grou
         levels.append(materialize(counts.where(f"support >= {min_groups:d}")))
         proposing = _only(proposing, levels[-1])
         passive = None if passive is None else _only(passive, levels[-1])
+    if stored:
+        stored.release()
     return reduce(DataFrame.union, levels).selectExpr("array_append(prefix, item) AS items", "support")
 
 

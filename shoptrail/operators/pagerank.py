@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skew_safe_join
-from shoptrail.session import materialize
+from shoptrail.session import Intermediate, materialize
 
 # Steps of the walk between two stored score tables.
 _STEPS_PER_PASS = 4
@@ -35,11 +35,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     jumping = scores.selectExpr("avg(jump_chance)").first()[0]
     if jumping is None:
         return scores.drop("jump_chance")
+    stored = None
     while True:
         scores = scores.selectExpr("node", f"score / {jumping!r}D AS score")
         for _ in range(_STEPS_PER_PASS):
             scores = _step(steps, scores)
-        scores = materialize(scores)
+        stored = stored.followed_by(scores) if stored else Intermediate(scores)
+        scores = stored.rows
         moved, total, jumping = scores.selectExpr(
             "max(abs(score - previous))", "sum(score)", "avg(score * jump_chance)"
         ).first()
