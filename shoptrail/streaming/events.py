@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.actions import is_purchase, is_view
 from shoptrail.functions.timestamps import epoch_seconds, from_epoch_seconds
-from shoptrail.plans.order_events import EVENT_INPUT, flagged_order_events
+from shoptrail.plans.order_events import EVENT_INPUT, JOIN_KEYS, flagged_order_events
 from shoptrail.plans.order_model import build_orders_items_all
+from shoptrail.session import small_frame
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.events import flatten, session_fields
 from shoptrail.sources.streams import stream_events, stream_sessions
@@ -16,6 +17,10 @@ from shoptrail.streaming.runner import appending_writer, batch_writer, drain
 EVENTS_TABLE = "events_live"
 ORDER_EVENTS_TABLE = "order_events_live"
 HOURLY_TABLE = "hourly_activity"
+BLOCKED_LINES_TABLE = "order_lines_by_block"
+
+# Visit ids are about the epoch second of the visit, so a block holds some three days. Block numbers wrap around.
+_BLOCK_IDS, _BLOCKS = 250_000, 4096
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
@@ -43,22 +48,31 @@ def hourly_activity_writer(events: DataFrame, warehouse: Warehouse) -> DataStrea
     return batch_writer(figures, warehouse, HOURLY_TABLE, store).outputMode("complete")
 
 
+def store_blocked_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Replace `order_lines_by_block`: the order lines that have an order, partitioned by blocks of their id."""
+    ordered = lines.where("order_id IS NOT NULL").select(*JOIN_KEYS, "item_price", _block("order_id"))
+    warehouse.replace(BLOCKED_LINES_TABLE, ordered, "block")
+
+
+def lines_in_reach(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
+    """The stored order lines in the blocks of these sessions' visits. A late session adds only its own block."""
+    blocks = [row.block for row in sessions.where("visitId IS NOT NULL").select(_block("visitId")).distinct().collect()]
+    return warehouse.read(BLOCKED_LINES_TABLE).where(F.col("block").isin(blocks)).drop("block")
+
+
 def order_events_writer(sessions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Join each batch of sessions to the stored `orders_items_all` and append to `order_events_live`.
+    """Join each batch of sessions to its `lines_in_reach` and append the rows to `order_events_live`.
 
-    A plain stream-static join would shuffle all order lines for every batch. Visit ids grow with
-    time, so only the lines within the batch's range of ids take part here.
+    A plain stream-static join would scan and shuffle all order lines for every batch.
     """
 
-    def joined(arrived: DataFrame, relevant: Column) -> DataFrame:
-        return flagged_order_events(flatten(arrived, EVENT_INPUT), warehouse.read("orders_items_all").where(relevant))
+    def joined(arrived: DataFrame) -> DataFrame:
+        return flagged_order_events(flatten(arrived, EVENT_INPUT), lines_in_reach(warehouse, arrived))
 
     def append(arrived: DataFrame, batch: int) -> None:
-        lowest, highest = arrived.selectExpr("min(visitId)", "max(visitId)").first()
-        rows = joined(arrived, F.col("order_id").between(lowest, highest))
-        warehouse.append(ORDER_EVENTS_TABLE, rows, label=str(batch))
+        warehouse.append(ORDER_EVENTS_TABLE, joined(arrived), label=str(batch))
 
-    warehouse.create(ORDER_EVENTS_TABLE, joined(sessions, F.lit(True)).schema)
+    warehouse.create(ORDER_EVENTS_TABLE, joined(small_frame(warehouse.spark, [], sessions.schema.toDDL())).schema)
     return batch_writer(sessions, warehouse, ORDER_EVENTS_TABLE, append)
 
 
@@ -72,7 +86,7 @@ def stream_flatten_sessions(spark: SparkSession, data_dir: str, warehouse: Wareh
 def stream_order_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the order lines, then join newly arrived session events to them and append the flagged rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    build_orders_items_all(spark, data_dir, warehouse)
+    store_blocked_lines(warehouse, build_orders_items_all(spark, data_dir, warehouse))
     drain(spark, order_events_writer(stream_sessions(spark, data_dir, session_fields(EVENT_INPUT)), warehouse))
     return warehouse.read(ORDER_EVENTS_TABLE)
 
@@ -83,3 +97,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, warehouse: Wareho
     columns = ["event_timestamp_utc", "event_action", "traffic_medium", "item_price"]
     drain(spark, hourly_activity_writer(stream_events(spark, data_dir, columns, products_only=True), warehouse))
     return warehouse.read(HOURLY_TABLE)
+
+
+def _block(visit_id: str) -> Column:
+    return F.expr(f"int(pmod({visit_id} DIV {_BLOCK_IDS}, {_BLOCKS})) AS block")

@@ -1,19 +1,22 @@
 """Views from the session stream matched with purchases from the order stream, whichever comes first."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.actions import is_purchase, is_view
 from shoptrail.functions.values import not_null
-from shoptrail.operators.joins import skew_safe_join
+from shoptrail.operators.joins import fan_out_join
 from shoptrail.plans.order_events import JOIN_KEYS
+from shoptrail.session import hadoop_path, materialized, small_frame
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.streams import stream_events, stream_feed
 from shoptrail.streaming.runner import batch_writer, drain
 
 MATCHES_TABLE = "view_purchase_matches"
-WAITING_TABLE = "view_purchase_waiting"
+WAITING_FOLDER = "view_purchase_waiting"
 VIEW_INPUT = ("visit_id", "visitor_id", "item_sku", "event_action", "traffic_source", "shard_date")
 
 
@@ -21,8 +24,8 @@ def view_match_writer(events: DataFrame, feed: DataFrame, warehouse: Warehouse,
     """Append every view and purchase of one visit and SKU that were delivered at most `max_days` apart.
 
     A stream-stream join could never drop a row from its state here, and would hold a hot key in one
-    task. Instead the rows of both sides wait in a table. Each batch is joined to the part of it that
-    was delivered around the same days, as an ordinary join that Spark can split.
+    task. Instead the rows of both sides wait in a folder per day of delivery. Each batch is joined to the
+    days within its reach, as an ordinary join whose hot keys can be split.
     """
     keys = ("visit_id AS order_id", "visitor_id AS user_id", "item_sku")
     views = events.where(is_view()).selectExpr(
@@ -31,20 +34,30 @@ def view_match_writer(events: DataFrame, feed: DataFrame, warehouse: Warehouse,
     purchases = feed.where(is_purchase()).selectExpr(*keys, "loaded_at AS delivered_at", "item_price")
     arrivals = views.unionByName(purchases, allowMissingColumns=True).where(not_null(*JOIN_KEYS))
     reach = f"INTERVAL {max_days:d} DAYS"
-    warehouse.create(MATCHES_TABLE, _matches(arrivals, arrivals, reach).schema)
+    nothing = small_frame(warehouse.spark, [], arrivals.schema.toDDL())
+    warehouse.create(MATCHES_TABLE, _matches(nothing, nothing, reach).schema)
 
     def match(rows: DataFrame, batch: int) -> None:
-        warehouse.append(WAITING_TABLE, rows.withColumn("batch", F.lit(batch)), label=str(batch))
-        new = warehouse.read_labelled(WAITING_TABLE, str(batch))
-        ends = new.selectExpr(f"string(min(delivered_at) - {reach})", f"string(max(delivered_at) + {reach})").first()
-        in_reach = F.col("delivered_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
-        old = warehouse.read(WAITING_TABLE).where(in_reach & (F.col("batch") < batch))
-        found = _matches(new, old.union(new), reach).union(_matches(old, new, reach))
-        warehouse.append(MATCHES_TABLE, found, label=str(batch))
+        with materialized(rows.selectExpr("*", "date(delivered_at) AS day", f"{batch}L AS batch")) as new:
+            old = waiting_in_reach(warehouse, new, max_days).where(F.col("batch") < batch)
+            found = _matches(new, old.union(new), reach).union(_matches(old, new, reach))
+            warehouse.append(MATCHES_TABLE, found, label=str(batch))
+            waiting = new.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+            waiting.parquet(warehouse.work_folder(WAITING_FOLDER), mode="overwrite", partitionBy=["day", "batch"])
 
     return batch_writer(arrivals, warehouse, MATCHES_TABLE, match)
 
 
+def waiting_in_reach(warehouse: Warehouse, new: DataFrame, max_days: int) -> DataFrame:
+    """The waiting rows of the days within `max_days` of a `day` of `new`. No other day's folder is even listed."""
+    root, days = warehouse.work_folder(WAITING_FOLDER), new.select("day").distinct().collect()
+    wanted = {f"{root}/day={row.day + timedelta(shift)}" for row in days for shift in range(-max_days, max_days + 1)}
+    file_system, _ = hadoop_path(warehouse.spark, root)
+    folders = [folder for folder in wanted if file_system.exists(hadoop_path(warehouse.spark, folder)[1])]
+    reader = new.sparkSession.read.schema(new.schema).option("basePath", root)
+    return reader.parquet(*folders) if folders else new.limit(0)
+
+
 def stream_views_to_purchases(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Match newly arrived views and purchases with each other and with all that came before."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -58,7 +71,7 @@ def _matches(view_side: DataFrame, purchase_side: DataFrame, reach: str) -> Data
         *JOIN_KEYS, "item_price", "delivered_at AS loaded_at"
     )
     return (
-        skew_safe_join(views, purchases, JOIN_KEYS)
+        fan_out_join(views, purchases, JOIN_KEYS)
         .where(f"loaded_at BETWEEN delivered_at - {reach} AND delivered_at + {reach}")
         .selectExpr(
             *JOIN_KEYS, "view_action", "traffic_source", "date(delivered_at) AS shard_date", "item_price", "loaded_at"

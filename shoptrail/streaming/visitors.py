@@ -10,6 +10,7 @@ from shoptrail.customers.audiences import INTEREST_INPUT, RETARGETING_VIEWS, nev
 from shoptrail.functions.actions import session_has_purchase
 from shoptrail.functions.timestamps import SECONDS_PER_DAY, from_epoch_seconds, week_of
 from shoptrail.functions.values import not_null
+from shoptrail.operators.ranking import first_per_group
 from shoptrail.session import materialized
 from shoptrail.sinks.merge import MergedTable
 from shoptrail.sinks.warehouse import Warehouse
@@ -18,34 +19,42 @@ from shoptrail.sources.tables import HIT_ACTION_FIELDS
 from shoptrail.streaming.runner import batch_writer, drain
 
 AUDIENCE_TABLE = "retargeting_audience"
+AUDIENCE_CHANGES_TABLE = "retargeting_audience_changes"
 EPISODES_TABLE = "shopping_episodes"
 EPISODE_FIELDS = ("fullVisitorId", "visitStartTime", *HIT_ACTION_FIELDS)
 
 
 def audience_writer(
-    events: DataFrame, warehouse: Warehouse, min_views: int = RETARGETING_VIEWS, buckets: int = 16
+    events: DataFrame, warehouse: Warehouse, min_views: int = RETARGETING_VIEWS, compact_every: int = 24
 ) -> DataStreamWriter:
-    """Keep `retargeting_audience` current: a pair joins it on enough views and leaves for good on a purchase.
+    """Keep the `current_audience` up to date: a pair joins on enough views and leaves for good on a purchase.
 
-    The counts of all pairs are stream state. The table holds only the members, in `buckets`
-    partitions by visitor, of which a batch rewrites those where a member can have changed.
+    The counts of all pairs are stream state. A batch writes only its own additions and removals, to
+    one of `compact_every` slots of `retargeting_audience_changes`. Once the last slot is filled, they
+    are all folded into `retargeting_audience` and then used again. Keep that number between restarts.
     """
-    table = MergedTable(warehouse, AUDIENCE_TABLE, "bucket")
-    bucket = F.expr(f"int(pmod(xxhash64(user_id), {buckets:d}))")
-    changed = product_interest(events).where(f"views >= {min_views:d}").withColumn("bucket", bucket)
-    warehouse.create(AUDIENCE_TABLE, never_purchased(changed).schema, "bucket")
-
-    def updated(members: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = members.join(changes, ["user_id", "item_sku"], "anti")
-        return unchanged.unionByName(never_purchased(changes))
+    changed = product_interest(events).where(f"views >= {min_views:d}")
+    warehouse.create(AUDIENCE_TABLE, never_purchased(changed).schema)
+    warehouse.create(AUDIENCE_CHANGES_TABLE, changed.selectExpr("*", "0L AS batch", "0 AS slot").schema, "slot")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        with materialized(rows) as changes:
-            table.merge(batch, changes, updated)
+        slot = batch % compact_every
+        with materialized(rows.selectExpr("*", f"{batch}L AS batch", f"{slot} AS slot")) as changes:
+            warehouse.replace_partitions(AUDIENCE_CHANGES_TABLE, changes, "slot", [slot])
+        if slot == compact_every - 1:
+            with materialized(current_audience(warehouse)) as members:
+                warehouse.replace(AUDIENCE_TABLE, members)
 
     return batch_writer(changed, warehouse, AUDIENCE_TABLE, apply)
 
 
+def current_audience(warehouse: Warehouse) -> DataFrame:
+    """The stored audience with each pair's latest change applied."""
+    pair, changes = ["user_id", "item_sku"], warehouse.read(AUDIENCE_CHANGES_TABLE)
+    latest = first_per_group(changes, pair, [F.desc("batch")]).drop("batch", "slot")
+    return warehouse.read(AUDIENCE_TABLE).join(changes, pair, "anti").unionByName(never_purchased(latest))
+
+
 def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Fuse each visitor's spans of activity that overlap or lie at most `gap_seconds` apart into episodes."""
     in_order = Window.partitionBy("user_id").orderBy("started_at")
@@ -104,11 +113,13 @@ def episode_writer(sessions: DataFrame, warehouse: Warehouse, gap_seconds: int =
     return batch_writer(sessions, warehouse, EPISODES_TABLE, apply)
 
 
-def stream_retargeting_audience(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_retargeting_audience(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, compact_every: int = 24
+) -> DataFrame:
     """Update the stored retargeting audience from newly arrived sessions."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    drain(spark, audience_writer(stream_events(spark, data_dir, INTEREST_INPUT), warehouse))
-    return warehouse.read(AUDIENCE_TABLE).drop("bucket")
+    drain(spark, audience_writer(stream_events(spark, data_dir, INTEREST_INPUT), warehouse, compact_every=compact_every))
+    return current_audience(warehouse)
 
 
 def stream_shopping_episodes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

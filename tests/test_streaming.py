@@ -8,6 +8,8 @@ import pytest
 
 from shoptrail.jobs import all_jobs, plain_sql
 from shoptrail.sources.streams import stream_feed
+from shoptrail.streaming.events import BLOCKED_LINES_TABLE, stream_order_events
+from shoptrail.streaming.matching import WAITING_FOLDER, stream_views_to_purchases
 from shoptrail.streaming.orders import ORDER_ITEMS_TABLE, ORDERS_TABLE, stream_distinct_order_items, stream_order_totals
 from shoptrail.streaming.runner import batch_writer, start
 from shoptrail.streaming.visitors import stream_retargeting_audience, stream_shopping_episodes
@@ -25,6 +27,18 @@ def forget_last_commit(warehouse):
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def files_under(folder):
+    return set(Path(urlparse(folder).path).rglob("*.parquet"))
+
+
+def spoil(folder, but):
+    """Deliberately corrupt the files outside the partitions `but`, so that opening one fails. Returns their number."""
+    spoilt = [file for file in files_under(folder) if not set(but) & set(file.parts)]
+    for file in spoilt:
+        file.write_text("not parquet")
+    return len(spoilt)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_of_arrival_and_a_replayed_batch_do_not_matter(spark, restarted, tmp_path, name):
     shop = odd_shop(seed=2)
@@ -72,10 +86,11 @@ def test_a_running_stream_picks_up_files_and_its_batches_can_split_hot_keys(spar
     assert seen == [(0, 1, "true"), (1, 2, "true")]
 
 
-def test_a_pair_joins_the_audience_on_its_second_view_and_leaves_for_good(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("compact_every", [24, 2])
+def test_a_pair_joins_the_audience_on_its_second_view_and_leaves_for_good(spark, warehouse, tmp_path, compact_every):
     def audience_after(action, second):
         data_dir = write_shop(tmp_path, web_sessions=[session("a", second, hit(action, "A"))])
-        return rows_of(stream_retargeting_audience(spark, data_dir, warehouse))
+        return rows_of(stream_retargeting_audience(spark, data_dir, warehouse, compact_every))
 
     assert audience_after(VIEW, 9) == []
     assert audience_after(VIEW, 5) == [("a", "A", 2, at(9))]
@@ -84,6 +99,39 @@ def test_a_pair_joins_the_audience_on_its_second_view_and_leaves_for_good(spark,
     assert list(Path(urlparse(warehouse.work_folder("streams")).path).rglob("*.changelog")), "state is not in RocksDB"
 
 
+def test_a_small_batch_rewrites_none_of_the_audience_and_compaction_loses_nothing(spark, warehouse, tmp_path):
+    def members_after(visitors, action):
+        data_dir = write_shop(tmp_path, web_sessions=[session(str(n), 0, hit(action, "A", "A")) for n in visitors])
+        return stream_retargeting_audience(spark, data_dir, warehouse, compact_every=3).count()
+
+    assert members_after(range(500), VIEW) == 500
+    earlier = files_under(warehouse.location)
+    assert members_after([7], CART) == 499
+    assert len(files_under(warehouse.location) ^ earlier) == 1
+    assert members_after([500], VIEW) == 500
+    forget_last_commit(warehouse)
+    assert [members_after([visitor], CART) for visitor in (900, 8)] == [500, 499]
+
+
+def test_a_small_batch_with_a_late_session_opens_only_its_own_order_lines(spark, warehouse, tmp_path, monkeypatch):
+    def visits(days):
+        return [session("a", day * DAY, hit(VIEW, "A")) for day in days]
+
+    feed = [feed_row("a", day * DAY, "A") for day in range(30)]
+    stream_order_events(spark, write_shop(tmp_path, web_sessions=visits(range(30)), transactions=feed), warehouse)
+    assert spoil(warehouse.table_folder(BLOCKED_LINES_TABLE), but=["block=0", "block=10"]) == 9
+    monkeypatch.setattr("shoptrail.streaming.events.store_blocked_lines", lambda *_: None)
+    assert stream_order_events(spark, write_shop(tmp_path, web_sessions=visits([0, 29])), warehouse).count() == 32
+
+
+def test_a_small_batch_with_a_late_purchase_opens_only_the_days_in_reach(spark, warehouse, tmp_path):
+    views = [session("a", day * DAY, hit(VIEW, "A"), visit=1) for day in range(0, 100, 10)]
+    stream_views_to_purchases(spark, write_shop(tmp_path, web_sessions=views, transactions=[]), warehouse)
+    assert spoil(warehouse.work_folder(WAITING_FOLDER), but=[f"day={at(day * DAY).date()}" for day in (0, 90)]) == 8
+    data_dir = write_shop(tmp_path, transactions=[feed_row("a", 1, "A", load=day) for day in (1, 91)])
+    assert stream_views_to_purchases(spark, data_dir, warehouse).count() == 2
+
+
 def test_a_late_session_fuses_episodes_of_different_weeks(spark, warehouse, tmp_path):
     data_dir = write_shop(tmp_path, web_sessions=[session("a", second) for second in (-DAY, DAY, 2 * DAY + 1)])
     assert stream_shopping_episodes(spark, data_dir, warehouse).count() == 3
