@@ -1,9 +1,12 @@
 """CSV exports that spreadsheets can open and that read back without damage."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.values import nan_to_null
+from shoptrail.session import hadoop_path
 
 # Spark's defaults would escape quotes with a backslash, trim values and cut times to milliseconds.
 _DIALECT = {
@@ -21,13 +24,30 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str, append: bool = False) -> None:
     """Replace an export, or add to it without touching its files. Null, NaN and '' are empty fields.
 
-    An export is a folder of part files that tasks write in parallel, each with its own header.
+    An export is a folder of part files that tasks write in parallel, each with its own header. A
+    replacement is written beside it in full and only then swapped in, so one that fails destroys nothing.
     """
     cleaned = rows.select(*(nan_to_null(field).alias(field.name) for field in rows.schema))
-    cleaned.write.options(**_DIALECT, emptyValue="").csv(folder, mode="append" if append else "overwrite")
+    file_system, target = hadoop_path(rows.sparkSession, folder)
+    if append or not file_system.exists(target):
+        _write(cleaned, folder, "append")
+        return
+    staging = target.suffix(f".staging-{uuid.uuid4().hex}")
+    try:
+        _write(cleaned, staging.toString(), "errorifexists")
+        _write(cleaned.limit(0), folder, "overwrite")
+        for part in (status.getPath() for status in file_system.listStatus(staging)):
+            if part.getName().startswith("part-") and not file_system.rename(part, target.suffix(f"/{part.getName()}")):
+                raise OSError(f"Could not move {part} into {folder}")
+    finally:
+        file_system.delete(staging, True)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export under a declared schema. A part with other headers or a broken row raises an error."""
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     return spark.read.schema(schema).options(**_DIALECT, **strict).csv(folder)
+
+
+def _write(rows: DataFrame, folder: str, mode: str) -> None:
+    rows.write.options(**_DIALECT, emptyValue="").csv(folder, mode=mode)

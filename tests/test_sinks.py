@@ -169,3 +169,11 @@ def test_csv_append_keeps_earlier_files_and_replace_drops_them(spark, tmp_path):
     assert earlier < set(folder.glob("*.csv")) and read_csv(spark, str(folder), "id LONG").count() == 6
     write_csv(spark.range(1), str(folder))
     assert rows_of(read_csv(spark, str(folder), "id LONG")) == [(0,)]
+
+
+def test_a_failed_csv_replacement_leaves_the_earlier_export_and_nothing_else(spark, tmp_path):
+    folder = tmp_path / "export"
+    write_csv(spark.range(3), str(folder))
+    with pytest.raises(Exception, match="broken"):
+        write_csv(spark.range(100).selectExpr("IF(id = 99, raise_error('broken'), id) AS id"), str(folder))
+    assert read_csv(spark, str(folder), "id LONG").count() == 3 and list(tmp_path.iterdir()) == [folder]
