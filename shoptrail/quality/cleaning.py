@@ -41,9 +41,12 @@ def drop_all_null_columns(
 ) -> DataFrame:
     """Store a table as `TABLE_trimmed` without the columns that hold no value, and report each column."""
     rows = read_table(spark, data_dir, table)
-    counts = value_counts(rows)
+    counts, warehouse, trimmed = value_counts(rows), warehouse or Warehouse.scratch(spark), f"{table}_trimmed"
     if kept := [quoted(name) for name, values in counts.items() if values]:
-        (warehouse or Warehouse.scratch(spark)).replace(f"{table}_trimmed", rows.select(*kept))
+        warehouse.replace(trimmed, rows.select(*kept))
+    elif warehouse.exists(trimmed):
+        # A table needs a column, so an earlier one keeps its own and loses its rows.
+        warehouse.replace(trimmed, small_frame(spark, [], warehouse.schema_of(trimmed).toDDL()))
     report = [(name, position, values, values > 0) for position, (name, values) in enumerate(counts.items(), 1)]
     return small_frame(spark, report, "column_name STRING, position INT, value_count BIGINT, kept BOOLEAN")
 

@@ -31,7 +31,8 @@ def delivery_delays(sessions: DataFrame, feed: DataFrame) -> DataFrame:
 def shortened_visitor_ids(sessions: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's visitor ids that are a session's id without its leading zeros, with what hangs on each.
 
-    Keys are compared as exact text, so until these are mapped back their orders match no event.
+    Keys are compared as exact text, so until these are mapped back their orders match no event. An
+    id that the sessions hold just as it was delivered is not broken, and is left out.
     """
     shortened = (
         feed.where(F.col("visitor_id").rlike(rf"\A[0-9]{{1,{VISITOR_ID_DIGITS - 1}}}\z"))
@@ -42,7 +43,8 @@ def shortened_visitor_ids(sessions: DataFrame, feed: DataFrame) -> DataFrame:
         )
     )
     known = sessions.where("fullVisitorId LIKE '0%'").selectExpr("fullVisitorId AS user_id").distinct()
-    return shortened.join(known, "user_id", "semi")
+    short = sessions.where(F.length("fullVisitorId") < VISITOR_ID_DIGITS).selectExpr("fullVisitorId AS delivered_as")
+    return shortened.join(short.distinct(), "delivered_as", "anti").join(known, "user_id", "semi")
 
 
 def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import pytest
 
 from shoptrail.quality.cleaning import drop_all_null_columns, remove_reloaded_rows, without_reloads
+from shoptrail.quality.deliveries import visitor_id_repairs
 from shoptrail.quality.validation import is_valid, load_complete_rows, load_with_quarantine
 from shoptrail.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.shop import feed_row, session, write_shop
 
 
 @pytest.mark.parametrize(
@@ -45,3 +47,15 @@ def test_cleaning_the_cleaned_feed_removes_nothing(spark, warehouse, odd_dir):
     cleaned, feed = warehouse.read("transactions_cleaned"), read_table(spark, odd_dir, "transactions")
     assert cleaned.dtypes == feed.dtypes and cleaned.distinct().count() < cleaned.count() < feed.count()
     assert_same_rows(without_reloads(cleaned), cleaned)
+
+
+def test_an_earlier_trimmed_table_is_emptied_when_no_column_is_kept(spark, warehouse, odd_dir, empty_dir):
+    for data_dir in (odd_dir, empty_dir):
+        drop_all_null_columns(spark, data_dir, warehouse)
+    assert warehouse.read("order_details_trimmed").count() == 0
+
+
+def test_a_short_id_that_the_sessions_hold_too_is_not_repaired(spark, tmp_path):
+    sessions = [session(visitor, 0) for visitor in ("7", "7".zfill(19), "8".zfill(19))]
+    data_dir = write_shop(tmp_path, web_sessions=sessions, transactions=[feed_row(visitor, 1, "A") for visitor in "78"])
+    assert_same_rows(visitor_id_repairs(spark, data_dir), [("8".zfill(19), "8", 1, 10)])
