@@ -46,7 +46,7 @@ class Mix:
         """Every document with its source's figures and `taken`, its words in the mix with repeats counted."""
         taken = self.spans.groupBy("doc_id").agg(F.sum("length").alias("taken"))
         described = skew_safe_join(self.sizes, self.targets, ["source"], nulls_match=True)
-        return described.join(taken, "doc_id", "left").selectExpr(
+        return described.join(taken.hint("shuffle_hash"), "doc_id", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
@@ -152,6 +152,7 @@ def _fill_blocks(sizes: DataFrame, quotas: DataFrame, block_words: int, max_epoc
     won = quotas.repartition("shard", "source").selectExpr(
         "shard", "source", "explode(sequence(first_block, first_block + blocks - 1)) AS block"
     )
-    return skew_safe_join(pieces, won, ["source", "block"], nulls_match=True).select(
+    # Spark sizes exploded rows by their few quotas, and would broadcast a row for every block of the mix.
+    return skew_safe_join(pieces, won.hint("shuffle_hash"), ["source", "block"], nulls_match=True).select(
         "shard", "source", "block", "epoch", "doc_id", "size", "start", "length"
     )
