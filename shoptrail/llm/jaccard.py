@@ -7,12 +7,14 @@
 4. Only texts with a pair left are fetched, and those pairs are verified exactly.
 
 A pair belongs to the first band that it agrees in, so exactly one tile decides it. Candidate pairs
-exist only inside tasks: what is shuffled is one row per text and tile.
+exist only inside tasks: what is shuffled is one row per text and tile. Where a crowd of near copies
+is one of the `proven_cliques`, its inner links are counted and need no tiles at all.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import binary_values, by_text_size, even_cuts, flat_bytes, ranges, run_bounds, whole_groups
+from shoptrail.llm.cliques import proven_cliques
 from shoptrail.llm.corpus import id_and_text, join_decisions, one_row_per_id, store_pass
 from shoptrail.llm.minhash import VALUE_TYPE, JaccardSettings, exact_jaccard, prune, signatures
 from shoptrail.llm.words import CACHED_BYTES, Words, pair_hash
 from shoptrail.operators.components import component_roots
 from shoptrail.operators.joins import skew_safe_join
-from shoptrail.session import materialized, ship_library
+from shoptrail.session import materialized, ship_library, small_frame
 from shoptrail.sources.tables import read_table
 
 # A block holds about so many texts, and fewer if they are longer than `_USUAL_WORDS`.
@@ -39,6 +42,14 @@ _PAIRS_AT_A_TIME = 1 << 17
 _LEFT, _SINGLE, _RIGHT = -1, 0, 1
 
 
+class _Candidates(NamedTuple):
+    """Each document with its text; each text of a clique with its copies; the pruned tiles with their texts."""
+
+    members: DataFrame
+    cliqued: DataFrame
+    tiles: DataFrame
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies and the number of documents that it is linked to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -54,9 +65,9 @@ def near_duplicate_classes(
     to nothing. Ids follow `one_row_per_id`, other columns are ignored, and an empty table gives an
     empty one.
     """
-    with _candidate_tiles(docs, settings, block_texts) as (members, tiles):
+    with _candidates(docs, settings, block_texts, find_cliques=True) as (members, cliqued, tiles):
         summaries = tiles.mapInArrow(partial(_summarise_links, settings), "text_id LONG, root LONG, links LONG")
-        linked = store_pass(summaries).rows
+        linked = store_pass(summaries.union(_links_within_cliques(cliqued))).rows
     classes = component_roots(linked.select("text_id", "root")).withColumnRenamed("node", "text_id")
     per_text = linked.groupBy("text_id").agg(F.sum("links").alias("links")).join(classes, "text_id", "left")
     return skew_safe_join(members, per_text, ["text_id"], "left").selectExpr(
@@ -71,7 +82,7 @@ def similar_pairs(
 
     A group of near copies has a row for each of its pairs here; `near_duplicate_classes` only counts them.
     """
-    with _candidate_tiles(docs, settings, block_texts) as (members, tiles):
+    with _candidates(docs, settings, block_texts, find_cliques=False) as (members, _, tiles):
         pairs = tiles.mapInArrow(partial(_list_links, settings), "text_id LONG, other_id LONG, jaccard DOUBLE")
         return store_pass(pairs).rows, members.select("doc_id", "text_id")
 
@@ -83,10 +94,10 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
 
 
 @contextmanager
-def _candidate_tiles(
-    docs: DataFrame, settings: JaccardSettings, block_texts: int
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Each document's text id and copies, and, for the length of the block, the pruned tiles with their texts."""
+def _candidates(
+    docs: DataFrame, settings: JaccardSettings, block_texts: int, find_cliques: bool
+) -> Iterator[_Candidates]:
+    """Steps 1 to 3. Only the members outlast the block."""
     ship_library(docs.sparkSession)
     docs = one_row_per_id(id_and_text(docs))
     schema = "doc_id LONG, fingerprint BINARY, n_words LONG, signature BINARY"
@@ -102,42 +113,79 @@ def _candidate_tiles(
                 "doc_id", "coalesce(text_id, doc_id) AS text_id", "coalesce(copies, 1) AS copies"
             )
         )
-    tiles = _tiles(texts.rows, settings, block_texts)
+    wording, buckets = docs.withColumnRenamed("doc_id", "text_id"), store_pass(_shared_buckets(texts.rows, settings))
+    crowded = buckets.rows.where(4 * F.col("texts") > block_texts).select("text_id", "bucket")
+    cliques = small_frame(docs.sparkSession, [], "text_id LONG, clique LONG")
+    if find_cliques and not crowded.isEmpty():
+        cliques = store_pass(proven_cliques(crowded, wording, settings)).rows
+    tiles = _tiles(buckets.rows.join(cliques, "text_id", "left"), texts.rows, block_texts)
     likely = store_pass(_by_tile(tiles).mapInArrow(partial(_keep_likely_texts, settings), tiles.schema))
-    texts.release()
     try:
-        yield members.rows, _by_tile(likely.rows.join(docs.withColumnRenamed("doc_id", "text_id"), "text_id"))
+        with_texts = _by_tile(likely.rows.join(wording, "text_id"))
+        yield _Candidates(members.rows, texts.rows.join(cliques, "text_id"), with_texts)
     finally:
-        likely.release()
+        for stored in (texts, buckets, likely):
+            stored.release()
 
 
-def _tiles(texts: DataFrame, settings: JaccardSettings, block_texts: int) -> DataFrame:
-    """A row for each text in each tile of each bucket that it shares. Signatures join only those rows."""
+def _shared_buckets(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each text in each `bucket` that it shares, with the bucket's number of `texts` and its own `load`."""
     width = settings.band_values * VALUE_TYPE.itemsize
     banded = texts.selectExpr("*", f"explode(sequence(0, {settings.bands - 1})) AS band").selectExpr(
-        "text_id", "band", "n_words", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
+        "text_id",
+        "band",
+        f"greatest(n_words, {_USUAL_WORDS}) AS load",
+        f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
     )
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.sum(F.greatest("n_words", F.lit(_USUAL_WORDS))).alias("load"))
-        .where("texts > 1")
-        .selectExpr("bucket", f"least(ceil(load / {block_texts * _USUAL_WORDS}), texts) AS blocks")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    return skew_safe_join(banded, shared, ["bucket"])
+
+
+def _tiles(buckets: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+    """A row for each text in each of its tiles.
+
+    A bucket's largest clique fills `tight` blocks of its own, which meet the `loose` blocks of the
+    other texts but not each other.
+    """
+    capacity = block_texts * _USUAL_WORDS
+    layouts = (
+        buckets.groupBy("bucket", "clique")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("bucket")
+        .agg(F.sum("load").alias("load"), F.expr("max(struct(IF(clique IS NULL, 0, load) AS load, clique)) AS main"))
+        .selectExpr(
+            "bucket",
+            "main.clique AS main",
+            f"ceil(main.load / {capacity}) AS tight",
+            f"ceil((load - main.load) / {capacity}) AS loose",
+        )
+        .where("loose > 0")
     )
     return (
-        skew_safe_join(banded.drop("n_words"), shared, ["bucket"])
+        skew_safe_join(buckets, layouts, ["bucket"])
         .join(texts, "text_id")
-        .selectExpr("*", "pmod(xxhash64(text_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr(
+            "*",
+            "IF(clique = main, loose + pmod(xxhash64(text_id), tight), pmod(xxhash64(text_id), loose)) AS block",
+            "explode(sequence(0, IF(clique = main, loose, loose + tight) - 1)) AS other",
+        )
         .selectExpr(
             "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
             "CAST(sign(block - other) AS INT) AS side",
             "band",
             "text_id",
+            "coalesce(clique, text_id) AS clique",
             "copies",
             "signature",
         )
     )
 
 
+def _links_within_cliques(cliqued: DataFrame) -> DataFrame:
+    sizes = cliqued.groupBy("clique").agg(F.sum("copies").alias("documents"))
+    return skew_safe_join(cliqued, sizes, ["clique"]).selectExpr("text_id", "clique", "documents - copies")
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "side")
 
@@ -157,7 +205,7 @@ def _likely_pairs(tiles: pa.RecordBatch, settings: JaccardSettings) -> Iterator[
     signature = flat_bytes(tiles["signature"])[0].view(VALUE_TYPE).reshape(len(tiles), -1)
     by_band = signature.reshape(len(tiles), settings.bands, -1).T
     band_keys = np.ascontiguousarray(reduce(pair_hash, by_band.astype(np.uint64)))
-    tile, side, band = (tiles[name].to_numpy() for name in ("tile", "side", "band"))
+    tile, side, band, clique = (tiles[name].to_numpy() for name in ("tile", "side", "band", "clique"))
     bounds, rows = run_bounds(tile), np.arange(len(tiles))
     sizes = np.diff(bounds)
     right_starts = np.repeat(bounds[:-1] + np.add.reduceat(side == _LEFT, bounds[:-1]), sizes)
@@ -165,7 +213,8 @@ def _likely_pairs(tiles: pa.RecordBatch, settings: JaccardSettings) -> Iterator[
     partners = np.where(side == _RIGHT, 0, np.repeat(bounds[1:], sizes) - first_partner)
     for some in (slice(*cut) for cut in even_cuts(partners, _PAIRS_AT_A_TIME)):
         left, right = np.repeat(rows[some], partners[some]), ranges(first_partner[some], partners[some])
-        for earlier, keys in enumerate(band_keys[: band[some].max()]):
+        # A common clique settles a pair before any band does.
+        for earlier, keys in enumerate([clique, *band_keys[: band[some].max()]], -1):
             undecided = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[undecided], right[undecided]
         yield prune(signature, np.stack([left, right]), settings)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 
 from shoptrail.llm.batches import bounds_of, run_bounds
 from shoptrail.llm.words import Words, pair_hash, scramble
@@ -65,6 +66,12 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, bounds_of(counts)[short], whole), np.maximum(counts, 1)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The different shingle hashes of each text."""
+    hashes, counts = shingles(Words(texts), width)
+    return [np.unique(own) for own in np.split(hashes, bounds_of(counts)[1:-1])]
+
+
 def signatures(words: Words, settings: JaccardSettings) -> np.ndarray:
     """One row per text: the low 16 bits of its least shingle under each of the permutations."""
     hashes, counts = shingles(words, settings.shingle_words)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shoptrail.llm import jaccard
 from shoptrail.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from shoptrail.llm.minhash import JaccardSettings, posteriors, prune, signatures
 from shoptrail.llm.words import Words
@@ -57,6 +58,21 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id != 2"))
 
 
+def test_a_crowd_of_near_copies_is_counted_in_full_with_a_few_tile_rows_each(spark, monkeypatch):
+    rng, tile_rows, tiles = random.Random(14), [], jaccard._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    base = prose(rng, 120)
+    docs = documents(spark, enumerate([*(edited(rng, base, 1) for _ in range(3000)), edited(rng, base, 12)]))
+    classes = near_duplicate_classes(docs, block_texts=16).groupBy("class_id", "n_links").count()
+    assert_same_rows(classes, [(0, 2999, 3000), (3000, 0, 1)])
+    assert tile_rows[0] < 3000 * JaccardSettings().bands
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert rows_of(near_duplicate_classes(documents(spark, []))) == []
 
