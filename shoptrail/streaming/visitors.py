@@ -118,7 +118,8 @@ def stream_retargeting_audience(
 ) -> DataFrame:
     """Update the stored retargeting audience from newly arrived sessions."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    drain(spark, audience_writer(stream_events(spark, data_dir, INTEREST_INPUT), warehouse, compact_every=compact_every))
+    events = stream_events(spark, data_dir, INTEREST_INPUT)
+    drain(spark, audience_writer(events, warehouse, compact_every=compact_every))
     return current_audience(warehouse)
 
 

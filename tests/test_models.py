@@ -148,7 +148,8 @@ def department_agreement(data_dir, similar, min_visits):
 def test_every_viewed_product_gets_ten_others_or_is_reported_without(medium_dir, similar):
     ranks = grouped(row[:2] for row in similar)
     assert {tuple(sorted(listed)) for listed in ranks.values()} == {tuple(range(1, 11)), (None,)}
-    assert set(ranks) == {sku for (sku,) in query(medium_dir, f"SELECT sku FROM {EVENTS} WHERE viewed AND sku NOT NULL")}
+    viewed = query(medium_dir, f"SELECT sku FROM {EVENTS} WHERE viewed AND sku NOT NULL")
+    assert set(ranks) == {sku for (sku,) in viewed}
     assert all(a != b for a, _, b, _ in similar)
 
 
