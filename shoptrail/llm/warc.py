@@ -24,8 +24,8 @@ def page_archive_report(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or scratch_folder(spark)
     write_warc(page_records(read_table(spark, data_dir, "pages")), folder)
     shared = ("page_id", "record_type", "refers_to_page_id")
-    responses = read_warc(spark, folder, [*shared, "payload"]).where("record_type = 'response'")
-    revisits = read_warc(spark, folder, [*shared, "payload_bytes", "payload_digest"]).where("record_type = 'revisit'")
+    responses = read_warc(spark, folder, [*shared, "payload"], "record_type = 'response'")
+    revisits = read_warc(spark, folder, [*shared, "payload_bytes", "payload_digest"], "record_type = 'revisit'")
     measured = responses.select(*shared, F.octet_length("payload").cast("long"), payload_digest(F.col("payload")))
     return revisits.union(measured).selectExpr(
         "page_id",

@@ -13,8 +13,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,22 +63,27 @@ _BATCH_ROWS, _BATCH_BYTES = 2048, 8 << 20
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), partition_bytes: int = 128 << 20
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    partition_bytes: int = 128 << 20,
 ) -> DataFrame:
     """The chosen `COLUMNS` of the records in an archive, or in all `.warc` and `.warc.gz` files under a folder.
 
-    Filters on header columns are applied before a record's block is touched, and payloads are only
-    inflated if `payload` is chosen. They come as stored, with any HTTP encoding. An absent header is
-    null, a folder without archives has no rows, and a damaged record raises an error with its offset.
-
-    Call this once per query: Spark keeps the filters that it pushed into a Python source with the
-    DataFrame. It also turns on `spark.sql.python.filterPushdown.enabled` for the session.
+    What `where` says about header columns is tested before a record's block is touched, and payloads
+    are only inflated if `payload` is chosen. They come as stored, with any HTTP encoding. An absent
+    header is null, a folder without archives has no rows, and a damaged record raises an error with
+    its offset. This turns on `spark.sql.python.filterPushdown.enabled` for the session.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     reader = spark.read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
     tasks = spark.sparkContext.defaultParallelism
-    return reader.load(_uri(spark, path), partition_bytes=partition_bytes, min_partitions=tasks)
+    records = reader.load(_uri(spark, path), partition_bytes=partition_bytes, min_partitions=tasks, push_filters=True)
+    # Spark remembers the filters last pushed into a Python source and applies them to every other use of
+    # the same DataFrame. No later filter is pushed past a non-deterministic one, so they never change.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = 128 << 20) -> None:
@@ -102,7 +108,7 @@ class WarcDataSource(source.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         sizes = (int(self.options.get(*option)) for option in (("partition_bytes", 128 << 20), ("min_partitions", 1)))
-        return WarcReader(self.options["path"], schema, *sizes)
+        return WarcReader(self.options["path"], schema, *sizes, self.options.get("push_filters") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -113,14 +119,14 @@ class WarcDataSource(source.DataSource):
 class WarcReader(source.DataSourceReader):
     """Plans whole files into partitions of even size, and reads of each record only what is asked for."""
 
-    def __init__(self, uri: str, schema: StructType, partition_bytes: int, min_partitions: int):
-        self._uri, self._schema = uri, schema
+    def __init__(self, uri: str, schema: StructType, partition_bytes: int, min_partitions: int, takes_filters: bool):
+        self._uri, self._schema, self._takes_filters = uri, schema, takes_filters
         self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
         self._filters: list[source.Filter] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
-        self._filters = [pushed for pushed in filters if _as_test(pushed)]
-        return [left for left in filters if not _as_test(left)]
+        self._filters = [pushed for pushed in filters if self._takes_filters and _as_test(pushed)]
+        return [left for left in filters if left not in self._filters]
 
     def partitions(self) -> list[source.InputPartition]:
         files = sorted(_archives(self._uri), key=lambda file: (-file.size, file.path))

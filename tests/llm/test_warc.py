@@ -33,7 +33,7 @@ def pages_table(spark, rows):
 
 
 def scan(path, columns, *filters):
-    reader = WarcReader(str(path), StructType.fromDDL(columns), 1 << 20, 1)
+    reader = WarcReader(str(path), StructType.fromDDL(columns), 1 << 20, 1, takes_filters=True)
     assert reader.pushFilters(list(filters)) == []
     batches = [batch for partition in reader.partitions() for batch in reader.read(partition)]
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -88,11 +88,18 @@ def test_another_program_can_unpack_the_files(archive):
 )
 def test_filters_select_the_same_rows_in_the_source_as_in_spark(spark, archive, tmp_path, condition, pushed):
     read_warc(spark, str(archive)).write.parquet(f"{tmp_path}/all")
-    filtered = read_warc(spark, str(archive)).where(condition).select("page_id")
-    assert ("Filter " not in filtered._jdf.queryExecution().executedPlan().toString()) == pushed
+    filtered = read_warc(spark, str(archive), where=condition).select("page_id")
+    columns_left_to_spark = re.findall(r"Filter .*#\d+", filtered._jdf.queryExecution().executedPlan().toString())
+    assert bool(columns_left_to_spark) != pushed
     assert_same_rows(filtered, spark.read.parquet(f"{tmp_path}/all").where(condition).select("page_id"))
 
 
+def test_filters_on_one_use_of_the_records_do_not_leak_into_another(spark, archive):
+    records = read_warc(spark, str(archive), where="page_id >= 0")
+    revisits, responses = (records.where(F.col("record_type") == kind) for kind in ("revisit", "response"))
+    assert [rows.count() for rows in (revisits, records, responses, revisits.union(responses))] == [29, 37, 8, 37]
+
+
 @pytest.mark.parametrize("content", [b"".join(FOREIGN), b"".join(map(gzip.compress, FOREIGN))], ids=["plain", "gzip"])
 def test_archives_of_other_writers_are_read_and_cut_ones_refused(spark, tmp_path, content):
     (tmp_path / "a.warc").write_bytes(content)
