@@ -107,7 +107,7 @@ class Intermediate:
         self._file_system, self._folder = hadoop_path(spark, folder)
         writer = rows.write.format("parquet").option("compression", "zstd")
         if bucket_by is None:
-            writer.save(folder)
+            writer.save(folder, mode="append")
             self.rows = spark.read.schema(rows.schema).parquet(folder)
         else:
             # Only a catalog table can declare buckets. Its files and the resolved plan outlive the entry.
@@ -129,9 +129,10 @@ class Intermediate:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The full URI of a new folder in the shared space, which goes away when the application ends."""
+    """The full URI of a new, empty folder in the shared space, which goes away when the application ends."""
     file_system, folder = hadoop_path(spark, f"{shared_folder(spark)}/intermediate/{uuid.uuid4().hex}")
     folder = file_system.makeQualified(folder)
+    file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
     return folder.toString()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.names import quoted
-from shoptrail.session import hadoop_path, in_session, private_session, shared_folder
+from shoptrail.session import hadoop_path, in_session, private_session, scratch_folder
 from shoptrail.sinks.marks import Marks
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,9 +46,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder, for a job that was given none."""
-        namespace = f"run_{uuid.uuid4().hex}"
-        return cls(spark, namespace, f"{shared_folder(spark)}/warehouses/{namespace}")
+        """A new, empty warehouse for a job that was given none. It goes away when the application ends."""
+        return cls(spark, f"run_{uuid.uuid4().hex}", scratch_folder(spark))
 
     def qualified(self, table: str) -> str:
         """The table's name in SQL. It also names a folder, so only letters, digits and underscores will do."""

@@ -4,7 +4,16 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shoptrail.session import Intermediate, materialize, materialized, run_together, session_settings, shared_folder
+from shoptrail.session import (
+    Intermediate,
+    hadoop_path,
+    materialize,
+    materialized,
+    run_together,
+    scratch_folder,
+    session_settings,
+    shared_folder,
+)
 
 
 def test_intermediate_rows_lie_in_the_shared_folder(spark):
@@ -20,6 +29,11 @@ def test_rows_materialized_for_a_block_are_gone_after_it(spark):
     assert not file.parent.exists()
 
 
+def test_a_scratch_folder_is_marked_for_deletion_at_exit(spark):
+    file_system, folder = hadoop_path(spark, scratch_folder(spark))
+    assert file_system.cancelDeleteOnExit(folder)
+
+
 def test_a_loop_keeps_only_its_latest_pass(spark):
     first = Intermediate(spark.range(3))
     file = Path(urlparse(first.rows.inputFiles()[0]).path)
