@@ -23,6 +23,10 @@ PHRASE_WORDS = 4
 # Documents whose cosines with all examples are held at a time.
 BLOCK_ROWS = 256
 
+# Latent vectors are rounded to so many steps per unit. Their products then add up without any rounding,
+# so that equal texts get equal cosines wherever they lie in a block.
+_GRID = 2.0**26
+
 # A word's shape keeps its punctuation and tells only capitals, digits and other letters apart.
 _SHAPES = np.arange(256, dtype=np.uint8)
 _SHAPES[ord("A") : ord("Z") + 1] = ord("A")
@@ -42,10 +46,10 @@ class NeighbourModel:
         """Per document, the good share of its nearest examples, each weighing its cosine to the power `sharpness`."""
         if not len(self.good):
             return np.zeros(len(terms))
-        cosines = _unit(terms @ self.projection) @ self.examples.T
+        cosines = _latent(terms, self.projection) @ self.examples.T
         last = min(neighbours, len(self.good))
         document, example = np.nonzero((cosines >= np.partition(cosines, -last)[:, [-last]]) & (cosines > 0))
-        weights = cosines[document, example].astype(float) ** sharpness
+        weights = cosines[document, example] ** sharpness
         total = np.bincount(document, weights, len(terms))
         return np.bincount(document, weights * self.good[example], len(terms)) / np.where(total > 0, total, 1)
 
@@ -76,8 +80,8 @@ def fit_neighbour_model(
     rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
     weighted = _unit(terms * rarity)
     axes = np.linalg.eigh(weighted.T @ weighted).eigenvectors[:, -dimensions:]
-    projection = rarity[:, None] * axes
-    return NeighbourModel(projection, _unit(terms @ projection), rows["good"].to_numpy())
+    projection = rarity[:, None] * axes.astype(float)
+    return NeighbourModel(projection, _latent(terms, projection), rows["good"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15, sharpness: float = 4) -> DataFrame:
@@ -128,6 +132,10 @@ def _example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"doc_id": block["doc_id"], "good": block["good"], "terms": terms})
 
 
+def _latent(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    return np.round(_unit(terms @ projection) * _GRID) / _GRID
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)

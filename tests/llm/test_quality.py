@@ -85,7 +85,7 @@ def test_scores_separate_junk_and_depend_on_the_text_alone(spark, data_dir):
     assert len(result) == len(ROWS) and all(0 <= row.score <= 1 for row in result)
     assert all(row.predicted == (row.score >= 0.3) for row in result)
     assert min(scores[i] for i in range(len(CLEAN))) > 0.7 > 0.3 > max(scores[TEXTS.index(text)] for text in JUNK)
-    assert scores[None] == pytest.approx(scores[1]) and scores[TEXTS.index(None)] == scores[TEXTS.index("")] == 0
+    assert scores[None] == scores[1] and scores[TEXTS.index(None)] == scores[TEXTS.index("")] == 0
 
 
 def test_neighbours_vote_by_their_cosines_and_ties_all_vote():
