@@ -11,6 +11,11 @@ from shoptrail.llm.batches import ranges
 ROOT = 0
 
 
+def arc_keys(sources: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """One number for each pair of a state and a label."""
+    return sources.astype(np.int64) << 32 | labels
+
+
 @dataclass
 class BackoffAutomaton:
     """States are histories, and weights are log-probabilities.
@@ -19,8 +24,7 @@ class BackoffAutomaton:
     the empty history, has an arc for every label. A state depends on the last `memory` labels only.
     """
 
-    arc_source: np.ndarray
-    arc_label: np.ndarray
+    arc_key: np.ndarray
     arc_target: np.ndarray
     arc_weight: np.ndarray
     failure_target: np.ndarray
@@ -30,11 +34,11 @@ class BackoffAutomaton:
 
     @cached_property
     def _arcs(self) -> pd.Index:
-        return pd.Index(self.arc_source << 32 | self.arc_label)
+        return pd.Index(self.arc_key, copy=False)
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each state goes on reading its label, and the weight of the arcs on the way."""
-        arcs = self._arcs.get_indexer(states << 32 | labels)
+        arcs = self._arcs.get_indexer(arc_keys(states, labels))
         targets, weights = self.arc_target[arcs], self.arc_weight[arcs]
         if len(failed := np.flatnonzero(arcs < 0)):
             targets[failed], onward = self.step(self.failure_target[states[failed]], labels[failed])

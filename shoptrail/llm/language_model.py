@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.automaton import ROOT, BackoffAutomaton
+from shoptrail.llm.automaton import ROOT, BackoffAutomaton, arc_keys
 from shoptrail.llm.batches import bounds_of
-from shoptrail.llm.ngram_counts import CHUNK_BYTES, Chunk, Ngrams, Totals, count_ngrams, sums_of_order
+from shoptrail.llm.ngram_counts import CHUNK_BYTES, Chunk, Ngrams, Totals, count_ngrams, sums_by_order
 from shoptrail.llm.parcels import Parcels, Records
 from shoptrail.sources.tables import read_table
 
@@ -51,11 +51,11 @@ def discount(totals: Totals) -> float:
 
 
 def _score_chunk(replies: Parcels, totals: Sequence[Totals], row: pa.Table, parcels: pa.Table) -> pa.Table:
-    chunk, answers, words = Chunk(row), replies.unpack(parcels), totals[0]
-    occurrences = sums_of_order(answers, 1)["occurrences"]
+    chunk, sums = Chunk(row), sums_by_order(replies.unpack(parcels), len(totals))
+    automaton = _compile(chunk.ngrams(len(totals)), sums, totals)
+    occurrences, words = sums[0]["occurrences"].astype(np.int64), totals[0]
     base = np.log10((occurrences + 1) / (words.occurrences + words.kinds + 1))[chunk.tokens]
     base[chunk.starts] = 0
-    automaton = _compile(chunk.ngrams(len(totals)), answers, totals)
     return pa.table(
         {
             "doc_id": chunk.doc_ids,
@@ -69,7 +69,7 @@ def _score_chunk(replies: Parcels, totals: Sequence[Totals], row: pa.Table, parc
     )
 
 
-def _compile(orders: Sequence[Ngrams], answers: Records, totals: Sequence[Totals]) -> BackoffAutomaton:
+def _compile(orders: Sequence[Ngrams], all_sums: Sequence[Records], totals: Sequence[Totals]) -> BackoffAutomaton:
     """An n-gram seen in training is an arc out of its history. One below the highest order is a state too.
 
     What a history's continuations are discounted by is the weight of its failure arc, and is spread by
@@ -79,8 +79,7 @@ def _compile(orders: Sequence[Ngrams], answers: Records, totals: Sequence[Totals
     followers, kinds = np.array([totals[0].counts]), np.array([totals[0].kinds])
     probability, shorter_state, start = 1 / (kinds + 1), np.array([ROOT]), ROOT
     parts = []
-    for below, (ngrams, total) in enumerate(zip(orders, totals)):
-        sums, taken = sums_of_order(answers, below + 1), discount(total)
+    for below, (ngrams, sums, taken) in enumerate(zip(orders, all_sums, map(discount, totals))):
         backoff = np.where(followers > 0, taken * kinds / np.maximum(followers, 1), 1)
         own_share = np.maximum(sums["count"] - taken, 0) / np.maximum(followers, 1)[ngrams.history]
         probability = own_share + backoff[ngrams.history] * probability[ngrams.shorter]
@@ -90,7 +89,7 @@ def _compile(orders: Sequence[Ngrams], answers: Records, totals: Sequence[Totals
             target = first_state[below + 1] + np.arange(len(ngrams.keys))
             start = target[ngrams.at[0]]
         arc = (sums["count"] > 0) | (below == 0)
-        source = first_state[below] + ngrams.history[arc]
-        parts.append((source, ngrams.word[arc], target[arc], np.log10(probability[arc]), *failures))
+        keys = arc_keys(first_state[below] + ngrams.history[arc], ngrams.word[arc])
+        parts.append((keys, target[arc].astype(np.int32), np.log10(probability[arc]), *failures))
         followers, kinds = sums["followers"], sums["kinds"]
     return BackoffAutomaton(*map(np.concatenate, zip(*parts)), start, len(orders) - 1)

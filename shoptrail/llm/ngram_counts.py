@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import bounds_of, by_text_size, flat_bytes
 from shoptrail.llm.corpus import store_pass, text_bytes
-from shoptrail.llm.parcels import Parcels, Records, take
+from shoptrail.llm.parcels import Parcels, Records, from_planes, take, to_planes
 from shoptrail.llm.words import Words, pair_hash
 from shoptrail.session import ship_library
 
@@ -70,8 +70,8 @@ class Chunk:
         self.address = row["address"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
         self.trains, self.lengths = (np.asarray(row[name][0].values) for name in ("trains", "lengths"))
-        self.word_keys = flat_bytes(row["word_keys"])[0].view("<u8")
-        self.tokens = flat_bytes(row["tokens"])[0].view("<i4")
+        self.word_keys = from_planes(flat_bytes(row["word_keys"])[0], "<u8")
+        self.tokens = from_planes(flat_bytes(row["tokens"])[0], "<i4")
         self.starts = bounds_of(self.lengths + 1)[:-1]
 
     def ngrams(self, highest: int) -> list[Ngrams]:
@@ -132,12 +132,16 @@ def count_ngrams(docs: DataFrame, highest: int, chunk_bytes: int = CHUNK_BYTES)
     return CountedCorpus(with_answers, replies, [totals.get(order, Totals()) for order in range(1, highest + 1)])
 
 
-def sums_of_order(answers: Records, order: int) -> Records:
-    """The answers for one order, in the places of the chunk's `Ngrams`."""
-    chosen = np.flatnonzero(answers["order"] == order)
-    in_place = np.empty_like(chosen)
-    in_place[answers["place"][chosen]] = chosen
-    return take(answers, in_place)
+def sums_by_order(answers: Records, highest: int) -> list[Records]:
+    """The `SUMS` of each order from 1, in the places of the chunk's `Ngrams` and in the narrowest type that fits."""
+    orders = []
+    for order in range(1, highest + 1):
+        chosen = np.flatnonzero(answers["order"] == order)
+        in_place = np.empty_like(chosen)
+        in_place[answers["place"][chosen]] = chosen
+        sums = ((name, answers[name][in_place]) for name in SUMS)
+        orders.append({name: values.astype(np.min_scalar_type(values.max())) for name, values in sums})
+    return orders
 
 
 def _encode(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +154,7 @@ def _encode(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         lists = {"doc_ids": batch["doc_id"], "trains": batch["train"], "lengths": pa.array(words.counts + 1)}
         yield pa.record_batch(
             {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in lists.items()}
-            | {"word_keys": [word_keys.astype("<u8").tobytes()], "tokens": [tokens.astype("<i4").tobytes()]}
+            | {"word_keys": [to_planes(word_keys.astype("<u8"))], "tokens": [to_planes(tokens.astype("<i4"))]}
         )
 
 

@@ -98,6 +98,16 @@ class Parcels:
             yield self._pack(records.pop("onward"), records)
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The first byte of every value, then the second, and so on, which compresses better than value after value."""
+    return _planes(values).tobytes()
+
+
+def from_planes(data: np.ndarray, kind: str) -> np.ndarray:
+    """The values of this kind that `to_planes` made these bytes of."""
+    return data.reshape(np.dtype(kind).itemsize, -1).T.flatten().view(kind)
+
+
 def _planes(values: np.ndarray) -> np.ndarray:
     """A view whose row `i` holds byte `i` of every value."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T
