@@ -6,7 +6,7 @@ import json
 import logging
 import os
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 from string import Template
 from typing import Any, get_args
@@ -55,11 +55,11 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
         if name not in parameters:
             raise ValueError(f"{job.__name__} has no option {name!r}; it has: {', '.join(parameters) or 'none'}")
         kind = parameters[name].annotation
-        takes_text = kind is str or (kind != Sequence[str] and str in get_args(kind))
+        takes_text = kind is str or (kind not in (Sequence[str], Mapping[str, str]) and str in get_args(kind))
         try:
             options[name] = value if takes_text else json.loads(value)
         except json.JSONDecodeError:
-            raise ValueError(f"option {name} takes a number or a JSON list, not {value!r}") from None
+            raise ValueError(f"option {name} takes a number or a JSON list or object, not {value!r}") from None
     return options
 
 

@@ -32,7 +32,7 @@ def view_match_writer(events: DataFrame, feed: DataFrame, warehouse: Warehouse,
         *keys, "CAST(shard_date AS TIMESTAMP_NTZ) AS delivered_at", "event_action AS view_action", "traffic_source"
     )
     purchases = feed.where(is_purchase()).selectExpr(*keys, "loaded_at AS delivered_at", "item_price")
-    arrivals = views.unionByName(purchases, allowMissingColumns=True).where(not_null(*JOIN_KEYS))
+    arrivals = views.unionByName(purchases, allowMissingColumns=True).where(not_null(*JOIN_KEYS, "delivered_at"))
     reach = f"INTERVAL {max_days:d} DAYS"
     nothing = small_frame(warehouse.spark, [], arrivals.schema.toDDL())
     warehouse.create(MATCHES_TABLE, _matches(nothing, nothing, reach).schema)

@@ -27,6 +27,8 @@ def test_options_are_text_only_where_the_job_wants_text():
     jobs = all_jobs()
     assert cli.job_options(jobs["sessions_to_order_events"], ["run_id=7"]) == {"run_id": "7"}
     assert cli.job_options(jobs["scan_wildcard_shards"], ['patterns=["a=*"]']) == {"patterns": ["a=*"]}
+    assert cli.job_options(jobs["audit_bytes_read"], ['order_reads={"a": "b"}']) == {"order_reads": {"a": "b"}}
+    assert cli.job_options(jobs["flatten_sessions"], ["pattern=1", "hit_types=[]"]) == {"pattern": "1", "hit_types": []}
 
 
 @pytest.mark.parametrize("arguments", ["absent", "build_orders --option colour=red", "personal_offers --option limit"])

@@ -186,6 +186,7 @@ def test_the_script_and_the_functions_store_the_same_tables(spark, warehouse, re
     zones = [*ZONE_OFFSET_HOURS, "+05:30", "-11:00"]
     times = [f"2023-05-01 {hour:02}:15:00 {zone}" for hour in range(24) for zone in zones]
     feed = [feed_row("a", place, [None, "A", "B"][place % 3], time=time) for place, time in enumerate(times)]
+    feed += [feed_row("a", 1, "A", VIEW, price=price) for price in range(150)]
     data_dir = write_shop(
         tmp_path, transactions=[*feed, feed_row("a", 1, "unsold", VIEW), feed_row("a", 1, "A", time=None)]
     )

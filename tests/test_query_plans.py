@@ -74,4 +74,6 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, small_dir):
 @pytest.mark.parametrize("name", ANALYSES)
 def test_an_analysis_stays_in_the_jvm_pairs_nothing_blindly_and_reads_no_labels(spark, empty_dir, name):
     plan = plan_of(JOBS[name](spark, empty_dir))
-    assert not re.search("Python|CartesianProduct|BroadcastNestedLoopJoin|eventLabel|event_label|v2ProductName", plan)
+    assert not re.search("Python|CartesianProduct|BroadcastNestedLoopJoin|event_label|v2ProductName", plan)
+    # Search terms and banners are known by their labels, so that report alone needs them.
+    assert ("eventLabel" in plan) == (name == "search_and_banner_performance")

@@ -58,6 +58,12 @@ def test_a_new_catalog_finds_the_stored_tables(spark, warehouse, restarted):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_statement_runs_once_and_the_callers_session_sees_its_rows(spark, warehouse):
+    assert warehouse.replace("t", spark.range(2)).count() == 2
+    warehouse.execute("INSERT INTO t VALUES (7)")
+    assert spark.table(warehouse.qualified("t")).count() == 3
+
+
 def test_a_location_may_hold_spaces(spark, tmp_path):
     warehouse = Warehouse(spark, "spaced", str(tmp_path / "my tables"))
     warehouse.replace("t", spark.range(1))
