@@ -1,6 +1,7 @@
 """Shuffling one small record per word of a corpus without paying for one Spark row per record."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from shoptrail.llm.batches import binary_values, even_cuts, flat_bytes, run_boun
 from shoptrail.llm.words import scramble, spread
 
 Records = dict[str, np.ndarray]
+Router = Callable[[Records], np.ndarray]
 
 # A sender makes at most so many parcels of its records, so that parcels stay large on any corpus.
 FAN_OUT = 4096
@@ -48,20 +50,30 @@ class Parcels:
             return self._pack(spread(scramble(addresses), self._relays), {**records, "onward": addresses})
         return self._pack(addresses, records)
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """The packed rows, grouped by the addresses that their records were sent to."""
+    def deliver(self, parcels: DataFrame, reroute: Router | None = None) -> GroupedData:
+        """The packed rows, grouped by the addresses that their records were sent to.
+
+        A relay sees the records of many senders together. There `reroute` may update them and give them
+        new addresses, which lets it turn away what would otherwise pile up at one.
+        """
         if self._relays:
             at_relays = parcels.hint("rebalance", "address").sortWithinPartitions("address")
-            parcels = at_relays.mapInArrow(self._forward, self.schema)
+            parcels = at_relays.mapInArrow(partial(self._forward, reroute), self.schema)
         return parcels.groupBy("address")
 
-    def receive(self, parcels: DataFrame, function: Callable[[Records], pa.RecordBatch], schema: str) -> DataFrame:
-        """The rows that `function` makes of all the records of each address."""
+    def receive(
+        self,
+        parcels: DataFrame,
+        function: Callable[[Records], pa.RecordBatch],
+        schema: str,
+        reroute: Router | None = None,
+    ) -> DataFrame:
+        """The rows that `function` makes of all the records that `deliver` brings to each address."""
 
         def open_parcels(group: pa.Table) -> pa.Table:
             return pa.table(function(self.unpack(group)))
 
-        return self.deliver(parcels).applyInArrow(open_parcels, schema)
+        return self.deliver(parcels, reroute).applyInArrow(open_parcels, schema)
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> Records:
         """The records of all these parcels."""
@@ -93,9 +105,10 @@ class Parcels:
                 columns[f"{name}_{byte}"] = binary_values(plane.copy(), bounds) if bytes_used[byte] else zeros
         return pa.record_batch(columns)
 
-    def _forward(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _forward(self, reroute: Router | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in self.unpack_each(batches):
-            yield self._pack(records.pop("onward"), records)
+            onward = records.pop("onward")
+            yield self._pack(reroute(records) if reroute else onward, records)
 
 
 def to_planes(values: np.ndarray) -> bytes:

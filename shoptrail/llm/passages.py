@@ -103,7 +103,8 @@ def _levels(docs: DataFrame, length: int, bucket_bytes: int) -> Iterator[tuple[i
     parcels = Parcels(_WINDOW_FIELDS, text_bytes(texts) // bucket_bytes + 1)
 
     def repeats_among(candidates: DataFrame) -> Intermediate:
-        return store_pass(parcels.receive(candidates, partial(_keep_repeats, parcels), parcels.schema))
+        keep, reroute = partial(_keep_repeats, parcels), partial(_settle_and_route, parcels)
+        return store_pass(parcels.receive(candidates, keep, parcels.schema, reroute))
 
     level = repeats_among(texts.mapInArrow(partial(_all_windows, parcels, length, bucket_bytes), parcels.schema))
     try:
@@ -127,16 +128,21 @@ def _all_windows(
 
 
 def _send_candidates(parcels: Parcels, names: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Only a sender's earliest window of each name goes to that name's bucket, so no common passage floods one.
+    windows = {"name": names, "doc_id": doc_ids, "start": starts, "standing": np.full(len(names), _ALONE, np.uint8)}
+    return parcels.pack(_settle_and_route(parcels, windows), windows)
+
+
+def _settle_and_route(parcels: Parcels, windows: Records) -> np.ndarray:
+    """Compare the windows at hand, and address only the earliest of each name to that name's bucket.
 
     The others are known to be later copies already, and pass through the bucket of their document.
+    Each sender does this, and each relay again for thousands of senders, so no common passage floods a bucket.
     """
-    windows = {"name": names, "doc_id": doc_ids, "start": starts, "standing": np.full(len(names), _ALONE, np.uint8)}
     _compare(windows)
     settled = windows["standing"] == _LATER
-    route = names.copy()
-    route[settled] = scramble(doc_ids[settled])
-    return parcels.pack(parcels.address_of(route), windows)
+    route = windows["name"].copy()
+    route[settled] = scramble(windows["doc_id"][settled])
+    return parcels.address_of(route)
 
 
 def _compare(windows: Records) -> None:

@@ -1,10 +1,13 @@
 import random
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pytest
 
 from shoptrail.jobs import plain_sql
+from shoptrail.llm import passages
+from shoptrail.llm.parcels import Parcels
 from shoptrail.llm.passages import (
     longest_repeats,
     remove_repeated_passages,
@@ -40,6 +43,20 @@ def test_removal_equals_comparing_all_windows(spark, window, first_window):
     assert all(text == (texts[i] or "") for i, text, _, removed in result if not removed)
 
 
+def test_relays_keep_a_window_of_every_sender_from_flooding_its_bucket(spark, monkeypatch):
+    keep_repeats = passages._keep_repeats
+
+    def keep_repeats_of_a_small_bucket(parcels, windows):
+        assert len(windows["name"]) < 100
+        return keep_repeats(parcels, windows)
+
+    monkeypatch.setattr(passages, "Parcels", partial(Parcels, fan_out=3))
+    monkeypatch.setattr(passages, "_keep_repeats", keep_repeats_of_a_small_bucket)
+    texts = {doc_id: f"first{doc_id} all rights reserved here last{doc_id}" for doc_id in range(300, 0, -1)}
+    result = rows_of(remove_repeated_passages(documents(spark, texts.items()), 4, 2, bucket_bytes=100))
+    assert_same_rows([(i, words_of(text), *counts) for i, text, *counts in result], kept_words(texts, 4))
+
+
 def test_stripping_keeps_columns_and_layout_and_drops_what_lost_every_word(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\ny a\tb  z\n"), (3, "a b"), (4, None)])
     stripped = strip_repeated_passages(docs, 2, 2)
