@@ -1,9 +1,9 @@
 """Corpus-wide Kneser-Ney counts, delivered to each chunk of documents for the n-grams that it holds.
 
 The counts grow with the corpus, so they are never gathered or broadcast. For each order, from the
-highest down, a chunk sends one record per different n-gram to the shard of that n-gram's hash, and
-gets the corpus totals back. The shard also names one chunk as the n-gram's owner, which counts it
-once towards its shorter n-grams in the next exchange.
+highest down, a chunk sends one record per different n-gram to a `Tally`, and gets the corpus totals
+back. The tally also names one chunk as the n-gram's owner, which counts it once towards its shorter
+n-grams in the next exchange.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import bounds_of, by_text_size, flat_bytes
 from shoptrail.llm.corpus import store_pass, text_bytes
 from shoptrail.llm.parcels import Parcels, Records, from_planes, take, to_planes
+from shoptrail.llm.tallies import Tally
 from shoptrail.llm.words import Words, pair_hash
 from shoptrail.session import ship_library
 
@@ -34,8 +35,6 @@ START, END = 0, 1
 # their number. `occurrences` is kept for single words only.
 SUMS = ("count", "followers", "kinds", "occurrences")
 
-_REQUEST_FIELDS = {"key": "<u8", "sender": "<i8", "place": "<u4", **dict.fromkeys(SUMS, "<i8")}
-_REPLY_FIELDS = {"order": "u1", "place": "<u4", "owner": "?", **dict.fromkeys(SUMS, "<i8")}
 _CHUNK_SCHEMA = "doc_ids ARRAY<LONG>, trains ARRAY<BOOLEAN>, lengths ARRAY<LONG>, word_keys BINARY, tokens BINARY"
 _CHUNKS_PER_BUCKET = 4
 
@@ -117,12 +116,13 @@ def count_ngrams(docs: DataFrame, highest: int, chunk_bytes: int = CHUNK_BYTES)
     chunks = store_pass(numbered.rows.repartition(buckets, "address"), (buckets, "address")).rows
     numbered.release()
 
-    requests, replies = Parcels(_REQUEST_FIELDS, shards), Parcels(_REPLY_FIELDS, shards)
+    tally = Tally(SUMS, shards)
+    replies = tally.replies
     above = answers = spark.createDataFrame([], replies.schema).limit(0)
     for order in range(highest, 0, -1):
         with_above = chunks.groupBy("address").cogroup(replies.deliver(above))
-        asked = with_above.applyInArrow(partial(_ask, requests, replies, order, highest), requests.schema)
-        above = store_pass(requests.receive(asked, partial(_answer, replies, order), replies.schema)).rows
+        asked = with_above.applyInArrow(partial(_ask, tally, order, highest), tally.requests.schema)
+        above = tally.answer(asked, order).rows
         answers = answers.union(above)
 
     schema = ", ".join(f"{name} LONG" for name in ("order", *Totals._fields))
@@ -158,14 +158,14 @@ def _encode(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _ask(requests: Parcels, replies: Parcels, order: int, highest: int, row: pa.Table, above: pa.Table) -> pa.Table:
+def _ask(tally: Tally, order: int, highest: int, row: pa.Table, above: pa.Table) -> pa.Table:
     chunk = Chunk(row)
     orders = chunk.ngrams(min(order + 1, highest))
     ngrams, size = orders[order - 1], len(orders[order - 1].keys)
     if order == highest:
         sums = {"count": chunk.training_counts(ngrams)}
     else:
-        longer, answers = orders[order], replies.unpack(above)
+        longer, answers = orders[order], tally.replies.unpack(above)
         owned = answers["place"][answers["owner"]]
         sums = {
             "count": np.bincount(longer.shorter[owned], minlength=size),
@@ -174,17 +174,7 @@ def _ask(requests: Parcels, replies: Parcels, order: int, highest: int, row: pa.
         }
     if order == 1:
         sums["occurrences"] = chunk.training_counts(ngrams)
-    records = {"key": ngrams.keys, "sender": np.full(size, chunk.address), "place": np.arange(size), **sums}
-    return pa.table(requests.pack(requests.address_of(ngrams.keys), records))
-
-
-def _answer(replies: Parcels, order: int, asked: Records) -> pa.RecordBatch:
-    keys, ngram = np.unique(asked["key"], return_inverse=True)
-    sums = {name: np.bincount(ngram, asked[name])[ngram] for name in SUMS if asked[name].any()}
-    owners, has_it = np.full(len(keys), -1), asked["count"] > 0
-    np.maximum.at(owners, ngram[has_it], asked["sender"][has_it])
-    answers = {"order": np.full(len(ngram), order, np.uint8), "place": asked["place"], **sums}
-    return replies.pack(asked["sender"], answers | {"owner": owners[ngram] == asked["sender"]})
+    return tally.ask(chunk.address, ngrams.keys, sums)
 
 
 def _subtotals(replies: Parcels, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
