@@ -1,8 +1,11 @@
-"""Finding crowds of near copies that are all linked to each other, without looking at their pairs.
+"""Settling crowds of near copies without looking at their pairs.
 
 Take any set P of shingles. If two texts lack m and m' of P and hold e and e' others, their similarity
 is at least (|P| - m - m') / (|P| + e + e'). So all texts for which (|P| - 2m) / (|P| + 2e) reaches the
 threshold are linked to each other. The choice of P only decides how many texts that proves it for.
+
+Where only the classes matter, less has to be proven: all texts that are linked to one central text
+are in its class, whether or not they are linked to each other.
 """
 
 import numpy as np
@@ -20,6 +23,10 @@ from shoptrail.session import materialize, materialized
 # The texts of a crowd that vote on which shingles are typical of it.
 _VOTERS = 15
 
+# From the columns of `_overlaps`: a text's similarity to the pivot, and its least to any text that is as close.
+_SIMILARITY = "shared / (own + pivot - shared)"
+_LEAST_SIMILARITY = "(2 * shared - pivot) / (pivot + 2 * (own - shared))"
+
 
 def proven_cliques(crowded: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Each `text_id` that is proven to be linked to all others of its `clique`, which is their smallest id.
@@ -27,25 +34,58 @@ def proven_cliques(crowded: DataFrame, texts: DataFrame, settings: JaccardSettin
     `crowded` lists each `text_id` in each large `bucket`, and `texts` has its `text`. The work is one
     comparison per text, with the shingles that most of its crowd hold.
     """
+    with materialized(_crowds(crowded)) as crowds, materialized(texts.join(crowds, "text_id")) as members:
+        compared = _overlaps(members, _voters(members), settings)
+        return _named_groups(compared.where(F.expr(_LEAST_SIMILARITY) > settings.threshold))
+
+
+def proven_stars(crowded: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Like `proven_cliques`, but a group is a crowd's most typical text and all those that are linked to it.
+
+    That takes two comparisons per text, and settles crowds that are too loose to be cliques.
+    """
+    with materialized(_crowds(crowded)) as crowds, materialized(texts.join(crowds, "text_id")) as members:
+        most_typical = F.expr(f"max(struct({_SIMILARITY}, text_id)).text_id AS text_id")
+        centres = _overlaps(members, _voters(members), settings).groupBy("crowd").agg(most_typical)
+        with materialized(centres) as centres:
+            compared = _overlaps(members, members.join(centres, "text_id", "semi"), settings)
+            return _named_groups(compared.where(F.expr(_SIMILARITY) >= settings.threshold))
+
+
+def _overlaps(members: DataFrame, voters: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """How many shingles each member has of its `own`, its crowd's `pivot` has, and they have `shared`.
+
+    The pivot is the set of shingles that most of the crowd's `voters` hold.
+    """
 
     @F.arrow_udf("binary")
-    def typical_shingles(voters: pa.Array) -> pa.Array:
-        return pa.array([_majority(shingle_sets(own.values, settings.shingle_words)) for own in voters], pa.binary())
+    def typical_shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([_majority(shingle_sets(own.values, settings.shingle_words)) for own in texts], pa.binary())
 
-    @F.arrow_udf("boolean")
-    def is_close(text: pa.Array, typical: pa.Array) -> pa.Array:
-        close = []
+    @F.arrow_udf("own LONG, pivot LONG, shared LONG")
+    def sizes(text: pa.Array, typical: pa.Array) -> pa.Array:
+        found = []
         for batch in by_text_size([pa.record_batch({"text": text, "typical": typical})], CACHED_BYTES):
-            for own, pivot in zip(shingle_sets(batch["text"], settings.shingle_words), batch["typical"]):
-                close.append(_least_similarity(own, np.frombuffer(pivot.as_py(), np.uint64)) > settings.threshold)
-        return pa.array(close, pa.bool_())
+            for own, packed in zip(shingle_sets(batch["text"], settings.shingle_words), batch["typical"]):
+                pivot = np.frombuffer(packed.as_py(), np.uint64)
+                found.append((len(own), len(pivot), len(np.intersect1d(own, pivot, assume_unique=True))))
+        return pa.array(found, pa.struct(dict.fromkeys(("own", "pivot", "shared"), pa.int64())))
 
-    with materialized(_crowds(crowded)) as crowds, materialized(texts.join(crowds, "text_id")) as members:
-        voters = top_per_group(members, ["crowd"], [F.xxhash64("text_id")], _VOTERS)
-        typical = voters.groupBy("crowd").agg(typical_shingles(F.collect_list("text")).alias("typical"))
-        compared = skew_safe_join(members, typical, ["crowd"])
-        close = materialize(compared.where(is_close("text", "typical")).select("crowd", "text_id"))
-    return skew_safe_join(close, close.groupBy("crowd").agg(F.min("text_id").alias("clique")), ["crowd"]).drop("crowd")
+    typical = voters.groupBy("crowd").agg(typical_shingles(F.collect_list("text")).alias("typical"))
+    # Left deterministic, the function would be copied into every filter on its result.
+    measured = sizes.asNondeterministic()("text", "typical").alias("sizes")
+    compared = skew_safe_join(members, typical, ["crowd"]).select("crowd", "text_id", measured)
+    return compared.select("crowd", "text_id", "sizes.*")
+
+
+def _voters(members: DataFrame) -> DataFrame:
+    return top_per_group(members, ["crowd"], [F.xxhash64("text_id")], _VOTERS)
+
+
+def _named_groups(chosen: DataFrame) -> DataFrame:
+    chosen = materialize(chosen.select("crowd", "text_id"))
+    names = chosen.groupBy("crowd").agg(F.min("text_id").alias("clique"))
+    return skew_safe_join(chosen, names, ["crowd"]).drop("crowd")
 
 
 def _crowds(crowded: DataFrame) -> DataFrame:
@@ -59,8 +99,3 @@ def _crowds(crowded: DataFrame) -> DataFrame:
 def _majority(sets: list[np.ndarray]) -> bytes:
     hashes, votes = np.unique(np.concatenate(sets), return_counts=True)
     return hashes[2 * votes > len(sets)].tobytes()
-
-
-def _least_similarity(own: np.ndarray, pivot: np.ndarray) -> float:
-    shared = len(np.intersect1d(own, pivot, assume_unique=True))
-    return (2 * shared - len(pivot)) / (len(pivot) + 2 * (len(own) - shared))

@@ -8,10 +8,11 @@
 
 A pair belongs to the first band that it agrees in, so exactly one tile decides it. Candidate pairs
 exist only inside tasks: what is shuffled is one row per text and tile. Where a crowd of near copies
-is one of the `proven_cliques`, its inner links are counted and need no tiles at all.
+is one of the `proven_cliques`, its inner links are counted and need no tiles at all. Dropping
+duplicates needs no link counts, so there the wider `proven_stars` stand in for cliques.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import binary_values, by_text_size, even_cuts, flat_bytes, ranges, run_bounds, whole_groups
-from shoptrail.llm.cliques import proven_cliques
+from shoptrail.llm.cliques import proven_cliques, proven_stars
 from shoptrail.llm.corpus import id_and_text, join_decisions, one_row_per_id, store_pass
 from shoptrail.llm.minhash import VALUE_TYPE, JaccardSettings, exact_jaccard, prune, signatures
 from shoptrail.llm.words import CACHED_BYTES, Words, pair_hash
@@ -41,6 +42,9 @@ _PAIRS_AT_A_TIME = 1 << 17
 # In a tile, the left block meets the right one, or a single block meets itself.
 _LEFT, _SINGLE, _RIGHT = -1, 0, 1
 
+# Finds groups of texts in crowded buckets whose inner pairs need not be compared.
+_Settler = Callable[[DataFrame, DataFrame, JaccardSettings], DataFrame]
+
 
 class _Candidates(NamedTuple):
     """Each document with its text; each text of a clique with its copies; the pruned tiles with their texts."""
@@ -65,14 +69,7 @@ def near_duplicate_classes(
     to nothing. Ids follow `one_row_per_id`, other columns are ignored, and an empty table gives an
     empty one.
     """
-    with _candidates(docs, settings, block_texts, find_cliques=True) as (members, cliqued, tiles):
-        summaries = tiles.mapInArrow(partial(_summarise_links, settings), "text_id LONG, root LONG, links LONG")
-        linked = store_pass(summaries.union(_links_within_cliques(cliqued))).rows
-    classes = component_roots(linked.select("text_id", "root")).withColumnRenamed("node", "text_id")
-    per_text = linked.groupBy("text_id").agg(F.sum("links").alias("links")).join(classes, "text_id", "left")
-    return skew_safe_join(members, per_text, ["text_id"], "left").selectExpr(
-        "doc_id", "coalesce(root, text_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
+    return _classes(docs, settings, block_texts, proven_cliques)
 
 
 def similar_pairs(
@@ -82,20 +79,34 @@ def similar_pairs(
 
     A group of near copies has a row for each of its pairs here; `near_duplicate_classes` only counts them.
     """
-    with _candidates(docs, settings, block_texts, find_cliques=False) as (members, _, tiles):
+    with _candidates(docs, settings, block_texts, settle=None) as (members, _, tiles):
         pairs = tiles.mapInArrow(partial(_list_links, settings), "text_id LONG, other_id LONG, jaccard DOUBLE")
         return store_pass(pairs).rows, members.select("doc_id", "text_id")
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
     """The document with the smallest id of each of the `near_duplicate_classes`, with its columns unchanged."""
-    firsts = near_duplicate_classes(docs, settings).where("doc_id = class_id").select("doc_id")
+    firsts = _classes(docs, settings, block_texts, proven_stars).where("doc_id = class_id").select("doc_id")
     return join_decisions(one_row_per_id(docs), firsts, "semi").select("document.*")
 
 
+def _classes(docs: DataFrame, settings: JaccardSettings, block_texts: int, settle: _Settler) -> DataFrame:
+    """`class_id` and `n_links`, taking all texts of a group that `settle` finds as linked to each other."""
+    with _candidates(docs, settings, block_texts, settle) as (members, cliqued, tiles):
+        summaries = tiles.mapInArrow(partial(_summarise_links, settings), "text_id LONG, root LONG, links LONG")
+        linked = store_pass(summaries.union(_links_within_cliques(cliqued))).rows
+    classes = component_roots(linked.select("text_id", "root")).withColumnRenamed("node", "text_id")
+    per_text = linked.groupBy("text_id").agg(F.sum("links").alias("links")).join(classes, "text_id", "left")
+    return skew_safe_join(members, per_text, ["text_id"], "left").selectExpr(
+        "doc_id", "coalesce(root, text_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
+    )
+
+
 @contextmanager
 def _candidates(
-    docs: DataFrame, settings: JaccardSettings, block_texts: int, find_cliques: bool
+    docs: DataFrame, settings: JaccardSettings, block_texts: int, settle: _Settler | None
 ) -> Iterator[_Candidates]:
     """Steps 1 to 3. Only the members outlast the block."""
     ship_library(docs.sparkSession)
@@ -116,8 +127,8 @@ def _candidates(
     wording, buckets = docs.withColumnRenamed("doc_id", "text_id"), store_pass(_shared_buckets(texts.rows, settings))
     crowded = buckets.rows.where(4 * F.col("texts") > block_texts).select("text_id", "bucket")
     cliques = small_frame(docs.sparkSession, [], "text_id LONG, clique LONG")
-    if find_cliques and not crowded.isEmpty():
-        cliques = store_pass(proven_cliques(crowded, wording, settings)).rows
+    if settle and not crowded.isEmpty():
+        cliques = store_pass(settle(crowded, wording, settings)).rows
     tiles = _tiles(buckets.rows.join(cliques, "text_id", "left"), texts.rows, block_texts)
     likely = store_pass(_by_tile(tiles).mapInArrow(partial(_keep_likely_texts, settings), tiles.schema))
     try:

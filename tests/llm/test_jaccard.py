@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shoptrail.llm import jaccard
+from shoptrail.llm.cliques import proven_stars
 from shoptrail.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from shoptrail.llm.minhash import JaccardSettings, posteriors, prune, signatures
 from shoptrail.llm.words import Words
@@ -35,11 +36,16 @@ def links(texts):
     return {pair: value for pair, value in similarity.items() if value >= 0.8}
 
 
-@pytest.mark.parametrize("block_texts", [1024, 8])
-def test_classes_and_link_counts_equal_comparing_all_pairs(spark, texts, links, block_texts):
+@pytest.fixture(scope="module")
+def classes(texts, links):
     classes = {doc_id: {doc_id} for doc_id in texts}
     for a, b in links:
         classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
+    return classes
+
+
+@pytest.mark.parametrize("block_texts", [1024, 8])
+def test_classes_and_link_counts_equal_comparing_all_pairs(spark, texts, links, classes, block_texts):
     expected = [(doc_id, min(classes[doc_id]), sum(doc_id in pair for pair in links)) for doc_id in texts]
     docs = documents(spark, [*texts.items(), next(iter(texts.items())), (None, "one")])
     assert_same_rows(near_duplicate_classes(docs, block_texts=block_texts), expected)
@@ -53,6 +59,20 @@ def test_pairs_and_membership_hold_every_link_with_its_exact_similarity(spark, t
     assert_same_rows(pairs, expected)
 
 
+def test_dropping_keeps_the_first_of_each_class_of_all_pairs(spark, texts, classes):
+    kept = drop_near_duplicates(documents(spark, texts.items()), block_texts=8)
+    assert_same_rows(kept.select("doc_id"), {(min(members),) for members in classes.values()})
+
+
+def test_a_crowd_too_loose_for_a_clique_is_one_star_without_its_outsiders(spark):
+    rng = random.Random(5)
+    base = prose(rng, 150)
+    crowd = [*(edited(rng, base, 3) for _ in range(60)), base, edited(rng, base, 12)]
+    texts = documents(spark, enumerate(crowd)).selectExpr("doc_id AS text_id", "text")
+    stars = proven_stars(texts.selectExpr("text_id", "0L AS bucket"), texts, JaccardSettings())
+    assert_same_rows(stars, [(text_id, 0) for text_id in range(61)])
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, [(2, "a b c"), (1, "a  b\nc"), (3, "a b"), (4, None), (5, None)])
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id != 2"))
