@@ -65,8 +65,7 @@ def apply_new_loads(warehouse: Warehouse, feed: DataFrame, through: str | None =
     """
     orders = open_orders(warehouse, ORDERS_TABLE)
     batch = orders.next_batch()
-    warehouse.create(LOADS_TABLE, StructType.fromDDL("loaded_at TIMESTAMP_NTZ, batch INT"))
-    applied = warehouse.read(LOADS_TABLE).where(f"batch < {batch}")
+    applied = _applied_loads(warehouse, batch)
     if through is not None:
         feed = feed.where(F.col("loaded_at") <= F.lit(through).cast("timestamp_ntz"))
     new_loads = materialize(feed.select("loaded_at").distinct().join(applied, "loaded_at", "anti"))
@@ -79,17 +78,39 @@ def apply_new_loads(warehouse: Warehouse, feed: DataFrame, through: str | None =
     add_to_orders(orders, skew_safe_join(recent, new_loads, ["loaded_at"], "semi"), batch)
 
 
+def recent_loads(warehouse: Warehouse, feed: DataFrame, days: int) -> DataFrame:
+    """The feed from `days` before its newest applied load on, by a filter that reaches the scan. All, if none is."""
+    applied = _applied_loads(warehouse, open_orders(warehouse, ORDERS_TABLE).next_batch())
+    start = applied.selectExpr(f"string(max(loaded_at) - INTERVAL {days:d} DAYS)").first()[0]
+    return feed if start is None else feed.where(F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
+
+
 def refresh_orders_incrementally(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, runs: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    runs: int = 3,
+    lookback_days: int | None = None,
 ) -> DataFrame:
-    """Catch the orders table up with the feed in `runs` steps; late rows update orders of earlier days."""
+    """Catch the orders table up with the feed in `runs` steps; late rows update orders of earlier days.
+
+    The load times of the whole feed are searched, so a load is found however late it lands. Where none
+    lands more than `lookback_days` behind the newest, saying so spares reading the older history.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     feed = read_feed(spark, data_dir)
+    if lookback_days is not None:
+        feed = recent_loads(warehouse, feed, lookback_days)
     for through in run_limits(feed, "loaded_at", runs):
         apply_new_loads(warehouse, feed, through)
     return warehouse.read(ORDERS_TABLE).select(*ORDER_KEY, "revenue_sum", "last_loaded_at")
 
 
+def _applied_loads(warehouse: Warehouse, next_batch: int) -> DataFrame:
+    warehouse.create(LOADS_TABLE, StructType.fromDDL("loaded_at TIMESTAMP_NTZ, batch INT"))
+    return warehouse.read(LOADS_TABLE).where(f"batch < {next_batch}")
+
+
 def _totals(rows: DataFrame, *more_keys: str) -> DataFrame:
     totals = rows.groupBy(*ORDER_KEY, *more_keys).agg(
         F.expr("sum(cart_rows) AS cart_rows"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.incremental.event_days import DAILY_EVENTS_TABLE, backfill_days, load_punctual_sessions
 from shoptrail.incremental.order_details import LINES_TABLE, VERSION_ORDER, upsert_lines, upsert_order_details
-from shoptrail.incremental.orders import LOADS_TABLE, ORDERS_TABLE, refresh_orders_incrementally
+from shoptrail.incremental.orders import LOADS_TABLE, ORDERS_TABLE, recent_loads, refresh_orders_incrementally
 from shoptrail.incremental.sessions import QUARANTINE_TABLE, SESSION_KEY, SESSIONS_TABLE, merge_restated_sessions
 from shoptrail.jobs import plain_sql
 from shoptrail.sinks.marks import Marks
-from shoptrail.sources.tables import read_sessions, read_table
+from shoptrail.sources.tables import read_feed, read_sessions, read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_before
 from tests.shop import CART, DAY, VIEW, at, feed_row, hit, session, write_shop
@@ -53,6 +53,16 @@ def test_orders_without_any_date_survive_a_restart(spark, warehouse, restarted,
     assert refresh_orders_incrementally(spark, data_dir, restarted(), runs=1).count() == 2
 
 
+def test_a_lookback_finds_late_loads_within_it_and_does_not_read_older_ones(spark, warehouse, tmp_path):
+    data_dir = write_shop(tmp_path, transactions=[feed_row("a", load, "A", load=load) for load in (1, 10)])
+    refresh_orders_incrementally(spark, data_dir, warehouse, runs=1, lookback_days=3)
+    write_shop(tmp_path, transactions=[feed_row("a", load, "A", load=load) for load in (6, 7, 11)])
+    scan = recent_loads(warehouse, read_feed(spark, data_dir), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at" in scan
+    orders = refresh_orders_incrementally(spark, data_dir, warehouse, runs=1, lookback_days=3)
+    assert_same_rows(orders.select("order_id", "revenue_sum"), [(load, 10) for load in (1, 7, 10, 11)])
+
+
 def test_shards_may_be_merged_newest_first_twice_and_after_a_stop(spark, warehouse, restarted, odd_dir):
     merge_restated_sessions(spark, odd_dir, warehouse, after="2023-05-08", runs=1)
     with stopping_before(Marks, "add", lambda name: name == "applied-1"):
