@@ -5,6 +5,7 @@ by `order_id` and `user_id` together.
 """
 
 import re
+from dataclasses import asdict
 from os import PathLike
 from pathlib import Path
 
@@ -120,13 +121,17 @@ def store_order_model(warehouse: Warehouse, feed: DataFrame, tracking: Tracking
     )
 
 
-def run_script(warehouse: Warehouse, path: str | PathLike) -> None:
-    """Run the statements of a Spark SQL file in order, in the warehouse's namespace, up to the first error."""
+def run_script(warehouse: Warehouse, path: str | PathLike, tracking: Tracking | None = None) -> None:
+    """Run the statements of a Spark SQL file in order, in the warehouse's namespace, up to the first error.
+
+    They find the shop's `Tracking` in the arrays `:hit_types`, `:view_actions` and `:purchase_actions`.
+    """
+    names = {kind: list(listed) for kind, listed in asdict(tracking or Tracking.current()).items()}
     script = load_sql(path)
     # A statement must end in exactly one semicolon, which may already stand before closing comments.
     ending = "" if _CLOSED_BEFORE_COMMENTS.search(script) else ";"
     # Spark collects the result of a block's last query, so that is made a tiny one.
-    warehouse.execute(f"BEGIN\n{script}\n{ending}\nSELECT 1;\nEND")
+    warehouse.execute(f"BEGIN\n{script}\n{ending}\nSELECT 1;\nEND", names)
 
 
 def build_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ INSERT OVERWRITE cart_totals
 WITH carts AS (
     SELECT *, event_timestamp_utc AS text, substring_index(event_timestamp_utc, ' ', -1) AS zone
     FROM transactions
-    WHERE event_action = 'Add to Cart'
+    WHERE array_contains(:purchase_actions, event_action)
 ), timed AS (
     SELECT *,
            IF(text RLIKE r'\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})? [^ ]+\z',

@@ -6,7 +6,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
@@ -81,22 +81,23 @@ class Warehouse:
         """The table's columns, or None if it is absent."""
         return self.read(table).schema if self.exists(table) else None
 
-    def query(self, sql: str) -> DataFrame:
+    def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run Spark SQL in which bare table names mean this namespace and "double quotes" mean columns.
 
         It runs in a session of its own, since Spark would prefer the caller's temporary views to tables.
+        `:NAME` in the SQL stands for that one of the `parameters`.
         """
         self._attach_all()
         private = private_session(self.spark, _STANDARD_SQL)
         private.catalog.setCurrentDatabase(self.namespace)
         for name, rows in list(self._linked.items()):
             in_session(rows, private).createTempView(name)
-        return in_session(private.sql(sql), self.spark)
+        return in_session(private.sql(sql, parameters and dict(parameters)), self.spark)
 
-    def execute(self, sql: str) -> None:
+    def execute(self, sql: str, parameters: Mapping[str, object] | None = None) -> None:
         """Like `query`, for statements that change tables. The caller's session sees the changes."""
         try:
-            self.query(sql)
+            self.query(sql, parameters)
         finally:
             for table in self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").where("NOT isTemporary").collect():
                 self.spark.catalog.refreshTable(self.qualified(table.tableName))

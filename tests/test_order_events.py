@@ -199,6 +199,14 @@ def test_the_script_and_the_functions_store_the_same_tables(spark, warehouse, re
             assert_same_rows(by_script.read(table), by_functions.read(table))
 
 
+def test_the_script_takes_another_shops_purchase_actions(spark, warehouse, tmp_path):
+    actions = {"A": "buy", "B": "it's mine; \\ now", "C": "Add to Cart", "D": None}
+    data_dir = write_shop(tmp_path, transactions=[feed_row("a", 1, sku, action) for sku, action in actions.items()])
+    with session_settings(spark, {TRACKING_SETTINGS["purchase_actions"]: f"{actions['A']},{actions['B']}"}):
+        run_order_model_script(spark, data_dir, warehouse)
+    assert_same_rows(warehouse.read("orders_items").select("item_sku"), [("A",), ("B",)])
+
+
 def test_a_script_runs_in_order_and_stops_at_a_failed_statement(warehouse, tmp_path):
     script = tmp_path / "script.sql"
     script.write_text(
