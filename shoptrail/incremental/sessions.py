@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.timestamps import epoch_date, from_epoch_seconds, week_of
 from shoptrail.functions.values import not_null
 from shoptrail.incremental.backlog import run_limits
-from shoptrail.operators.ranking import first_per_group
+from shoptrail.operators.ranking import first_per_group_of_wide_rows
 from shoptrail.session import run_together
 from shoptrail.sinks.merge import MergedTable
 from shoptrail.sinks.warehouse import Warehouse
@@ -19,6 +19,7 @@ QUARANTINE_TABLE = "sessions_quarantine"
 SESSION_KEY = ("fullVisitorId", "visitId", "visitStartTime")
 
 _HIT_COUNT = "coalesce(array_size(hits), 0)"
+_SESSIONS_PER_TASK = 50_000
 
 
 def merge_shards(warehouse: Warehouse, shards: DataFrame) -> None:
@@ -31,7 +32,7 @@ def merge_shards(warehouse: Warehouse, shards: DataFrame) -> None:
 
     def latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         order = [F.desc("shard_date"), F.expr(_HIT_COUNT).desc()]
-        return first_per_group(stored.unionByName(arrived), SESSION_KEY, order)
+        return first_per_group_of_wide_rows(stored.unionByName(arrived), SESSION_KEY, order, _SESSIONS_PER_TASK)
 
     identified = not_null(*SESSION_KEY)
     sessions = shards.where(identified).withColumn("visit_week", week_of(epoch_date(F.col("visitStartTime"))))

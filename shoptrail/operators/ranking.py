@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.session import materialize
+from shoptrail.session import materialize, task_count
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -23,6 +23,24 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("rank")
 
 
+def first_per_group_of_wide_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], per_task: int
+) -> DataFrame:
+    """Like `first_per_group`, for stored rows that are many times larger in memory than in their files.
+
+    To apply a limit before the shuffle, Spark sorts all that a task reads. Here the keys are counted
+    first, and the rows are dealt out unsorted, about `per_task` to a task. A group with more rows than
+    that is ranked in parts, of which only the winners meet.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+    tasks = task_count(rows.sparkSession, total, per_task)
+    if largest > per_task:
+        parts = rows.withColumn("_part", F.expr("xxhash64(monotonically_increasing_id())")).repartition(tasks, "_part")
+        return first_per_group(parts.drop("_part"), keys, order)
+    return first_per_group(rows.repartition(tasks, *keys), keys, order)
+
+
 def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows, with their `rank` from 1. Only those rows meet in one task."""
     return rows.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from shoptrail.incremental.orders import LOADS_TABLE, ORDERS_TABLE, recent_loads
 from shoptrail.incremental.sessions import QUARANTINE_TABLE, SESSION_KEY, SESSIONS_TABLE, merge_restated_sessions
 from shoptrail.jobs import plain_sql
 from shoptrail.sinks.marks import Marks
+from shoptrail.sinks.merge import MergedTable
 from shoptrail.sources.tables import read_feed, read_sessions, read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_before
@@ -76,6 +78,28 @@ def test_shards_may_be_merged_newest_first_twice_and_after_a_stop(spark, warehou
     assert again.read(SESSIONS_TABLE).drop("visit_week").dtypes == raw.dtypes
 
 
+@pytest.mark.parametrize("copies", [1, 200])
+def test_whole_sessions_are_dealt_out_by_their_number_before_any_sort(spark, warehouse, tmp_path, monkeypatch, copies):
+    plans, publish = [], MergedTable._publish
+
+    def noting_the_plan(table, batch, merged, partitions):
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        publish(table, batch, merged, partitions)
+
+    monkeypatch.setattr(MergedTable, "_publish", noting_the_plan)
+    monkeypatch.setattr("shoptrail.incremental.sessions._SESSIONS_PER_TASK", 10, raising=False)
+    rows = [session("a", second, hit(VIEW)) for second in [*range(200), *[0] * copies]]
+    rows += [session("a", 0, hit(VIEW), hit(CART)), session("a", 1, days_late=2)]
+    current = merge_restated_sessions(spark, write_shop(tmp_path, web_sessions=rows), warehouse, runs=1)
+    expected = [(0, 1, 2), (1, 3, 0), *((second, 1, 1) for second in range(2, 200))]
+    assert_same_rows(current.select("visit_id", F.day("shard_date"), "hit_count"), expected)
+
+    below_every_sort = plans[0].rpartition("- Sort ")[2]
+    dealt = re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", below_every_sort)
+    assert dealt and int(dealt[1]) >= len(rows) / 10
+    assert ("Partial" in plans[0]) == (copies > 10)
+
+
 def test_line_versions_may_come_in_any_order_or_twice(spark, warehouse, odd_dir):
     details = read_table(spark, odd_dir, "order_details")
     for batch in (2, 0, 1, 0):
