@@ -20,7 +20,7 @@ from shoptrail.functions.values import not_null
 from shoptrail.models import HOLDOUT_START
 from shoptrail.operators.joins import skew_safe_join
 from shoptrail.operators.ranking import running_totals, top_per_group
-from shoptrail.session import materialize, run_together, small_frame
+from shoptrail.session import materialize, run_together, small_frame, task_count
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.events import read_events
 
@@ -37,6 +37,7 @@ _REASONS = ("by_shop", "by_department", "by_views")
 _DEFAULT_WEIGHTS = (0.4, 0.5, 0.1)  # For a shop in which no visitor has come back to purchase yet.
 _WEIGHT_STEPS = 20  # Weights are tried in twentieths.
 _STRETCH = 64  # Places on a shelf that one row asks for.
+_CANDIDATES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,28 @@ class Recommender:
         Within a department, products that a visitor has not viewed score in the order of their
         popularity. So the best of all products are always among their own history, the top of each
         department that they have touched, and the top of the shop.
+
+        Spark sizes tasks by their input, and a row of tastes becomes `limit` candidates or more. So the
+        candidates are counted beforehand and dealt out before any task holds them. They go by visitor and
+        `depth`, the best stretch that the product has on any shelf. That brings nearly all of an ordinary
+        visitor's together, to be cut to `limit` at once, and still spreads those of a shared terminal.
         """
-        popular = _shelf_tops(self.tastes, self.shelves, limit).selectExpr(
-            *_PAIR, "by_shop", "IF(department IS NULL, 0, taste * share) AS by_department", "0D AS by_views"
+        expected = _places_asked(self.tastes, limit) + self.history.count()
+        tasks = task_count(self.tastes.sparkSession, expected, _CANDIDATES_PER_TASK)
+        shelves = materialize(
+            self.shelves.selectExpr("*", f"min(place) OVER (PARTITION BY item_sku) DIV {_STRETCH} AS depth")
+        )
+        popular = _shelf_tops(self.tastes, shelves, limit, tasks).selectExpr(
+            *_PAIR, "depth", "by_shop", "IF(department IS NULL, 0, taste * share) AS by_department", "0D AS by_views"
         )
         score = " + ".join(f"{weight!r}D * {reason}" for reason, weight in self.weights.first().asDict().items())
         candidates = (
-            _with_reasons(self.history, self.shelves, self.tastes)
+            _with_reasons(self.history, shelves, self.tastes, "depth")
             .unionByName(popular, allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(F.expr(f"max({score}) AS score"), F.expr("any(purchased) AS purchased"))
+            .selectExpr(*_PAIR, "depth", "purchased", f"{score} AS score")
+            .repartition(tasks, "user_id", "depth")
+            .groupBy(*_PAIR, "depth")
+            .agg(F.expr("max(score) AS score"), F.expr("any(purchased) AS purchased"))
             .where("purchased IS NOT TRUE")
         )
         best = top_per_group(candidates, ["user_id"], [F.desc("score"), "item_sku"], limit)
@@ -113,8 +126,10 @@ def best_sellers(history: DataFrame, visitors: DataFrame, limit: int = 10) -> Da
     whole_shop = F.expr("string(NULL) AS department")
     sales = history.groupBy("item_sku").agg(whole_shop, F.expr("count_if(purchased) AS share"))
     own = skew_safe_join(history, visitors, ["user_id"], "semi")
-    shoppers = own.groupBy("user_id").agg(whole_shop, F.expr("count_if(purchased) AS purchases"))
-    allowed = _shelf_tops(shoppers, _with_places(sales), limit).join(own.where("purchased"), _PAIR, "anti")
+    shoppers = materialize(own.groupBy("user_id").agg(whole_shop, F.expr("count_if(purchased) AS purchases")))
+    tasks = task_count(history.sparkSession, _places_asked(shoppers, limit), _CANDIDATES_PER_TASK)
+    tops = _shelf_tops(shoppers, materialize(_with_places(sales)), limit, tasks)
+    allowed = tops.join(own.where("purchased"), _PAIR, "anti")
     return top_per_group(allowed, ["user_id"], ["place"], limit).select("user_id", "rank", "item_sku")
 
 
@@ -186,25 +201,39 @@ def _with_places(shelves: DataFrame) -> DataFrame:
     return placed.selectExpr(*shelves.columns, "items_before AS place")
 
 
-def _shelf_tops(shoppers: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+def _places_asked(shoppers: DataFrame, limit: int) -> int:
+    """How many rows `_shelf_tops` makes at most."""
+    return shoppers.selectExpr(f"coalesce(sum(purchases + {limit:d}), 0)").first()[0]
+
+
+def _shelf_tops(shoppers: DataFrame, shelves: DataFrame, limit: int, tasks: int) -> DataFrame:
     """Enough of the top of each shopper's shelf to leave `limit` products once their purchases are out.
 
     A shared terminal may have purchased most of a shelf, so the places are dealt out in stretches.
+    Everyone asks for the first stretch, so a shuffle by place would bring all shoppers into one task. The
+    first stretches are therefore stored apart, where Spark finds them small however long the shelves are.
     """
     last = f"purchases + {limit - 1:d}"
-    places = (
-        shoppers.selectExpr("*", f"explode(sequence(0L, {last}, {_STRETCH})) AS first")
-        .repartition("user_id", "first")
-        .selectExpr(*shoppers.columns, f"explode(sequence(first, least(first + {_STRETCH - 1}, {last}))) AS place")
+
+    def filled(stretches: DataFrame, products: DataFrame) -> DataFrame:
+        places = stretches.repartition(tasks, "user_id", "first").selectExpr(
+            *shoppers.columns, f"explode(sequence(first, least(first + {_STRETCH - 1}, {last}))) AS place"
+        )
+        return skew_safe_join(places, products, ["department", "place"], nulls_match=True)
+
+    fronts = filled(shoppers.selectExpr("*", "0L AS first"), materialize(shelves.where(f"place < {_STRETCH}")))
+    further = shoppers.where(f"{last} >= {_STRETCH}").selectExpr(
+        "*", f"explode(sequence({_STRETCH}L, {last}, {_STRETCH})) AS first"
     )
-    return skew_safe_join(places, shelves, ["department", "place"], nulls_match=True)
+    return fronts.unionByName(filled(further, shelves))
 
 
-def _with_reasons(history: DataFrame, shelves: DataFrame, tastes: DataFrame) -> DataFrame:
-    """For rows like those of the history, the chance of that SKU under each of `_REASONS`."""
+def _with_reasons(history: DataFrame, shelves: DataFrame, tastes: DataFrame, *kept: str) -> DataFrame:
+    """For rows like those of the history, the chance of that SKU under each of `_REASONS`, and the `kept` columns."""
     shelved = skew_safe_join(history, shelves.where("department IS NOT NULL"), ["item_sku"])
     return skew_safe_join(shelved, tastes, ["user_id", "department"], "left").selectExpr(
         *_PAIR,
+        *kept,
         "purchased",
         "by_shop",
         "coalesce(taste * share, 0) AS by_department",

@@ -1,5 +1,7 @@
 """The models, judged on data that they were not trained on."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -76,6 +78,29 @@ def test_recommendations_are_the_best_of_all_allowed_products_under_the_models_s
         assert scores == pytest.approx(sorted(allowed, reverse=True)[:10], rel=1e-12)
 
 
+def test_candidates_are_dealt_out_by_their_number_also_far_down_a_shelf(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(recommender, "_CANDIDATES_PER_TASK", 50, raising=False)
+    bought = (0, 54, 55, 64, 130, 195, 200)
+    activity = (
+        spark.range(200)
+        .selectExpr("id", f"explode(array{bought}) AS bought")
+        .selectExpr(
+            *("string(bought) AS user_id", "format_string('%03d', id) AS item_sku", "'Toys' AS department"),
+            *("'early' AS period", "1L AS views", "id < bought AS purchased"),
+        )
+        .where("purchased OR item_sku = '000'")
+    )
+    model = recommender.train_recommender(activity).save(warehouse)
+    expected = [(str(n), rank, f"{sku:03d}") for n in bought for rank, sku in enumerate(range(n, 200)[:10], 1)]
+    lists = model.recommend().drop("score")
+    assert_same_rows(lists, expected)
+    assert_same_rows(recommender.best_sellers(model.history, activity.select("user_id").distinct()), expected)
+
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    dealt = re.search(r"Aggregate .*\n.*RepartitionByExpression .*, (\d+)\n", plan)
+    assert dealt and int(dealt[1]) >= 3 * sum(bought) / 50
+
+
 def test_propensity_is_calibrated_and_beats_counting_views(spark, warehouse, medium_dir):
     visits = query(
         medium_dir,
