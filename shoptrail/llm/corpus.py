@@ -1,11 +1,15 @@
 """The rows that the operators take in, and how they keep large intermediate results."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.session import Intermediate, materialize, session_settings
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Rows for operators that refer to them by `key`.
@@ -59,5 +63,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
 
 def store_pass(rows: DataFrame, bucket_by: tuple[int, str] | None = None) -> Intermediate:
     """Store one pass over the corpus and free its shuffle files at once, not at the next garbage collection."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return Intermediate(rows, bucket_by)
+
+
+def append_pass(rows: DataFrame, folder: str, bucket_by: tuple[int, str]) -> DataFrame:
+    """Like `store_pass`, but add to the buckets of earlier passes in `folder` and return the rows of them all.
+
+    They are one table because Spark 4.1 fails to run a union of bucketed scans that it planned without a shuffle.
+    """
+    spark, table = rows.sparkSession, f"passes_{uuid.uuid4().hex}"
+    buckets, column = bucket_by
+    spark.sql(
+        f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING parquet OPTIONS (compression 'zstd') "
+        f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION :folder",
+        {"folder": folder},
+    )
+    try:
+        with session_settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.insertInto(table)
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # It is external, so its files and the resolved plan outlive the entry.

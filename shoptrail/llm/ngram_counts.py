@@ -4,6 +4,9 @@ The counts grow with the corpus, so they are never gathered or broadcast. For ea
 highest down, a chunk sends one record per different n-gram to a `Tally`, and gets the corpus totals
 back. The tally also names one chunk as the n-gram's owner, which counts it once towards its shorter
 n-grams in the next exchange.
+
+Chunks and replies are stored in the same buckets. A reply is thus shuffled once, though both the next
+exchange and the caller read it, and a chunk is never shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,11 +21,11 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import bounds_of, by_text_size, flat_bytes
-from shoptrail.llm.corpus import store_pass, text_bytes
+from shoptrail.llm.corpus import append_pass, store_pass, text_bytes
 from shoptrail.llm.parcels import Parcels, Records, from_planes, take, to_planes
 from shoptrail.llm.tallies import Tally
 from shoptrail.llm.words import Words, pair_hash
-from shoptrail.session import ship_library
+from shoptrail.session import scratch_folder, session_settings, ship_library
 
 # The text whose n-grams one task holds at a time.
 CHUNK_BYTES = 4 << 20
@@ -111,24 +114,29 @@ def count_ngrams(docs: DataFrame, highest: int, chunk_bytes: int = CHUNK_BYTES)
     buckets = max(shards // _CHUNKS_PER_BUCKET, min(4 * shards, 2 * spark.sparkContext.defaultParallelism))
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     encoded = docs.mapInArrow(partial(_encode, chunk_bytes), _CHUNK_SCHEMA)
-    # Chunks are numbered by their place, so they are stored before any shuffle can depend on that.
-    numbered = store_pass(encoded.withColumn("address", F.monotonically_increasing_id()))
-    chunks = store_pass(numbered.rows.repartition(buckets, "address"), (buckets, "address")).rows
-    numbered.release()
+    by_address = (buckets, "address")
+    # A task sorts its chunks by bucket to write them, so it gets about as much input as a bucket holds.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(_CHUNKS_PER_BUCKET * chunk_bytes)}):
+        # Chunks are numbered by their place, so they are stored before any shuffle can depend on that.
+        chunks = store_pass(encoded.withColumn("address", F.monotonically_increasing_id()), by_address).rows
 
     tally = Tally(SUMS, shards)
-    replies = tally.replies
+    replies, inbox = tally.replies, scratch_folder(spark)
     above = answers = spark.createDataFrame([], replies.schema).limit(0)
     for order in range(highest, 0, -1):
-        with_above = chunks.groupBy("address").cogroup(replies.deliver(above))
+        with_above = chunks.groupBy("address").cogroup(above.groupBy("address"))
         asked = with_above.applyInArrow(partial(_ask, tally, order, highest), tally.requests.schema)
-        above = tally.answer(asked, order).rows
-        answers = answers.union(above)
+        # The tally stores its replies, which frees the disk of the requests before the replies are shuffled.
+        sent = tally.answer(asked, order)
+        arrived = replies.relayed(sent.rows).repartition(*by_address)
+        answers = append_pass(arrived.withColumn("order", F.lit(order)), inbox, by_address)
+        sent.release()
+        above = answers.where(F.col("order") == order)
 
     schema = ", ".join(f"{name} LONG" for name in ("order", *Totals._fields))
     summed = answers.mapInArrow(partial(_subtotals, replies), schema).groupBy("order").sum(*Totals._fields)
     totals = {order: Totals(*sums) for order, *sums in summed.collect()}
-    with_answers = chunks.groupBy("address").cogroup(replies.deliver(answers))
+    with_answers = chunks.groupBy("address").cogroup(answers.groupBy("address"))
     return CountedCorpus(with_answers, replies, [totals.get(order, Totals()) for order in range(1, highest + 1)])
 
 

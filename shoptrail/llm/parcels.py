@@ -56,10 +56,14 @@ class Parcels:
         A relay sees the records of many senders together. There `reroute` may update them and give them
         new addresses, which lets it turn away what would otherwise pile up at one.
         """
-        if self._relays:
-            at_relays = parcels.hint("rebalance", "address").sortWithinPartitions("address")
-            parcels = at_relays.mapInArrow(partial(self._forward, reroute), self.schema)
-        return parcels.groupBy("address")
+        return self.relayed(parcels, reroute).groupBy("address")
+
+    def relayed(self, parcels: DataFrame, reroute: Router | None = None) -> DataFrame:
+        """The packed rows once past the relays, if there are any, so that each `address` is a final one."""
+        if not self._relays:
+            return parcels
+        at_relays = parcels.hint("rebalance", "address").sortWithinPartitions("address")
+        return at_relays.mapInArrow(partial(self._forward, reroute), self.schema)
 
     def receive(
         self,

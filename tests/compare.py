@@ -14,6 +14,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def shuffles_in(frame: DataFrame) -> int:
+    """How many shuffles are planned for rows that have not been computed yet."""
+    return frame._jdf.queryExecution().executedPlan().toString().count("- Exchange ")
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each raw table that the folder holds."""
     connection = duckdb.connect()

@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.session import build_session
 from shoptrail.sinks.warehouse import Warehouse
@@ -36,6 +37,19 @@ def restarted(spark, warehouse):
     return lambda: Warehouse(spark, f"test_{uuid.uuid4().hex}", warehouse.location)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test, for a look at plans that a job does not return."""
+    frames, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        frames.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.fixture
 def database_url(spark):
     """An empty embedded database that only this process sees."""

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from functools import partial
 from math import log10
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.llm import tallies
 from shoptrail.llm.language_model import language_model_report, score_documents
-from tests.compare import assert_same_rows, rows_of
+from shoptrail.llm.parcels import Parcels
+from tests.compare import assert_same_rows, rows_of, shuffles_in
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 START, END = 0, 1
@@ -79,3 +82,21 @@ def test_held_out_documents_are_likelier_than_under_word_frequencies_and_chunks_
     scores = language_model_report(spark, medium_dir)
     assert "Bucketed: true" in scores._jdf.queryExecution().executedPlan().toString()
     assert scores.where("held_out").selectExpr("median((score - base_score) / n_tokens)").first()[0] > 0
+
+
+def test_only_requests_and_replies_are_shuffled_and_each_of_them_once(spark, written):
+    scores = score_documents(documents(spark, [(1, "a b c"), (2, "b c d")]), F.lit(False), order=2)
+    assert [shuffles_in(rows) for rows in written if "tokens" in rows.columns] == [0]
+    assert [shuffles_in(rows) for rows in written if "order" in rows.columns] == [1, 1]
+    *_, asking_for_words, _ = written
+    assert (shuffles_in(asking_for_words), shuffles_in(scores)) == (1, 0)
+
+
+def test_odd_and_repeated_rows_score_alike_in_one_chunk_and_in_many_behind_relays(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [*enumerate([*ODD_TEXTS, *(prose(rng, n, vocabulary=40) for n in range(60))]), (None, None), (None, "b c")]
+    docs, held_out = documents(spark, rows * 2), F.col("doc_id") % 3 == 0
+    in_one_chunk = rows_of(score_documents(docs.coalesce(1), held_out, 2))
+    monkeypatch.setattr(tallies, "Parcels", partial(Parcels, fan_out=2))
+    assert Counter(rows_of(score_documents(docs, held_out, 2, 2000))) == Counter(in_one_chunk)
+    assert len(in_one_chunk) == 2 * len(rows)
