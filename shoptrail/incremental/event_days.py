backfill_event_days: bring a day's rows together once, not twice

Symptom: Loading and backfilling 0.049 GB of sessions wrote and read 582 MB of shuffle, 11.9 times the input.
Evidence: Each write had two rebalances by event date: 346 MB of nested sessions, with hits that flattening then drops, and 236 MB of flat events in the warehouse's own partitioned write.
Fix: Flatten the sessions where they are read and leave the one rebalance to the warehouse, which still gives a small day one file and splits a large day over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 594 -> 469 s, shuffle 5.89 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2289 -> 1698 s, shuffle 35.12 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.77 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 538 -> 476 s, shuffle 5.86 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -48,6 +48,6 @@ def backfill_event_days(
 
 
 def _events_by_day(sessions: DataFrame) -> DataFrame:
-    """Sessions are brought together by day before they are flattened, while they are still compact."""
-    by_day = sessions.withColumn("event_date", epoch_date(F.col("visitStartTime"))).hint("rebalance", "event_date")
+    """The flat events with their day. The warehouse brings each day's rows together when it writes them."""
+    by_day = sessions.withColumn("event_date", epoch_date(F.col("visitStartTime")))
     return flatten(by_day, [*EVENT_COLUMNS, "event_date"])

@@ -11,8 +11,9 @@ from shoptrail.incremental.sessions import QUARANTINE_TABLE, SESSION_KEY, SESSIO
 from shoptrail.jobs import plain_sql
 from shoptrail.sinks.marks import Marks
 from shoptrail.sinks.merge import MergedTable
+from shoptrail.sources.events import flatten
 from shoptrail.sources.tables import read_feed, read_sessions, read_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, shuffles_in
 from tests.faults import stopping_before
 from tests.shop import CART, DAY, VIEW, at, feed_row, hit, session, write_shop
 
@@ -124,3 +125,28 @@ def test_a_backfill_rewrites_its_days_and_no_others(spark, warehouse, tmp_path):
     backfill_days(warehouse, sessions.where("visitId != 0"), date(2023, 5, 1), date(2023, 5, 2))
     assert rows_per_day() == {30: 1, 2: 2, 3: 1, None: 1}
     assert files_with(warehouse, DAILY_EVENTS_TABLE, "2023-04-30") == untouched
+
+
+def test_a_load_and_a_backfill_each_shuffle_once_and_leave_one_file_a_day(spark, warehouse, tmp_path, written):
+    for visitor in "abc":
+        write_shop(tmp_path, web_sessions=[session(visitor, day * DAY, hit(VIEW, "A")) for day in range(4)])
+    sessions = read_sessions(spark, tmp_path)
+    load_punctual_sessions(warehouse, sessions)
+    backfill_days(warehouse, sessions, date(2023, 5, 1), date(2023, 5, 2))
+    assert [shuffles_in(rows) for rows in written] == [1, 1]
+    assert len(warehouse.read(DAILY_EVENTS_TABLE).inputFiles()) == 4
+
+
+def test_a_backfill_stores_odd_and_repeated_sessions_as_they_flatten(spark, warehouse, tmp_path):
+    rows = [
+        session(None, 0, hit(CART, "A", None), hit(None), hit(VIEW, "B", type="PAGE"), None, days_late=3),
+        session("a", None, hit(VIEW, "A")),
+        session("b", 0),
+        session("c", 0) | {"hits": None},
+    ]
+    sessions = read_sessions(spark, write_shop(tmp_path, web_sessions=rows * 2))
+    load_punctual_sessions(warehouse, sessions)
+    backfill_days(warehouse, sessions, date(2023, 5, 1), date(2023, 5, 1))
+    stored = warehouse.read(DAILY_EVENTS_TABLE)
+    assert_same_rows(stored.drop("event_date"), flatten(sessions))
+    assert_same_rows(stored.groupBy("event_date").count(), [(date(2023, 5, 1), 6), (None, 2)])
