join_matching_null_keys: work out the distinct prices once

Symptom: Joining 0.082 GB of sessions and feed wrote and read 343 MB of shuffle, 4.2 times the input.
Evidence: The search for crowded keys, the join audit and the join each scanned the feed and repeated the same 36 MB shuffle for its distinct prices.
Fix: Store the distinct prices in the shared folder for the length of the run and let all three read them there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 640 s, shuffle 3.56 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 285 MB; at 6 GB of input CPU 2393 -> 2087 s, shuffle 21.54 -> 11.83 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 7.76 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 729 -> 653 s, shuffle 4.66 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -11,6 +11,7 @@ from shoptrail.functions.values import not_null
 from shoptrail.operators.joins import join_sources, skew_safe_join
 from shoptrail.plans.order_events import JOIN_KEYS
 from shoptrail.plans.order_model import visit_revenue
+from shoptrail.session import materialize
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.events import read_events
 from shoptrail.sources.tables import read_feed, read_table
@@ -79,6 +80,8 @@ def join_matching_null_keys(
     """Price each site event from the feed in a logged join where missing keys match each other."""
     events = read_events(spark, data_dir, [*_VISIT, "item_sku", "event_action"])
     prices = read_feed(spark, data_dir).select(*_VISIT, "item_sku", "item_price").distinct()
+    # The search for crowded keys, the audit and the join all read the prices, and would each repeat their shuffle.
+    prices = materialize(prices)
     log = AuditLog(warehouse or Warehouse.scratch(spark))
     return log.join(events.withColumnsRenamed(_AS_ORDER), prices.withColumnsRenamed(_AS_ORDER), keys, output_columns)
 

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.audit.log import IMPORT_LOG, JOIN_LOG, AuditLog, event_source
+from shoptrail.jobs import plain_sql
 from shoptrail.operators.joins import fan_out_join, join_figures, join_sources, skew_safe_join
+from shoptrail.plans.source_joins import join_matching_null_keys
 from shoptrail.quality.profiling import duplicates
 from shoptrail.session import session_settings, small_frame
 from shoptrail.sources.tables import read_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.shop import CART, VIEW, feed_row, hit, session, write_shop
 
 
 def test_keys_of_different_types_match_as_text(spark):
@@ -89,6 +92,22 @@ def test_a_join_is_logged_before_its_columns_are_chosen(spark, warehouse, small_
     assert "1 of the 3 joined rows" in caplog.text
 
 
+def test_the_feed_is_reduced_to_its_prices_once(spark, small_dir, written):
+    joined = join_matching_null_keys(spark, small_dir)
+    reads_feed = [any("transactions.parquet" in file for file in rows.inputFiles()) for rows in (*written, joined)]
+    assert reads_feed[0] and not any(reads_feed[1:])
+
+
+def test_events_with_missing_keys_and_repeats_are_priced_and_logged(spark, warehouse, tmp_path):
+    sessions = [session(None, None, hit(VIEW), hit(CART, "A")), session("", 1, hit(None, "A")), session("None", 2)]
+    feed = [feed_row(None, None, None, price=price) for price in (None, 5)] + [feed_row(v, 1, "A") for v in ("", None)]
+    data_dir = write_shop(tmp_path, web_sessions=sessions * 2, transactions=feed * 2)
+    joined = join_matching_null_keys(spark, data_dir, warehouse)
+    assert_matches_sql(joined, plain_sql(join_matching_null_keys), data_dir)
+    figures = AuditLog(warehouse).joins().select("df1_rows", "df2_rows", "result_rows", "duplicated_rows")
+    assert rows_of(figures) == [(6, 4, 6, 3)]
+
+
 def test_a_read_is_logged_whole_also_when_empty_or_only_previewed(spark, warehouse, small_dir):
     log = AuditLog(warehouse)
     log.read(event_source(warehouse), "SELECT id, id FROM range(1000)").take(1)
