join_matching_null_keys: audit all but the hot keys in one shuffle

Symptom: The one row for the join log cost 133 of the query's 270 MB of shuffle, more than the join itself.
Evidence: To keep hot keys spread, the audit shuffled by key and row (64 MB) and then again by key (69 MB), though the first step only reduced 2.9 million rows to 2.6 million.
Fix: Find hot keys from a few counts per shuffle partition and keep the two steps for them alone; all other keys are shuffled once and counted from one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 640 s, shuffle 3.56 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 285 MB; at 6 GB of input CPU 2393 -> 2087 s, shuffle 21.54 -> 11.83 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 7.76 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 729 -> 653 s, shuffle 4.66 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.names import number_repeated_columns, quoted, repeated_names, require_columns
@@ -17,6 +17,8 @@ logger = logging.getLogger(__name__)
 OVERLAP_SUFFIXES = ("_x", "_y")
 
 _JOINED_ROWS_PER_TASK = 20_000_000
+_KEY_PRINT = ("key_high", "key_low")
+_SLOTS_PER_PARTITION = 16
 
 
 def skew_safe_join(
@@ -129,26 +131,18 @@ def join_figures(left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_m
     The figures describe the full joined row, before any choice of output columns. The join is not
     run for them: a key yields its left rows times its right rows, of which its distinct left rows
     times its distinct right rows are different. So they cost the same however far it fans out.
+    The keys are read at once, to find the hot ones: only their rows need a second shuffle.
     """
     left, right = _with_text_keys(left, keys), _with_text_keys(right, keys)
-    key = ("key_high", "key_low")
     can_match = "true" if nulls_match else " AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys)
 
     def prints(rows: DataFrame, is_left: bool) -> DataFrame:
-        printed = with_fingerprint(with_fingerprint(rows, [n for n in rows.columns if n not in keys]), keys, key)
-        return printed.selectExpr(*key, *FINGERPRINT, f"{can_match} AS can_match", f"{is_left} AS is_left")
+        printed = with_fingerprint(with_fingerprint(rows, [n for n in rows.columns if n not in keys]), keys, _KEY_PRINT)
+        return printed.selectExpr(*_KEY_PRINT, *FINGERPRINT, f"{can_match} AS can_match", f"{is_left} AS is_left")
 
     both = prints(left, True).union(prints(right, False))
-    per_key = (
-        both.groupBy(*both.columns)
-        .count()
-        .groupBy(*key, "can_match")
-        .agg(
-            F.expr("sum(IF(is_left, count, 0)) AS left_rows"),
-            F.expr("sum(IF(is_left, 0, count)) AS right_rows"),
-            F.expr("count_if(is_left) * count_if(NOT is_left) AS different_rows"),
-        )
-    )
+    hot = _may_be_hot(both)
+    per_key = _count_quiet_keys(both.where(~hot)).unionByName(_count_hot_keys(both.where(hot)))
     return per_key.selectExpr(
         "coalesce(sum(left_rows), 0) AS df1_rows",
         f"{len(left.columns)} AS df1_cols",
@@ -160,6 +154,55 @@ def join_figures(left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_m
     )
 
 
+def _may_be_hot(prints: DataFrame) -> Column:
+    """True for each key that would fill over an eighth of a shuffle partition, and for the keys in its slot.
+
+    Rows are counted by slots of keys, so a task sends one count per slot rather than one per key.
+    """
+    slots = _SLOTS_PER_PARTITION * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(_KEY_PRINT[0], F.lit(slots))
+    sizes = dict(prints.groupBy(slot).count().collect())
+    average = sum(sizes.values()) / slots
+    return slot.isin([number for number, size in sizes.items() if size > 2 * average])
+
+
+def _count_quiet_keys(prints: DataFrame) -> DataFrame:
+    """Per key, its rows on each side and its different joined rows, in one shuffle that takes it to one task.
+
+    One sort serves both windows, where two aggregates in the same task would keep four hash tables.
+    """
+    by_key = Window.partitionBy(*_KEY_PRINT)
+    in_order = by_key.orderBy("is_left", *FINGERPRINT)
+    place = F.row_number().over(in_order)
+
+    def rows(condition: str) -> Column:
+        return F.count_if(F.expr(condition)).over(by_key)
+
+    counted = prints.withColumns({"place": place, "is_new": place == F.rank().over(in_order)}).select(
+        "place",
+        "can_match",
+        rows("is_left").alias("left_rows"),
+        rows("NOT is_left").alias("right_rows"),
+        (rows("is_new AND is_left") * rows("is_new AND NOT is_left")).alias("different_rows"),
+    )
+    return counted.where("place = 1").drop("place")
+
+
+def _count_hot_keys(prints: DataFrame) -> DataFrame:
+    """The same counts in two shuffles, of which the first spreads the rows of a key over all tasks."""
+    return (
+        prints.groupBy(*prints.columns)
+        .count()
+        .groupBy(*_KEY_PRINT, "can_match")
+        .agg(
+            F.expr("sum(IF(is_left, count, 0)) AS left_rows"),
+            F.expr("sum(IF(is_left, 0, count)) AS right_rows"),
+            F.expr("count_if(is_left) * count_if(NOT is_left) AS different_rows"),
+        )
+        .drop(*_KEY_PRINT)
+    )
+
+
 def _with_text_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         raise ValueError("A join needs at least one key column")

@@ -10,7 +10,7 @@ from shoptrail.plans.source_joins import join_matching_null_keys
 from shoptrail.quality.profiling import duplicates
 from shoptrail.session import session_settings, small_frame
 from shoptrail.sources.tables import read_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, shuffles_in
 from tests.shop import CART, VIEW, feed_row, hit, session, write_shop
 
 
@@ -83,6 +83,32 @@ def test_figures_equal_those_of_the_join_itself(spark, odd_dir, nulls_match):
     assert figures.duplicated_rows == joined.toPandas().duplicated().sum() > 0
 
 
+def test_figures_of_even_keys_take_one_shuffle_of_rows_and_one_of_totals(spark):
+    rows = spark.range(6000).selectExpr("id DIV 3 AS key", "id % 2 AS value")
+    figures = join_figures(rows, rows, ["key"])
+    assert shuffles_in(figures) == 2
+    assert rows_of(figures) == [(6000, 2, 6000, 2, 2000 * 9, 3, 2000 * 5)]
+
+
+@pytest.mark.parametrize("nulls_match", [True, False])
+@pytest.mark.parametrize("hot_key", ["NULL", "7"])
+def test_figures_spread_a_hot_key_and_count_it_with_the_quiet_ones(spark, hot_key, nulls_match):
+    left = spark.range(9000).selectExpr(
+        f"IF(id < 3000, {hot_key}, nullif(id % 1500, 0)) AS key", "IF(id < 3000, id DIV 2, nullif(id % 8, 0)) AS value"
+    )
+    right = spark.range(4000).selectExpr("nullif(id DIV 4 * 7, 0) AS key", "nullif(id % 3, 0) AS value")
+    figures = join_figures(left, right, ["key"], nulls_match)
+    assert shuffles_in(figures) == 4
+    joined_rows, repeated_rows = duplicates(join_sources(left, right, ["key"], nulls_match=nulls_match)).first()
+    assert rows_of(figures) == [(9000, 2, 4000, 2, joined_rows, 3, repeated_rows)]
+
+
+@pytest.mark.parametrize("left_rows, right_rows", [(0, 0), (0, 3000), (3000, 0)])
+def test_figures_with_an_empty_side_count_the_other_one(spark, left_rows, right_rows):
+    figures = join_figures(spark.range(left_rows), spark.range(right_rows), ["id"])
+    assert rows_of(figures) == [(left_rows, 1, right_rows, 1, 0, 1, 0)]
+
+
 def test_a_join_is_logged_before_its_columns_are_chosen(spark, warehouse, small_dir, caplog):
     log = AuditLog(warehouse)
     left = small_frame(spark, [(1, "a"), (1, "a"), (1, "b")], "k INT, dropped STRING")
