language_model_report: bucket the chunks from small files

Symptom: With documents in one 98 MB Parquet row group, the task that wrote the chunks into their buckets peaked at 201 MB.
Evidence: A bucketed write sorts all rows of its task, and a row group or an upstream partition cannot be split, as the event log of a local run showed.
Fix: Store the chunks in files of four first and write the buckets from those, still without a shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 898 -> 940 s, shuffle 4.41 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 7956 -> 7596 s, shuffle 56.52 -> 39.20 GB, spill 0.00 -> 0.00 GB, read 57.67 -> 64.96 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 0.6 GB of input CPU 473 -> 412 s, shuffle 1.17 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -115,10 +115,13 @@ def count_ngrams(docs: DataFrame, highest: int, chunk_bytes: int = CHUNK_BYTES)
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     encoded = docs.mapInArrow(partial(_encode, chunk_bytes), _CHUNK_SCHEMA)
     by_address = (buckets, "address")
-    # A task sorts its chunks by bucket to write them, so it gets about as much input as a bucket holds.
+    # Chunks are numbered by their place, so they are stored before any shuffle can depend on that.
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(_CHUNKS_PER_BUCKET)}):
+        numbered = store_pass(encoded.withColumn("address", F.monotonically_increasing_id()))
+    # A task sorts its chunks by bucket to write them, so it reads only about a bucket's worth of those small files.
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(_CHUNKS_PER_BUCKET * chunk_bytes)}):
-        # Chunks are numbered by their place, so they are stored before any shuffle can depend on that.
-        chunks = store_pass(encoded.withColumn("address", F.monotonically_increasing_id()), by_address).rows
+        chunks = store_pass(numbered.rows, by_address).rows
+    numbered.release()
 
     tally = Tally(SUMS, shards)
     replies, inbox = tally.replies, scratch_folder(spark)

@@ -86,7 +86,7 @@ def test_held_out_documents_are_likelier_than_under_word_frequencies_and_chunks_
 
 def test_only_requests_and_replies_are_shuffled_and_each_of_them_once(spark, written):
     scores = score_documents(documents(spark, [(1, "a b c"), (2, "b c d")]), F.lit(False), order=2)
-    assert [shuffles_in(rows) for rows in written if "tokens" in rows.columns] == [0]
+    assert [shuffles_in(rows) for rows in written if "tokens" in rows.columns] == [0, 0]
     assert [shuffles_in(rows) for rows in written if "order" in rows.columns] == [1, 1]
     *_, asking_for_words, _ = written
     assert (shuffles_in(asking_for_words), shuffles_in(scores)) == (1, 0)
@@ -100,3 +100,9 @@ def test_odd_and_repeated_rows_score_alike_in_one_chunk_and_in_many_behind_relay
     monkeypatch.setattr(tallies, "Parcels", partial(Parcels, fan_out=2))
     assert Counter(rows_of(score_documents(docs, held_out, 2, 2000))) == Counter(in_one_chunk)
     assert len(in_one_chunk) == 2 * len(rows)
+
+
+def test_the_chunks_of_one_large_partition_are_bucketed_from_small_files(spark, written):
+    score_documents(documents(spark, [(n, "a b " * 500) for n in range(40)]).coalesce(1), F.lit(False), 1, 2000)
+    *_, bucketed = (rows for rows in written if "tokens" in rows.columns)
+    assert len(bucketed.inputFiles()) == 10
